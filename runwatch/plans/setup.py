@@ -1,0 +1,63 @@
+"""Jobs set up to read a data folder and to write only to copies of their own."""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from runwatch.config import CompletionLocations, CompletionRules, FailureLocations, FailureRules
+from runwatch.jobs.completion_notifier import CompletionNotifier
+from runwatch.jobs.failure_notifier import FailureNotifier
+from runwatch.sources.tables import DataFolder
+from runwatch.storage.scratch import new_workspace
+from runwatch.storage.tables import StoredTable
+
+# The poll that is due next in a data folder: 23:00 in Los Angeles on December's second workday.
+AS_OF = datetime(2024, 12, 4, 7, tzinfo=timezone.utc)
+
+COPY = "copy"
+LOAD = "load"
+
+
+def is_new(label: str) -> bool:
+    """Whether a write added to a copied ledger, as opposed to being the copy."""
+    return label != COPY
+
+
+def new_table(spark: SparkSession, schema: StructType) -> StoredTable:
+    return StoredTable(spark, new_workspace(spark), schema)
+
+
+def failure_notifier(data: DataFolder, rules: FailureRules = FailureRules()) -> FailureNotifier:
+    """The failure job with an empty outbox and a copy of the folder's ledger."""
+    workspace = new_workspace(data.spark)
+    locations = FailureLocations(
+        history=data.location("task_history"),
+        mapping=data.location("team_mapping_raw"),
+        routes=data.location("team_routes"),
+        ledger=f"{workspace}/ledger",
+        outbox=f"{workspace}/outbox/failure",
+        quarantine=f"{workspace}/quarantine",
+    )
+    notifier = FailureNotifier(data.spark, locations, rules)
+    notifier.ledger.append(data.failure_ledger, COPY)
+    return notifier
+
+
+def completion_notifier(
+    data: DataFolder, rules: CompletionRules = CompletionRules()
+) -> CompletionNotifier:
+    """The completion job with an empty outbox and a copy of the folder's ledger."""
+    workspace = new_workspace(data.spark)
+    locations = CompletionLocations(
+        history=data.location("task_history"),
+        calendar=data.location("workday_calendar"),
+        graphs=data.location("watched_graphs"),
+        ledger=f"{workspace}/ledger",
+        outbox=f"{workspace}/outbox/success",
+    )
+    notifier = CompletionNotifier(data.spark, locations, rules)
+    notifier.ledger.append(data.success_ledger, COPY)
+    return notifier
