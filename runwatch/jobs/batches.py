@@ -8,25 +8,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.storage.scratch import measured_snapshot
-
 
 @dataclass(frozen=True)
 class Batch:
-    """Frozen rows, so that counting, sending and recording all see the same ones."""
+    """Frozen rows, so that counting, sending and recording all see the same ones.
+
+    A row with a ``copies`` column stands for that many notifications, and ``size`` counts them all.
+    """
 
     rows: DataFrame
-    size: int
     label: str
-
-
-def freeze(rows: DataFrame, identity: Sequence[str], source: str) -> Batch:
-    """Freeze ``rows`` under a label made of ``source`` and a hash of their ``identity`` columns.
-
-    A restarted job that selects the same rows gets the same label, and skips the writes that it
-    had already finished.
-    """
-    frozen, stats = measured_snapshot(
-        rows, size=F.count("*"), digest=F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*identity))))
-    )
-    return Batch(frozen, stats["size"], f"{source}-{stats['size']}-{stats['digest']}")
+    size: int
+    most_copies: int
+
+    @classmethod
+    def of(cls, frozen: DataFrame, identity: Sequence[str], source: str) -> Batch:
+        """Label a snapshot by its ``source`` and a hash of its ``identity`` columns.
+
+        A restarted job that selects the same rows gets the same label, and so skips the writes
+        that it had already finished.
+        """
+        copies = F.col("copies") if "copies" in frozen.columns else F.lit(1)
+        measures = [F.bit_xor(F.xxhash64(*identity)), F.sum(copies), F.max(copies)]
+        digest, size, most_copies = frozen.agg(*map(F.zeroifnull, measures)).first()
+        return cls(frozen, f"{source}-{size}-{digest % 2**64:016x}", size, most_copies)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import CompletionLocations, CompletionRules
 from runwatch.functions.times import instant
-from runwatch.jobs.batches import Batch, freeze
+from runwatch.jobs.batches import Batch
 from runwatch.operators.completion import (
     GRAPH_DAY,
     assign_ledger_ids,
@@ -22,6 +22,7 @@ from runwatch.operators.messages import success_messages
 from runwatch.sources.tables import read_history, read_table
 from runwatch.storage.ledgers import success_ledger
 from runwatch.storage.outbox import success_outbox
+from runwatch.storage.scratch import snapshot
 
 
 class CompletionNotifier:
@@ -50,24 +51,22 @@ class CompletionNotifier:
     def graphs(self) -> DataFrame:
         return read_table(self.spark, self.locations.graphs, schemas.WATCHED_GRAPHS)
 
-    def check(self, check_time: datetime) -> Batch:
-        """Send and record the notices that are due at ``check_time``."""
+    def check(self, check_time: datetime) -> DataFrame:
+        """Send and record the notices that are due at ``check_time``, and return their rows."""
         batch = self.prepare(check_time)
         self.send(batch)
-        self.record(batch)
-        return batch
+        return self.record(batch)
 
     def status(self, check_time: datetime) -> DataFrame:
         """What a check at ``check_time`` would do about each watched graph, and why."""
         return completion_status(*self._inputs(), [check_time], self.rules)
 
     def prepare(self, check_time: datetime, lookback_days: int | None = 0) -> Batch:
-        notices = due_notices(*self._inputs(), check_time, self.rules, lookback_days)
-        return self.batch_of(notices)
+        return self.batch_of(due_notices(*self._inputs(), check_time, self.rules, lookback_days))
 
-    def batch_of(self, notices: DataFrame) -> Batch:
-        """Freeze notices under ids that continue the ledger's."""
-        return freeze(assign_ledger_ids(notices, self.ledger.read()), GRAPH_DAY, "notices")
+    @staticmethod
+    def batch_of(notices: DataFrame) -> Batch:
+        return Batch.of(snapshot(notices), GRAPH_DAY, "notices")
 
     def messages(self, batch: Batch) -> DataFrame:
         return success_messages(batch.rows, self.graphs(), self.rules)
@@ -76,26 +75,27 @@ class CompletionNotifier:
         if batch.size:
             self.outbox.send(self.messages(batch), batch.label)
 
-    def record(self, batch: Batch) -> None:
+    def record(self, batch: Batch) -> DataFrame:
+        """Append a batch under ids that continue the ledger's, and return the stored rows."""
         if batch.size:
-            self.ledger.append(batch.rows, batch.label)
+            entries = assign_ledger_ids(batch.rows, self.ledger.read(), batch.size)
+            self.ledger.append(entries, batch.label)
+        return self.ledger.read(lambda label: label == batch.label)
 
     def export_backlog(self, as_of: datetime) -> Batch:
         """Send a message for every unannounced month start through ``as_of``, recording nothing."""
-        notices = due_notices(*self._inputs(), as_of, self.rules, lookback_days=None)
-        batch = freeze(notices, GRAPH_DAY, "backlog")
+        batch = self.prepare(as_of, lookback_days=None)
         self.send(batch)
         return batch
 
-    def backfill(self, as_of: datetime, lookback_days: int | None, notify: bool = False) -> Batch:
+    def backfill(self, as_of: datetime, lookback_days: int | None, notify: bool = False) -> DataFrame:
         """Record the notices of earlier month starts. They are sent only if ``notify`` is set."""
         batch = self.prepare(as_of, lookback_days)
         if notify:
             self.send(batch)
-        self.record(batch)
-        return batch
+        return self.record(batch)
 
-    def replay_schedule(self, every: timedelta, until: datetime | None = None) -> Batch:
+    def replay_schedule(self, every: timedelta, until: datetime | None = None) -> DataFrame:
         """Record what regular checks through ``until`` announce, given when rows arrived.
 
         The checks are committed together, and a later call goes on from where the ledger ends.
@@ -103,9 +103,7 @@ class CompletionNotifier:
         notices = scheduled_notices(*self._inputs(), every, self.rules)
         if until is not None:
             notices = notices.where(F.col("load_time") <= instant(until))
-        batch = self.batch_of(notices)
-        self.record(batch)
-        return batch
+        return self.record(self.batch_of(notices))
 
     def _inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         history = read_history(self.spark, self.locations.history)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import FailureLocations, FailureRules
 from runwatch.functions.times import instant, local_date
-from runwatch.jobs.batches import Batch, freeze
+from runwatch.jobs.batches import Batch
 from runwatch.operators.alerts import (
     ALERT_DETAILS,
     ALERT_KEY,
     POLL_STATUS,
-    alert_order,
     due_alerts,
     number_alerts,
     once_per_run_and_team,
@@ -24,14 +24,14 @@ from runwatch.operators.alerts import (
 )
 from runwatch.operators.joins import lookup
 from runwatch.operators.messages import failure_messages
-from runwatch.operators.ordered import number_rows, repeat_rows
+from runwatch.operators.ordered import repeat_rows
 from runwatch.sources.sheet_files import read_sheet
 from runwatch.sources.tables import read_history, read_table
 from runwatch.storage.ledgers import failure_ledger
 from runwatch.storage.outbox import failure_outbox
-from runwatch.storage.scratch import measured_snapshot
+from runwatch.storage.scratch import snapshot
 
-ALERT_IDENTITY = [*ALERT_KEY, *ALERT_DETAILS, "copy"]
+ALERT_IDENTITY = [*ALERT_KEY, *ALERT_DETAILS, "copies"]
 
 
 @dataclass(frozen=True)
@@ -82,40 +82,39 @@ class FailureNotifier:
         """Send and record the alerts that are due at ``poll_time``."""
         batch = self.prepare(poll_time)
         self.send(batch)
-        self.record(batch)
-        alerts = batch.rows.select(*self.ledger.schema.names).orderBy("completed_time", "id")
-        return PollResult(alerts, batch.size)
+        recorded = self.record(batch)
+        return PollResult(recorded.orderBy("completed_time", "id"), batch.size)
 
     def prepare(self, poll_time: datetime) -> Batch:
-        """Select and number a poll's alerts.
+        """Select a poll's alerts.
 
-        Alerts that do not fit the ledger go to the quarantine. Sent but never recorded, they would
+        Those that do not fit the ledger go to the quarantine. Sent but never recorded, they would
         be sent again by every later poll.
         """
-        due, stats = measured_snapshot(
-            self.ledger.conform(self._due(poll_time, self.rules.lookback_days)),
-            too_wide=F.count("too_wide"),
-        )
-        if stats["too_wide"]:
-            self._set_aside(due.where(F.isnotnull("too_wide")))
-        return freeze(number_alerts(due.where(F.isnull("too_wide"))), ALERT_IDENTITY, "poll")
+        due = snapshot(self.ledger.conform(self._due(poll_time, self.rules.lookback_days)))
+        self._set_aside(Batch.of(due.where(F.isnotnull("too_wide")), ALERT_IDENTITY, "poll"))
+        return Batch.of(due.where(F.isnull("too_wide")), ALERT_IDENTITY, "poll")
 
     def send(self, batch: Batch) -> None:
         if batch.size:
-            self.outbox.send(failure_messages(batch.rows, self.routes(), self.rules), batch.label)
+            alerts = repeat_rows(batch.rows, "copies", "copy", batch.most_copies)
+            self.outbox.send(failure_messages(alerts, self.routes(), self.rules), batch.label)
 
-    def record(self, batch: Batch) -> None:
+    def record(self, batch: Batch, numbered_within: Sequence[str] = ()) -> DataFrame:
+        """Append a batch to the ledger, with ids that count from 1, and return the stored rows."""
         if batch.size:
-            self.ledger.append(batch.rows, batch.label)
+            numbered = number_alerts(batch.rows, numbered_within, batch.size)
+            entries = repeat_rows(numbered, "copies", "copy", batch.most_copies)
+            self.ledger.append(entries.withColumn("id", F.expr("first_id + copy - 1")), batch.label)
+        return self.ledger.read(lambda label: label == batch.label)
 
     def export_backlog(self, as_of: datetime) -> Batch:
         """Send a message for every unreported failure through ``as_of``, recording nothing."""
-        alerts = repeat_rows(self._due(as_of, lookback_days=None), "copies", "copy")
-        batch = freeze(alerts, ALERT_IDENTITY, "backlog")
+        batch = Batch.of(snapshot(self._due(as_of, lookback_days=None)), ALERT_IDENTITY, "backlog")
         self.send(batch)
         return batch
 
-    def backfill(self, as_of: datetime, lookback_days: int | None, notify: bool = False) -> Batch:
+    def backfill(self, as_of: datetime, lookback_days: int | None, notify: bool = False) -> DataFrame:
         """Record what same-day polling missed, once per run and team and numbered within each day.
 
         Nobody is told about these old failures unless ``notify`` is set.
@@ -123,14 +122,12 @@ class FailureNotifier:
         alerts = once_per_run_and_team(self._due(as_of, lookback_days)).withColumn(
             "local_date", local_date("completed_time", self.rules.zone)
         )
-        numbered = number_rows(alerts, ["local_date"], alert_order(), "id")
-        batch = freeze(numbered, ALERT_IDENTITY, "backfill")
+        batch = Batch.of(snapshot(alerts), ALERT_IDENTITY, "backfill")
         if notify:
             self.send(batch)
-        self.record(batch)
-        return batch
+        return self.record(batch, numbered_within=["local_date"])
 
-    def replay_schedule(self, until: datetime | None = None) -> Batch:
+    def replay_schedule(self, until: datetime | None = None) -> DataFrame:
         """Record what the scheduled polls through ``until`` select, given when rows arrived.
 
         The polls are committed together, and a later call goes on from where the ledger ends.
@@ -138,18 +135,16 @@ class FailureNotifier:
         alerts = scheduled_alerts(self.history(), self.sheet(), self.ledger.read(), self.rules)
         if until is not None:
             alerts = alerts.where(F.col("load_time") <= instant(until))
-        batch = freeze(number_alerts(alerts, within=["load_time"]), ALERT_IDENTITY, "schedule")
-        self.record(batch)
-        return batch
+        batch = Batch.of(snapshot(alerts), ALERT_IDENTITY, "schedule")
+        return self.record(batch, numbered_within=["load_time"])
 
     def _due(self, as_of: datetime, lookback_days: int | None) -> DataFrame:
         rules = replace(self.rules, lookback_days=lookback_days)
         return due_alerts(self.history(), self.sheet(), self.ledger.read(), as_of, rules)
 
-    def _set_aside(self, too_wide: DataFrame) -> None:
-        columns = [*ALERT_KEY, *ALERT_DETAILS]
-        known = self.quarantine.read().select(*columns).distinct()
-        new = repeat_rows(lookup(too_wide, known, columns, "left_anti"), "copies", "copy")
-        batch = freeze(new.withColumn("id", F.lit(None)), ALERT_IDENTITY, "poll")
-        if batch.size:
-            self.quarantine.append(batch.rows, batch.label)
+    def _set_aside(self, batch: Batch) -> None:
+        if batch.size and not self.quarantine.has(batch.label):
+            columns = [*ALERT_KEY, *ALERT_DETAILS]
+            known = self.quarantine.read().select(*columns).distinct()
+            new = lookup(batch.rows, known, columns, "left_anti").withColumn("id", F.lit(None))
+            self.quarantine.append(repeat_rows(new, "copies", "copy", batch.most_copies), batch.label)

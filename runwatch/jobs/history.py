@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,13 +78,14 @@ def merge_load(table: PartitionedTable, load: DataFrame, label: str) -> None:
     arrived = load.withColumns(
         {"version_count": F.lit(1), "scheduled_date": utc_date("scheduled_time")}
     ).select(*CURRENT_RUNS.names)
-    stored = table.read().where(F.col("scheduled_date").isin(_dates(arrived, F.col("scheduled_date"))))
+    stored = table.read_partitions(_dates(arrived, F.col("scheduled_date")))
     precedence = F.struct(
         F.isnotnull("completed_time"), "loaded_time", "completed_time", "state", "query_id"
     )
+    # Spark sorts to find the greatest struct, and a leading hash lets it compare numbers first.
     merged = (
         stored.unionByName(arrived)
-        .groupBy("scheduled_date", *schemas.RUN)
+        .groupBy(F.xxhash64(*schemas.RUN), "scheduled_date", *schemas.RUN)
         .agg(F.max(precedence).alias("winner"), F.sum("version_count").alias("version_count"))
         .select("scheduled_date", *schemas.RUN, "version_count", "winner.*")
     )
@@ -97,6 +100,6 @@ def merge_daily_loads(table: PartitionedTable, rows: DataFrame) -> None:
         merge_load(table, load, f"loaded-{day}")
 
 
-def _dates(rows: DataFrame, day: Column) -> list:
+def _dates(rows: DataFrame, day: Column) -> list[date]:
     """The distinct dates of the rows: a list as long as a calendar, however many rows there are."""
     return rows.agg(F.sort_array(F.collect_set(day))).first()[0]

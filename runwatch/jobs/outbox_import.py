@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.operators.messages import COLUMN_OF_KEY
 from runwatch.operators.outbox_files import decode_messages, sent_notices
+from runwatch.storage.scratch import snapshot
 from runwatch.storage.tables import StoredTable
 
 SENT_ALERTS = schemas.declare(
@@ -26,18 +28,22 @@ def import_failure_messages(
     files: DataFrame, label: str, table: StoredTable, quarantine: StoredTable
 ) -> None:
     """Store the valid failure messages among ``files``, and the other failure files as they are."""
-    decoded = decode_messages(files, "failure")
-    quarantine.append(decoded.where("NOT is_valid"), label)
-    table.append(decoded.where("is_valid"), label)
+    table.append(_set_damaged_aside(files, "failure", label, quarantine), label)
 
 
 def import_success_messages(
     files: DataFrame, label: str, table: StoredTable, quarantine: StoredTable, zone: str
 ) -> None:
     """Store the valid completion messages among ``files``, and the other such files as they are."""
-    decoded = decode_messages(files, "success")
+    table.append(sent_notices(_set_damaged_aside(files, "success", label, quarantine), zone), label)
+
+
+def _set_damaged_aside(files: DataFrame, kind: str, label: str, quarantine: StoredTable) -> DataFrame:
+    """Parse the files of one kind once, quarantine the invalid ones and return the others."""
+    body_if_damaged = F.when(~F.col("is_valid"), F.col("body"))
+    decoded = snapshot(decode_messages(files, kind).withColumn("body", body_if_damaged))
     quarantine.append(decoded.where("NOT is_valid"), label)
-    table.append(sent_notices(decoded, zone), label)
+    return decoded.where("is_valid")
 
 
 def archive_files(files: DataFrame, path: str) -> DataFrame:

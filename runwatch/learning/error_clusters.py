@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.reports.errors import error_signatures
+from runwatch.reports.errors import error_texts
 from runwatch.storage.scratch import measured_snapshot
 
 HASHED_TERMS = 2048
@@ -17,7 +17,7 @@ OPENING_WORDS = 4
 def cluster_signatures(history: DataFrame, clusters: int = 40, seed: int = 1) -> DataFrame:
     """Each error signature with its rows and one of at most ``clusters`` families, by k-means."""
     signatures = (
-        error_signatures(history)
+        error_texts(history)
         .groupBy("signature")
         .agg(F.count("*").alias("failed_rows"))
         .withColumn("terms", _terms(F.col("signature")))

@@ -50,16 +50,17 @@ def failure_risk(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _task_days(runs: DataFrame, is_training: Column) -> DataFrame:
     """Per task and day: the training runs scheduled then, and the outcomes first reported then."""
-    label = F.when(is_training, F.col("failed_by_cutoff"))
-    scheduled = runs.select(*TASK, "day", label.alias("label"))
     # A run is never news before its own day, whatever its rows say, so it cannot predict itself.
-    reported = runs.select(
-        *RUN,
-        F.greatest("day", utc_date("first_loaded")).alias("day"),
-        F.col("first_error_loaded").eqNullSafe(F.col("first_loaded")).alias("report"),
+    facts = runs.withColumns(
+        {
+            "label": F.when(is_training, F.col("failed_by_cutoff")),
+            "report_day": F.greatest("day", utc_date("first_loaded")),
+            "report": F.col("first_error_loaded").eqNullSafe(F.col("first_loaded")),
+        }
     )
+    on_both_days = F.expr("stack(2, day, label, NULL, report_day, NULL, report)")
     return (
-        scheduled.unionByName(reported, allowMissingColumns=True)
+        facts.select(*RUN, on_both_days.alias("day", "label", "report"))
         .groupBy(*TASK, "day")
         .agg(
             F.count_if("label").alias("broke"),

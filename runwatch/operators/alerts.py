@@ -120,24 +120,18 @@ def once_per_run_and_team(alerts: DataFrame) -> DataFrame:
     return (
         alerts.groupBy(*ALERT_KEY)
         .agg(F.min(F.struct(*ALERT_DETAILS, "load_time")).alias("kept"))
-        .select(*ALERT_KEY, "kept.*", F.lit(1).alias("copy"))
+        .select(*ALERT_KEY, "kept.*", F.lit(1).cast("long").alias("copies"))
     )
 
 
-def alert_order() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in ALERT_KEY]
-
-
-def number_alerts(alerts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Give every copy a row of its own, with its ``copy`` number and an ``id`` counting from 1."""
+def number_alerts(
+    alerts: DataFrame, within: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
+    """Add ``first_id``, where ids count all copies from 1 in the order of their query ids."""
     # Ordering by a hash keeps error texts out of the sort keys and still spreads ties.
-    order = [*alert_order(), F.xxhash64(*ALERT_DETAILS)]
-    counted = with_running(alerts, within, order, earlier=sum_before("copies"))
-    return (
-        repeat_rows(counted.drop("earlier_total"), "copies", "copy")
-        .withColumn("id", F.col("earlier") + F.col("copy"))
-        .drop("earlier")
-    )
+    order = [*map(F.asc_nulls_last, ALERT_KEY), F.xxhash64(*ALERT_DETAILS)]
+    counted = with_running(alerts, within, order, row_count, earlier=sum_before("copies"))
+    return counted.withColumn("first_id", F.col("earlier") + 1).drop("earlier", "earlier_total")
 
 
 def route_recipients(alerts: DataFrame, routes: DataFrame) -> DataFrame:

@@ -133,10 +133,12 @@ def _with_count_gain(seen: DataFrame, rules: CompletionRules) -> DataFrame:
     )
 
 
-def assign_ledger_ids(notices: DataFrame, ledger: DataFrame) -> DataFrame:
+def assign_ledger_ids(
+    notices: DataFrame, ledger: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Number notices by date and graph, continuing from the ledger's greatest id."""
     last_id = ledger.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_rows(notices, [], ["local_date", "root_task_id"], "id")
+    numbered = number_rows(notices, [], ["local_date", "root_task_id"], "id", row_count)
     return numbered.withColumn("id", F.col("id") + last_id)
 
 

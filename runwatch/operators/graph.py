@@ -7,14 +7,15 @@ columns, such as a date or a graph run, that hold separate graphs in the same ta
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from runwatch.operators.joins import lookup
-from runwatch.storage.scratch import measured_snapshot, snapshot
+from runwatch.storage.scratch import snapshot
 
 # The table of jumps may hold this many times the links; beyond that, its stride stops doubling.
 MAX_JUMPS_PER_LINK = 32
@@ -53,26 +54,44 @@ def shortest_paths(
     This is a breadth-first search that takes ``stride`` links at a time. Joining the jumps with
     themselves doubles the stride, unless a hub would make that table too large.
     """
-    jumps, stats = measured_snapshot(links.where("source != target"), size=F.count("*"))
-    budget = MAX_JUMPS_PER_LINK * stats["size"]
     reached = seeds.select(*within, "origin", "node", F.lit(0).alias("hops"))
-    explored, stride, can_double = 0, 1, True
+    jumps = links.where("source != target").select(*within, "source", "target")
+    explored, stride, budget = 0, 1, None
     while True:
+        # Both tables share a snapshot, so that Spark works on them side by side.
+        state = snapshot(reached.unionByName(jumps, allowMissingColumns=True))
+        reached = state.where(F.isnotnull("hops")).select(*reached.columns)
+        jumps = state.where(F.isnull("hops")).select(*jumps.columns)
+        deepest, jump_count, two_step_count = _measure(state, within)
+        if deepest != explored:
+            return reached
+
         frontier = reached.where(F.col("hops") > explored - stride)
         found = (
             frontier.withColumnRenamed("node", "source")
             .join(jumps, [*within, "source"])
             .select(*within, "origin", "target", F.col("hops") + stride)
         )
-        reached, stats = measured_snapshot(
-            _keep_shortest(reached.union(found), within, nearest_only), deepest=F.max("hops")
-        )
+        reached = _keep_shortest(reached.union(found), within, nearest_only)
         explored += stride
-        if stats["deepest"] != explored:
-            return reached
-        can_double = can_double and _count_two_step_paths(jumps, within) <= budget
-        if can_double:
-            jumps, stride = snapshot(_two_step_paths(jumps, within)), 2 * stride
+        budget = budget or MAX_JUMPS_PER_LINK * jump_count
+        if two_step_count <= budget:
+            jumps, stride = _two_step_paths(jumps, within).distinct(), 2 * stride
+
+
+def _measure(state: DataFrame, within: Sequence[str]) -> Row:
+    """The most hops so far, the jumps, and the size of their self-join as their degrees give it."""
+    ends = F.posexplode_outer(F.when(F.isnull("hops"), F.array("source", "target")))
+    per_node = (
+        state.select(*within, "hops", ends.alias("is_target", "via"))
+        .groupBy(*within, "via")
+        .agg(
+            F.max("hops").alias("hops"),
+            F.count_if(F.col("is_target") == 1).alias("entering"),
+            F.count_if(F.col("is_target") == 0).alias("leaving"),
+        )
+    )
+    return per_node.selectExpr("max(hops)", "sum(leaving)", "sum(double(entering) * leaving)").first()
 
 
 def _keep_shortest(paths: DataFrame, within: Sequence[str], nearest_only: bool) -> DataFrame:
@@ -91,16 +110,34 @@ def _two_step_paths(links: DataFrame, within: Sequence[str]) -> DataFrame:
         .join(links.withColumnRenamed("source", "via"), [*within, "via"])
         .where("source != target")
         .select(*within, "source", "target")
-        .distinct()
     )
 
 
-def _count_two_step_paths(links: DataFrame, within: Sequence[str]) -> float:
-    """The size of the join in :func:`_two_step_paths`, found from the degrees without running it."""
-    ends = links.select(*within, F.posexplode(F.array("source", "target")).alias("entering", "via"))
-    through = F.sum("entering").cast("double") * F.sum(1 - F.col("entering"))
-    per_node = ends.groupBy(*within, "via").agg(through.alias("paths"))
-    return per_node.agg(F.sum("paths")).first()[0] or 0
+def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Every ``node`` of the chain that begins at each group's start, with its ``hops`` from there.
+
+    No node may have more than one link out, and there may be no cycle. Paths then neither meet nor
+    multiply, so the stride can always double and nothing needs to be deduplicated.
+    """
+    walkers = starts.select(*within, "node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
+    jumps = links.select(*within, "source", "target")
+    visits, stride = [], 1
+    while True:
+        state = snapshot(walkers.unionByName(jumps, allowMissingColumns=True))
+        walkers = state.where(F.isnotnull("hops")).select(*walkers.columns)
+        jumps = state.where(F.isnull("hops")).select(*jumps.columns)
+        visits.append(walkers.where("is_new").drop("is_new"))
+        if jumps.isEmpty():
+            return functools.reduce(DataFrame.union, visits)
+
+        # A walker that cannot take this stride cannot take a longer one, and drops out.
+        stay_and_go = f"stack(2, source, hops, false, target, hops + {stride}, true)"
+        walkers = (
+            walkers.withColumnRenamed("node", "source")
+            .join(jumps, [*within, "source"])
+            .select(*within, F.expr(stay_and_go).alias("node", "hops", "is_new"))
+        )
+        jumps, stride = _two_step_paths(jumps, within), 2 * stride
 
 
 def connected_components(
@@ -114,11 +151,9 @@ def connected_components(
     """
     renamings = []
     for step in itertools.count():
-        links, stats = measured_snapshot(
-            links.where("source != target").select(*within, "source", "target").distinct(),
-            size=F.count("*"),
-        )
-        if stats["size"] == 0:
+        links = links.where("source != target").select(*within, "source", "target")
+        links = snapshot(links.distinct())
+        if links.isEmpty():
             break
         renaming = snapshot(_first_neighbours(links, within, step))
         links = _rename(_rename(links, "source", renaming, within), "target", renaming, within)
@@ -133,7 +168,7 @@ def connected_components(
 
 
 def _first_neighbours(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
-    def shuffled(end: str):
+    def shuffled(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("position"), F.col(end).alias("new"))
 
     first_end = F.least(shuffled("source"), shuffled("target")).alias("first")

@@ -16,6 +16,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     to a freshly aggregated table is not. Null-safe keys are partitioned differently from grouping
     keys, so this join always qualifies.
     """
-    renamed = {name: f"_{name}" for name in on}
+    renamed = {name: f"_other_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -7,16 +7,18 @@ slice, and a second window over one summary row per slice carries the result fro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runwatch.functions import ColumnOrName
+from runwatch.functions import ColumnOrName, as_column
+from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import snapshot
 
-COPIES_PER_CHUNK = 100_000
+# So many rows are no burden for one task.
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,62 +46,94 @@ def max_before(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, within: Sequence[str], order_by: Sequence[ColumnOrName], **columns: Running
+    rows: DataFrame,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    row_count: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add aggregates over the rows of the same group that come strictly before each row.
 
     Each keyword ``name`` adds two columns: ``name``, the running aggregate, and ``name_total``, the
     aggregate over the whole group. Rows that tie in ``order_by`` share a slice and are taken in any
-    order, so callers first collapse them into one row with a count.
+    order, so callers first collapse them into one row with a count. A caller that has counted its
+    rows can pass ``row_count``, and few enough rows are then left in one slice.
     """
+    if row_count is not None and row_count <= ROWS_PER_TASK:
+        return rows.withColumns(_over_group(columns, within, order_by))
+
     # Range boundaries are sampled, so the slices must be frozen before they are read twice.
     sliced = snapshot(
-        rows.repartitionByRange(*within, *order_by).withColumn("_number", F.spark_partition_id())
-    ).withColumn("_slice", F.struct("_number", *within))
-
-    slices = Window.partitionBy(*within).orderBy("_number")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier_rows = (
-        Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        rows.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id())
+    )
+    part = ["_slice", *within]
+    partials = {f"_{name}": running for name, running in columns.items()}
+    of_partials = {name: replace(running, value=name) for name, running in partials.items()}
+    carried = (
+        sliced.groupBy(*part)
+        .agg(*[running.aggregate(running.value).alias(name) for name, running in partials.items()])
+        .withColumns(_over_group(of_partials, within, ["_slice"]))
+        .withColumnsRenamed({f"_{name}_total": f"{name}_total" for name in columns})
     )
 
-    per_slice, carried, results = [], [], {}
-    for name, running in columns.items():
-        per_slice.append(running.aggregate(running.value).alias(name))
-        carried.append(running.aggregate(name).over(earlier_slices).alias(name))
-        carried.append(running.aggregate(name).over(all_slices).alias(f"{name}_total"))
-        in_slice = running.aggregate(running.value).over(earlier_rows)
-        results[name] = running.combine(F.col(name), in_slice)
-
-    summaries = (
-        sliced.groupBy("_number", *within)
-        .agg(*per_slice)
-        .select(F.struct("_number", *within).alias("_slice"), *carried)
+    # Each slice keeps a task of its own, and the leading hash lets the sort compare numbers first.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice = _before(Window.partitionBy(F.xxhash64(*part), *part).orderBy(*order_by))
+    results = {
+        name: running.combine(F.col(f"_{name}"), running.aggregate(running.value).over(in_slice))
+        for name, running in columns.items()
+    }
+    return (
+        lookup(sliced, carried, part)
+        .repartitionById(partitions, F.col("_slice"))
+        .withColumns(results)
+        .drop("_slice", *partials)
     )
-    return sliced.join(summaries, "_slice").withColumns(results).drop("_slice", "_number")
+
+
+def _before(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _over_group(
+    columns: Mapping[str, Running], within: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> dict[str, Column]:
+    """The columns of :func:`with_running` as plain windows, for groups that are known to be small."""
+    ordered = Window.partitionBy(*within).orderBy(*order_by)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = {}
+    for name, running in columns.items():
+        aggregate = running.aggregate(running.value)
+        results[name] = running.combine(aggregate.over(_before(ordered)), F.lit(None))
+        results[f"{name}_total"] = aggregate.over(whole)
+    return results
 
 
 def number_rows(
-    rows: DataFrame, within: Sequence[str], order_by: Sequence[ColumnOrName], name: str
+    rows: DataFrame,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    name: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1. Without ``within``, all rows are one group."""
-    counted = with_running(rows, within, order_by, _rows=sum_before(F.lit(1)))
-    return counted.withColumn(name, F.col("_rows") + 1).drop("_rows", "_rows_total")
+    counted = with_running(rows, within, order_by, row_count, **{name: sum_before(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + 1).drop(f"{name}_total")
 
 
 def nearest_rank_percentiles(
-    rows: DataFrame, within: Sequence[str], value: str, **percents: int
+    rows: DataFrame, within: Sequence[str], value: str, weight: ColumnOrName, **percents: int
 ) -> DataFrame:
-    """Exact percentiles of ``value`` per group, with the group's ``row_count``.
+    """Exact percentiles of ``value`` per group, over distinct rows that count ``weight`` times.
 
-    The p-th percentile is the least value that at least p percent of the rows do not exceed.
+    The p-th percentile is the least value that at least p percent of the group's ``row_count`` do
+    not exceed.
     """
-    counts = rows.groupBy(*within, value).agg(F.count("*").alias("ties"))
-    ranked = with_running(counts, within, [value], below=sum_before("ties"))
-    covered = 100 * (F.col("below") + F.col("ties"))
+    others = [name for name in rows.columns if name not in (*within, value)]
+    ranked = with_running(rows, within, [value, *others], below=sum_before(weight))
+    covered = 100 * (F.col("below") + as_column(weight))
     return ranked.groupBy(*within).agg(
-        F.sum("ties").alias("row_count"),
+        F.sum(weight).alias("row_count"),
         *[
             F.min(F.when(covered >= percent * F.col("below_total"), F.col(value))).alias(name)
             for name, percent in percents.items()
@@ -107,14 +141,17 @@ def nearest_rank_percentiles(
     )
 
 
-def repeat_rows(rows: DataFrame, count: str, name: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, name: str, largest: int | None = None) -> DataFrame:
     """Repeat each row ``count`` (at least 1) times, numbering its copies from 1 in ``name``.
 
-    Rows are first repeated once per chunk and spread out, so that many tasks share a large count.
+    Unless the ``largest`` count is known to be small, rows are first repeated once per task's worth
+    of copies and spread out, so that many tasks share a large count.
     """
-    firsts = F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(chunk))
+    firsts = F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(ROWS_PER_TASK))
     chunks = rows.withColumn("_first", F.explode(firsts))
-    # Given no number of partitions, Spark would merge these few rows back into one task.
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    last = F.least(F.col("_first") + (chunk - 1), F.col(count))
-    return spread.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", count)
+    if largest is None or largest > ROWS_PER_TASK:
+        # Given no number of partitions, Spark would merge these few rows back into one task.
+        partitions = rows.sparkSession.sparkContext.defaultParallelism
+        chunks = chunks.repartition(partitions, *chunks.columns)
+    last = F.least(F.col("_first") + (ROWS_PER_TASK - 1), F.col(count))
+    return chunks.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", count)

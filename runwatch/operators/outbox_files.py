@@ -32,8 +32,8 @@ def decode_messages(files: DataFrame, kind: str, keys: Sequence[str] | None = No
 
 
 def sent_notices(decoded: DataFrame, zone: str) -> DataFrame:
-    """Valid completion messages with their workday label and the instant at which they were sent."""
-    return decoded.where("is_valid").select(
+    """Decoded completion messages with their workday label and the instant of their sending."""
+    return decoded.select(
         "file_path",
         "emails",
         F.col("task_name").alias("caption"),

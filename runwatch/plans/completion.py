@@ -13,16 +13,15 @@ from runwatch.jobs.calendar import validate_calendar
 from runwatch.operators.completion import GRAPH_DAY, completion_status
 from runwatch.operators.joins import lookup
 from runwatch.operators.messages import COLUMN_OF_KEY
-from runwatch.plans.setup import AS_OF, LOAD, completion_notifier, is_new, new_table
+from runwatch.operators.runs import by_completion_date
+from runwatch.plans.sandbox import AS_OF, LOAD, completion_notifier, new_table
 from runwatch.reports import graphs
 from runwatch.sources.tables import DataFolder
 
 
 def completion_notice_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """One check: announce and record each watched graph with exactly eight successes today."""
-    notifier = completion_notifier(DataFolder(spark, folder))
-    notifier.check(as_of)
-    return notifier.ledger.read(is_new)
+    return completion_notifier(DataFolder(spark, folder)).check(as_of)
 
 
 def success_message_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -38,8 +37,9 @@ def success_message_export(spark: SparkSession, folder: str, as_of: datetime = A
 
 def repeated_completion_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Record which of the hourly checks of the whole history announces each graph."""
-    batch = completion_notifier(DataFolder(spark, folder)).replay_schedule(every=HOUR)
-    return batch.rows.select(*GRAPH_DAY, "day", "completed_time", "load_time")
+    notifier = completion_notifier(DataFolder(spark, folder))
+    recorded = by_completion_date(notifier.replay_schedule(every=HOUR), notifier.rules.zone)
+    return recorded.select(*GRAPH_DAY, "day", "completed_time", "load_time")
 
 
 def completion_notice_backfill(
@@ -47,9 +47,7 @@ def completion_notice_backfill(
 ) -> DataFrame:
     """Record missed notices under the safer gate of at least eight different tasks."""
     rules = CompletionRules(distinct_tasks=True, at_least=True)
-    notifier = completion_notifier(DataFolder(spark, folder), rules)
-    notifier.backfill(as_of, lookback_days=None)
-    return notifier.ledger.read(is_new)
+    return completion_notifier(DataFolder(spark, folder), rules).backfill(as_of, lookback_days=None)
 
 
 def completion_status_report(

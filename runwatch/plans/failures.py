@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.operators.alerts import ALERT_KEY
 from runwatch.operators.messages import COLUMN_OF_KEY
-from runwatch.plans.setup import AS_OF, failure_notifier, is_new
+from runwatch.operators.runs import by_completion_date
+from runwatch.plans.sandbox import AS_OF, failure_notifier, is_new
 from runwatch.reports.coverage import poll_statuses
 from runwatch.sources.tables import DataFolder
 
@@ -29,17 +30,16 @@ def failure_message_export(spark: SparkSession, folder: str, as_of: datetime = A
 
 def scheduled_failure_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Record what each twice-daily poll of the whole history alerts on, and count it per poll."""
-    notifier = failure_notifier(DataFolder(spark, folder))
-    notifier.replay_schedule()
-    return poll_statuses(notifier.ledger.read(is_new))
+    return poll_statuses(failure_notifier(DataFolder(spark, folder)).replay_schedule())
 
 
 def failure_alert_backfill(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, lookback_days: int | None = None
 ) -> DataFrame:
     """Record the failures that same-day polling missed, numbered within each day."""
-    batch = failure_notifier(DataFolder(spark, folder)).backfill(as_of, lookback_days)
-    return batch.rows.select("local_date", "id", *ALERT_KEY)
+    notifier = failure_notifier(DataFolder(spark, folder))
+    recorded = by_completion_date(notifier.backfill(as_of, lookback_days), notifier.rules.zone)
+    return recorded.select("local_date", "id", *ALERT_KEY)
 
 
 def failure_job_restart(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

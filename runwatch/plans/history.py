@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runwatch.config import BUSINESS_ZONE
 from runwatch.functions.times import instant
 from runwatch.jobs import history
-from runwatch.plans.setup import LOAD, new_table
+from runwatch.plans.sandbox import LOAD, new_table
 from runwatch.sources.tables import DataFolder, ingested_history
 from runwatch.storage.scratch import new_workspace
 

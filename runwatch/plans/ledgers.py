@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runwatch.jobs.ledger_upkeep import compact_failure_ledger, deploy_ledger, load_outcomes
 from runwatch.jobs.summaries import ReportedIdFilter
-from runwatch.plans.setup import COPY, LOAD
+from runwatch.plans.sandbox import COPY, LOAD
 from runwatch.reports import audits, coverage
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.ledgers import Ledger, failure_ledger, success_ledger

@@ -16,7 +16,7 @@ from runwatch.jobs.mapping import (
     ownership_table,
     refresh_mapping,
 )
-from runwatch.plans.setup import AS_OF, LOAD, new_table
+from runwatch.plans.sandbox import AS_OF, LOAD, new_table
 from runwatch.reports import ownership
 from runwatch.sources.sheet_files import UploadFolder
 from runwatch.sources.tables import DataFolder

@@ -9,7 +9,7 @@ from runwatch import schemas
 from runwatch.config import BUSINESS_ZONE
 from runwatch.jobs import outbox_import
 from runwatch.jobs.digests import DIGEST, send_digests
-from runwatch.plans.setup import LOAD, new_table
+from runwatch.plans.sandbox import LOAD, new_table
 from runwatch.reports import audits
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.outbox import Outbox

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.config import BUSINESS_ZONE
 from runwatch.jobs.summaries import FailingTaskSketches
-from runwatch.plans.setup import AS_OF, LOAD
+from runwatch.plans.sandbox import AS_OF, LOAD
 from runwatch.reports import errors, noise, reliability, timelines
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.scratch import new_workspace

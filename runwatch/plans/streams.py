@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runwatch.operators.alerts import ALERT_KEY, route_recipients
 from runwatch.operators.completion import GRAPH_DAY
 from runwatch.operators.runs import by_completion_date
-from runwatch.plans.setup import completion_notifier, failure_notifier, is_new
+from runwatch.plans.sandbox import completion_notifier, failure_notifier, is_new
 from runwatch.schemas import TASK
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.scratch import new_workspace
@@ -25,14 +25,10 @@ from runwatch.streaming.runner import StreamOptions
 from runwatch.streaming.stuck import StuckRunMonitor
 
 
-def _feed(table: DataFrame, arrival: str) -> Feed:
-    return Feed(table, arrival, new_workspace(table.sparkSession))
-
-
 def _history_feed(data: DataFolder, *further_columns: str) -> Feed:
     """Every row of the run log, with the columns that all streams read and ``further_columns``."""
     rows = data.history.select(*TASK, "state", "completed_time", "loaded_time", *further_columns)
-    return _feed(rows, "loaded_time")
+    return Feed(rows, "loaded_time")
 
 
 def _options(spark: SparkSession) -> StreamOptions:
@@ -93,7 +89,7 @@ def stream_alert_deadline(spark: SparkSession, folder: str) -> DataFrame:
     """Each failed run with its first ledger entry within twelve hours, if there is one."""
     data = DataFolder(spark, folder)
     job = AlertDeadlineMonitor(spark, new_workspace(spark))
-    entries = _feed(data.failure_ledger.select("query_id", "load_time"), "load_time")
+    entries = Feed(data.failure_ledger.select("query_id", "load_time"), "load_time")
     replay(partial(job.start, options=_options(spark)), _history_feed(data, "query_id"), entries)
     return job.read()
 
@@ -101,6 +97,6 @@ def stream_alert_deadline(spark: SparkSession, folder: str) -> DataFrame:
 def stream_outbox_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One delivery per failure message and recipient, whatever copies land in the outbox."""
     job = DeliveryTracker(spark, new_workspace(spark))
-    files = _feed(DataFolder(spark, folder).outbox_files, "written_time")
+    files = Feed(DataFolder(spark, folder).outbox_files, "written_time")
     replay(partial(job.start, options=_options(spark)), files)
     return job.read()

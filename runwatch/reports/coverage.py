@@ -146,11 +146,17 @@ def _with_each_schedule(rows: DataFrame) -> DataFrame:
 
 def alert_latency(ledger: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Per team and local week, exact percentiles of the time from a failure to its ledger entry."""
-    latencies = having(ledger, "completed_time", "load_time").select(
+    latencies = having(ledger, "completed_time", "load_time").groupBy(
         "team",
         F.trunc(local_date("completed_time", zone), "week").alias("week_start"),
         seconds_between("completed_time", "load_time").alias("seconds"),
     )
-    percents = {"median_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-    percentiles = nearest_rank_percentiles(latencies, ["team", "week_start"], "seconds", **percents)
-    return percentiles.withColumnRenamed("row_count", "alert_count")
+    return nearest_rank_percentiles(
+        latencies.count(),
+        ["team", "week_start"],
+        value="seconds",
+        weight="count",
+        median_seconds=50,
+        p95_seconds=95,
+        max_seconds=100,
+    ).withColumnRenamed("row_count", "alert_count")

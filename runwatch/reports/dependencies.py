@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.config import BUSINESS_ZONE, Teams
@@ -10,6 +10,7 @@ from runwatch.functions.states import has_state, is_error, is_failure, is_succes
 from runwatch.operators.graph import (
     both_ways,
     connected_components,
+    follow_chains,
     listed_links,
     shortest_paths,
     task_links,
@@ -92,7 +93,7 @@ def critical_paths(history: DataFrame, definitions: DataFrame, graphs: DataFrame
     )
     tasks = snapshot(lookup(successes, definitions, TASK).drop("database_name", "schema_name"))
 
-    def last_to_finish(task: str, finish: str):
+    def last_to_finish(task: str, finish: str) -> Column:
         return F.min(F.struct(-F.unix_micros(finish), task))[task]
 
     sources = tasks.select(*run, F.col("task_id").alias("source"), F.col("finish").alias("ready"))
@@ -106,10 +107,10 @@ def critical_paths(history: DataFrame, definitions: DataFrame, graphs: DataFrame
     backwards = waited_for.select(
         *run, F.col("target").alias("source"), F.col("source").alias("target")
     )
-    ends = tasks.groupBy(*run).agg(last_to_finish("task_id", "finish").alias("task_id"))
+    ends = tasks.groupBy(*run).agg(last_to_finish("task_id", "finish").alias("node"))
     earliest_first = F.sort_array(F.collect_list(F.struct("hops", "name")), asc=False)
     return (
-        shortest_paths(_as_seeds(ends), backwards, run)
+        follow_chains(ends, backwards, run)
         .join(tasks.withColumnRenamed("task_id", "node"), [*run, "node"])
         .groupBy(*run)
         .agg(

@@ -86,26 +86,29 @@ def signature_catalog(history: DataFrame, new_for: timedelta = timedelta(days=7)
     )
 
 
-def error_signatures(history: DataFrame) -> DataFrame:
-    """The ``signature`` of every row in which a task broke with a message."""
+def error_texts(history: DataFrame) -> DataFrame:
+    """The ``error_message`` and ``signature`` of every row in which a task broke with a message."""
     errors = having(history.where(is_error()), "error_message")
-    return errors.select(sanitize_message("error_message").alias("signature"))
+    return errors.select("error_message", sanitize_message("error_message").alias("signature"))
 
 
 def frequent_signatures(history: DataFrame, share: float = 0.005) -> DataFrame:
-    """The signatures behind at least ``share`` of all errors, without shuffling the long tail.
+    """The signatures behind at least ``share`` of all errors.
 
-    A Misra-Gries summary of hashes yields at most ``2 / share`` candidates, among them every
-    frequent signature. A second scan counts only these, which makes the counts exact.
+    Most signatures are rare and some are very long, so they are counted by a 64-bit hash, which is
+    exact but for collisions. Only one example message of each frequent hash is cleaned again.
     """
-    hashed = error_signatures(history).withColumn("hash", F.xxhash64("signature"))
-    candidates = hashed.freqItems(["hash"], share / 2).first()[0]
-    # All other signatures fall into one null group, so that the counts still add up to the total.
-    counted = F.when(F.col("hash").isin(candidates), F.col("signature"))
+    texts = error_texts(history).withColumn("example", F.xxhash64("error_message"))
+    frequent = (
+        texts.groupBy(F.xxhash64("signature"))
+        .agg(F.count("*").alias("estimated_rows"), F.min("example").alias("example"))
+        .withColumn("total_rows", texts.select(F.count("*")).scalar())
+        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
+    )
+    # At most 1 / share hashes can be frequent.
+    examples = texts.drop("signature").join(F.broadcast(frequent), "example")
     return (
-        hashed.groupBy(counted.alias("signature"))
-        .agg(F.count("*").alias("estimated_rows"))
-        .agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
-        .select(F.inline("counts"), "total_rows")
-        .where(F.isnotnull("signature") & (F.col("estimated_rows") / F.col("total_rows") >= share))
+        examples.select("error_message", "estimated_rows", "total_rows")
+        .distinct()
+        .select(sanitize_message("error_message").alias("signature"), "estimated_rows", "total_rows")
     )

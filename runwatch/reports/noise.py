@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.states import is_failure
 from runwatch.functions.times import floor_time, micros, micros_between
-from runwatch.operators.graph import shortest_paths
+from runwatch.operators.graph import follow_chains
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import min_before, sum_before, with_running
 from runwatch.operators.runs import having
@@ -130,10 +130,9 @@ def _chain_cooldown(failures: DataFrame, wait: int) -> DataFrame:
             F.sum(F.when(is_failure_mark, later).otherwise(-later)).alias("silenced_count"),
         )
     )
-    firsts = steps.groupBy(*TASK).agg(F.min("source").alias("origin"), F.min("source").alias("node"))
-    links = having(steps, "target").select(*TASK, "source", "target")
+    firsts = steps.groupBy(*TASK).agg(F.min("source").alias("node"))
     return (
-        shortest_paths(firsts, links, TASK)
+        follow_chains(firsts, having(steps, "target"), TASK)
         .select(*TASK, F.col("node").alias("source"), F.col("hops").alias("sent_before"))
         .join(steps, [*TASK, "source"])
         .select(*TASK, F.col("source").alias("time"), "sent_before", "silenced_count")

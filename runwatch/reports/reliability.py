@@ -72,22 +72,21 @@ def slow_successes(history: DataFrame, factor: int = 3, min_runs: int = 5) -> Da
 
     Tasks with fewer than ``min_runs`` have no usual time to speak of and are left out.
     """
-    run = [*TASK, "query_start_time", "completed_time"]
-    runs = (
-        _timed_successes(history)
-        .select(*run)
-        .distinct()
-        .withColumn("duration", micros_between("query_start_time", "completed_time"))
-    )
-    medians = nearest_rank_percentiles(runs, TASK, "duration", median=50)
+    duration = micros_between("query_start_time", "completed_time")
+    rows = _timed_successes(history).withColumn("duration", duration)
+    runs = rows.select(*TASK, "duration", "completed_time").distinct()
+    medians = nearest_rank_percentiles(runs, TASK, "duration", weight=F.lit(1), median=50)
     return (
-        lookup(runs, medians.where(F.col("row_count") >= min_runs), TASK)
+        lookup(rows, medians.where(F.col("row_count") >= min_runs), TASK)
         .where(F.col("duration") > factor * F.col("median"))
         .select(
-            *run,
+            *TASK,
+            "query_start_time",
+            "completed_time",
             (F.col("duration") / micros(SECOND)).alias("duration_seconds"),
             (F.col("median") / micros(SECOND)).alias("median_seconds"),
         )
+        .distinct()
     )
 
 

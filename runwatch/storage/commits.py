@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from runwatch.schemas import TEXT, declare
+from runwatch.storage.files import find_paths
 
 APPEND = "append"
 REPLACE = "replace"
@@ -35,13 +36,6 @@ class Commit(NamedTuple):
         return cls(int(number), mode, label, path)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob. A missing folder has none; any other error is raised."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
-
-
 class CommitFolder:
     """The commits under one path."""
 

@@ -30,9 +30,10 @@ class Outbox(CommitFolder):
 
     def send(self, messages: DataFrame, label: str) -> None:
         """Export all of ``messages``, or raise and export none. A label is sent only once."""
-        # Spark writes a file for the first partition even if it is empty; rebalancing fills it.
-        balanced = messages.select(*self.schema.names).hint("rebalance")
-        writer = balanced.write.format("json").options(
+        if self.file_per_message:
+            # Spark writes a file for the first partition even if it is empty; this fills it.
+            messages = messages.hint("rebalance")
+        writer = messages.select(*self.schema.names).write.format("json").options(
             compression=self.compression,
             ignoreNullFields=False,
             timeZone="UTC",

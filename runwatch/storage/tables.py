@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runwatch.storage.commits import APPEND, REPLACE, Commit, CommitFolder, find_paths
+from runwatch.storage.commits import APPEND, REPLACE, Commit, CommitFolder
+from runwatch.storage.files import find_paths
 
 
 class StoredTable(CommitFolder):
@@ -50,7 +52,7 @@ class StoredTable(CommitFolder):
 
 
 class PartitionedTable(StoredTable):
-    """A table with a folder per value of one column, so that a filter on it reads only those.
+    """A table with a folder per value of a date column, so that a filter on it reads only those.
 
     ``replace`` replaces only the partitions for which it is given rows.
     """
@@ -59,6 +61,12 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
 
+    def read_partitions(self, values: Iterable[date]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        names = tuple(f"/{self.partition_by}={value}" for value in values)
+        paths = [part.path for part in self._live() if part.path.endswith(names)]
+        return self._load(paths, "parquet", self.schema).select(*self.schema.names)
+
     def _parts(self) -> list[Commit]:
         return [
             commit._replace(path=path)

@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.functions.times import instant
-from runwatch.jobs.batches import Batch, freeze
+from runwatch.jobs.batches import Batch
 from runwatch.jobs.failure_notifier import ALERT_IDENTITY, FailureNotifier
-from runwatch.operators.alerts import (
-    ALERT_KEY,
-    alert_order,
-    once_per_run_and_team,
-    unreported_alerts,
-)
+from runwatch.operators.alerts import ALERT_KEY, once_per_run_and_team, unreported_alerts
 from runwatch.operators.joins import lookup
-from runwatch.operators.ordered import number_rows
 from runwatch.operators.runs import failed_runs, having
 from runwatch.storage.ledgers import Ledger
+from runwatch.storage.scratch import snapshot
 from runwatch.streaming.runner import StreamOptions, for_each_batch
 
 SOURCE = "stream"
@@ -42,7 +37,7 @@ def new_alerts(runs: DataFrame, notifier: FailureNotifier, now: datetime) -> Bat
         unreported_alerts(runs, notifier.sheet(), polled, instant(now), notifier.rules)
     )
     new = lookup(alerts, streamed_alerts(notifier.ledger), ALERT_KEY, "left_anti")
-    return freeze(number_rows(new, [], alert_order(), "id"), ALERT_IDENTITY, SOURCE)
+    return Batch.of(snapshot(new), ALERT_IDENTITY, SOURCE)
 
 
 def start_failure_alerts(

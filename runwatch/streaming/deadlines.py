@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,7 +71,7 @@ class AlertDeadlineMonitor:
             next_new_entry=min_before(F.when(F.col("is_new"), entry_time)),
         )
 
-        def in_time(entry: str):
+        def in_time(entry: str) -> Column:
             return micros_between("time", entry) <= micros(self.deadline)
 
         alert_time = F.when(in_time("next_entry"), F.col("next_entry"))

@@ -8,34 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runwatch.storage.files import find_paths, make_folder, move
+from runwatch.storage.scratch import new_workspace
 from runwatch.streaming.runner import read_file_stream
 
-DEFAULT_LOADS = 3
-
 
 class Feed:
-    """A table that lands in a new folder in order of arrival, in ``loads`` of similar size."""
+    """A copy of a table that lands in a folder in order of arrival, in ``loads`` of similar size.
+
+    Rows without an arrival time come with the first load.
+    """
 
-    def __init__(self, table: DataFrame, arrival: str, folder: str, loads: int = DEFAULT_LOADS):
-        self.table = table
-        self.arrival = arrival
-        self.folder = folder
+    def __init__(self, table: DataFrame, arrival: str, loads: int = 3):
+        self.spark = table.sparkSession
+        self.schema = table.schema
         self.loads = loads
-        shares = [(load + 1) / loads for load in range(loads)]
-        ends = table.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0]
-        self._ends = [F.timestamp_micros(F.lit(end)) for end in ends or [0] * loads]
+        self._folder = new_workspace(self.spark)
+
+        time = F.unix_micros(arrival)
+        shares = [load / loads for load in range(1, loads + 1)]
+        ends = table.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+        load = sum((F.when(time > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
+        table.withColumn("load", load).write.partitionBy("load").parquet(f"{self._folder}/waiting")
+        make_folder(self.spark, f"{self._folder}/landed")
 
     def land(self, load: int) -> None:
-        """Write one load. Rows without an arrival time come with the first."""
-        arrival, rows = F.col(self.arrival), self.table
-        if load > 0:
-            rows = rows.where(arrival > self._ends[load - 1])
-        if load < self.loads - 1:
-            rows = rows.where(arrival.isNull() | (arrival <= self._ends[load]))
-        rows.write.mode("append").parquet(self.folder)
+        for waiting in find_paths(self.spark, f"{self._folder}/waiting/load={load}"):
+            move(self.spark, waiting, f"{self._folder}/landed/{load}")
 
     def stream(self) -> DataFrame:
-        return read_file_stream(self.table.sparkSession, self.folder, self.table.schema)
+        return read_file_stream(self.spark, f"{self._folder}/landed", self.schema)
 
 
 def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed) -> None:
@@ -45,8 +47,7 @@ def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed) -> None
     """
     for load in range(max(feed.loads for feed in feeds)):
         for feed in feeds:
-            if load < feed.loads:
-                feed.land(load)
+            feed.land(load)
         queries = start(*[feed.stream() for feed in feeds])
         try:
             for query in queries:
