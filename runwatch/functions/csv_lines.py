@@ -1,22 +1,28 @@
-"""Strict reading of single CSV records."""
+"""Strict reading of single CSV records.
+
+``from_csv`` guesses at a line with broken quoting, and fails the job on one with very many fields.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from runwatch.functions import ColumnOrName, as_column
+from runwatch.functions.text import empty_to_null
 
 # An RFC 4180 field. The possessive quantifiers keep the match linear and off the call stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
 def is_csv_record(line: ColumnOrName) -> Column:
-    """Whether a line follows RFC 4180 quoting. Spark's parser guesses when one does not."""
+    """Whether a line follows RFC 4180 quoting."""
     return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def csv_fields(line: ColumnOrName, schema: StructType) -> Column:
-    """A record's fields by position. Missing and empty ones are null, further ones are ignored."""
-    return F.from_csv(line, schema.simpleString(), {"escape": '"'})
+def csv_field(record: ColumnOrName, position: int) -> Column:
+    """The field at a position counted from 0, unquoted; null if it is missing or empty."""
+    # A quoted field runs to its closing quote, and any other to the next comma.
+    content = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+    field = F.regexp_extract(record, rf"\A(?:{_FIELD},){{{position}}}{content}", 1)
+    return empty_to_null(F.replace(field, F.lit('""'), F.lit('"')))

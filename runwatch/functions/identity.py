@@ -14,11 +14,13 @@ def _unambiguous_text(*parts: ColumnOrName) -> Column:
 
 
 def run_key(task_column: str = "task_name") -> Column:
-    """A run's query id or, as skipped runs have none, its task and completion millisecond."""
-    by_task = _unambiguous_text(
-        "database_name", "schema_name", task_column, F.unix_millis("completed_time")
-    )
-    return F.coalesce(F.concat(F.lit("#"), "query_id"), by_task)
+    """A run's query id or, as skipped runs have none, its task and completion millisecond.
+
+    A run that has neither an id nor a completion time cannot be recognised, and its key is null.
+    """
+    millisecond = F.unix_millis("completed_time")
+    by_task = _unambiguous_text("database_name", "schema_name", task_column)
+    return F.coalesce(F.concat(F.lit("#"), "query_id"), F.concat(millisecond, by_task))
 
 
 def stable_uuid(*parts: ColumnOrName) -> Column:

@@ -19,7 +19,6 @@ class Batch:
     rows: DataFrame
     label: str
     size: int
-    most_copies: int
 
     @classmethod
     def of(cls, frozen: DataFrame, identity: Sequence[str], source: str) -> Batch:
@@ -29,6 +28,7 @@ class Batch:
         that it had already finished.
         """
         copies = F.col("copies") if "copies" in frozen.columns else F.lit(1)
-        measures = [F.bit_xor(F.xxhash64(*identity)), F.sum(copies), F.max(copies)]
-        digest, size, most_copies = frozen.agg(*map(F.zeroifnull, measures)).first()
-        return cls(frozen, f"{source}-{size}-{digest % 2**64:016x}", size, most_copies)
+        digest, size = frozen.agg(F.bit_xor(F.xxhash64(*identity)), F.sum(copies)).first()
+        if not size:
+            return cls(frozen, f"{source}-empty", 0)
+        return cls(frozen, f"{source}-{size}-{digest % 2**64:016x}", size)

@@ -18,7 +18,7 @@ from runwatch.operators.alerts import (
     ALERT_KEY,
     POLL_STATUS,
     due_alerts,
-    number_alerts,
+    ledger_entries,
     once_per_run_and_team,
     scheduled_alerts,
 )
@@ -97,15 +97,13 @@ class FailureNotifier:
 
     def send(self, batch: Batch) -> None:
         if batch.size:
-            alerts = repeat_rows(batch.rows, "copies", "copy", batch.most_copies)
-            self.outbox.send(failure_messages(alerts, self.routes(), self.rules), batch.label)
+            messages = failure_messages(batch.rows, self.routes(), self.rules, batch.size)
+            self.outbox.send(messages, batch.label)
 
     def record(self, batch: Batch, numbered_within: Sequence[str] = ()) -> DataFrame:
         """Append a batch to the ledger, with ids that count from 1, and return the stored rows."""
         if batch.size:
-            numbered = number_alerts(batch.rows, numbered_within, batch.size)
-            entries = repeat_rows(numbered, "copies", "copy", batch.most_copies)
-            self.ledger.append(entries.withColumn("id", F.expr("first_id + copy - 1")), batch.label)
+            self.ledger.append(ledger_entries(batch.rows, numbered_within, batch.size), batch.label)
         return self.ledger.read(lambda label: label == batch.label)
 
     def export_backlog(self, as_of: datetime) -> Batch:
@@ -147,4 +145,4 @@ class FailureNotifier:
             columns = [*ALERT_KEY, *ALERT_DETAILS]
             known = self.quarantine.read().select(*columns).distinct()
             new = lookup(batch.rows, known, columns, "left_anti").withColumn("id", F.lit(None))
-            self.quarantine.append(repeat_rows(new, "copies", "copy", batch.most_copies), batch.label)
+            self.quarantine.append(repeat_rows(new, "copies", "copy", batch.size), batch.label)

@@ -11,7 +11,6 @@ from runwatch.functions.csv_lines import is_csv_record
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import listed_owners, normalize_mapping, parse_sheet_lines
 from runwatch.operators.ordered import number_rows
-from runwatch.storage.scratch import snapshot
 from runwatch.storage.tables import KeyedTable, StoredTable
 
 MAPPING = schemas.declare(
@@ -34,7 +33,6 @@ def refresh_mapping(
     lines: DataFrame, label: str, table: StoredTable, quarantine: StoredTable, teams: Teams
 ) -> None:
     """Replace the stored mapping, and the list of badly quoted lines, by the sheet's ``lines``."""
-    lines = snapshot(lines)
     quarantine.replace(lines.where(~is_csv_record("line_text")), label)
     table.replace(normalize_mapping(parse_sheet_lines(lines), teams), label)
 

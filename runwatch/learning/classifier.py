@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +31,19 @@ def with_class_probabilities(
         shares = [(seen + 1) / (sum(weights) + classes) for seen in weights]
         return rows.withColumn("probabilities", F.lit(shares))
 
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15, tol=1e-4).fit(training)
+    # Standardising would blow up a feature that hardly varies, and the penalty would not hold it.
+    model = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.002, standardization=False, maxIter=12
+    ).fit(training)
+    scores = [
+        F.exp(sum((F.col(name) * factor for name, factor in zip(features, factors)), F.lit(offset)))
+        for factors, offset in zip(
+            model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
+        )
+    ]
     # The model knows no class beyond the greatest label that it saw.
-    unseen = F.array_repeat(F.lit(0.0), classes - model.numClasses)
-    return model.transform(rows.select("*", vector)).select(
-        *rows.columns, F.concat(vector_to_array("probability"), unseen).alias("probabilities")
+    scores += [F.lit(0.0)] * (classes - len(scores))
+    total = sum(F.col("probabilities")[i] for i in range(classes))
+    return rows.withColumn("probabilities", F.array(*scores)).withColumn(
+        "probabilities", F.array(*[F.col("probabilities")[i] / total for i in range(classes)])
     )

@@ -26,9 +26,9 @@ def cluster_signatures(history: DataFrame, clusters: int = 40, seed: int = 1) ->
     to_unit_length = Normalizer(inputCol="present", outputCol="features")
     vectors, stats = measured_snapshot(
         to_unit_length.transform(hashing.transform(signatures)).drop("terms", "present"),
-        size=F.count("*"),
+        differ=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
-    if stats["size"] == 0:
+    if not stats["differ"]:
         return vectors.select("signature", "failed_rows", F.lit(0).alias("cluster_id"))
     k_means = KMeans(
         k=clusters, seed=seed, maxIter=10, weightCol="failed_rows", predictionCol="cluster_id"

@@ -1,7 +1,7 @@
 """From failed runs to numbered, addressed alerts.
 
 A run alerts once per row of the log and per row of the mapping sheet, so repeats multiply. Until
-they are numbered, identical alerts travel as one row with a count in ``copies``.
+they are written, identical alerts travel as one row with a count in ``copies``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import task_owners
 from runwatch.operators.ordered import repeat_rows, sum_before, with_running
 from runwatch.operators.runs import completed_by, failed_runs
+from runwatch.schemas import FAILURE_LEDGER
 
 # What tells one alert from another, in the order by which alerts are numbered.
 ALERT_KEY = ["query_id", "database_name", "schema_name", "task_name", "completed_time", "team"]
@@ -50,7 +51,8 @@ def exclude_notified_runs(
     """Drop the runs that the ledger holds; see :class:`FailureRules` for ``null_safe_ids``."""
     if not null_safe_ids:
         return _query_id_not_in(runs, ledger)
-    notified = ledger.select(run_key().alias("run_key")).distinct()
+    recognisable = ledger.where(F.isnotnull("query_id") | F.isnotnull("completed_time"))
+    notified = recognisable.select(run_key().alias("run_key")).distinct()
     keyed = runs.withColumn("run_key", run_key(task_column))
     return lookup(keyed, notified, ["run_key"], "left_anti").drop("run_key")
 
@@ -124,14 +126,18 @@ def once_per_run_and_team(alerts: DataFrame) -> DataFrame:
     )
 
 
-def number_alerts(
-    alerts: DataFrame, within: Sequence[str] = (), row_count: int | None = None
+def ledger_entries(
+    alerts: DataFrame, within: Sequence[str] = (), alert_count: int | None = None
 ) -> DataFrame:
-    """Add ``first_id``, where ids count all copies from 1 in the order of their query ids."""
+    """A row for every copy, with an ``id`` that counts from 1 in the order of the query ids."""
     # Ordering by a hash keeps error texts out of the sort keys and still spreads ties.
     order = [*map(F.asc_nulls_last, ALERT_KEY), F.xxhash64(*ALERT_DETAILS)]
-    counted = with_running(alerts, within, order, row_count, earlier=sum_before("copies"))
-    return counted.withColumn("first_id", F.col("earlier") + 1).drop("earlier", "earlier_total")
+    counted = with_running(alerts, within, order, alert_count, earlier=sum_before("copies"))
+    return (
+        repeat_rows(counted, "copies", "copy", alert_count)
+        .withColumn("id", F.col("earlier") + F.col("copy"))
+        .select(*FAILURE_LEDGER.names)
+    )
 
 
 def route_recipients(alerts: DataFrame, routes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.config import Teams
-from runwatch.functions.csv_lines import csv_fields, is_csv_record
+from runwatch.functions.csv_lines import csv_field, is_csv_record
 from runwatch.functions.text import classify_team, normalize_name
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import min_before, sum_before, with_running
@@ -16,11 +16,8 @@ from runwatch.operators.runs import having
 
 def parse_sheet_lines(lines: DataFrame) -> DataFrame:
     """Add the fields ``c1`` to ``c3`` of each ``line_text``, leaving out badly quoted lines."""
-    return (
-        lines.where(is_csv_record("line_text"))
-        .select("*", F.inline(F.array(csv_fields("line_text", schemas.MAPPING_SHEET))))
-        .drop("line_text")
-    )
+    fields = {name: csv_field("line_text", i) for i, name in enumerate(schemas.MAPPING_SHEET.names)}
+    return lines.where(is_csv_record("line_text")).withColumns(fields).drop("line_text")
 
 
 def normalize_mapping(sheet: DataFrame, teams: Teams) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runwatch.config import CompletionRules, FailureRules
 from runwatch.functions import ColumnOrName
@@ -12,6 +13,7 @@ from runwatch.functions.text import render_field, sanitize_message
 from runwatch.functions.times import format_wall_time
 from runwatch.operators.alerts import ALERT_DETAILS, ALERT_KEY, route_recipients
 from runwatch.operators.completion import GRAPH_DAY
+from runwatch.operators.ordered import repeat_rows
 
 # Fixed texts by which a mail relay picks its template.
 FAILURE_MESSAGE_TYPE = "TASK FAILED"
@@ -38,14 +40,17 @@ def message_id() -> Column:
     return stable_uuid(*texts, F.unix_millis("completed_time"), "copy")
 
 
-def failure_messages(alerts: DataFrame, routes: DataFrame, rules: FailureRules) -> DataFrame:
-    """One message per alert, addressed to its team and dated by its ``load_time``."""
+def failure_messages(
+    alerts: DataFrame, routes: DataFrame, rules: FailureRules, alert_count: int | None = None
+) -> DataFrame:
+    """One message per copy of an alert, addressed to its team and dated by its ``load_time``."""
 
     def shown(value: ColumnOrName) -> Column:
         return render_field(value, rules.null_text)
 
     sent = F.concat(format_wall_time("load_time", rules.zone), F.lit(rules.zone_label))
-    return route_recipients(alerts, routes).select(
+    copies = repeat_rows(alerts, "copies", "copy", alert_count)
+    return route_recipients(copies, routes).select(
         "emails",
         shown("error_code").alias("errorCode"),
         shown(sanitize_message("error_message")).alias("errorMessage"),
@@ -69,3 +74,8 @@ def success_messages(notices: DataFrame, graphs: DataFrame, rules: CompletionRul
         F.col("caption").alias("taskName"),
         format_wall_time("load_time", rules.zone).alias("timestamp"),
     )
+
+
+def as_json(schema: StructType) -> Column:
+    """A message as the line of JSON that an outbox would write."""
+    return F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})

@@ -141,15 +141,15 @@ def nearest_rank_percentiles(
     )
 
 
-def repeat_rows(rows: DataFrame, count: str, name: str, largest: int | None = None) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, name: str, total: int | None = None) -> DataFrame:
     """Repeat each row ``count`` (at least 1) times, numbering its copies from 1 in ``name``.
 
-    Unless the ``largest`` count is known to be small, rows are first repeated once per task's worth
-    of copies and spread out, so that many tasks share a large count.
+    Unless the ``total`` of the counts is known to be small, rows are first repeated once per task's
+    worth of copies and spread out, so that many tasks share a large count.
     """
     firsts = F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(ROWS_PER_TASK))
     chunks = rows.withColumn("_first", F.explode(firsts))
-    if largest is None or largest > ROWS_PER_TASK:
+    if total is None or total > ROWS_PER_TASK:
         # Given no number of partitions, Spark would merge these few rows back into one task.
         partitions = rows.sparkSession.sparkContext.defaultParallelism
         chunks = chunks.repartition(partitions, *chunks.columns)

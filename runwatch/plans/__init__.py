@@ -25,6 +25,7 @@ from runwatch.plans import (
     mapping,
     outbox,
     reliability,
+    stages,
     streams,
 )
 
@@ -39,6 +40,7 @@ TOPICS = (
     dependencies,
     streams,
     learning,
+    stages,
 )
 _SQL = resources.files(__name__) / "sql"
 

@@ -1,4 +1,4 @@
--- The ledger rows of one poll. Rows with the same query id may swap their ids.
+-- The ledger rows of one poll.
 SELECT
     row_number() OVER (
         ORDER BY query_id NULLS LAST, database_name, schema_name, task_name, completed_ms, team

@@ -1,22 +1,14 @@
--- The messages for all unreported failures. An id is the MD5 of the alert and its copy number.
-WITH identified AS (
-    SELECT
-        *,
-        [query_id, database_name, schema_name, task_name, team, sp_name, error_code,
-         replace(error_message, '''', ''), epoch_ms(completed_ms)::VARCHAR] AS identity
-    FROM alerts
-    WHERE completed_time <= TIMESTAMPTZ '2024-12-04 07:00:00+00'
-)
+-- The messages for all unreported failures.
 SELECT
     coalesce(emails, []) AS emails,
     coalesce(error_code, 'null') AS error_code,
     coalesce(signature, 'null') AS error_message,
-    md5(to_json(identity || [(row_number() OVER (PARTITION BY identity))::VARCHAR]))::UUID::VARCHAR
-        AS message_id,
+    message_id,
     'TASK FAILED' AS message_type,
     database_name AS db_name,
     schema_name,
     task_name,
     coalesce(sp_name, 'null') AS sp_name,
     '2024-12-03 23:00:00.000 Los Angeles, USA' AS timestamp_text
-FROM identified LEFT JOIN team_routes USING (team)
+FROM alerts LEFT JOIN team_routes USING (team)
+WHERE completed_time <= TIMESTAMPTZ '2024-12-04 07:00:00+00'

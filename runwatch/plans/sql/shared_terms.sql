@@ -36,7 +36,15 @@ mapping AS (
     FROM team_mapping_raw
 ),
 alerts AS (
-    SELECT u.*, name AS task_name, team FROM unreported u JOIN mapping USING (name)
+    SELECT
+        u.*,
+        name AS task_name,
+        team,
+        [query_id, database_name, schema_name, name, team, sp_name, error_code,
+         replace(error_message, '''', ''), epoch_ms(completed_ms)::VARCHAR] AS identity,
+        row_number() OVER (PARTITION BY identity) AS copy_no,
+        md5(to_json(identity || [copy_no::VARCHAR]))::UUID::VARCHAR AS message_id
+    FROM unreported u JOIN mapping USING (name)
 ),
 todays_alerts AS (
     SELECT * FROM alerts

@@ -13,6 +13,7 @@ from runwatch import schemas
 from runwatch.operators.mapping import latest_uploads, parse_sheet_lines
 from runwatch.sources.tables import read_table
 from runwatch.storage.commits import APPEND, CommitFolder
+from runwatch.storage.scratch import snapshot
 
 LINES_PER_PART = 1_000_000
 
@@ -38,7 +39,7 @@ def read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 
 
 class UploadFolder(CommitFolder):
-    """CSV files under ``file=<name>/uploaded=<time>``, of which each name's newest counts."""
+    """CSV files in folders named ``upload=<time>_<file name>``. Each name's newest counts."""
 
     def publish(self, uploads: DataFrame, label: str) -> None:
         """Lay out each file's newest upload, given as a row per line.
@@ -47,25 +48,26 @@ class UploadFolder(CommitFolder):
         """
         text = F.col("line_text")
         lines = latest_uploads(uploads).select(
-            F.url_encode("file_name").alias("file"),
-            F.unix_micros("uploaded_time").alias("uploaded"),
+            F.concat_ws("_", F.unix_micros("uploaded_time"), F.url_encode("file_name")).alias("upload"),
             "line_no",
             F.when(text.rlike(r"[\r\n]"), "").otherwise(text).alias("value"),
         )
         part = F.floor(F.col("line_no") / LINES_PER_PART)
         files = (
-            lines.repartition(self.spark.sparkContext.defaultParallelism, "file", part)
-            .sortWithinPartitions("file", "uploaded", "line_no")
+            lines.repartition(self.spark.sparkContext.defaultParallelism, "upload", part)
+            .sortWithinPartitions("upload", "line_no")
             .drop("line_no")
         )
-        self._commit(files.write.format("text").partitionBy("file", "uploaded"), APPEND, label)
+        self._commit(files.write.format("text").partitionBy("upload"), APPEND, label)
 
     def lines(self) -> DataFrame:
         """``file_name`` and ``line_text`` of the files as they are now."""
-        layout = schemas.declare(value=schemas.TEXT, file=schemas.TEXT, uploaded=schemas.LONG)
+        layout = schemas.declare(value=schemas.TEXT, upload=schemas.TEXT)
+        time_and_name = F.split("upload", "_", 2)
         lines = self._load([commit.path for commit in self.commits()], "text", layout).select(
-            F.coalesce(F.url_decode("file"), F.lit("")).alias("file_name"),
-            F.struct("uploaded", "commit").alias("uploaded_time"),
+            F.url_decode(time_and_name[1]).alias("file_name"),
+            # An upload that was published twice counts once, from the later commit.
+            F.struct(time_and_name[0].cast("long"), "commit").alias("uploaded_time"),
             F.col("value").alias("line_text"),
         )
-        return without_blank_lines(latest_uploads(lines)).drop("uploaded_time")
+        return without_blank_lines(latest_uploads(snapshot(lines))).drop("uploaded_time")

@@ -8,6 +8,18 @@ from pyspark.sql.types import StructType
 from runwatch import schemas
 from runwatch.storage.tables import PartitionedTable
 
+INPUT_TABLES = {
+    "task_history": schemas.TASK_HISTORY,
+    "task_definitions": schemas.TASK_DEFINITIONS,
+    "team_mapping_raw": schemas.MAPPING_SHEET,
+    "mapping_uploads": schemas.MAPPING_UPLOADS,
+    "workday_calendar": schemas.WORKDAY_CALENDAR,
+    "watched_graphs": schemas.WATCHED_GRAPHS,
+    "team_routes": schemas.TEAM_ROUTES,
+    "failure_ledger": schemas.FAILURE_LEDGER,
+    "success_ledger": schemas.SUCCESS_LEDGER,
+    "outbox_files": schemas.OUTBOX_FILES,
+}
 INGESTED_HISTORY = schemas.declare(schemas.TASK_HISTORY, local_date=schemas.DATE)
 
 
@@ -27,8 +39,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.commits() else read_table(spark, path, schemas.TASK_HISTORY)
 
 
-def _table(name: str, schema: StructType) -> property:
-    return property(lambda folder: read_table(folder.spark, folder.location(name), schema))
+def _table(name: str) -> property:
+    return property(lambda data: read_table(data.spark, data.location(name), INPUT_TABLES[name]))
 
 
 class DataFolder:
@@ -41,13 +53,13 @@ class DataFolder:
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    history = _table("task_history", schemas.TASK_HISTORY)
-    definitions = _table("task_definitions", schemas.TASK_DEFINITIONS)
-    sheet = _table("team_mapping_raw", schemas.MAPPING_SHEET)
-    uploads = _table("mapping_uploads", schemas.MAPPING_UPLOADS)
-    calendar = _table("workday_calendar", schemas.WORKDAY_CALENDAR)
-    graphs = _table("watched_graphs", schemas.WATCHED_GRAPHS)
-    routes = _table("team_routes", schemas.TEAM_ROUTES)
-    failure_ledger = _table("failure_ledger", schemas.FAILURE_LEDGER)
-    success_ledger = _table("success_ledger", schemas.SUCCESS_LEDGER)
-    outbox_files = _table("outbox_files", schemas.OUTBOX_FILES)
+    history = _table("task_history")
+    definitions = _table("task_definitions")
+    sheet = _table("team_mapping_raw")
+    uploads = _table("mapping_uploads")
+    calendar = _table("workday_calendar")
+    graphs = _table("watched_graphs")
+    routes = _table("team_routes")
+    failure_ledger = _table("failure_ledger")
+    success_ledger = _table("success_ledger")
+    outbox_files = _table("outbox_files")

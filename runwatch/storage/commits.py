@@ -53,8 +53,8 @@ class CommitFolder:
 
     def _load(self, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
         """The rows under ``paths``, with the name of their ``commit``, which sorts by age."""
-        reader = self.spark.read.format(file_format).schema(declare(schema, commit=TEXT))
-        return (reader.option("basePath", self.path) if paths else reader).load(paths)
+        reader = self.spark.read.schema(declare(schema, commit=TEXT))
+        return reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
 
     def _commit(self, writer: DataFrameWriter, mode: str, label: str) -> None:
         if not _LABEL.fullmatch(label):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runwatch import schemas
@@ -30,20 +31,20 @@ class Outbox(CommitFolder):
 
     def send(self, messages: DataFrame, label: str) -> None:
         """Export all of ``messages``, or raise and export none. A label is sent only once."""
+        messages = messages.select(*self.schema.names)
+        writer = messages.write
         if self.file_per_message:
-            # Spark writes a file for the first partition even if it is empty; this fills it.
-            messages = messages.hint("rebalance")
-        writer = messages.select(*self.schema.names).write.format("json").options(
-            compression=self.compression,
-            ignoreNullFields=False,
-            timeZone="UTC",
-            maxRecordsPerFile=1 if self.file_per_message else 0,
+            # An unpartitioned write can leave an empty file, which a relay would take for a message.
+            writer = messages.withColumn("part", F.spark_partition_id()).write.partitionBy("part")
+            writer = writer.option("maxRecordsPerFile", 1)
+        writer = writer.format("json").options(
+            compression=self.compression, ignoreNullFields=False, timeZone="UTC"
         )
         self._commit(writer, APPEND, label)
 
     def read(self) -> DataFrame:
         """Every message of the finished exports."""
-        reader = self.spark.read.schema(self.schema).option("mode", "FAILFAST")
+        reader = self.spark.read.schema(self.schema).options(mode="FAILFAST", recursiveFileLookup=True)
         return reader.json([commit.path for commit in self.commits()])
 
 

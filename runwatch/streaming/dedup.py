@@ -12,7 +12,7 @@ from runwatch import schemas
 from runwatch.functions.states import is_failure
 from runwatch.functions.times import micros, micros_between
 from runwatch.storage.tables import StoredTable
-from runwatch.streaming.runner import StreamOptions, for_each_batch
+from runwatch.streaming.runner import StreamOptions, write_to_table
 
 FAILED_RUNS = schemas.declare(
     query_id=schemas.TEXT,
@@ -49,8 +49,8 @@ class FailureDeduplicator:
             .dropDuplicates()
         )
         return [
-            for_each_batch(first_seen, self.passed.append, options.part("passed")),
-            for_each_batch(failures.where(~in_time), self.late.append, options.part("late")),
+            write_to_table(first_seen, self.passed, options.part("passed")),
+            write_to_table(failures.where(~in_time), self.late, options.part("late")),
         ]
 
     def read(self) -> DataFrame:

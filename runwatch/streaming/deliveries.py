@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runwatch import schemas
 from runwatch.operators.outbox_files import decode_messages
 from runwatch.storage.tables import KeyedTable, StoredTable
-from runwatch.streaming.runner import StreamOptions, for_each_batch
+from runwatch.streaming.runner import StreamOptions, write_to_table
 
 DELIVERIES = schemas.declare(
     message_id=schemas.TEXT,
@@ -41,8 +41,8 @@ class DeliveryTracker:
         )
         damaged = decoded.where("NOT is_valid").select(*schemas.OUTBOX_FILES.names)
         return [
-            for_each_batch(deliveries, self.deliveries.upsert, options.part("deliveries"), "update"),
-            for_each_batch(damaged, self.quarantine.append, options.part("quarantine")),
+            write_to_table(deliveries, self.deliveries, options.part("deliveries")),
+            write_to_table(damaged, self.quarantine, options.part("quarantine")),
         ]
 
     def read(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runwatch import schemas
 from runwatch.functions.states import is_failure, is_finished
 from runwatch.storage.tables import KeyedTable
-from runwatch.streaming.runner import StreamOptions, for_each_batch
+from runwatch.streaming.runner import StreamOptions, write_to_table
 
 RATE_WINDOWS = schemas.declare(
     database_name=schemas.TEXT,
@@ -55,7 +55,7 @@ class FailureRateMonitor:
             .withColumn("failure_rate", F.col("failed_rows") / F.col("finished_rows"))
             .select(*RATE_WINDOWS.names)
         )
-        return [for_each_batch(rates, self.windows.upsert, options, "update")]
+        return [write_to_table(rates, self.windows, options)]
 
     def read(self) -> DataFrame:
         return self.windows.read()

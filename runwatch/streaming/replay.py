@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.storage.files import find_paths, make_folder, move
 from runwatch.storage.scratch import new_workspace
-from runwatch.streaming.runner import read_file_stream
+from runwatch.streaming.runner import await_all, read_file_stream
 
 
 class Feed:
@@ -48,10 +48,4 @@ def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed) -> None
     for load in range(max(feed.loads for feed in feeds)):
         for feed in feeds:
             feed.land(load)
-        queries = start(*[feed.stream() for feed in feeds])
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(start(*[feed.stream() for feed in feeds]))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from runwatch.storage.tables import KeyedTable, StoredTable
+
 # State is kept in RocksDB, so that it can outgrow the executors' heaps.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,6 +20,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,10 +69,37 @@ def for_each_batch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=options.interval)
-    with _state_store_defaults(spark):
+    with _STARTING, _state_store_defaults(spark):
         return writer.start(checkpointLocation=options.checkpoint)
 
 
+def write_to_table(stream: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
+    """Upsert a stream's changed rows into a keyed table, or append its rows to any other."""
+    is_keyed = isinstance(table, KeyedTable)
+
+    def write(rows: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The state store advances only when the batch is computed, so it cannot be skipped.
+            rows.write.format("noop").mode("append").save()
+        elif is_keyed:
+            table.upsert(rows, label)
+        else:
+            table.append(rows, label)
+
+    return for_each_batch(stream, write, options, "update" if is_keyed else "append")
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""

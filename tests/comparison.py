@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timezone
+from math import isclose
 from pathlib import Path
 
 import duckdb
@@ -41,8 +42,6 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def _comparable(value):
-    if isinstance(value, float):
-        return float(f"{value:.10g}")
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).isoformat()
     if isinstance(value, list):
@@ -50,10 +49,23 @@ def _comparable(value):
     return value
 
 
-def row_counts(table: pa.Table) -> Counter:
+def _row_counts(table: pa.Table) -> Counter:
     return Counter(zip(*[map(_comparable, column.to_pylist()) for column in table.columns]))
 
 
+def _differ_in_last_digits(found: list[tuple], wanted: list[tuple]) -> bool:
+    """Whether rows pair up but for the last digits of sums, which depend on the order of adding."""
+
+    def exact_part(row: tuple) -> str:
+        return repr([value for value in row if not isinstance(value, float)])
+
+    def is_close(a, b) -> bool:
+        return a == b or (isinstance(a, float) and isinstance(b, float) and isclose(a, b, rel_tol=1e-11))
+
+    pairs = zip(sorted(found, key=exact_part), sorted(wanted, key=exact_part))
+    return len(found) == len(wanted) and all(all(map(is_close, *pair)) for pair in pairs)
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
@@ -65,8 +77,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     found_columns = [(field.name, _kind(field.type)) for field in actual.schema]
     wanted_columns = [(field.name, _kind(field.type)) for field in expected.schema]
     assert found_columns == wanted_columns, f"{found_columns} instead of {wanted_columns}"
-    found, wanted = row_counts(actual), row_counts(expected)
-    extra, missing = list(found - wanted), list(wanted - found)
-    assert not (extra or missing), (
+    found, wanted = _row_counts(actual), _row_counts(expected)
+    extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
+    assert _differ_in_last_digits(extra, missing), (
         f"{len(extra)} unexpected rows such as {extra[:3]}, {len(missing)} missing such as {missing[:3]}"
     )

@@ -1,0 +1,92 @@
+"""Properties of the physical plans that matter once the tables are large."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runwatch.operators.joins import lookup
+from runwatch.plans import named_queries, stages
+from tests.builders import POLL, failure_job, run
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture
+def plan_of(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_a_poll_pushes_its_filters_to_the_scan_and_reads_few_columns(spark, small_folder, plan_of):
+    plan = plan_of(stages.failure_status(spark, small_folder))
+    (scan,) = [line for line in plan.splitlines() if "task_history" in line]
+    pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
+    for test in ("In(state", "In(database_name", "In(schema_name"):
+        assert test in pushed
+    assert "GreaterThanOrEqual(completed_time" in pushed and "LessThanOrEqual(completed_time" in pushed
+    assert "root_task_id" not in columns and "loaded_time" not in columns
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "failure_payloads",
+        "success_payloads",
+        "completion_status_report",
+        "ledger_null_id_impact",
+        "poll_hours_coverage",
+        "error_signature_catalog",
+        "failure_owner_at_run_time",
+        "completion_time_forecast",
+        "ledger_membership_filter",
+    ],
+)
+def test_no_nested_loops_and_no_python(spark, small_folder, configure, plan_of, name):
+    configure(NO_BROADCASTS)
+    plan = plan_of(named_queries()[name](spark, small_folder))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+
+
+@pytest.mark.parametrize("name", ["top_failing_procedures", "month_start_timeliness"])
+def test_top_rows_are_picked_before_the_shuffle(spark, small_folder, plan_of, name):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(named_queries()[name](spark, small_folder)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_hot_key_is_split_in_a_lookup(spark, configure, plan_of, how):
+    configure(
+        {
+            **NO_BROADCASTS,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        }
+    )
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
+    table = spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count()
+    joined = lookup(rows, table, ["key"], how).groupBy("key").sum()
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_the_number_of_spark_jobs_does_not_grow_with_the_alerts(spark, tmp_path):
+    def jobs_for(failures: int) -> int:
+        runs = [run(query_id=f"q{i}") for i in range(failures)]
+        notifier = failure_job(spark, tmp_path / str(failures), runs)
+        spark.sparkContext.setJobGroup(f"poll-of-{failures}", "a poll")
+        try:
+            assert notifier.poll(POLL).alert_count == failures
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"poll-of-{failures}"))
+
+    assert 0 < jobs_for(5000) <= jobs_for(5) + 2
