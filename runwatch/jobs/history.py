@@ -82,10 +82,9 @@ def merge_load(table: PartitionedTable, load: DataFrame, label: str) -> None:
     precedence = F.struct(
         F.isnotnull("completed_time"), "loaded_time", "completed_time", "state", "query_id"
     )
-    # Spark sorts to find the greatest struct, and a leading hash lets it compare numbers first.
     merged = (
         stored.unionByName(arrived)
-        .groupBy(F.xxhash64(*schemas.RUN), "scheduled_date", *schemas.RUN)
+        .groupBy("scheduled_time", "scheduled_date", *schemas.TASK)
         .agg(F.max(precedence).alias("winner"), F.sum("version_count").alias("version_count"))
         .select("scheduled_date", *schemas.RUN, "version_count", "winner.*")
     )

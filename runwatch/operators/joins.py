@@ -13,9 +13,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Spark broadcasts the table if it is small enough. Otherwise adaptive execution splits a hot key
     over many tasks, but only if both sides are shuffled for the join alone, which a plain equi-join
-    to a freshly aggregated table is not. Null-safe keys are partitioned differently from grouping
-    keys, so this join always qualifies.
+    to a freshly aggregated table is not. These join keys differ from any grouping keys, so this join
+    always qualifies. They begin with a hash, which spares a sort most comparisons of long names.
     """
+    if not set(on) <= {name for name, _ in set(rows.dtypes) & set(table.dtypes)}:
+        raise TypeError(f"both sides must have the keys {list(on)}, with the same types")
     renamed = {name: f"_other_{name}" for name in on}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
+    same_key = " AND ".join([same_hash, *(f"{name} <=> {other}" for name, other in renamed.items())])
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())

@@ -60,51 +60,55 @@ def with_running(
     rows can pass ``row_count``, and few enough rows are then left in one slice.
     """
     if row_count is not None and row_count <= ROWS_PER_TASK:
-        return rows.withColumns(_over_group(columns, within, order_by))
+        return rows.withColumns(_as_windows(columns, within, order_by))
 
     # Range boundaries are sampled, so the slices must be frozen before they are read twice.
     sliced = snapshot(
         rows.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id())
     )
-    part = ["_slice", *within]
-    partials = {f"_{name}": running for name, running in columns.items()}
-    of_partials = {name: replace(running, value=name) for name, running in partials.items()}
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*[running.aggregate(running.value).alias(name) for name, running in partials.items()])
-        .withColumns(_over_group(of_partials, within, ["_slice"]))
-        .withColumnsRenamed({f"_{name}_total": f"{name}_total" for name in columns})
-    )
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.drop("_slice").withColumns(_as_windows(columns, within, order_by))
 
     # Each slice keeps a task of its own, and the leading hash lets the sort compare numbers first.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_slice = _before(Window.partitionBy(F.xxhash64(*part), *part).orderBy(*order_by))
-    results = {
-        name: running.combine(F.col(f"_{name}"), running.aggregate(running.value).over(in_slice))
-        for name, running in columns.items()
-    }
+    part = ["_slice", *within]
+    in_slice = sliced.repartitionById(slices, F.col("_slice")).withColumns(
+        _as_windows(columns, [F.xxhash64(*part), *part], order_by)
+    )
+    combined = {}
+    for name, running in columns.items():
+        combined[name] = running.combine(F.col(f"_{name}"), F.col(name))
+        combined[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
+    # Only its first and last group can reach beyond a slice, so at most two rows per slice are sent.
+    carried = F.broadcast(_across_slices(sliced, within, columns))
+    return lookup(in_slice, carried, part, "left").withColumns(combined).select(*rows.columns, *combined)
+
+
+def _across_slices(sliced: DataFrame, within: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For groups that span slices: ``_name`` over the earlier slices and ``_name_total`` over all."""
+    partials = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    of_partials = {f"_{name}": replace(running, value=name) for name, running in columns.items()}
+    spans_slices = F.count("*").over(Window.partitionBy(*within)) > 1
     return (
-        lookup(sliced, carried, part)
-        .repartitionById(partitions, F.col("_slice"))
-        .withColumns(results)
-        .drop("_slice", *partials)
+        sliced.groupBy("_slice", *within)
+        .agg(*partials)
+        .withColumns({**_as_windows(of_partials, within, ["_slice"]), "_spans": spans_slices})
+        .where("_spans")
+        .drop("_spans", *columns)
     )
 
 
-def _before(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _over_group(
-    columns: Mapping[str, Running], within: Sequence[str], order_by: Sequence[ColumnOrName]
+def _as_windows(
+    columns: Mapping[str, Running], within: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
 ) -> dict[str, Column]:
     """The columns of :func:`with_running` as plain windows, for groups that are known to be small."""
     ordered = Window.partitionBy(*within).orderBy(*order_by)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     results = {}
     for name, running in columns.items():
         aggregate = running.aggregate(running.value)
-        results[name] = running.combine(aggregate.over(_before(ordered)), F.lit(None))
+        results[name] = running.combine(aggregate.over(before), F.lit(None))
         results[f"{name}_total"] = aggregate.over(whole)
     return results
 

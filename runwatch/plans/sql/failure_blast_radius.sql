@@ -1,7 +1,8 @@
 -- The tasks and teams downstream of each task that has broken.
 WITH RECURSIVE reached(origin, node, hops) USING KEY (origin, node) AS (
     SELECT task_id, task_id, 0
-    FROM task_definitions SEMI JOIN (SELECT * FROM runs WHERE is_error) USING (database_name, schema_name, name)
+    FROM task_definitions
+    SEMI JOIN (SELECT * FROM runs WHERE is_error) USING (database_name, schema_name, name)
     UNION ALL
     SELECT DISTINCT r.origin, target, r.hops + 1
     FROM reached r

@@ -6,7 +6,9 @@ WITH outcomes AS (
     GROUP BY ALL
 ),
 spelled AS (
-    SELECT database_name, schema_name, name, string_agg(if(failed, 'F', 'S'), '' ORDER BY completed_time) AS word
+    SELECT
+        database_name, schema_name, name,
+        string_agg(if(failed, 'F', 'S'), '' ORDER BY completed_time) AS word
     FROM outcomes
     GROUP BY ALL
 )

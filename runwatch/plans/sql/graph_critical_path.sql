@@ -20,6 +20,10 @@ walk AS (
         ORDER BY f.graph_run_id, f.finish DESC, f.task_id
     )
 )
-SELECT graph_run_id, list(name ORDER BY finish) AS task_path, count(*)::INT AS path_length, max(finish) AS finish_time
+SELECT
+    graph_run_id,
+    list(name ORDER BY finish) AS task_path,
+    count(*)::INT AS path_length,
+    max(finish) AS finish_time
 FROM walk
 GROUP BY ALL

@@ -5,7 +5,9 @@ WITH listings AS (
     WHERE task_name <> ''
 ),
 series AS (
-    SELECT *, upload_no - row_number() OVER (PARTITION BY file_name, task_name, team ORDER BY upload_no) AS gaps
+    SELECT
+        *,
+        upload_no - row_number() OVER (PARTITION BY file_name, task_name, team ORDER BY upload_no) AS gaps
     FROM listings
 )
 SELECT

@@ -1,6 +1,8 @@
 -- When a watched graph's eighth task was done, and when it was announced.
 WITH tasks AS (
-    SELECT root_task_id, local_date, day, name, min(completed_time) AS done FROM workday_successes GROUP BY ALL
+    SELECT root_task_id, local_date, day, name, min(completed_time) AS done
+    FROM workday_successes
+    GROUP BY ALL
 ),
 ready AS (
     SELECT root_task_id, local_date, day, list_sort(list(done))[8] AS ready_time

@@ -12,7 +12,8 @@ USING KEY (graph_run_id, attempt_number, task_id, node) AS (
     SELECT DISTINCT u.graph_run_id, u.attempt_number, u.task_id, t.node, t.is_cause, u.hops + 1
     FROM upstream u
     JOIN links ON target = u.node
-    JOIN tasks t ON t.graph_run_id = u.graph_run_id AND t.attempt_number = u.attempt_number AND t.node = source
+    JOIN tasks t
+      ON t.graph_run_id = u.graph_run_id AND t.attempt_number = u.attempt_number AND t.node = source
     ANTI JOIN recurring.upstream known
       ON known.graph_run_id = u.graph_run_id AND known.attempt_number = u.attempt_number
      AND known.task_id = u.task_id AND known.node = t.node

@@ -10,7 +10,8 @@ WITH outcomes AS (
 SELECT
     database_name, schema_name, name, last_success_time,
     max(completed_time) FILTER (is_failure) AS last_failure_time,
-    count(DISTINCT completed_time) FILTER ((completed_time <= last_success_time) IS NOT TRUE) AS open_failures,
+    count(DISTINCT completed_time) FILTER ((completed_time <= last_success_time) IS NOT TRUE)
+        AS open_failures,
     if(open_failures > 0, 'FAILING', 'HEALTHY') AS health
 FROM outcomes
 GROUP BY database_name, schema_name, name, last_success_time

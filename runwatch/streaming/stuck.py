@@ -47,7 +47,7 @@ class StuckRunMonitor:
         return [for_each_batch(sightings, self.apply, options)]
 
     def apply(self, sightings: DataFrame, label: str) -> None:
-        """Judge the runs that ``sightings`` mention again, with all that is known about them."""
+        """Revise the findings of the runs that ``sightings`` mention, from all that is known of them."""
         known = self.sightings.add_and_recall(sightings, label)
         started = having(known, "started_time").select(*RUN).distinct()
         finding = F.when(F.isnull("completed_time"), "unfinished").when(

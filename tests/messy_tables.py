@@ -114,12 +114,13 @@ def _scattered_runs(random: Random) -> list[dict]:
         database, schema = random.choice(PLACES)
         query_number = random.randrange(300)
         details = Random(query_number if query_number < 200 else int(end.timestamp()))
+        query_id = f"q{query_number}" * (20 if query_number < 12 else 1)
         rows.append(
             run(
                 random.choice([NAMES[0]] * 10 + NAMES * 2 + ODD_NAMES),
                 random.choice(STATES),
                 _maybe(random, end),
-                query_id=f"q{query_number}" * (20 if query_number < 12 else 1) if query_number < 200 else None,
+                query_id=query_id if query_number < 200 else None,
                 database_name=database,
                 schema_name=schema,
                 query_text=details.choice(STATEMENTS),

@@ -70,5 +70,6 @@ def test_listing_and_running_queries(spark, tmp_path, small_folder, command):
 
 
 def test_a_time_needs_an_offset(spark, tmp_path, command):
+    paths = asdict(failure_job(spark, tmp_path, []).locations)
     with pytest.raises(SystemExit):
-        command("poll-failures", "--at=2024-12-03T23:00", **asdict(failure_job(spark, tmp_path, []).locations))
+        command("poll-failures", "--at=2024-12-03T23:00", **paths)

@@ -18,7 +18,7 @@ from runwatch.functions.csv_lines import csv_field, is_csv_record
 from runwatch.functions.identity import stable_uuid
 from runwatch.functions.json_values import json_type, typed_field, with_json_object
 from tests.builders import frame, utc
-from tests.comparison import records
+from tests.comparison import records, values
 
 
 @pytest.fixture
@@ -111,7 +111,7 @@ def test_a_time_without_a_zone_is_refused():
 
 def test_ids_look_like_uuids_and_tell_similar_values_apart(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("abc", None), (None, "abc"), ("abc", "null"), ("abc", "")]
-    ids = [row["id"] for row in records(frame(spark, "a string, b string", pairs).select(stable_uuid("a", "b").alias("id")))]
+    ids = values(frame(spark, "a string, b string", pairs).withColumn("id", stable_uuid("a", "b")), "id")
     assert len(set(ids)) == len(pairs)
     assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", found) for found in ids)
 

@@ -147,8 +147,8 @@ def test_templates_have_wildcards_for_names_values_and_traces(spark):
     texts += [f"Pool {pool} isn't ready" for pool in ("amber", "birch", "cobalt", "dune")]
     texts += ["Disk full", "Disk lost", "Raised 'a b' after 1.5 s\n  in f, line 3\n  in g, line 9"]
     rows = [run(query_id=f"q{i}", error_message=text) for i, text in enumerate(texts)]
-    mined = values(mine_templates(history(spark, rows)), "query_id", "template", "parameters", "template_rows")
-    assert [row[1:] for row in mined] == [
+    mined = mine_templates(history(spark, rows))
+    assert [row[1:] for row in values(mined, "query_id", "template", "parameters", "template_rows")] == [
         ("Field <name> of <name> is empty", ["QTY", "DB.S.T_1"], 2),
         ("Field <name> of <name> is empty", ["SHIP_DAY", "DB.S.T_1"], 2),
         *[("Pool <name> isn't ready", [pool], 4) for pool in ("amber", "birch", "cobalt", "dune")],

@@ -149,7 +149,7 @@ def test_a_completion_revises_or_withdraws_a_finding(spark, tmp_path):
     executing = [run(name, "EXECUTING", None) for name in ("QUICK", "SLOW", "HUNG")]
     inbox.deliver(*executing)
     assert values(job.read(), "finding") == ["unfinished"] * 3
-    done = [{**row, "state": "SUCCEEDED", "completed_time": NOON + i * DAY} for i, row in enumerate(executing[:2])]
+    done = [run("QUICK", "SUCCEEDED"), run("SLOW", "SUCCEEDED", completed_time=NOON + DAY)]
     inbox.deliver_with_crash(job.findings, False, *done)
     assert values(job.read(), "name", "finding") == [("HUNG", "unfinished"), ("SLOW", "overran")]
 
@@ -161,7 +161,8 @@ def test_copies_of_a_message_are_one_delivery(spark, tmp_path):
     inbox.deliver(("first", "failure", NOON, body), ("cut", "failure", NOON, body[:-2]))
     inbox.deliver_with_crash(job.deliveries, True, ("copy", "failure", NOON - HOUR, body))
     inbox.deliver(("another copy", "failure", NOON, body))
-    assert values(job.read(), "email", "first_written_time", "file_count") == [("a@example.com", NOON - HOUR, 3)]
+    deliveries = values(job.read(), "email", "first_written_time", "file_count")
+    assert deliveries == [("a@example.com", NOON - HOUR, 3)]
     assert values(job.quarantine.read(), "file_path") == ["cut"]
 
 

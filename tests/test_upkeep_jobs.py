@@ -104,7 +104,8 @@ def test_a_refresh_sees_only_the_newest_content_of_each_file(spark, tmp_path):
     assert first == [("a.csv", "OLD"), ("emptied.csv", "E"), ("kept.csv", "K")]
     assert values(quarantine.read(), "line_text") == ['"open,x']
 
-    second = refresh("2", upload("a.csv", 1, "new"), upload("emptied.csv", 1, ""), upload("b.csv", 1, "b"), kept)
+    added = upload("b.csv", 1, "b")
+    second = refresh("2", upload("a.csv", 1, "new"), upload("emptied.csv", 1, ""), added, kept)
     assert second == [("a.csv", "NEW"), ("b.csv", "B"), ("kept.csv", "K")]
     assert quarantine.read().count() == 0
 
