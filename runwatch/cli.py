@@ -25,6 +25,7 @@ from runwatch.jobs import history, ledger_upkeep
 from runwatch.jobs.completion_notifier import CompletionNotifier
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.plans import named_queries
+from runwatch.plans.sandbox import AS_OF
 from runwatch.session import build_session
 from runwatch.sources.tables import ingested_history, read_table
 from runwatch.storage.ledgers import failure_ledger, success_ledger
@@ -123,7 +124,10 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
-    result = named_queries()[args.name](spark, args.data)
+    run = named_queries()[args.name]
+    if args.at and "as_of" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} does not depend on a time")
+    result = run(spark, args.data, as_of=args.at) if args.at else run(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -245,6 +249,7 @@ def build_parser() -> ArgumentParser:
         query,
         _option("name", choices=named_queries(), metavar="NAME"),
         _paths("data"),
+        _option("--at", type=zoned_time, help=f"ISO time with offset; default: {AS_OF.isoformat()}"),
         _option("--output", metavar="PATH", help="a new folder for the result as Parquet"),
         rows,
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.functions.states import PENDING_STATES, has_state, is_finished
-from runwatch.functions.times import DAY, instant, local_date, start_of, utc_date
+from runwatch.functions.times import instant, local_date, utc_date
 from runwatch.sources.tables import INGESTED_HISTORY
 from runwatch.storage.tables import PartitionedTable, StoredTable
 
@@ -94,9 +94,8 @@ def merge_load(table: PartitionedTable, load: DataFrame, label: str) -> None:
 def merge_daily_loads(table: PartitionedTable, rows: DataFrame) -> None:
     """Merge ``rows`` as one load per UTC day of arrival. Days merged before are skipped."""
     for day in _dates(rows, utc_date("loaded_time")):
-        start, loaded = start_of(day, "UTC"), F.col("loaded_time")
-        load = rows.where((loaded >= instant(start)) & (loaded < instant(start + DAY)))
-        merge_load(table, load, f"loaded-{day}")
+        first, last = (instant(datetime.combine(day, end, timezone.utc)) for end in (time.min, time.max))
+        merge_load(table, rows.where(F.col("loaded_time").between(first, last)), f"loaded-{day}")
 
 
 def _dates(rows: DataFrame, day: Column) -> list[date]:

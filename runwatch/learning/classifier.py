@@ -31,10 +31,8 @@ def with_class_probabilities(
         shares = [(seen + 1) / (sum(weights) + classes) for seen in weights]
         return rows.withColumn("probabilities", F.lit(shares))
 
-    # Standardising would blow up a feature that hardly varies, and the penalty would not hold it.
-    model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=0.002, standardization=False, maxIter=12
-    ).fit(training)
+    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, maxIter=12)
+    model = regression.fit(training)
     scores = [
         F.exp(sum((F.col(name) * factor for name, factor in zip(features, factors)), F.lit(offset)))
         for factors, offset in zip(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.config import Teams
@@ -14,6 +14,7 @@ from runwatch.storage.scratch import snapshot
 # The first words of a name are each a kind of clue; all later ones share the last kind.
 WORD_KINDS = 5
 CLUE_KINDS = [*(f"word{i}" for i in range(WORD_KINDS)), "schema", "link"]
+FOLDS = 5
 
 
 def suggest_owners(
@@ -68,27 +69,27 @@ def _clues(tasks: DataFrame) -> DataFrame:
 
 
 def _votes(clues: DataFrame, team_count: int) -> DataFrame:
-    """Per task, kind of clue and team: by how much the clues favour that team over an even share."""
+    """Per task, kind of clue and team: by how much the clues favour that team over an even share.
+
+    A training task sees only the labels of other folds, or the model would learn to read its own.
+    """
     label, team_numbers = F.col("label"), range(team_count)
-    tallies = clues.groupBy("kind", "clue").agg(
-        F.count(label).alias("tasks"), *[F.count_if(label == i).alias(f"team_{i}") for i in team_numbers]
-    )
+    folded = clues.withColumn("fold", F.when(label.isNotNull(), F.pmod(F.xxhash64("task_id"), F.lit(FOLDS))))
+
+    def in_other_folds(count: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy("kind", "clue")) - count
 
-    def vote(team: int) -> Column:
-        # A training task is left out of its own tally, or the model would learn to read its label.
-        others = F.col("tasks") - label.isNotNull().cast("int")
-        in_team = F.col(f"team_{team}") - label.eqNullSafe(team).cast("int")
-        return (in_team - others / team_count) / (others + 1)
-
-    votes = [vote(team) for team in team_numbers]
-    return (
-        lookup(clues, tallies, ["kind", "clue"])
-        .groupBy("task_id", "known_team", "label")
-        .agg(
-            *[
-                F.zeroifnull(F.avg(F.when(F.col("kind") == kind, votes[team]))).alias(f"vote_{kind}_{team}")
-                for kind in CLUE_KINDS
-                for team in team_numbers
-            ]
-        )
+    voters = in_other_folds(F.count(label))
+    tallies = folded.groupBy("kind", "clue", "fold").agg(
+        *[
+            ((in_other_folds(F.count_if(label == i)) - voters / team_count) / (voters + 1)).alias(f"for_{i}")
+            for i in team_numbers
+        ]
     )
+    mean_votes = [
+        F.expr(f"coalesce(avg(for_{i}) FILTER (WHERE kind = '{kind}'), 0)").alias(f"vote_{kind}_{i}")
+        for kind in CLUE_KINDS
+        for i in team_numbers
+    ]
+    tallied = lookup(folded, tallies, ["kind", "clue", "fold"])
+    return tallied.groupBy("task_id", "known_team", "label").agg(*mean_votes)

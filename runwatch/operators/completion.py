@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from runwatch.config import CompletionRules
 from runwatch.functions.times import ceil_time, date_in, instant, local_date, to_millisecond
-from runwatch.operators.calendar import join_workdays
+from runwatch.operators.calendar import join_workdays, labelled_workdays
 from runwatch.operators.ordered import number_rows
-from runwatch.operators.runs import by_completion_date, completed_by, of_graphs, successful_runs
+from runwatch.operators.runs import (
+    by_completion_date,
+    completed_by,
+    narrow_to_dates,
+    of_graphs,
+    successful_runs,
+)
 
 GRAPH_DAY = ["root_task_id", "local_date"]
 
@@ -20,6 +26,11 @@ GRAPH_DAY = ["root_task_id", "local_date"]
 CHECK_STATUS = "Already Mail sent for %s%s | Or Task in progress with Count: %d/%d"
 
 
+def narrow_to_workdays(history: DataFrame, calendar: DataFrame, rules: CompletionRules) -> DataFrame:
+    """Spare a query over many months the scan of all days but the announced workdays."""
+    return narrow_to_dates(history, labelled_workdays(calendar, rules.workdays), rules.zone)
+
+
 def workday_successes(
     history: DataFrame, calendar: DataFrame, graphs: DataFrame, rules: CompletionRules
 ) -> DataFrame:
@@ -68,6 +79,8 @@ def due_notices(
 ) -> DataFrame:
     """The notices that a check at ``as_of`` has to send; with no look-back limit, all missed ones."""
     runs = completed_by(history, as_of, rules.zone, lookback_days)
+    if lookback_days != 0:
+        runs = narrow_to_workdays(runs, calendar, rules)
     summaries = summarize_completion(workday_successes(runs, calendar, graphs, rules), rules)
     return unannounced(summaries, ledger, as_of, rules)
 
@@ -96,7 +109,7 @@ def scheduled_notices(
     """
     check = ceil_time(F.greatest("completed_time", "loaded_time"), every)
     seen = (
-        workday_successes(history, calendar, graphs, rules)
+        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, graphs, rules)
         .withColumn("load_time", check)
         .where(local_date("load_time", rules.zone) == F.col("local_date"))
     )

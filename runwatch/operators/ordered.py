@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.functions import ColumnOrName, as_column
@@ -151,11 +151,11 @@ def repeat_rows(rows: DataFrame, count: str, name: str, total: int | None = None
     Unless the ``total`` of the counts is known to be small, rows are first repeated once per task's
     worth of copies and spread out, so that many tasks share a large count.
     """
-    firsts = F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(ROWS_PER_TASK))
-    chunks = rows.withColumn("_first", F.explode(firsts))
-    if total is None or total > ROWS_PER_TASK:
-        # Given no number of partitions, Spark would merge these few rows back into one task.
-        partitions = rows.sparkSession.sparkContext.defaultParallelism
-        chunks = chunks.repartition(partitions, *chunks.columns)
-    last = F.least(F.col("_first") + (ROWS_PER_TASK - 1), F.col(count))
-    return chunks.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", count)
+    one = F.lit(1).cast("long")
+    if total is not None and total <= ROWS_PER_TASK:
+        return rows.withColumn(name, F.explode(F.sequence(one, count))).drop(count)
+    chunks = rows.withColumn("_first", F.explode(F.sequence(one, count, F.lit(ROWS_PER_TASK))))
+    # Given no number of partitions, Spark would merge these few rows back into one task.
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    last = F.least(F.col("_first") + (ROWS_PER_TASK - 1), count)
+    return spread.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", count)

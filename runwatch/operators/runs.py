@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from runwatch.config import Scope
 from runwatch.functions.states import is_failure, is_finished, is_success
-from runwatch.functions.times import date_in, instant, local_date, start_of
+from runwatch.functions.times import date_in, instant, local_date, local_midnight, start_of
 from runwatch.schemas import RUN
 
+MAX_DATE_RANGES = 120
+
 
 def in_scope(history: DataFrame, scope: Scope) -> DataFrame:
     return history.where(
@@ -69,6 +71,22 @@ def completed_by(
     return rows.where(F.col("completed_time") >= instant(start_of(first_day, zone)))
 
 
+def narrow_to_dates(history: DataFrame, dates: DataFrame, zone: str) -> DataFrame:
+    """Let the scan skip what did not complete on a ``local_date`` of ``dates``.
+
+    A join on the date reads the whole log, whereas ranges of instants are checked against each
+    file's statistics. This only saves work: with too many dates for a filter all rows are returned,
+    so callers still join.
+    """
+    day = F.col("local_date")
+    bounds = [F.unix_micros(local_midnight(start, zone)) for start in (day, day + 1)]
+    ranges = having(dates, "local_date").select(*bounds).distinct().take(MAX_DATE_RANGES + 1)
+    if len(ranges) > MAX_DATE_RANGES:
+        return history
+    test = "completed_time >= timestamp_micros({}) AND completed_time < timestamp_micros({})"
+    return history.where(" OR ".join(test.format(*pair) for pair in sorted(ranges)) or "false")
+
+
 def run_outcomes(history: DataFrame) -> DataFrame:
     """One row per finished run, which has ``failed`` if any of its rows is a failure."""
     return history.where(is_finished()).groupBy(*RUN).agg(F.bool_or(is_failure()).alias("failed"))

@@ -13,6 +13,12 @@ def task_graph_membership(spark: SparkSession, folder: str) -> DataFrame:
     return dependencies.graph_members(DataFolder(spark, folder).definitions)
 
 
+def watched_graph_gate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a clean run of each watched graph gives the eight successes that its notice needs."""
+    data = DataFolder(spark, folder)
+    return dependencies.audit_gates(data.definitions, data.graphs)
+
+
 def failure_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The tasks and teams that the failure of each task holds up."""
     data = DataFolder(spark, folder)

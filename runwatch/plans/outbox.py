@@ -48,6 +48,12 @@ def ledger_outbox_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unmatched_sends(data.failure_ledger, data.outbox_files)
 
 
+def notice_outbox_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Captions and days for which the success ledger and the outbox disagree."""
+    data = DataFolder(spark, folder)
+    return audits.unmatched_notices(data.success_ledger, data.outbox_files, data.graphs)
+
+
 def recipient_daily_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Export one digest of the recorded alerts per address and day."""
     data = DataFolder(spark, folder)

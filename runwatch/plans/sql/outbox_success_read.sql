@@ -1,20 +1,2 @@
--- The valid completion messages. Of a wall time that occurs twice, the earlier instant counts.
-WITH valid AS (
-    SELECT *, try_strptime(doc ->> 'timestamp', '%Y-%m-%d %H:%M:%S.%g') AS wall_time
-    FROM messages
-    WHERE kind = 'success'
-      AND emails IS NOT NULL
-      AND list_has_all(string_keys, ['successMessage', 'messageType', 'taskName', 'timestamp'])
-),
-placed AS (
-    SELECT *, wall_time AT TIME ZONE 'America/Los_Angeles' AS later, later - INTERVAL 1 HOUR AS earlier
-    FROM valid
-)
-SELECT
-    file_path,
-    emails,
-    doc ->> 'taskName' AS caption,
-    split_part(doc ->> 'messageType', ' ', 1) AS day,
-    CASE WHEN strftime(wall_time, '%Y-%m-%d %H:%M:%S.%g') = (doc ->> 'timestamp')
-         THEN if(earlier AT TIME ZONE 'America/Los_Angeles' = wall_time, earlier, later) END AS sent_time
-FROM placed
+-- The valid completion messages.
+SELECT file_path, emails, caption, day, sent_time FROM sent_notices

@@ -114,6 +114,23 @@ messages AS (
              THEN json_extract_string(doc, '$.emails[*]') END AS emails
     FROM json_files
 ),
+sent_notices AS (
+    SELECT
+        file_path,
+        emails,
+        doc ->> 'taskName' AS caption,
+        split_part(doc ->> 'messageType', ' ', 1) AS day,
+        try_strptime(doc ->> 'timestamp', '%Y-%m-%d %H:%M:%S.%g') AS wall_time,
+        wall_time AT TIME ZONE 'America/Los_Angeles' AS later,
+        later - INTERVAL 1 HOUR AS earlier,
+        -- Of a wall time that occurs twice, the earlier instant counts.
+        CASE WHEN strftime(wall_time, '%Y-%m-%d %H:%M:%S.%g') = (doc ->> 'timestamp')
+             THEN if(earlier AT TIME ZONE 'America/Los_Angeles' = wall_time, earlier, later) END AS sent_time
+    FROM messages
+    WHERE kind = 'success'
+      AND emails IS NOT NULL
+      AND list_has_all(string_keys, ['successMessage', 'messageType', 'taskName', 'timestamp'])
+),
 links AS (
     SELECT DISTINCT source, target
     FROM (SELECT unnest(predecessors) AS source, task_id AS target FROM task_definitions)

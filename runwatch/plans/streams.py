@@ -32,7 +32,8 @@ def _history_feed(data: DataFolder, *further_columns: str) -> Feed:
 
 
 def _options(spark: SparkSession) -> StreamOptions:
-    return StreamOptions(checkpoint=new_workspace(spark))
+    """A new checkpoint, with state that is sized for the cores that the session has now."""
+    return StreamOptions(new_workspace(spark), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:

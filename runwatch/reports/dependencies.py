@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runwatch.config import BUSINESS_ZONE, Teams
+from runwatch.config import BUSINESS_ZONE, CompletionRules, Teams
 from runwatch.functions.states import has_state, is_error, is_failure, is_success
 from runwatch.operators.graph import (
     both_ways,
@@ -17,7 +17,7 @@ from runwatch.operators.graph import (
 )
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import mapped_names, task_owners
-from runwatch.operators.runs import by_completion_date, having, of_graphs
+from runwatch.operators.runs import by_completion_date, having, in_scope, of_graphs
 from runwatch.schemas import TASK
 from runwatch.storage.scratch import snapshot
 
@@ -26,17 +26,47 @@ def _as_seeds(tasks: DataFrame) -> DataFrame:
     return tasks.withColumns({"origin": F.col("task_id"), "node": F.col("task_id")})
 
 
+def _roots(definitions: DataFrame, links: DataFrame) -> DataFrame:
+    return definitions.join(links.select(F.col("target").alias("task_id")), "task_id", "left_anti")
+
+
 def graph_members(definitions: DataFrame) -> DataFrame:
     """The tasks that each root reaches. A root is a task without a known predecessor."""
     links = task_links(definitions)
-    roots = definitions.join(links.select(F.col("target").alias("task_id")), "task_id", "left_anti")
-    members = shortest_paths(_as_seeds(roots), links).select(
+    members = shortest_paths(_as_seeds(_roots(definitions, links)), links).select(
         F.col("origin").alias("root_id"), F.col("node").alias("task_id"), "hops"
     )
     sizes = members.groupBy("root_id").agg(F.count("*").alias("graph_size"))
     return lookup(members, sizes, ["root_id"])
 
 
+def audit_gates(
+    definitions: DataFrame, graphs: DataFrame, rules: CompletionRules = CompletionRules()
+) -> DataFrame:
+    """Whether one clean run of each watched graph has the number of successes that the check expects.
+
+    The ``verdict`` is 'ok', 'too_few', 'too_many', 'out_of_scope' (the check sees none of its tasks)
+    or 'not_a_root' (the catalogue has no such graph). Only an 'ok' graph is announced at the right time.
+    """
+    links = task_links(definitions)
+    watched = graphs.select(F.col("root_task_id").alias("task_id"))
+    roots = _roots(definitions, links).join(watched, "task_id", "left_semi")
+    counted = in_scope(definitions, rules.scope).select(F.col("task_id").alias("node"), "name")
+    sizes = (
+        lookup(shortest_paths(_as_seeds(roots), links), counted, ["node"], "left")
+        .groupBy(F.col("origin").alias("root_task_id"))
+        .agg(F.count("*").alias("graph_size"), F.count("name").alias("counted_tasks"))
+    )
+    verdict = (
+        F.when(F.col("graph_size") == 0, "not_a_root")
+        .when(F.col("counted_tasks") == 0, "out_of_scope")
+        .when(F.col("counted_tasks") < rules.expected, "too_few")
+        .when(F.col("counted_tasks") > rules.expected, "too_many")
+        .otherwise("ok")
+    )
+    return graphs.drop("emails").join(sizes, "root_task_id", "left").fillna(0).withColumn("verdict", verdict)
+
+
 def blast_radius(
     definitions: DataFrame, history: DataFrame, sheet: DataFrame, teams: Teams = Teams()
 ) -> DataFrame:

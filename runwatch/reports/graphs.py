@@ -9,7 +9,13 @@ from runwatch.config import CompletionRules
 from runwatch.functions.states import is_failure, is_success
 from runwatch.functions.times import seconds_between
 from runwatch.operators.calendar import join_workdays
-from runwatch.operators.completion import GRAPH_DAY, announced_days, is_complete, workday_successes
+from runwatch.operators.completion import (
+    GRAPH_DAY,
+    announced_days,
+    is_complete,
+    narrow_to_workdays,
+    workday_successes,
+)
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import sum_before, with_running
 from runwatch.operators.runs import by_completion_date, having, in_scope, of_graphs, successful_runs
@@ -117,7 +123,7 @@ def notice_timeliness(
     in_order = Window.partitionBy(*GRAPH_DAY).orderBy("ready_time")
     # Spark applies a limit on row_number before the shuffle too, so a wide graph stays spread out.
     ready = (
-        workday_successes(history, calendar, graphs, rules)
+        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, graphs, rules)
         .groupBy(*GRAPH_DAY, "day", "name")
         .agg(F.min("completed_time").alias("ready_time"))
         .withColumn("position", F.row_number().over(in_order))

@@ -68,27 +68,23 @@ def flakiness(history: DataFrame) -> DataFrame:
 
 def silent_tasks(history: DataFrame, now: datetime, min_runs: int = 3) -> DataFrame:
     """The tasks that have not been scheduled for longer than ever before, and so cannot fail."""
-    runs = (
-        history.where(F.col("scheduled_time") <= instant(now))
-        .groupBy(*RUN)
-        .agg((F.count_if(has_state("FAILED_AND_AUTO_SUSPENDED")) > 0).alias("suspended"))
-    )
-    # The longest gap is at least the mean gap. That rules out most tasks without sorting their runs.
+    rows = history.where(F.col("scheduled_time") <= instant(now))
+    # The longest gap is at least the mean gap between rows, which rules out most tasks cheaply.
     suspects = (
-        runs.groupBy(*TASK)
+        rows.groupBy(*TASK)
         .agg(
-            F.count("*").alias("runs"),
+            F.count("*").alias("row_count"),
             seconds_between(F.min("scheduled_time"), F.max("scheduled_time")).alias("active"),
             seconds_between(F.max("scheduled_time"), instant(now)).alias("silent"),
         )
-        .where((F.col("runs") >= min_runs) & F.expr("ceil(silent) * (runs - 1) >= active"))
+        .where((F.col("row_count") >= min_runs) & F.expr("ceil(silent) * (row_count - 1) >= active"))
     )
-    ordered = with_running(
-        lookup(runs, suspects, TASK, "left_semi"),
-        TASK,
-        ["scheduled_time"],
-        previous=max_before("scheduled_time"),
+    runs = (
+        lookup(rows, suspects, TASK, "left_semi")
+        .groupBy(*RUN)
+        .agg((F.count_if(has_state("FAILED_AND_AUTO_SUSPENDED")) > 0).alias("suspended"))
     )
+    ordered = with_running(runs, TASK, ["scheduled_time"], previous=max_before("scheduled_time"))
     return (
         ordered.groupBy(*TASK)
         .agg(
@@ -98,5 +94,5 @@ def silent_tasks(history: DataFrame, now: datetime, min_runs: int = 3) -> DataFr
             seconds_between(F.max("scheduled_time"), instant(now)).alias("silent_seconds"),
             F.max_by("suspended", "scheduled_time").alias("was_suspended"),
         )
-        .where("silent_seconds > longest_gap_seconds")
+        .where((F.col("run_count") >= min_runs) & F.expr("silent_seconds > longest_gap_seconds"))
     )

@@ -14,12 +14,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting gets a temporary folder instead.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="runwatch-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="runwatch-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def new_workspace(spark: SparkSession) -> str:

@@ -23,20 +23,17 @@ class EventMemory:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
-        self.table = StoredTable(spark, path, schemas.declare(schema, utc_date=schemas.DATE))
+        self.table = StoredTable(spark, path, schemas.declare(schema, day_number=schemas.INT))
         self.time_column = time_column
 
     def add_and_recall(
         self, events: DataFrame, label: str, reach: timedelta = timedelta()
     ) -> DataFrame:
         """Store ``events``, and return them (``is_new``) with the earlier ones within ``reach``."""
-        self.table.append(events.withColumn("utc_date", utc_date(self.time_column)), label)
+        self.table.append(events.withColumn("day_number", F.unix_date(utc_date(self.time_column))), label)
         new = self.table.read(lambda other: other == label)
-        days = math.ceil(reach / DAY)
-        dates = {
-            date + offset * DAY
-            for date in new.agg(F.collect_set("utc_date")).first()[0]
-            for offset in range(-days, days + 1)
-        }
-        earlier = self.table.read(lambda other: other != label).where(F.col("utc_date").isin(dates))
+        margin = math.ceil(reach / DAY)
+        touched = new.agg(F.collect_set("day_number")).first()[0]
+        near = {number + offset for number in touched for offset in range(-margin, margin + 1)}
+        earlier = self.table.read(lambda other: other != label).where(F.col("day_number").isin(near))
         return new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))

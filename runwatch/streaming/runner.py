@@ -20,6 +20,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -28,10 +29,12 @@ class StreamOptions:
     """Where a stream keeps its progress, and how often it looks for rows.
 
     Without an ``interval`` such as ``"1 minute"``, it works through what has arrived and stops.
+    ``state_partitions`` replaces the session's shuffle partitions, and is fixed at the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def part(self, name: str) -> StreamOptions:
         """The options for one of several queries that make up a job."""
@@ -69,7 +72,7 @@ def for_each_batch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=options.interval)
-    with _STARTING, _state_store_defaults(spark):
+    with _STARTING, _state_settings(spark, options):
         return writer.start(checkpointLocation=options.checkpoint)
 
 
@@ -101,13 +104,19 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """Change the session's settings just for the moment in which a starting query copies them."""
+    before = {key: spark.conf.get(key, None) for key in (*_STATE_STORE_DEFAULTS, _PARTITIONS)}
+    settings = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if before[key] is None}
+    if options.state_partitions is not None:
+        settings[_PARTITIONS] = str(options.state_partitions)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in settings:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

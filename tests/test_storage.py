@@ -95,9 +95,11 @@ def test_a_snapshot_keeps_its_rows_after_an_append_to_its_source(spark, tmp_path
     assert values(new, "key") == ["new"]
 
 
-def test_workspaces_lie_in_the_checkpoint_folder(spark):
-    assert new_workspace(spark).startswith(spark.sparkContext.getCheckpointDir())
-    assert new_workspace(spark) != new_workspace(spark)
+def test_workspaces_lie_in_the_folder_that_the_cluster_names():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://shared/application")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared"})
+    assert new_workspace(session).startswith("hdfs://shared/")
+    assert new_workspace(session) != new_workspace(session)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
