@@ -52,15 +52,20 @@ def exclude_notified_days(summaries: DataFrame, ledger: DataFrame, zone: str) ->
     return summaries.join(announced_days(ledger, zone), GRAPH_DAY, "left_anti")
 
 
-def count_successes(rules: CompletionRules) -> Column:
-    return F.count_distinct("name") if rules.distinct_tasks else F.count("*")
+def count_successes(rules: CompletionRules, in_stream: bool = False) -> Column:
+    if not rules.distinct_tasks:
+        return F.count("*")
+    if in_stream:
+        # A stream has no distinct count. This sketch is exact up to 4,096 tasks, and close beyond.
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("name")))
+    return F.count_distinct("name")
 
 
 def summarize_completion(successes: DataFrame, rules: CompletionRules) -> DataFrame:
     """Per graph and date, the number of successes and the end of the last."""
     return successes.groupBy(*GRAPH_DAY, "day").agg(
         to_millisecond(F.max("completed_time")).alias("completed_time"),
-        count_successes(rules).alias("count_task"),
+        count_successes(rules, successes.isStreaming).alias("count_task"),
     )
 
 

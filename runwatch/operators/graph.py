@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from runwatch.operators.joins import lookup
-from runwatch.storage.scratch import snapshot
+from runwatch.storage.scratch import written_snapshot
 
 # The table of jumps may hold this many times the links; beyond that, its stride stops doubling.
 MAX_JUMPS_PER_LINK = 32
@@ -43,40 +43,70 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(*others, F.inline(F.array(forward, backward)))
 
 
-def shortest_paths(
-    seeds: DataFrame, links: DataFrame, within: Sequence[str] = (), nearest_only: bool = False
-) -> DataFrame:
+def shortest_paths(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` along links from each ``origin`` to every ``node`` that it reaches.
 
-    ``seeds`` places each origin on one or more nodes, at 0 hops. With ``nearest_only`` a node keeps
-    only its nearest origin, and of equally near ones the least.
+    ``seeds`` places each origin on one or more nodes, at 0 hops.
+    """
+    return _search(seeds, links, within, _shortest_per_origin, revisit=True)
+
+
+def nearest_origin(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`shortest_paths`, but only each node's nearest origin; of several, the least."""
+    return _search(seeds, links, within, _shortest_per_node, revisit=False)
 
-    This is a breadth-first search that takes ``stride`` links at a time. Joining the jumps with
-    themselves doubles the stride, unless a hub would make that table too large.
+
+def nearest_origins(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`nearest_origin`, but with all that tie. Meant for a handful of origins."""
+    reached = _search(seeds, links, within, _shortest_per_origin, revisit=False)
+    rank = F.rank().over(Window.partitionBy(*within, "node").orderBy("hops"))
+    return reached.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
+def _search(
+    seeds: DataFrame,
+    links: DataFrame,
+    within: Sequence[str],
+    keep: Callable[[DataFrame, Sequence[str]], DataFrame],
+    revisit: bool,
+) -> DataFrame:
+    """A breadth-first search that takes ``stride`` links at a time, given in a table of jumps.
+
+    Joining the jumps with themselves doubles the stride, unless a hub would make them too many. The
+    stride then stays, or, if no node needs a ``revisit``, grows again once the hub has been passed.
     """
     reached = seeds.select(*within, "origin", "node", F.lit(0).alias("hops"))
     jumps = links.where("source != target").select(*within, "source", "target")
     explored, stride, budget = 0, 1, None
     while True:
-        # Both tables share a snapshot, so that Spark works on them side by side.
-        state = snapshot(reached.unionByName(jumps, allowMissingColumns=True))
-        reached = state.where(F.isnotnull("hops")).select(*reached.columns)
-        jumps = state.where(F.isnull("hops")).select(*jumps.columns)
+        state, reached, jumps = _snapshot_together(reached, jumps)
         deepest, jump_count, two_step_count = _measure(state, within)
-        if deepest != explored:
+        if deepest != explored or jump_count == 0:
             return reached
 
-        frontier = reached.where(F.col("hops") > explored - stride)
         found = (
-            frontier.withColumnRenamed("node", "source")
+            reached.where(F.col("hops") > explored - stride)
+            .withColumnRenamed("node", "source")
             .join(jumps, [*within, "source"])
             .select(*within, "origin", "target", F.col("hops") + stride)
         )
-        reached = _keep_shortest(reached.union(found), within, nearest_only)
         explored += stride
         budget = budget or MAX_JUMPS_PER_LINK * jump_count
         if two_step_count <= budget:
             jumps, stride = _two_step_paths(jumps, within).distinct(), 2 * stride
+        elif not revisit:
+            jumps = jumps.join(reached.withColumnRenamed("node", "target"), [*within, "target"], "left_anti")
+        reached = keep(reached.union(found), within)
+
+
+def _snapshot_together(paths: DataFrame, jumps: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One snapshot of both tables, so that Spark computes them side by side, and its two parts."""
+    both = written_snapshot(paths.unionByName(jumps, allowMissingColumns=True))
+    return (
+        both,
+        both.where("hops IS NOT NULL").select(*paths.columns),
+        both.where("hops IS NULL").select(*jumps.columns),
+    )
 
 
 def _measure(state: DataFrame, within: Sequence[str]) -> Row:
@@ -94,9 +124,11 @@ def _measure(state: DataFrame, within: Sequence[str]) -> Row:
     return per_node.selectExpr("max(hops)", "sum(leaving)", "sum(double(entering) * leaving)").first()
 
 
-def _keep_shortest(paths: DataFrame, within: Sequence[str], nearest_only: bool) -> DataFrame:
-    if not nearest_only:
-        return paths.groupBy(*within, "origin", "node").agg(F.min("hops").alias("hops"))
+def _shortest_per_origin(paths: DataFrame, within: Sequence[str]) -> DataFrame:
+    return paths.groupBy(*within, "origin", "node").agg(F.min("hops").alias("hops"))
+
+
+def _shortest_per_node(paths: DataFrame, within: Sequence[str]) -> DataFrame:
     return (
         paths.groupBy(*within, "node")
         .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
@@ -123,9 +155,7 @@ def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) ->
     jumps = links.select(*within, "source", "target")
     visits, stride = [], 1
     while True:
-        state = snapshot(walkers.unionByName(jumps, allowMissingColumns=True))
-        walkers = state.where(F.isnotnull("hops")).select(*walkers.columns)
-        jumps = state.where(F.isnull("hops")).select(*jumps.columns)
+        _, walkers, jumps = _snapshot_together(walkers, jumps)
         visits.append(walkers.where("is_new").drop("is_new"))
         if jumps.isEmpty():
             return functools.reduce(DataFrame.union, visits)
@@ -152,10 +182,10 @@ def connected_components(
     renamings = []
     for step in itertools.count():
         links = links.where("source != target").select(*within, "source", "target")
-        links = snapshot(links.distinct())
+        links = written_snapshot(links.distinct())
         if links.isEmpty():
             break
-        renaming = snapshot(_first_neighbours(links, within, step))
+        renaming = written_snapshot(_first_neighbours(links, within, step))
         links = _rename(_rename(links, "source", renaming, within), "target", renaming, within)
         renamings.append(renaming)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.config import BUSINESS_ZONE, CompletionRules, Teams
@@ -12,6 +12,8 @@ from runwatch.operators.graph import (
     connected_components,
     follow_chains,
     listed_links,
+    nearest_origin,
+    nearest_origins,
     shortest_paths,
     task_links,
 )
@@ -101,12 +103,10 @@ def skip_causes(history: DataFrame, definitions: DataFrame) -> DataFrame:
     )
     tasks = snapshot(lookup(unsuccessful, definitions, TASK).drop(*TASK))
     skipped = tasks.where("skipped")
-    causes = shortest_paths(
-        _as_seeds(tasks.where("NOT skipped")),
-        listed_links(skipped, attempt),
-        attempt,
-        nearest_only=True,
-    ).withColumnsRenamed({"node": "task_id", "origin": "cause_task_id"})
+    seeds = _as_seeds(tasks.where("NOT skipped"))
+    causes = nearest_origin(seeds, listed_links(skipped, attempt), attempt).withColumnsRenamed(
+        {"node": "task_id", "origin": "cause_task_id"}
+    )
     return skipped.select(*attempt, "task_id").join(causes, [*attempt, "task_id"], "left")
 
 
@@ -186,9 +186,7 @@ def inherited_owners(definitions: DataFrame, sheet: DataFrame, teams: Teams = Te
     )
     seeds = owned.select(F.col("team").alias("origin"), F.col("task_id").alias("node"))
     nearest = (
-        shortest_paths(seeds, links)
-        .withColumn("fewest", F.min("hops").over(Window.partitionBy("node")))
-        .where("hops = fewest")
+        nearest_origins(seeds, links)
         .groupBy(F.col("node").alias("task_id"), "hops")
         .agg(F.sort_array(F.collect_list("origin")).alias("teams"))
     )

@@ -15,7 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Capturing a Python call site for every column expression takes longer than a small poll.
+    # Streams and loops run the same plans again, which the default cache of 100 classes can miss.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Capturing a Python call site for every column expression is a large part of a small poll's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

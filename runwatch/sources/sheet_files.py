@@ -46,6 +46,8 @@ class UploadFolder(CommitFolder):
 
         A text that holds a line break cannot be a line of a file and is left blank.
         """
+        if uploads.isEmpty():
+            return
         text = F.col("line_text")
         lines = latest_uploads(uploads).select(
             F.concat_ws("_", F.unix_micros("uploaded_time"), F.url_encode("file_name")).alias("upload"),

@@ -40,6 +40,17 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_snapshot(rows: DataFrame) -> DataFrame:
+    """A snapshot as a Parquet table, for the steps of a loop.
+
+    A checkpoint keeps the size that Spark estimated for its plan. Joins multiply such estimates, and
+    after a dozen steps they have so many digits that planning stalls. A table has its true size.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured_snapshot(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
     """A snapshot, and one row of aggregates over it."""
     frozen = snapshot(rows)

@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.jobs.completion_notifier import CompletionNotifier
-from runwatch.operators.completion import (
-    GRAPH_DAY,
-    summarize_completion,
-    unannounced,
-    workday_successes,
-)
+from runwatch.operators.completion import summarize_completion, unannounced, workday_successes
 from runwatch.streaming.runner import StreamOptions, for_each_batch
 
 
@@ -26,10 +21,8 @@ def start_completion_notices(
     A batch can take a count from below the expected number to above it, so here the gate is always
     "at least". Other dates are filtered out first: the state holds two rows per graph and month.
     """
-    rules = replace(notifier.rules, at_least=True, distinct_tasks=False)
+    rules = replace(notifier.rules, at_least=True)
     successes = workday_successes(runs, notifier.calendar(), notifier.graphs(), rules)
-    if notifier.rules.distinct_tasks:
-        successes = successes.dropDuplicates([*GRAPH_DAY, "name"])
 
     def announce(changed: DataFrame, _label: str) -> None:
         notices = unannounced(changed, notifier.ledger.read(), datetime.now(timezone.utc), rules)

@@ -42,14 +42,18 @@ class FailureDeduplicator:
         delay = micros_between("completed_time", "loaded_time")
         in_time = F.coalesce((delay >= 0) & (delay < micros(self.patience)), F.lit(False))
         failures = runs.where(is_failure()).select(*LATE_ROWS.names)
+        # Unlike dropDuplicates, an aggregation merges the copies of a run before they are shuffled. The
+        # clock stands still within a batch, so a run is new if it was only ever seen at one time.
         first_seen = (
             failures.where(in_time)
-            .select(*FAILED_RUNS.names)
+            .withColumn("seen", F.current_timestamp())
             .withWatermark("completed_time", f"{micros(self.patience)} microseconds")
-            .dropDuplicates()
+            .groupBy(*FAILED_RUNS.names)
+            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+            .where("is_new")
         )
         return [
-            write_to_table(first_seen, self.passed, options.part("passed")),
+            write_to_table(first_seen, self.passed, options.part("passed"), "update"),
             write_to_table(failures.where(~in_time), self.late, options.part("late")),
         ]
 

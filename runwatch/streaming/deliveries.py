@@ -41,7 +41,7 @@ class DeliveryTracker:
         )
         damaged = decoded.where("NOT is_valid").select(*schemas.OUTBOX_FILES.names)
         return [
-            write_to_table(deliveries, self.deliveries, options.part("deliveries")),
+            write_to_table(deliveries, self.deliveries, options.part("deliveries"), "update"),
             write_to_table(damaged, self.quarantine, options.part("quarantine")),
         ]
 

@@ -55,7 +55,7 @@ class FailureRateMonitor:
             .withColumn("failure_rate", F.col("failed_rows") / F.col("finished_rows"))
             .select(*RATE_WINDOWS.names)
         )
-        return [write_to_table(rates, self.windows, options)]
+        return [write_to_table(rates, self.windows, options, "update")]
 
     def read(self) -> DataFrame:
         return self.windows.read()

@@ -76,20 +76,21 @@ def for_each_batch(
         return writer.start(checkpointLocation=options.checkpoint)
 
 
-def write_to_table(stream: DataFrame, table: StoredTable, options: StreamOptions) -> StreamingQuery:
-    """Upsert a stream's changed rows into a keyed table, or append its rows to any other."""
-    is_keyed = isinstance(table, KeyedTable)
+def write_to_table(
+    stream: DataFrame, table: StoredTable, options: StreamOptions, output_mode: str = "append"
+) -> StreamingQuery:
+    """Upsert each batch of a stream into a keyed table, or append it to any other."""
 
     def write(rows: DataFrame, label: str) -> None:
         if table.has(label):
             # The state store advances only when the batch is computed, so it cannot be skipped.
             rows.write.format("noop").mode("append").save()
-        elif is_keyed:
+        elif isinstance(table, KeyedTable):
             table.upsert(rows, label)
         else:
             table.append(rows, label)
 
-    return for_each_batch(stream, write, options, "update" if is_keyed else "append")
+    return for_each_batch(stream, write, options, output_mode)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

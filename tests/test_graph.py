@@ -31,14 +31,14 @@ def breadth_first(start: int, links: list[tuple[int, int]]) -> dict[int, int]:
 @pytest.fixture
 def snapshot_sizes(monkeypatch) -> list[int]:
     """The number of rows in each snapshot that a traversal takes."""
-    sizes, snapshot = [], graph.snapshot
+    sizes, snapshot = [], graph.written_snapshot
 
     def counting_snapshot(rows):
         frozen = snapshot(rows)
         sizes.append(frozen.count())
         return frozen
 
-    monkeypatch.setattr(graph, "snapshot", counting_snapshot)
+    monkeypatch.setattr(graph, "written_snapshot", counting_snapshot)
     return sizes
 
 
@@ -59,7 +59,7 @@ def test_shortest_paths_with_shortcuts_and_cycles(spark):
     nearest = {}
     for origin, node, hops in expected:
         nearest[node] = min(nearest.get(node, (hops, origin)), (hops, origin))
-    paths = graph.shortest_paths(seeds(spark, *origins), frame(spark, LINKS, links), nearest_only=True)
+    paths = graph.nearest_origin(seeds(spark, *origins), frame(spark, LINKS, links))
     assert values(paths, "node", "hops", "origin") == sorted((n, *best) for n, best in nearest.items())
 
 
@@ -78,6 +78,17 @@ def test_a_hub_does_not_pair_all_its_neighbours(spark, snapshot_sizes):
     assert max(snapshot_sizes) < 3 * len(links)
 
 
+def test_the_stride_grows_again_behind_a_hub(spark, snapshot_sizes):
+    star, chain = [(1, -i) for i in range(1, 1000)], [(i, i + 1) for i in range(300)]
+    paths = graph.nearest_origins(seeds(spark, 0, -1), graph.both_ways(frame(spark, LINKS, star + chain)))
+    assert values(paths.where("node IN (0, 300)"), "node", "origin", "hops") == [
+        (0, 0, 0),
+        (300, -1, 300),
+        (300, 0, 300),
+    ]
+    assert len(snapshot_sizes) <= 14
+
+
 def test_chains_are_followed_within_their_group(spark):
     links = [("long", i, i + 1) for i in range(37)] + [("long", 99, 5), ("short", 0, 7), ("none", 3, 4)]
     starts = frame(spark, "chain string, node long", [("long", 2), ("short", 0), ("none", 0)])
@@ -88,16 +99,16 @@ def test_chains_are_followed_within_their_group(spark):
 
 
 def test_components_of_a_chain_a_star_and_loners(spark):
-    chain = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(499)]
-    star = [(500, i) for i in range(501, 700)]
-    nodes = spark.range(702).toDF("node")
-    labelled = graph.connected_components(nodes, frame(spark, LINKS, [*chain, *star, (700, 700)]))
+    chain = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(49_999)]
+    star = [(50_000, i) for i in range(50_001, 70_000)]
+    nodes = spark.range(70_002).toDF("node")
+    labelled = graph.connected_components(nodes, frame(spark, LINKS, [*chain, *star, (70_000, 70_000)]))
     groups = labelled.groupBy("component").agg(
         F.min("node").alias("least"), F.max("node").alias("greatest"), F.count("*").alias("size")
     )
     assert values(groups, "least", "greatest", "size") == [
-        (0, 499, 500),
-        (500, 699, 200),
-        (700, 700, 1),
-        (701, 701, 1),
+        (0, 49_999, 50_000),
+        (50_000, 69_999, 20_000),
+        (70_000, 70_000, 1),
+        (70_001, 70_001, 1),
     ]
