@@ -6,9 +6,9 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from runwatch import schemas
 from runwatch.config import (
@@ -20,15 +20,17 @@ from runwatch.config import (
     Scope,
     Teams,
 )
-from runwatch.functions.times import to_utc
-from runwatch.jobs import history, ledger_upkeep
+from runwatch.functions.times import local_date, to_utc
+from runwatch.jobs import digests, history, ledger_upkeep, mapping
 from runwatch.jobs.completion_notifier import CompletionNotifier
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.plans import named_queries
 from runwatch.plans.sandbox import AS_OF
 from runwatch.session import build_session
+from runwatch.sources.sheet_files import read_sheet_lines
 from runwatch.sources.tables import ingested_history, read_table
 from runwatch.storage.ledgers import failure_ledger, success_ledger
+from runwatch.storage.outbox import Outbox
 from runwatch.storage.tables import StoredTable
 from runwatch.streaming.alerts import start_failure_alerts
 from runwatch.streaming.completion import start_completion_notices
@@ -60,7 +62,7 @@ def backfill_failures(spark: SparkSession, args: Namespace) -> None:
 
 def stream_failures(spark: SparkSession, args: Namespace) -> None:
     """Alert on failed runs as their files land in the history folder."""
-    runs = read_file_stream(spark, args.history, schemas.TASK_HISTORY)
+    runs = _history_stream(spark, args)
     notifier = _failure_notifier(spark, args)
     await_all(start_failure_alerts(runs, notifier, _from_args(StreamOptions, args), args.since))
 
@@ -83,14 +85,14 @@ def backfill_completion(spark: SparkSession, args: Namespace) -> None:
 
 def stream_completion(spark: SparkSession, args: Namespace) -> None:
     """Announce graphs as their runs land in the history folder."""
-    runs = read_file_stream(spark, args.history, schemas.TASK_HISTORY)
+    runs = _history_stream(spark, args)
     notifier = _completion_notifier(spark, args)
     await_all(start_completion_notices(runs, notifier, _from_args(StreamOptions, args)))
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date as runs land in the history folder."""
-    runs = read_file_stream(spark, args.history, schemas.TASK_HISTORY)
+    runs = _history_stream(spark, args)
     await_all(MONITORS[args.kind](spark, args.table).start(runs, _from_args(StreamOptions, args)))
 
 
@@ -122,6 +124,25 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
     history.merge_load(history.current_runs_table(spark, args.table), load, args.label)
 
 
+def refresh_mapping(spark: SparkSession, args: Namespace) -> None:
+    """Store the cleaned mapping of a folder of CSV files, and list its broken lines."""
+    table = StoredTable(spark, args.table, mapping.MAPPING)
+    quarantine = StoredTable(spark, args.quarantine, mapping.BROKEN_LINES)
+    lines = read_sheet_lines(spark, args.mapping)
+    mapping.refresh_mapping(lines, args.label, table, quarantine, _teams(args))
+    print(f"Broken lines: {quarantine.read().count()}")
+
+
+def send_digests(spark: SparkSession, args: Namespace) -> None:
+    """Send each recipient a summary of the alerts recorded on one local date."""
+    entries = failure_ledger(spark, args.ledger).read().where(local_date("load_time", args.zone) == args.date)
+    routes = read_table(spark, args.routes, schemas.TEAM_ROUTES)
+    outbox = Outbox(spark, args.outbox, digests.DIGEST)
+    quarantine = StoredTable(spark, args.quarantine, schemas.FAILURE_LEDGER)
+    sent = digests.send_digests(entries, routes, str(args.date), outbox, quarantine, args.zone)
+    print(f"Digests: {sent.count()}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
     run = named_queries()[args.name]
@@ -144,9 +165,16 @@ def _scope(args: Namespace) -> Scope:
     return Scope(tuple(args.databases), tuple(args.schemas))
 
 
+def _teams(args: Namespace) -> Teams:
+    return Teams(tuple(args.known_teams), args.default_team)
+
+
+def _history_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_file_stream(spark, args.history, schemas.TASK_HISTORY, args.files_per_batch)
+
+
 def _failure_notifier(spark: SparkSession, args: Namespace) -> FailureNotifier:
-    teams = Teams(tuple(args.known_teams), args.default_team)
-    rules = _from_args(FailureRules, args, scope=_scope(args), teams=teams)
+    rules = _from_args(FailureRules, args, scope=_scope(args), teams=_teams(args))
     return FailureNotifier(spark, _from_args(FailureLocations, args), rules, args.file_per_message)
 
 
@@ -175,7 +203,6 @@ def _option(flag: str, **settings) -> ArgumentParser:
 
 def _notifier_options(scope: Scope) -> list[ArgumentParser]:
     return [
-        _option("--zone", default=BUSINESS_ZONE, help="the zone that decides what today is"),
         _option("--databases", nargs="+", default=scope.databases, metavar="NAME"),
         _option("--schemas", nargs="+", default=scope.schemas, metavar="NAME"),
         _option("--file-per-message", action="store_true", help="instead of JSON Lines"),
@@ -183,16 +210,22 @@ def _notifier_options(scope: Scope) -> list[ArgumentParser]:
 
 
 def build_parser() -> ArgumentParser:
+    teams = [
+        _option("--known-teams", nargs="*", default=Teams.known, metavar="TEAM"),
+        _option("--default-team", default=Teams.default, metavar="TEAM"),
+    ]
+    zone = _option("--zone", default=BUSINESS_ZONE, help="the zone of local dates")
     failures = [
         _paths("history", "mapping", "routes", "ledger", "outbox", "quarantine"),
+        zone,
         *_notifier_options(FailureRules.scope),
         _option("--mapping-format", choices=("parquet", "csv"), default="parquet"),
         _option("--zone-label", default=FailureRules.zone_label, help="text after the send time"),
-        _option("--known-teams", nargs="*", default=Teams.known, metavar="TEAM"),
-        _option("--default-team", default=Teams.default, metavar="TEAM"),
+        *teams,
     ]
     completion = [
         _paths("history", "calendar", "graphs", "ledger", "outbox"),
+        zone,
         *_notifier_options(CompletionRules.scope),
         _option("--workdays", nargs="+", type=int, default=CompletionRules.workdays, metavar="N"),
         _option("--expected", type=int, default=CompletionRules.expected, metavar="N"),
@@ -210,6 +243,8 @@ def build_parser() -> ArgumentParser:
     stream = [
         _paths("checkpoint"),
         _option("--interval", help="such as '1 minute'; default: catch up and stop"),
+        _option("--files-per-batch", type=int, metavar="N", help="default: all that have landed"),
+        _option("--state-partitions", type=int, metavar="N", help="default: the shuffle partitions"),
     ]
     since = _option("--since", type=zoned_time, help="ignore runs that completed earlier")
     label = _option("--label", required=True, help="names the load, which is applied only once")
@@ -238,13 +273,15 @@ def build_parser() -> ArgumentParser:
         _option("--records", metavar="PATH", help="Parquet rows of an earlier ledger"),
     )
     add(compact_ledger, _paths("ledger"))
+    add(ingest_history, _paths("load", "table", "quarantine"), label, zone)
+    add(merge_history, _paths("load", "table"), label)
+    add(refresh_mapping, _paths("mapping", "table", "quarantine"), label, *teams)
     add(
-        ingest_history,
-        _paths("load", "table", "quarantine"),
-        label,
-        _option("--zone", default=BUSINESS_ZONE),
+        send_digests,
+        _paths("ledger", "routes", "outbox", "quarantine"),
+        _option("--date", type=date.fromisoformat, required=True),
+        zone,
     )
-    add(merge_history, _paths("load", "table"), label)
     add(
         query,
         _option("name", choices=named_queries(), metavar="NAME"),

@@ -43,6 +43,11 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(*others, F.inline(F.array(forward, backward)))
 
 
+def seeded(tasks: DataFrame) -> DataFrame:
+    """Seeds for a search in which each task is its own origin."""
+    return tasks.withColumns({"origin": F.col("task_id"), "node": F.col("task_id")})
+
+
 def shortest_paths(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` along links from each ``origin`` to every ``node`` that it reaches.
 

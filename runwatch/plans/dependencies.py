@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runwatch.reports import dependencies
+from runwatch.reports import dependencies, tracing
 from runwatch.sources.tables import DataFolder
 
 
@@ -28,13 +28,13 @@ def failure_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_run_root_cause(spark: SparkSession, folder: str) -> DataFrame:
     """Each skipped run traced back to the failure that caused it."""
     data = DataFolder(spark, folder)
-    return dependencies.skip_causes(data.history, data.definitions)
+    return tracing.skip_causes(data.history, data.definitions)
 
 
 def graph_critical_path(spark: SparkSession, folder: str) -> DataFrame:
     """The chain of tasks that decided when each run of a watched graph finished."""
     data = DataFolder(spark, folder)
-    return dependencies.critical_paths(data.history, data.definitions, data.graphs)
+    return tracing.critical_paths(data.history, data.definitions, data.graphs)
 
 
 def failure_alert_grouping(spark: SparkSession, folder: str) -> DataFrame:

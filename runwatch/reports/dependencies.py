@@ -1,33 +1,27 @@
-"""What follows from the dependencies between tasks: graphs, causes, consequences and owners."""
+"""What follows from the dependencies between tasks: graphs, consequences and owners."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.config import BUSINESS_ZONE, CompletionRules, Teams
-from runwatch.functions.states import has_state, is_error, is_failure, is_success
+from runwatch.functions.states import is_error, is_failure
 from runwatch.operators.graph import (
     both_ways,
     connected_components,
-    follow_chains,
-    listed_links,
-    nearest_origin,
     nearest_origins,
+    seeded,
     shortest_paths,
     task_links,
 )
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import mapped_names, task_owners
-from runwatch.operators.runs import by_completion_date, having, in_scope, of_graphs
+from runwatch.operators.runs import by_completion_date, in_scope
 from runwatch.schemas import TASK
 from runwatch.storage.scratch import snapshot
 
 
-def _as_seeds(tasks: DataFrame) -> DataFrame:
-    return tasks.withColumns({"origin": F.col("task_id"), "node": F.col("task_id")})
-
-
 def _roots(definitions: DataFrame, links: DataFrame) -> DataFrame:
     return definitions.join(links.select(F.col("target").alias("task_id")), "task_id", "left_anti")
 
@@ -35,7 +29,7 @@ def _roots(definitions: DataFrame, links: DataFrame) -> DataFrame:
 def graph_members(definitions: DataFrame) -> DataFrame:
     """The tasks that each root reaches. A root is a task without a known predecessor."""
     links = task_links(definitions)
-    members = shortest_paths(_as_seeds(_roots(definitions, links)), links).select(
+    members = shortest_paths(seeded(_roots(definitions, links)), links).select(
         F.col("origin").alias("root_id"), F.col("node").alias("task_id"), "hops"
     )
     sizes = members.groupBy("root_id").agg(F.count("*").alias("graph_size"))
@@ -55,7 +49,7 @@ def audit_gates(
     roots = _roots(definitions, links).join(watched, "task_id", "left_semi")
     counted = in_scope(definitions, rules.scope).select(F.col("task_id").alias("node"), "name")
     sizes = (
-        lookup(shortest_paths(_as_seeds(roots), links), counted, ["node"], "left")
+        lookup(shortest_paths(seeded(roots), links), counted, ["node"], "left")
         .groupBy(F.col("origin").alias("root_task_id"))
         .agg(F.count("*").alias("graph_size"), F.count("name").alias("counted_tasks"))
     )
@@ -81,7 +75,7 @@ def blast_radius(
     )
     is_downstream = F.col("hops") > 0
     team_lists = F.collect_set(F.when(is_downstream, F.col("teams")))
-    reached = shortest_paths(_as_seeds(broken), task_links(definitions))
+    reached = shortest_paths(seeded(broken), task_links(definitions))
     return (
         lookup(reached, owners, ["node"], "left")
         .groupBy(F.col("origin").alias("task_id"))
@@ -93,64 +87,6 @@ def blast_radius(
     )
 
 
-def skip_causes(history: DataFrame, definitions: DataFrame) -> DataFrame:
-    """For each skipped task of an attempt, the nearest failure upstream through skipped tasks."""
-    attempt = ["graph_run_id", "attempt_number"]
-    unsuccessful = (
-        having(history.where(is_failure()), *attempt)
-        .groupBy(*attempt, *TASK)
-        .agg(F.every(has_state("SKIPPED")).alias("skipped"))
-    )
-    tasks = snapshot(lookup(unsuccessful, definitions, TASK).drop(*TASK))
-    skipped = tasks.where("skipped")
-    seeds = _as_seeds(tasks.where("NOT skipped"))
-    causes = nearest_origin(seeds, listed_links(skipped, attempt), attempt).withColumnsRenamed(
-        {"node": "task_id", "origin": "cause_task_id"}
-    )
-    return skipped.select(*attempt, "task_id").join(causes, [*attempt, "task_id"], "left")
-
-
-def critical_paths(history: DataFrame, definitions: DataFrame, graphs: DataFrame) -> DataFrame:
-    """For each run of a watched graph, the chain of tasks that decided when it finished.
-
-    The chain ends at the task that finished last, and each task in it waited for the one before.
-    """
-    run = ["graph_run_id"]
-    successes = (
-        having(of_graphs(history.where(is_success()), graphs), *run, "completed_time")
-        .groupBy(*run, *TASK)
-        .agg(F.min("completed_time").alias("finish"))
-    )
-    tasks = snapshot(lookup(successes, definitions, TASK).drop("database_name", "schema_name"))
-
-    def last_to_finish(task: str, finish: str) -> Column:
-        return F.min(F.struct(-F.unix_micros(finish), task))[task]
-
-    sources = tasks.select(*run, F.col("task_id").alias("source"), F.col("finish").alias("ready"))
-    waited_for = (
-        listed_links(tasks, [*run, "finish"])
-        .join(sources, [*run, "source"])
-        .where(F.col("ready") < F.col("finish"))
-        .groupBy(*run, "target")
-        .agg(last_to_finish("source", "ready").alias("source"))
-    )
-    backwards = waited_for.select(
-        *run, F.col("target").alias("source"), F.col("source").alias("target")
-    )
-    ends = tasks.groupBy(*run).agg(last_to_finish("task_id", "finish").alias("node"))
-    earliest_first = F.sort_array(F.collect_list(F.struct("hops", "name")), asc=False)
-    return (
-        follow_chains(ends, backwards, run)
-        .join(tasks.withColumnRenamed("task_id", "node"), [*run, "node"])
-        .groupBy(*run)
-        .agg(
-            earliest_first["name"].alias("task_path"),
-            (F.max("hops") + 1).alias("path_length"),
-            F.max("finish").alias("finish_time"),
-        )
-    )
-
-
 def failure_groups(
     history: DataFrame, definitions: DataFrame, zone: str = BUSINESS_ZONE
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from runwatch.functions.states import is_failure
 from runwatch.functions.times import floor_time, micros, micros_between
 from runwatch.operators.graph import follow_chains
+from runwatch.operators.groups import by_group_size
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import min_before, sum_before, with_running
 from runwatch.operators.runs import having
 from runwatch.schemas import TASK
-from runwatch.storage.scratch import measured_snapshot, snapshot
+from runwatch.storage.scratch import snapshot
 
 
 def storms(
@@ -58,7 +60,7 @@ def storms(
 
 
 def alerts_after_cooldown(
-    history: DataFrame, wait: timedelta = timedelta(hours=6), max_folded: int = 100_000
+    history: DataFrame, wait: timedelta = timedelta(hours=6), max_folded: int = 1_000_000
 ) -> DataFrame:
     """The failures that are sent if each silences its task for ``wait``, and how many each silences.
 
@@ -70,15 +72,13 @@ def alerts_after_cooldown(
         .select(*TASK, F.unix_micros("completed_time").alias("time"))
         .distinct()
     )
-    busy, stats = measured_snapshot(
-        failures.groupBy(*TASK).count().where(F.col("count") > max_folded), tasks=F.count("*")
+    sent = by_group_size(
+        failures,
+        TASK,
+        max_folded,
+        small=partial(_fold_cooldown, wait=micros(wait)),
+        large=partial(_chain_cooldown, wait=micros(wait)),
     )
-    if stats["tasks"]:
-        folded = _fold_cooldown(lookup(failures, busy, TASK, "left_anti"), micros(wait))
-        chained = _chain_cooldown(lookup(failures, busy, TASK, "left_semi"), micros(wait))
-        sent = folded.unionByName(chained)
-    else:
-        sent = _fold_cooldown(failures, micros(wait))
     return sent.select(
         *TASK,
         F.timestamp_micros("time").alias("alert_time"),

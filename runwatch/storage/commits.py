@@ -43,13 +43,13 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        markers = find_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
+    def commits(self, labels: str = "*") -> list[Commit]:
+        """The finished commits, oldest first; optionally those whose label matches a glob."""
+        markers = find_paths(self.spark, f"{self.path}/commit=*.{labels}/_SUCCESS")
         return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return any(commit.label == label for commit in self.commits(label))
 
     def _load(self, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
         """The rows under ``paths``, with the name of their ``commit``, which sorts by age."""

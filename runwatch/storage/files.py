@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob. A missing folder has none; any other error is raised."""
     file_system, path = _resolve(spark, pattern)
-    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
+    matches = file_system.globStatus(path)
+    if not matches:
+        return []
+    # Fetched one by one, each match would cost several calls into the JVM.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runwatch.plans import with_shared_terms
+from runwatch.plans import equivalent_sql, with_shared_terms
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -82,3 +82,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _differ_in_last_digits(extra, missing), (
         f"{len(extra)} unexpected rows such as {extra[:3]}, {len(missing)} missing such as {missing[:3]}"
     )
+
+
+def assert_equals_sql(rows: DataFrame, folder: str, name: str) -> None:
+    """``rows`` are what the SQL of the named query gives over the folder."""
+    assert_same_table(rows.toArrow(), duckdb_over(folder).sql(equivalent_sql(name)).to_arrow_table())

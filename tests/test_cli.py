@@ -34,6 +34,17 @@ def test_polling_backfilling_and_compacting(spark, tmp_path, command):
     assert command("backfill-failures", "--databases", "OTHER", **paths) == "Alerts recorded: 1\n"
     assert command("compact-ledger", ledger=paths["ledger"]) == "Rows kept: 2\n"
 
+    digests = {"outbox": tmp_path / "digests", "quarantine": tmp_path / "unrouted", "date": "2024-12-03"}
+    output = command("send-digests", ledger=paths["ledger"], routes=paths["routes"], **digests)
+    assert output == "Digests: 3\n"
+
+
+def test_refreshing_the_mapping(tmp_path, command):
+    # The second line is damaged on purpose.
+    (tmp_path / "sheet.csv").write_text('tsk_a,X.Y,logistics\n"unclosed,X.Y\n')
+    paths = {"mapping": tmp_path / "sheet.csv", "table": tmp_path / "table", "quarantine": tmp_path / "q"}
+    assert command("refresh-mapping", label=1, **paths) == "Broken lines: 1\n"
+
 
 def test_checking_and_backfilling_completion(spark, tmp_path, command):
     paths = asdict(completion_job(spark, tmp_path, successes("a", 3) + successes("b", 9)).locations)

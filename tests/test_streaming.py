@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import CompletionRules
 from runwatch.functions.times import DAY, HOUR
-from runwatch.plans import equivalent_sql, streams
+from runwatch.plans import streams
 from runwatch.sources.tables import DataFolder
 from runwatch.streaming.alerts import start_failure_alerts
 from runwatch.streaming.completion import start_completion_notices
@@ -28,7 +28,7 @@ from runwatch.streaming.replay import Feed, replay
 from runwatch.streaming.runner import StreamOptions, await_all, read_file_stream
 from runwatch.streaming.stuck import StuckRunMonitor
 from tests.builders import NOON, arrow_table, completion_job, failure_job, run, successes, write_table
-from tests.comparison import ask_duckdb, assert_same_table, duckdb_over, records, values
+from tests.comparison import ask_duckdb, assert_equals_sql, records, values
 
 
 class Inbox:
@@ -180,5 +180,4 @@ def test_the_order_of_arrival_does_not_matter(spark, tmp_path, messy_folder, nam
     shuffled = F.timestamp_seconds(F.pmod(F.xxhash64("*"), F.lit(10**6)))
     feeds = [Feed(getattr(data, table).withColumn("arrival", shuffled), "arrival") for table in tables]
     replay(partial(job.start, options=StreamOptions(str(tmp_path / "checkpoint"))), *feeds)
-    expected = duckdb_over(messy_folder).sql(equivalent_sql(name)).to_arrow_table()
-    assert_same_table(job.read().toArrow(), expected)
+    assert_equals_sql(job.read(), messy_folder, name)

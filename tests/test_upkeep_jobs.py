@@ -21,18 +21,13 @@ from runwatch.jobs.calendar import validate_calendar
 from runwatch.jobs.digests import DIGEST, send_digests
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.jobs.ledger_upkeep import deploy_ledger
-from runwatch.plans import equivalent_sql
 from runwatch.sources.sheet_files import UploadFolder
 from runwatch.sources.tables import DataFolder, ingested_history
 from runwatch.storage.ledgers import failure_ledger
 from runwatch.storage.outbox import Outbox
 from runwatch.storage.tables import StoredTable
 from tests.builders import NOON, POLL, ROUTES, failure_job, files_under, frame, history, run
-from tests.comparison import assert_same_table, duckdb_over, values
-
-
-def assert_equals_sql(rows, folder: str, name: str) -> None:
-    assert_same_table(rows.toArrow(), duckdb_over(folder).sql(equivalent_sql(name)).to_arrow_table())
+from tests.comparison import assert_equals_sql, values
 
 
 def test_a_second_deployment_keeps_what_was_sent_in_between(spark, tmp_path):
