@@ -131,7 +131,7 @@ def ledger_entries(
 ) -> DataFrame:
     """A row for every copy, with an ``id`` that counts from 1 in the order of the query ids."""
     # Ordering by a hash keeps error texts out of the sort keys and still spreads ties.
-    order = [*map(F.asc_nulls_last, ALERT_KEY), F.xxhash64(*ALERT_DETAILS)]
+    order = list(map(F.asc_nulls_last, [*ALERT_KEY, "sp_name", "error_code", F.md5("error_message")]))
     counted = with_running(alerts, within, order, alert_count, earlier=sum_before("copies"))
     return (
         repeat_rows(counted, "copies", "copy", alert_count)

@@ -113,7 +113,6 @@ def _scattered_runs(random: Random) -> list[dict]:
         end = _moment(random)
         database, schema = random.choice(PLACES)
         query_number = random.randrange(300)
-        details = Random(query_number if query_number < 200 else int(end.timestamp()))
         query_id = f"q{query_number}" * (20 if query_number < 12 else 1)
         rows.append(
             run(
@@ -123,9 +122,9 @@ def _scattered_runs(random: Random) -> list[dict]:
                 query_id=query_id if query_number < 200 else None,
                 database_name=database,
                 schema_name=schema,
-                query_text=details.choice(STATEMENTS),
-                error_code=details.choice(ERROR_CODES),
-                error_message=details.choice(ERROR_TEXTS),
+                query_text=random.choice(STATEMENTS),
+                error_code=random.choice(ERROR_CODES),
+                error_message=random.choice(ERROR_TEXTS),
                 scheduled_time=random.choice([end - HOUR, random.choice(MIDNIGHTS[:3]), _moment(random)]),
                 query_start_time=_maybe(random, end - random.choice([-1, 0, 1, 1, 1, 3, 60, 61]) * MINUTE),
                 root_task_id=_maybe(random, random.choice(ROOTS[:3])),
