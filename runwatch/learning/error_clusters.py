@@ -26,12 +26,18 @@ def cluster_signatures(history: DataFrame, clusters: int = 40, seed: int = 1) ->
     to_unit_length = Normalizer(inputCol="present", outputCol="features")
     vectors, stats = measured_snapshot(
         to_unit_length.transform(hashing.transform(signatures)).drop("terms", "present"),
-        differ=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
+        different=F.count_distinct(F.xxhash64("features")),
     )
-    if not stats["differ"]:
+    if stats["different"] < 2:
         return vectors.select("signature", "failed_rows", F.lit(0).alias("cluster_id"))
+    # Spark's k-means fails if its seeding finds fewer than k centres, so it gets extra steps to look.
     k_means = KMeans(
-        k=clusters, seed=seed, maxIter=10, weightCol="failed_rows", predictionCol="cluster_id"
+        k=min(clusters, stats["different"]),
+        initSteps=4,
+        maxIter=10,
+        seed=seed,
+        weightCol="failed_rows",
+        predictionCol="cluster_id",
     )
     return k_means.fit(vectors).transform(vectors).drop("features")
 

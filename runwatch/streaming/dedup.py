@@ -42,13 +42,15 @@ class FailureDeduplicator:
         delay = micros_between("completed_time", "loaded_time")
         in_time = F.coalesce((delay >= 0) & (delay < micros(self.patience)), F.lit(False))
         failures = runs.where(is_failure()).select(*LATE_ROWS.names)
+        # A watermark starts at the epoch, and would drop runs whose clock stood at or before it.
+        event_time = F.greatest("completed_time", F.timestamp_seconds(F.lit(1)))
         # Unlike dropDuplicates, an aggregation merges the copies of a run before they are shuffled. The
         # clock stands still within a batch, so a run is new if it was only ever seen at one time.
         first_seen = (
             failures.where(in_time)
-            .withColumn("seen", F.current_timestamp())
-            .withWatermark("completed_time", f"{micros(self.patience)} microseconds")
-            .groupBy(*FAILED_RUNS.names)
+            .withColumns({"seen": F.current_timestamp(), "event_time": event_time})
+            .withWatermark("event_time", f"{micros(self.patience)} microseconds")
+            .groupBy("event_time", *FAILED_RUNS.names)
             .agg((F.min("seen") == F.max("seen")).alias("is_new"))
             .where("is_new")
         )

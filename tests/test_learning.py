@@ -136,6 +136,13 @@ def test_a_single_empty_signature_is_one_cluster(spark):
     assert values(clusters, "signature", "failed_rows", "cluster_id") == [("", 1, 0)]
 
 
+def test_fewer_wordings_than_clusters_get_one_each(spark):
+    texts = ["Disk full", "No table T_A", "No table T_B", "404"]
+    clusters = cluster_signatures(history(spark, [run(error_message=text) for text in texts]))
+    found = dict(values(clusters, "signature", "cluster_id"))
+    assert found["No table T_A"] == found["No table T_B"] and len(set(found.values())) == 3
+
+
 @pytest.mark.parametrize("name", ["run_failure_risk", "owner_team_suggestion", "completion_time_forecast"])
 def test_models_give_a_number_for_every_messy_row(spark, messy_folder, name):
     result = table(records(getattr(learning, name)(spark, messy_folder)))

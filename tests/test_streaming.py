@@ -27,7 +27,7 @@ from runwatch.streaming.rates import FailureRateMonitor
 from runwatch.streaming.replay import Feed, replay
 from runwatch.streaming.runner import StreamOptions, await_all, read_file_stream
 from runwatch.streaming.stuck import StuckRunMonitor
-from tests.builders import NOON, arrow_table, completion_job, failure_job, run, successes, write_table
+from tests.builders import NOON, arrow_table, completion_job, failure_job, run, successes, utc, write_table
 from tests.comparison import ask_duckdb, assert_equals_sql, records, values
 
 
@@ -118,7 +118,8 @@ def test_repeats_are_dropped_and_old_runs_forgotten(spark, tmp_path):
     job = FailureDeduplicator(spark, str(tmp_path / "job"))
     inbox = Inbox(spark, tmp_path, job.start)
     last_moment = NOON + 48 * HOUR - timedelta(microseconds=1)
-    inbox.deliver(run("A"), run("A"), run("B"), run("NEWEST", at=last_moment), run("OPEN", at=None))
+    clock_unset = run("B", at=utc("1970-01-01"))
+    inbox.deliver(clock_unset, run("A"), run("A"), run("NEWEST", at=last_moment), run("OPEN", at=None))
     inbox.deliver(*[run(name, loaded_time=last_moment) for name in ("A", "JUST_IN_TIME")])
     queries = inbox.deliver(run("A", loaded_time=NOON + 48 * HOUR), run("LATER", at=NOON + 9 * DAY))
     assert values(job.read(), "name") == ["A", "B", "JUST_IN_TIME", "LATER", "NEWEST"]
