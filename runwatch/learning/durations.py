@@ -28,15 +28,18 @@ def forecast_durations(
     median on all days. A new graph gets the median of the others' medians. Medians minimise the
     absolute error and ignore the odd run that hung.
     """
-    first_attempts = having(history, "graph_run_id", "completed_time").where("attempt_number = 1")
-    runs = (
-        of_graphs(first_attempts, graphs)
+    first_attempts = (
+        having(history, "graph_run_id", "completed_time")
+        .where("attempt_number = 1")
         .groupBy("root_task_id", "graph_run_id")
         .agg(
             (F.count_if(is_success()) == F.count("*")).alias("is_clean"),
             F.min("scheduled_time").alias("start"),
             F.max("completed_time").alias("end"),
         )
+    )
+    runs = (
+        of_graphs(first_attempts, graphs)
         .where("is_clean")
         .withColumn("actual_seconds", seconds_between("start", "end"))
         .withColumn("is_busy", F.dayofmonth(local_date("start", zone)) <= BUSY_DAYS)

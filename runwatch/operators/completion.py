@@ -31,12 +31,10 @@ def narrow_to_workdays(history: DataFrame, calendar: DataFrame, rules: Completio
     return narrow_to_dates(history, labelled_workdays(calendar, rules.workdays), rules.zone)
 
 
-def workday_successes(
-    history: DataFrame, calendar: DataFrame, graphs: DataFrame, rules: CompletionRules
-) -> DataFrame:
-    """The successes of watched graphs on the announced workdays, with ``local_date`` and ``day``."""
+def workday_successes(history: DataFrame, calendar: DataFrame, rules: CompletionRules) -> DataFrame:
+    """The successes in scope on the announced workdays, with their ``local_date`` and ``day``."""
     runs = by_completion_date(successful_runs(history, rules.scope), rules.zone)
-    return of_graphs(join_workdays(runs, calendar, rules.workdays), graphs)
+    return join_workdays(runs, calendar, rules.workdays)
 
 
 def announced_days(ledger: DataFrame, zone: str) -> DataFrame:
@@ -86,15 +84,15 @@ def due_notices(
     runs = completed_by(history, as_of, rules.zone, lookback_days)
     if lookback_days != 0:
         runs = narrow_to_workdays(runs, calendar, rules)
-    summaries = summarize_completion(workday_successes(runs, calendar, graphs, rules), rules)
-    return unannounced(summaries, ledger, as_of, rules)
+    summaries = summarize_completion(workday_successes(runs, calendar, rules), rules)
+    return unannounced(summaries, graphs, ledger, as_of, rules)
 
 
 def unannounced(
-    summaries: DataFrame, ledger: DataFrame, as_of: datetime, rules: CompletionRules
+    summaries: DataFrame, graphs: DataFrame, ledger: DataFrame, as_of: datetime, rules: CompletionRules
 ) -> DataFrame:
-    """Notices, dated ``as_of``, for the summaries that are complete and not in the ledger."""
-    complete = summaries.where(is_complete("count_task", rules))
+    """Notices, dated ``as_of``, for the summaries that are watched, complete and not in the ledger."""
+    complete = of_graphs(summaries, graphs).where(is_complete("count_task", rules))
     notices = exclude_notified_days(complete, ledger, rules.zone)
     return notices.withColumn("load_time", to_millisecond(instant(as_of)))
 
@@ -114,7 +112,7 @@ def scheduled_notices(
     """
     check = ceil_time(F.greatest("completed_time", "loaded_time"), every)
     seen = (
-        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, graphs, rules)
+        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, rules)
         .withColumn("load_time", check)
         .where(local_date("load_time", rules.zone) == F.col("local_date"))
     )
@@ -124,7 +122,7 @@ def scheduled_notices(
         .agg(F.sum("gain").alias("gain"), F.max("completed_time").alias("completed_time"))
     )
     so_far = Window.partitionBy(*GRAPH_DAY).orderBy("load_time")
-    counts = per_check.withColumns(
+    counts = of_graphs(per_check, graphs).withColumns(
         {
             "count_task": F.sum("gain").over(so_far),
             "completed_time": to_millisecond(F.max("completed_time").over(so_far)),

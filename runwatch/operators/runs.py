@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runwatch.config import Scope
 from runwatch.functions.states import is_failure, is_finished, is_success
 from runwatch.functions.times import date_in, instant, local_date, local_midnight, start_of
+from runwatch.operators.joins import lookup
 from runwatch.schemas import RUN
 
 MAX_DATE_RANGES = 120
@@ -44,11 +45,16 @@ def by_completion_date(rows: DataFrame, zone: str) -> DataFrame:
     return completed.withColumn("local_date", local_date("completed_time", zone))
 
 
-def of_graphs(history: DataFrame, graphs: DataFrame | Sequence[str]) -> DataFrame:
-    """The rows of some task graphs, given as a table with ``root_task_id`` or as a list of ids."""
+def of_graphs(rows: DataFrame, graphs: DataFrame | Sequence[str]) -> DataFrame:
+    """The rows of some task graphs, given as a table with ``root_task_id`` or as a list of ids.
+
+    Apply this after an aggregation by graph where there is one. Spark moves it ahead by itself if the
+    table is small enough to broadcast, and otherwise only the aggregated rows are shuffled for it.
+    """
     if isinstance(graphs, DataFrame):
-        return history.join(graphs.select("root_task_id"), "root_task_id", "left_semi")
-    return history.where(F.col("root_task_id").isin(list(graphs)))
+        roots = having(graphs, "root_task_id").select("root_task_id")
+        return lookup(rows, roots, ["root_task_id"], "left_semi")
+    return rows.where(F.col("root_task_id").isin(list(graphs)))
 
 
 def completed_by(

@@ -116,8 +116,8 @@ def filter_succeeded(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_workday(spark: SparkSession, folder: str) -> DataFrame:
     """Of those, the ones that completed on a month's first or second workday."""
-    data = DataFolder(spark, folder)
-    successes = completion.workday_successes(data.history, data.calendar, data.graphs, COMPLETION)
+    watched, calendar = scan_graph_history(spark, folder), DataFolder(spark, folder).calendar
+    successes = completion.workday_successes(watched, calendar, COMPLETION)
     return successes.select(*completion.GRAPH_DAY, "day", "query_id", "name", "completed_time")
 
 

@@ -115,12 +115,13 @@ def audit_notices(
         local_date("completed_time", rules.zone).alias("local_date"),
         F.col("load_time").alias("time"),
     )
-    finished_tasks = (
+    first_successes = (
         by_completion_date(successful_runs(history, rules.scope), rules.zone)
-        .join(notices, GRAPH_DAY, "left_semi")
         .groupBy(*GRAPH_DAY, "name")
         .agg(F.min("completed_time").alias("time"))
     )
+    announced = having(notices, *GRAPH_DAY).select(*GRAPH_DAY).distinct()
+    finished_tasks = lookup(first_successes, announced, GRAPH_DAY, "left_semi")
     # A task has no id, so it sorts before the notices of the same instant.
     timeline = with_running(
         notices.unionByName(finished_tasks, allowMissingColumns=True),

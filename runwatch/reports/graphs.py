@@ -26,9 +26,9 @@ def ranked_successes(
 ) -> DataFrame:
     """The successes of the watched graphs, ranked from each graph's newest. Ties share a rank."""
     moment = ["root_task_id", "completed_time"]
-    runs = of_graphs(successful_runs(history, rules.scope), graphs)
+    runs = successful_runs(history, rules.scope)
     ranks = with_running(
-        runs.groupBy(*moment).count(),
+        of_graphs(runs.groupBy(*moment).count(), graphs),
         ["root_task_id"],
         [F.desc_nulls_last("completed_time")],
         later=sum_before("count"),
@@ -93,14 +93,15 @@ def missing_tasks(
     A graph's tasks are all that it has ever run. Where ``gate_passes``, reruns have made up the
     expected number of rows, and the graph is announced although it is not complete.
     """
-    rows = of_graphs(in_scope(history, rules.scope), graphs)
+    rows = in_scope(history, rules.scope)
     per_task = (
         join_workdays(by_completion_date(rows, rules.zone), calendar, rules.workdays)
         .groupBy(*GRAPH_DAY, "day", "name")
         .agg(F.count_if(is_success()).alias("successes"))
     )
     days = per_task.groupBy(*GRAPH_DAY, "day").agg(F.sum("successes").alias("success_rows"))
-    expected = lookup(rows.select("root_task_id", "name").distinct(), days, ["root_task_id"])
+    tasks = of_graphs(rows.select("root_task_id", "name").distinct(), graphs)
+    expected = lookup(tasks, days, ["root_task_id"])
     return (
         expected.join(per_task.where("successes > 0"), [*GRAPH_DAY, "name"], "left_anti")
         .groupBy(*GRAPH_DAY, "day")
@@ -120,13 +121,15 @@ def notice_timeliness(
     rules: CompletionRules = CompletionRules(),
 ) -> DataFrame:
     """When each graph had the expected number of different tasks done, and when it was announced."""
-    in_order = Window.partitionBy(*GRAPH_DAY).orderBy("ready_time")
-    # Spark applies a limit on row_number before the shuffle too, so a wide graph stays spread out.
-    ready = (
-        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, graphs, rules)
+    tasks = (
+        workday_successes(narrow_to_workdays(history, calendar, rules), calendar, rules)
         .groupBy(*GRAPH_DAY, "day", "name")
         .agg(F.min("completed_time").alias("ready_time"))
-        .withColumn("position", F.row_number().over(in_order))
+    )
+    # Spark applies a limit on row_number before the shuffle too, so a wide graph stays spread out.
+    ready = (
+        of_graphs(tasks, graphs)
+        .withColumn("position", F.row_number().over(Window.partitionBy(*GRAPH_DAY).orderBy("ready_time")))
         .where(F.col("position") == rules.expected)
     )
     return ready.join(announced_days(ledger, rules.zone), GRAPH_DAY, "left").select(

@@ -16,17 +16,18 @@ from runwatch.streaming.runner import StreamOptions, for_each_batch
 def start_completion_notices(
     runs: DataFrame, notifier: CompletionNotifier, options: StreamOptions
 ) -> list[StreamingQuery]:
-    """Count successes per watched graph and workday, and announce each once it has enough.
+    """Count successes per graph and workday, and announce each watched graph once it has enough.
 
     A batch can take a count from below the expected number to above it, so here the gate is always
     "at least". Other dates are filtered out first: the state holds two rows per graph and month.
+    The calendar is read at the start, and the list of watched graphs for every batch.
     """
     rules = replace(notifier.rules, at_least=True)
-    successes = workday_successes(runs, notifier.calendar(), notifier.graphs(), rules)
+    successes = workday_successes(runs, notifier.calendar(), rules)
 
     def announce(changed: DataFrame, _label: str) -> None:
-        notices = unannounced(changed, notifier.ledger.read(), datetime.now(timezone.utc), rules)
-        batch = notifier.batch_of(notices)
+        now = datetime.now(timezone.utc)
+        batch = notifier.batch_of(unannounced(changed, notifier.graphs(), notifier.ledger.read(), now, rules))
         notifier.send(batch)
         notifier.record(batch)
 
