@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from runwatch import schemas
 from runwatch.functions.text import first_too_wide
 from runwatch.functions.times import to_millisecond
+from runwatch.storage.files import find_paths
 from runwatch.storage.tables import StoredTable
 
 
@@ -21,6 +22,10 @@ class Ledger(StoredTable):
     ):
         super().__init__(spark, path, schema)
         self.widths = widths
+        # Plain files would read as an empty ledger, and everything in them would be sent again.
+        is_plain_file = self.path.endswith(".parquet") and not self.commits() and find_paths(spark, self.path)
+        if is_plain_file or find_paths(spark, f"{self.path}/*.parquet"):
+            raise ValueError(f"{path} holds plain Parquet; load it into a new ledger with setup-ledger")
 
     def create(self) -> None:
         """Store the empty table with its schema. An existing ledger keeps its rows."""

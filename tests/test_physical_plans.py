@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.config import BUSINESS_ZONE
+from runwatch.functions.times import DAY
 from runwatch.operators.joins import lookup
+from runwatch.operators.runs import MAX_DATE_RANGES, by_completion_date, narrow_to_dates, of_graphs
 from runwatch.plans import named_queries, stages
-from tests.builders import POLL, failure_job, run
+from runwatch.sources.tables import DataFolder
+from tests.builders import NOON, POLL, failure_job, history, run
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,6 +40,24 @@ def test_a_poll_pushes_its_filters_to_the_scan_and_reads_few_columns(spark, smal
     assert "root_task_id" not in columns and "loaded_time" not in columns
 
 
+def test_month_start_queries_push_their_dates_to_the_scan(spark, small_folder, plan_of):
+    plan = plan_of(named_queries()["month_start_timeliness"](spark, small_folder))
+    (scan,) = [line for line in plan.splitlines() if "task_history" in line]
+    assert scan.partition("PushedFilters")[2].count("LessThan(completed_time") > 2
+
+
+def test_too_many_dates_for_a_filter_lose_no_row(spark):
+    rows = history(spark, [run(at=NOON - days * DAY) for days in range(MAX_DATE_RANGES + 1)])
+    dates = by_completion_date(rows, BUSINESS_ZONE)
+    assert narrow_to_dates(rows, dates, BUSINESS_ZONE).count() == MAX_DATE_RANGES + 1
+    assert narrow_to_dates(rows, dates.limit(MAX_DATE_RANGES), BUSINESS_ZONE).count() == MAX_DATE_RANGES
+
+
+def test_a_list_of_graphs_is_pushed_to_the_scan(spark, small_folder, plan_of):
+    plan = plan_of(of_graphs(DataFolder(spark, small_folder).history, ["a", "b"]))
+    assert "PushedFilters: [In(root_task_id" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [

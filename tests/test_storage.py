@@ -16,7 +16,7 @@ from runwatch.storage.ledgers import failure_ledger, success_ledger
 from runwatch.storage.outbox import success_outbox
 from runwatch.storage.scratch import new_workspace, shared_folder, snapshot
 from runwatch.storage.tables import KeyedTable, PartitionedTable, StoredTable
-from tests.builders import frame, utc
+from tests.builders import frame, utc, write_table
 from tests.comparison import records, values
 
 PAIRS = schemas.declare(key=schemas.TEXT, value=schemas.LONG)
@@ -115,6 +115,13 @@ def test_a_new_ledger_stores_its_schema(spark, tmp_path):
     assert stored.schema == schemas.SUCCESS_LEDGER and stored.count() == 0
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_ledger(spark, tmp_path):
+    write_table(tmp_path, "failure_ledger", [{"query_id": "q1"}])
+    for path in (tmp_path, tmp_path / "failure_ledger.parquet"):
+        with pytest.raises(ValueError, match="plain Parquet"):
+            failure_ledger(spark, str(path))
+
+
 def test_conforming_cuts_times_and_names_the_first_long_column(spark, tmp_path):
     rows = [
         {"id": 1, "error_code": "x" * 10, "load_time": utc("2024-12-03 10:00:00.123999")},

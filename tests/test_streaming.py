@@ -136,6 +136,25 @@ def test_a_replayed_batch_is_counted_once_in_its_windows(spark, tmp_path):
     assert values(job.read(), "finished_rows", "failure_rate") == [(4, 0.25)] * 4
 
 
+def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    settings = dict(spark.conf.getAll)
+    job = FailureRateMonitor(spark, str(tmp_path / "job"), watermark="1 day")
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds", state_partitions=2)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (query,) = job.start(read_file_stream(spark, str(inbox), schemas.TASK_HISTORY), options)
+    try:
+        assert spark.conf.getAll == settings
+        for name, row in {"first": run(), "too-late": run(at=NOON - 5 * DAY)}.items():
+            write_table(tmp_path, "task_history", [row])
+            (tmp_path / "task_history.parquet").rename(inbox / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.read(), "failed_rows") == [1] * 4
+    assert all(commit.label.startswith(query.id) for commit in job.windows.commits())
+
+
 def test_a_late_success_closes_only_the_failures_before_it(spark, tmp_path):
     job = TaskHealthMonitor(spark, str(tmp_path / "job"))
     inbox = Inbox(spark, tmp_path, job.start)
