@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -33,15 +34,18 @@ def with_class_probabilities(
 
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, maxIter=12)
     model = regression.fit(training)
+    factors, offsets = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
     scores = [
-        F.exp(sum((F.col(name) * factor for name, factor in zip(features, factors)), F.lit(offset)))
-        for factors, offset in zip(
-            model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
-        )
+        sum((F.col(name) * factor for name, factor in zip(features, of_class)), F.lit(offset))
+        for of_class, offset in zip(factors, offsets)
     ]
     # The model knows no class beyond the greatest label that it saw.
-    scores += [F.lit(0.0)] * (classes - len(scores))
-    total = sum(F.col("probabilities")[i] for i in range(classes))
-    return rows.withColumn("probabilities", F.array(*scores)).withColumn(
-        "probabilities", F.array(*[F.col("probabilities")[i] / total for i in range(classes)])
-    )
+    scores += [F.lit(-math.inf)] * (classes - len(scores))
+    return _softmax(rows.withColumn("probabilities", F.array(*scores)), "probabilities", classes)
+
+
+def _softmax(rows: DataFrame, name: str, length: int) -> DataFrame:
+    elements = [F.col(name)[i] for i in range(length)]
+    weights = F.array(*[F.exp(score - F.array_max(name)) for score in elements])
+    shares = F.array(*[weight / sum(elements) for weight in elements])
+    return rows.withColumn(name, weights).withColumn(name, shares)

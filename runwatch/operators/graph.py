@@ -8,13 +8,11 @@ columns, such as a date or a graph run, that hold separate graphs in the same ta
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import written_snapshot
 
 # The table of jumps may hold this many times the links; beyond that, its stride stops doubling.
@@ -173,51 +171,3 @@ def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) ->
             .select(*within, F.expr(stay_and_go).alias("node", "hops", "is_new"))
         )
         jumps, stride = _two_step_paths(jumps, within), 2 * stride
-
-
-def connected_components(
-    nodes: DataFrame, links: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``component``, an arbitrary member of the group that links of any direction connect.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node takes the name
-    of the first among itself and its neighbours in a shuffled order, which shrinks the graph by a
-    constant factor per step until no link is left.
-    """
-    renamings = []
-    for step in itertools.count():
-        links = links.where("source != target").select(*within, "source", "target")
-        links = written_snapshot(links.distinct())
-        if links.isEmpty():
-            break
-        renaming = written_snapshot(_first_neighbours(links, within, step))
-        links = _rename(_rename(links, "source", renaming, within), "target", renaming, within)
-        renamings.append(renaming)
-
-    # Later renamings are smaller, so they are combined from the last back to the first.
-    while len(renamings) > 1:
-        later = renamings.pop()
-        renamings[-1] = _rename(renamings[-1], "new", later, within)
-    labelled = nodes.withColumn("component", F.col("node"))
-    return _rename(labelled, "component", renamings[0], within) if renamings else labelled
-
-
-def _first_neighbours(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
-    def shuffled(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("position"), F.col(end).alias("new"))
-
-    first_end = F.least(shuffled("source"), shuffled("target")).alias("first")
-    return (
-        links.select(*within, first_end, F.explode(F.array("source", "target")).alias("old"))
-        .groupBy(*within, "old")
-        .agg(F.min("first")["new"].alias("new"))
-    )
-
-
-def _rename(rows: DataFrame, column: str, renaming: DataFrame, within: Sequence[str]) -> DataFrame:
-    table = renaming.select(*within, F.col("old").alias(column), F.col("new").alias("renamed"))
-    return (
-        lookup(rows, table, [*within, column], "left")
-        .withColumn(column, F.coalesce("renamed", column))
-        .drop("renamed")
-    )

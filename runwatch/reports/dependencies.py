@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from runwatch.config import BUSINESS_ZONE, CompletionRules, Teams
 from runwatch.functions.states import is_error, is_failure
-from runwatch.operators.graph import (
-    both_ways,
-    connected_components,
-    nearest_origins,
-    seeded,
-    shortest_paths,
-    task_links,
-)
+from runwatch.operators.components import connected_components
+from runwatch.operators.graph import both_ways, nearest_origins, seeded, shortest_paths, task_links
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import mapped_names, task_owners
 from runwatch.operators.runs import by_completion_date, in_scope

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runwatch.operators import graph
+from runwatch.operators.components import connected_components
 from tests.builders import frame
 from tests.comparison import values
 
@@ -102,7 +103,7 @@ def test_components_of_a_chain_a_star_and_loners(spark):
     chain = [(i, i + 1) if i % 3 else (i + 1, i) for i in range(49_999)]
     star = [(50_000, i) for i in range(50_001, 70_000)]
     nodes = spark.range(70_002).toDF("node")
-    labelled = graph.connected_components(nodes, frame(spark, LINKS, [*chain, *star, (70_000, 70_000)]))
+    labelled = connected_components(nodes, frame(spark, LINKS, [*chain, *star, (70_000, 70_000)]))
     groups = labelled.groupBy("component").agg(
         F.min("node").alias("least"), F.max("node").alias("greatest"), F.count("*").alias("size")
     )
