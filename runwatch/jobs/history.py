@@ -44,11 +44,11 @@ def ingest_history(
 
     A poll that reads ``table`` scans only its own days. Each ``label`` is stored once.
     """
-    judged = load.withColumns(
+    checked = load.withColumns(
         {"local_date": local_date("completed_time", zone), "verdict": verdict()}
     )
-    quarantine.append(judged.where(F.col("verdict") != "valid"), label)
-    table.append(judged.where(F.col("verdict") == "valid"), label)
+    quarantine.append(checked.where(F.col("verdict") != "valid"), label)
+    table.append(checked.where(F.col("verdict") == "valid"), label)
 
 
 def ingest_summary(table: PartitionedTable, quarantine: StoredTable) -> DataFrame:
@@ -92,7 +92,10 @@ def merge_load(table: PartitionedTable, load: DataFrame, label: str) -> None:
 
 
 def merge_daily_loads(table: PartitionedTable, rows: DataFrame) -> None:
-    """Merge ``rows`` as one load per UTC day of arrival. Days merged before are skipped."""
+    """Merge ``rows`` as one load per UTC day of arrival.
+
+    A day that was merged before is skipped, so pass only days that are over.
+    """
     for day in _dates(rows, utc_date("loaded_time")):
         first, last = (instant(datetime.combine(day, end, timezone.utc)) for end in (time.min, time.max))
         merge_load(table, rows.where(F.col("loaded_time").between(first, last)), f"loaded-{day}")

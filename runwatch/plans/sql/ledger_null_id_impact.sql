@@ -2,7 +2,7 @@
 WITH entries AS (
     SELECT query_id, (load_time AT TIME ZONE 'America/Los_Angeles')::DATE AS since FROM failure_ledger
 ),
-judged AS (
+checked AS (
     SELECT
         local_date,
         NOT EXISTS (
@@ -21,5 +21,5 @@ SELECT
     count(*) FILTER (is_safe_new) AS safe_new_rows,
     count(*) FILTER (is_strict_new) AS strict_new_rows,
     blocked
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -60,7 +60,11 @@ def audit_gates(
 def blast_radius(
     definitions: DataFrame, history: DataFrame, sheet: DataFrame, teams: Teams = Teams()
 ) -> DataFrame:
-    """For each task that has broken, the tasks downstream of it and the teams that own those."""
+    """For each task that has broken, the tasks downstream of it and the teams that own those.
+
+    Paths can meet again, so exact counts take a row per broken task and task downstream of it. In a
+    tree that is at most its tasks times its depth.
+    """
     broken = lookup(definitions, history.where(is_error()).select(*TASK).distinct(), TASK)
     owners = (
         lookup(definitions, task_owners(sheet, teams), ["name"])

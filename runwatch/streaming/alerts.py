@@ -22,7 +22,7 @@ SOURCE = "stream"
 
 
 def streamed_alerts(ledger: Ledger) -> DataFrame:
-    """The ledger rows that this job wrote."""
+    """The ledger rows that this job has written since the last compaction."""
     return ledger.read(lambda label: label.startswith(SOURCE))
 
 

@@ -23,7 +23,8 @@ class DeliveryTracker:
     """Keeps one row per message and address, however many copies of the file arrive.
 
     Addresses are compared without case and outer spaces. Files without a usable id or list of
-    addresses go to ``quarantine`` and do not stop the stream.
+    addresses go to ``quarantine`` and do not stop the stream. A copy can land at any time, so the state
+    keeps every delivery.
     """
 
     def __init__(self, spark: SparkSession, path: str):
