@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runwatch.functions import ColumnOrName, as_column
+from runwatch.functions import ColumnOrName
 
 
 def _unambiguous_text(*parts: ColumnOrName) -> Column:
-    """One text for several values, different for different values, nulls included."""
-    return F.to_json(F.array(*[as_column(part).cast("string") for part in parts]))
+    """One text for several, which differs whenever they do, nulls included."""
+    return F.to_json(F.array(*parts))
 
 
 def run_key(task_column: str = "task_name") -> Column:
@@ -24,6 +24,6 @@ def run_key(task_column: str = "task_name") -> Column:
 
 
 def stable_uuid(*parts: ColumnOrName) -> Column:
-    """A UUID-shaped hash of ``parts``, so that a message keeps its id when it is sent again."""
+    """A UUID-shaped hash of some texts, so that a message keeps its id when it is sent again."""
     digest = F.md5(_unambiguous_text(*parts))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")

@@ -37,7 +37,8 @@ COLUMN_OF_KEY = {
 def message_id() -> Column:
     """An id that depends on the alert alone, not on the poll or batch that sends it."""
     texts = [name for name in (*ALERT_KEY, *ALERT_DETAILS) if name != "completed_time"]
-    return stable_uuid(*texts, F.unix_millis("completed_time"), "copy")
+    numbers = [F.unix_millis("completed_time"), F.col("copy")]
+    return stable_uuid(*texts, *[number.cast("string") for number in numbers])
 
 
 def failure_messages(

@@ -30,7 +30,7 @@ class StoredTable(CommitFolder):
 
     def read(self, labelled: Callable[[str], bool] = lambda label: True) -> DataFrame:
         """The rows as of this call, optionally only those of the writes with certain labels."""
-        return self._scan(labelled).select(*self.schema.names)
+        return self._scan(labelled).to(self.schema)
 
     def superseded(self) -> list[str]:
         """Folders whose data files are no longer read, and that a retention rule may expire."""
@@ -65,7 +65,7 @@ class PartitionedTable(StoredTable):
         """The rows of some partitions. The files of the others are not even listed."""
         names = tuple(f"/{self.partition_by}={value}" for value in values)
         paths = [part.path for part in self._live() if part.path.endswith(names)]
-        return self._load(paths, "parquet", self.schema).select(*self.schema.names)
+        return self._load(paths, "parquet", self.schema).to(self.schema)
 
     def _parts(self) -> list[Commit]:
         return [
@@ -118,7 +118,7 @@ class KeyedTable(StoredTable):
             .groupBy(*self.key)
             .agg(F.max_by(values, "commit").alias("newest"))
             .select(*self.key, "newest.*")
-            .select(*self.schema.names)
+            .to(self.schema)
         )
 
 

@@ -13,15 +13,8 @@ from pyspark.sql.types import StructType
 
 from runwatch.storage.tables import KeyedTable, StoredTable
 
-# State is kept in RocksDB, so that it can outgrow the executors' heaps.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -72,7 +65,8 @@ def for_each_batch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=options.interval)
-    with _STARTING, _state_settings(spark, options):
+    # A query copies the session's settings when it starts.
+    with _shuffle_partitions(spark, options.state_partitions):
         return writer.start(checkpointLocation=options.checkpoint)
 
 
@@ -105,19 +99,11 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
-    """Change the session's settings just for the moment in which a starting query copies them."""
-    before = {key: spark.conf.get(key, None) for key in (*_STATE_STORE_DEFAULTS, _PARTITIONS)}
-    settings = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if before[key] is None}
-    if options.state_partitions is not None:
-        settings[_PARTITIONS] = str(options.state_partitions)
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, before)
