@@ -15,6 +15,7 @@ from runwatch.functions.times import DAY, HOUR
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.jobs.ledger_upkeep import compact_failure_ledger
 from runwatch.operators.alerts import exclude_notified_runs
+from runwatch.operators.ordered import ROWS_PER_TASK
 from tests.builders import NOON, POLL, ROUTES, failure_job, files_under, frame, run, write_table
 from tests.comparison import values
 
@@ -64,6 +65,14 @@ def test_repeats_multiply_and_ids_follow_the_query_id(spark, tmp_path):
     assert len({message["messageId"] for message in sent(notifier)}) == 5
 
 
+def test_a_flood_of_copies_gets_consecutive_ids_and_different_message_ids(spark, tmp_path):
+    runs = [run(query_id="a"), *[run(query_id="b")] * (ROWS_PER_TASK + 5), run(query_id="c")]
+    notifier = failure_job(spark, tmp_path, runs)
+    alerts = notifier.poll(POLL).alerts
+    assert values(alerts, "id", "query_id") == [(i, row["query_id"]) for i, row in enumerate(runs, 1)]
+    assert notifier.outbox.read().select("messageId").distinct().count() == len(runs)
+
+
 def test_a_rerun_writes_nothing(spark, tmp_path):
     runs = [run(query_id="q1"), run(state="SKIPPED"), run(query_id="q2", error_code="x" * 11)]
     notifier = failure_job(spark, tmp_path, runs)
