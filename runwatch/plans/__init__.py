@@ -4,7 +4,7 @@ Every query is a function of ``(spark, folder)`` that returns a DataFrame. None
 jobs write to copies in the session's checkpoint folder.
 
 Where plain SQL can state a query's result, ``sql/<query>.sql`` does so for DuckDB, in the most direct
-way and with no regard for scale. The tests compare the two.
+way and for small tables only. The tests compare the two.
 """
 
 from __future__ import annotations
