@@ -1,4 +1,4 @@
 """Where jobs write: ledgers, outboxes, result tables and snapshots.
 
-Nothing in this package deletes or overwrites a file. Every write goes to a new folder.
+Every write goes to a new folder. Nothing is overwritten, and only a job's own scratch tables are removed.
 """

@@ -6,24 +6,25 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path``, and the path as its object."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob. A missing folder has none; any other error is raised."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return [match.getPath().toString() for match in file_system.globStatus(path) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.mkdirs(path):
         raise OSError(f"could not create {folder}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from runwatch.storage.files import resolve
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which a cluster names in ``spark.checkpoint.dir``.
@@ -55,3 +57,46 @@ def measured_snapshot(rows: DataFrame, **measures: Column) -> tuple[DataFrame, R
     """A snapshot, and one row of aggregates over it."""
     frozen = snapshot(rows)
     return frozen, frozen.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one computation, removed when its ``with`` ends.
+
+    Only paths that this object has made up itself can be removed. A result that is to outlive the
+    block must be a snapshot of its own.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_workspace(spark)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        self._remove(self._folder)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written_snapshot`, for as long as the block lasts."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Free the space of a result of :meth:`keep` early. Any other DataFrame is left alone."""
+        for kept, path in self._tables:
+            if kept is table:
+                self._remove(path)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, path = resolve(self._spark, own_path)
+        file_system.delete(path, True)
