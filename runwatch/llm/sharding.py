@@ -36,13 +36,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    payload = rows.drop("shard", "slot")
-    frozen = snapshot(
-        payload.select(
-            F.struct("*").alias("row"),
-            F.spark_partition_id().alias("sender"),
-            F.monotonically_increasing_id().alias("number"),
-        )
+    frozen = snapshot(rows.drop("shard", "slot").select(F.struct("*").alias("row"))).withColumns(
+        {"sender": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
     )
     counts = dict(frozen.groupBy("sender").count().collect())
     sent = np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
