@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.functions import ColumnOrName
-from runwatch.llm.arrays import offsets
+from runwatch.llm.arrays import distinct, offsets
 from runwatch.llm.tasks import Columns, map_batches, per_text, strings, text_chunks
 
 # Each kind of secret with its pattern, whose last group is the secret, and the secret's least length.
@@ -97,8 +97,12 @@ class SecretScanner:
         return per_text(text, scan, "spans array<struct<kind:string,start:int,end:int,log_ratio:double>>")["spans"]
 
     def score(self, tokens: list[str]) -> np.ndarray:
-        """How much likelier each token is as a random string than as an ordinary one, in nats."""
+        """How much likelier each token is as a random string than as an ordinary one, in nats.
+
+        A triple counts once per token, since repetition, as in a line of dashes, is no sign of chance.
+        """
         owners, steps = _transitions(tokens)
+        owners, steps = np.divmod(distinct(owners * _STATES**3 + steps), _STATES**3)
         return np.bincount(owners, self.log_ratios[steps], len(tokens))
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
