@@ -9,13 +9,15 @@ may have only one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from runwatch.schemas import TEXT, declare
-from runwatch.storage.files import find_paths
+from runwatch.storage.files import exists, find_paths
 
 APPEND = "append"
 REPLACE = "replace"
@@ -42,27 +44,57 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._listing: list[Commit] | None = None
+        self._finished: set[Commit] = set()
 
-    def commits(self, labels: str = "*") -> list[Commit]:
-        """The finished commits, oldest first; optionally those whose label matches a glob."""
-        markers = find_paths(self.spark, f"{self.path}/commit=*.{labels}/_SUCCESS")
-        return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    def commits(self) -> list[Commit]:
+        """The finished commits, oldest first."""
+        return list(filter(self._is_finished, self._attempts()))
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits(label))
+    def newest_first(self) -> Iterator[Commit]:
+        """The same backwards. Markers are looked up only as far as the caller goes."""
+        return filter(self._is_finished, reversed(self._attempts()))
+
+    def unfinished(self) -> list[Commit]:
+        """The writes that are under way or have stopped midway."""
+        return [attempt for attempt in self._attempts() if not self._is_finished(attempt)]
 
-    def _load(self, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
+    def has(self, label: str) -> bool:
+        return any(attempt.label == label and self._is_finished(attempt) for attempt in self._attempts())
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """For the folder's writer: serve all reads and writes of a ``with`` block from one listing."""
+        is_outermost, self._listing = self._listing is None, self._attempts()
+        try:
+            yield
+        finally:
+            if is_outermost:
+                self._listing = None
+
+    def _attempts(self) -> list[Commit]:
+        if self._listing is not None:
+            return self._listing
+        return sorted(map(Commit.at, find_paths(self.spark, f"{self.path}/commit=*")))
+
+    def _is_finished(self, attempt: Commit) -> bool:
+        if attempt not in self._finished and exists(self.spark, f"{attempt.path}/_SUCCESS"):
+            self._finished.add(attempt)
+        return attempt in self._finished
+
+    def _load(self, paths: list[str], file_format: str, schema: StructType, **options: str) -> DataFrame:
         """The rows under ``paths``, with the name of their ``commit``, which sorts by age."""
         reader = self.spark.read.schema(declare(schema, commit=TEXT))
-        return reader.load(paths, file_format, basePath=self.path) if paths else reader.parquet()
+        return reader.load(paths, file_format, basePath=self.path, **options) if paths else reader.parquet()
 
     def _commit(self, writer: DataFrameWriter, mode: str, label: str) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        if self.has(label):
-            return
-        attempts = map(Commit.at, find_paths(self.spark, f"{self.path}/commit=*"))
-        number = max((attempt.number for attempt in attempts), default=0) + 1
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/commit={number:09d}.{mode}.{label}", mode="errorifexists"
-        )
+        with self.listed_once():
+            if self.has(label):
+                return
+            number = max((attempt.number for attempt in self._listing), default=0) + 1
+            self._listing.append(Commit.at(f"{self.path}/commit={number:09d}.{mode}.{label}"))
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
+                self._listing[-1].path, mode="errorifexists"
+            )

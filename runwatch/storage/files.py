@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,7 +17,19 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob. A missing folder has none; any other error is raised."""
     file_system, path = resolve(spark, pattern)
-    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
+    matches = file_system.globStatus(path)
+    if not matches:
+        return []
+    # One string crosses to Python, where a loop over the matches would take several calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    # It reads "{first,second}", and each path begins with its scheme.
+    return re.split(r",(?=[\w+.-]+:/)", listed[1:-1])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runwatch import schemas
@@ -32,6 +33,17 @@ class Ledger(StoredTable):
         if not self.commits():
             self.append(self.read(), "created")
 
+    def append(self, rows: DataFrame, label: str, check_widths: bool = True) -> None:
+        """Add ``rows`` with their times cut to milliseconds. If a text is too wide, raise and add none.
+
+        Jobs that must not lose a row to its width, such as copies and backfills, turn the check off.
+        """
+        rows = self.conform(rows)
+        if check_widths:
+            refusal = F.raise_error(F.concat(F.lit("too wide for the ledger: "), "too_wide"))
+            rows = rows.withColumn("id", F.when(F.isnull("too_wide"), F.col("id")).otherwise(refusal))
+        super().append(rows, label)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cut times to milliseconds and name a row's first over-long column in ``too_wide``."""
         times = [field.name for field in self.schema if field.dataType == schemas.INSTANT]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,8 @@ from runwatch.storage.commits import APPEND, CommitFolder
 class Outbox(CommitFolder):
     """Messages of one kind, each a line of JSON with the schema's keys in the schema's order.
 
-    With ``file_per_message`` each gets a path of its own, for relays that react to new files.
+    With ``file_per_message`` each gets a path of its own, for relays that react to new files. The
+    columns of ``filed_by`` are not part of a message. They name its folder, by which it can be traced.
     """
 
     def __init__(
@@ -23,29 +26,39 @@ class Outbox(CommitFolder):
         schema: StructType,
         compression: str = "none",
         file_per_message: bool = False,
+        filed_by: StructType = StructType(),
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.compression = compression
         self.file_per_message = file_per_message
+        self.filed_by = filed_by
+        self._filed_texts = [field.name for field in filed_by if field.dataType == schemas.TEXT]
 
     def send(self, messages: DataFrame, label: str) -> None:
         """Export all of ``messages``, or raise and export none. A label is sent only once."""
-        messages = messages.select(*self.schema.names)
-        writer = messages.write
-        if self.file_per_message:
+        folders, options = self.filed_by.names, {"compression": self.compression}
+        messages = messages.select(*folders, *self.schema.names)
+        if folders:
+            messages = messages.withColumns({name: F.url_encode(name) for name in self._filed_texts})
+            messages = messages.repartition(self.spark.sparkContext.defaultParallelism, *folders)
+        elif self.file_per_message:
             # An unpartitioned write can leave an empty file, which a relay would take for a message.
-            writer = messages.withColumn("part", F.spark_partition_id()).write.partitionBy("part")
-            writer = writer.option("maxRecordsPerFile", 1)
-        writer = writer.format("json").options(
-            compression=self.compression, ignoreNullFields=False, timeZone="UTC"
-        )
-        self._commit(writer, APPEND, label)
+            messages, folders = messages.withColumn("part", F.spark_partition_id()), ["part"]
+        if self.file_per_message:
+            options["maxRecordsPerFile"] = 1
+        writer = messages.write.format("json").partitionBy(*folders)
+        self._commit(writer.options(ignoreNullFields=False, timeZone="UTC", **options), APPEND, label)
 
-    def read(self) -> DataFrame:
-        """Every message of the finished exports."""
-        reader = self.spark.read.schema(self.schema).options(mode="FAILFAST", recursiveFileLookup=True)
-        return reader.json([commit.path for commit in self.commits()])
+    def read(self, labelled: Callable[[str], bool] = lambda label: True) -> DataFrame:
+        """Every message of the finished exports, or of those with certain labels, and where it is filed."""
+        paths = [commit.path for commit in self.commits() if labelled(commit.label)]
+        if not self.filed_by:
+            return self.spark.read.json(paths, self.schema, mode="FAILFAST", recursiveFileLookup=True)
+        layout = StructType([*self.filed_by, *self.schema])
+        # Spark files an empty text as null.
+        decoded = {name: F.url_decode(F.coalesce(name, F.lit(""))) for name in self._filed_texts}
+        return self._load(paths, "json", layout, mode="FAILFAST").withColumns(decoded).select(*layout.names)
 
 
 def failure_outbox(spark: SparkSession, path: str, file_per_message: bool = False) -> Outbox:
@@ -53,4 +66,5 @@ def failure_outbox(spark: SparkSession, path: str, file_per_message: bool = Fals
 
 
 def success_outbox(spark: SparkSession, path: str, file_per_message: bool = False) -> Outbox:
-    return Outbox(spark, path, schemas.SUCCESS_MESSAGE, "gzip", file_per_message)
+    graph_and_date = schemas.declare(root_task_id=schemas.TEXT, local_date=schemas.DATE)
+    return Outbox(spark, path, schemas.SUCCESS_MESSAGE, "gzip", file_per_message, graph_and_date)

@@ -91,8 +91,8 @@ class Scratch:
         self._tables.append((table, path))
         return table
 
-    def release(self, table: DataFrame) -> None:
-        """Free the space of a result of :meth:`keep` early. Any other DataFrame is left alone."""
+    def release(self, table: DataFrame | None) -> None:
+        """Free the space of a result of :meth:`keep` early. Anything else is left alone."""
         for kept, path in self._tables:
             if kept is table:
                 self._remove(path)

@@ -32,6 +32,10 @@ class StoredTable(CommitFolder):
         """The rows as of this call, optionally only those of the writes with certain labels."""
         return self._scan(labelled).to(self.schema)
 
+    def live_writes(self) -> int:
+        """The number of folders that a read opens, which a ``replace`` brings back to one."""
+        return len(self._live())
+
     def superseded(self) -> list[str]:
         """Folders whose data files are no longer read, and that a retention rule may expire."""
         return sorted({part.path for part in self._parts()} - {part.path for part in self._live()})
@@ -41,7 +45,7 @@ class StoredTable(CommitFolder):
         return self.commits()
 
     def _live(self) -> list[Commit]:
-        return _since_last_replace(self._parts())
+        return _since_last_replace(self.newest_first())
 
     def _scan(self, labelled: Callable[[str], bool]) -> DataFrame:
         paths = [part.path for part in self._live() if labelled(part.label)]
@@ -63,22 +67,20 @@ class PartitionedTable(StoredTable):
 
     def read_partitions(self, values: Iterable[date]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        names = tuple(f"/{self.partition_by}={value}" for value in values)
-        paths = [part.path for part in self._live() if part.path.endswith(names)]
-        return self._load(paths, "parquet", self.schema).to(self.schema)
+        pattern = ",".join(map(str, values))
+        parts = self._live(f"{{{pattern}}}") if pattern else []
+        return self._load([part.path for part in parts], "parquet", self.schema).to(self.schema)
 
-    def _parts(self) -> list[Commit]:
-        return [
-            commit._replace(path=path)
-            for commit in self.commits()
-            for path in find_paths(self.spark, f"{commit.path}/{self.partition_by}=*")
-        ]
+    def _parts(self, values: str = "*") -> list[Commit]:
+        paths = find_paths(self.spark, f"{self.path}/commit=*/{self.partition_by}={values}")
+        commits = (Commit.at(path.rpartition("/")[0]) for path in paths)
+        return sorted(commit._replace(path=path) for commit, path in zip(commits, paths) if self._is_finished(commit))
 
-    def _live(self) -> list[Commit]:
+    def _live(self, values: str = "*") -> list[Commit]:
         partitions: dict[str, list[Commit]] = {}
-        for part in self._parts():
+        for part in self._parts(values):
             partitions.setdefault(part.path.rpartition("/")[2], []).append(part)
-        return [part for parts in partitions.values() for part in _since_last_replace(parts)]
+        return [part for parts in partitions.values() for part in _since_last_replace(reversed(parts))]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -107,21 +109,32 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or update ``rows``, of which there is at most one per key."""
-        self.append(rows, label)
-        if len(self._live()) > self.fold_after:
-            self.replace(self.read(), f"{label}.folded")
+        with self.listed_once():
+            self.append(rows, label)
+            if self.live_writes() > self.fold_after:
+                self.replace(self.read(), f"{label}.folded")
 
     def read(self, labelled: Callable[[str], bool] = lambda label: True) -> DataFrame:
+        return self._newest(self._scan(labelled))
+
+    def read_keys(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``select`` keeps. The others are not shuffled."""
+        return self._newest(select(self._scan(lambda label: True)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.key])
         return (
-            self._scan(labelled)
-            .groupBy(*self.key)
+            versions.groupBy(*self.key)
             .agg(F.max_by(values, "commit").alias("newest"))
             .select(*self.key, "newest.*")
             .to(self.schema)
         )
 
 
-def _since_last_replace(parts: list[Commit]) -> list[Commit]:
-    start = max((i for i, part in enumerate(parts) if part.mode == REPLACE), default=0)
-    return parts[start:]
+def _since_last_replace(newest_first: Iterable[Commit]) -> list[Commit]:
+    live = []
+    for part in newest_first:
+        live.append(part)
+        if part.mode == REPLACE:
+            break
+    return live[::-1]

@@ -46,14 +46,20 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

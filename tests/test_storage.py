@@ -12,9 +12,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from runwatch import schemas
+from runwatch.storage.files import exists
 from runwatch.storage.ledgers import failure_ledger, success_ledger
 from runwatch.storage.outbox import success_outbox
-from runwatch.storage.scratch import new_workspace, shared_folder, snapshot
+from runwatch.storage.scratch import Scratch, new_workspace, shared_folder, snapshot
 from runwatch.storage.tables import KeyedTable, PartitionedTable, StoredTable
 from tests.builders import frame, utc, write_table
 from tests.comparison import records, values
@@ -134,21 +135,45 @@ def test_conforming_cuts_times_and_names_the_first_long_column(spark, tmp_path):
     ]
 
 
+def test_a_ledger_refuses_a_whole_append_with_a_long_text_unless_told_not_to(spark, tmp_path):
+    fits, too_wide = {"id": 1, "load_time": utc("2024-12-03 10:00:00.123999")}, {"id": 2, "error_code": "x" * 11}
+    ledger = failure_ledger(spark, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="too wide for the ledger: error_code"):
+        ledger.append(frame(spark, ledger.schema, [fits, too_wide]), "both")
+    ledger.append(frame(spark, ledger.schema, [fits]), "fitting")
+    ledger.append(frame(spark, ledger.schema, [too_wide]), "copied", check_widths=False)
+    assert values(ledger.read(), "id", "load_time") == [(1, utc("2024-12-03 10:00:00.123")), (2, None)]
+
+
+def test_scratch_tables_are_removed_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with Scratch(spark) as scratch:
+        early, late = scratch.keep(given), scratch.keep(given)
+        scratch.release(early)
+        scratch.release(given)
+        assert [exists(spark, table.inputFiles()[0]) for table in (given, early, late)] == [True, False, True]
+    assert not exists(spark, late.inputFiles()[0]) and given.count() == 3
+
+
 def test_an_outbox_can_write_a_gzip_file_per_message(spark, tmp_path):
     messages = [{"taskName": 'Données\n"prêtes"', "emails": ["a@example.com"]}, {"taskName": "Done"}]
     outbox = success_outbox(spark, str(tmp_path), file_per_message=True)
-    outbox.send(frame(spark, schemas.SUCCESS_MESSAGE, messages).repartition(7), "batch")
+    filing = {"root_task_id": F.lit("007 é/%41"), "local_date": F.lit(MONDAY)}
+    outbox.send(frame(spark, schemas.SUCCESS_MESSAGE, messages).withColumns(filing).repartition(7), "batch")
 
     written = [json.loads(gzip.decompress(file.read_bytes())) for file in tmp_path.rglob("*.json.gz")]
     assert sorted(message["taskName"] for message in written) == ["Done", 'Données\n"prêtes"']
     assert all(list(message) == schemas.SUCCESS_MESSAGE.names for message in written)
-    assert sorted(map(str, records(outbox.read()))) == sorted(map(str, written))
+    assert sorted(map(str, records(outbox.read().drop(*filing)))) == sorted(map(str, written))
+    assert values(outbox.read(), *filing) == [("007 é/%41", MONDAY)] * 2
 
 
 def test_a_write_error_aborts_the_whole_export(spark, tmp_path):
-    fields = {name: F.col("value").cast("string") for name in schemas.SUCCESS_MESSAGE.names}
+    fields = {name: F.col("value").cast("string") for name in [*schemas.SUCCESS_MESSAGE.names, "root_task_id"]}
+    fields["local_date"] = F.lit(MONDAY)
     outbox = success_outbox(spark, str(tmp_path))
     with pytest.raises(SparkRuntimeException):
         outbox.send(rows_that_fail_midway(spark).withColumns(fields), "batch")
     assert outbox.read().count() == 0
-    assert not list(tmp_path.glob("*/*.json.gz"))
+    assert not list(tmp_path.glob("*/root_task_id=*/*/*.json.gz"))
