@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.functions.times import local_date
+from runwatch.operators.joins import lookup
 from runwatch.operators.runs import having
 from runwatch.storage.outbox import Outbox
 from runwatch.storage.scratch import snapshot
@@ -29,8 +30,7 @@ def daily_digests(ledger: DataFrame, routes: DataFrame, zone: str, top: int = 5)
         "team", F.explode(F.array_distinct(F.array_compact("emails"))).alias("email")
     )
     per_task = (
-        having(ledger, "load_time")
-        .join(addresses, "team")
+        lookup(having(ledger, "load_time", "team"), addresses, ["team"])
         .groupBy("email", local_date("load_time", zone).alias("local_date"), "task_name")
         .agg(F.count("*").alias("alerts"), F.max("completed_time").alias("completed_time"))
     )

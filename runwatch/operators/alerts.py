@@ -16,11 +16,12 @@ from runwatch.config import FailureRules, Teams
 from runwatch.functions.identity import run_key
 from runwatch.functions.text import procedure_name, strip_quotes
 from runwatch.functions.times import instant, local_date, next_poll, to_millisecond
-from runwatch.operators.joins import lookup
+from runwatch.operators.joins import lookup, narrow_to_keys
 from runwatch.operators.mapping import task_owners
 from runwatch.operators.ordered import repeat_rows, sum_before, with_running
-from runwatch.operators.runs import completed_by, failed_runs
+from runwatch.operators.runs import completed_by, failed_runs, having
 from runwatch.schemas import FAILURE_LEDGER
+from runwatch.storage.scratch import measured_snapshot
 
 # What tells one alert from another, in the order by which alerts are numbered.
 ALERT_KEY = ["query_id", "database_name", "schema_name", "task_name", "completed_time", "team"]
@@ -48,13 +49,25 @@ def failure_records(runs: DataFrame, load_time: Column) -> DataFrame:
 def exclude_notified_runs(
     runs: DataFrame, ledger: DataFrame, null_safe_ids: bool = True, task_column: str = "task_name"
 ) -> DataFrame:
-    """Drop the runs that the ledger holds; see :class:`FailureRules` for ``null_safe_ids``."""
+    """Drop the runs that the ledger holds; see :class:`FailureRules` for ``null_safe_ids``.
+
+    The ledger grows for ever and a poll's runs are few. So they are frozen first, and only the ledger
+    rows with their keys are shuffled.
+    """
     if not null_safe_ids:
         return _query_id_not_in(runs, ledger)
-    recognisable = ledger.where(F.isnotnull("query_id") | F.isnotnull("completed_time"))
-    notified = recognisable.select(run_key().alias("run_key")).distinct()
-    keyed = runs.withColumn("run_key", run_key(task_column))
-    return lookup(keyed, notified, ["run_key"], "left_anti").drop("run_key")
+    time_without_id = F.when(F.isnull("query_id"), F.unix_millis("completed_time"))
+    keyed, batch = measured_snapshot(
+        runs.withColumn("run_key", run_key(task_column)),
+        size=F.count("*"),
+        start=F.min(time_without_id),
+        end=F.max(time_without_id) + 1,
+    )
+    # A row with an id matches on any date, but one without only at the same millisecond.
+    start, end = (F.timestamp_millis(F.lit(bound).cast("long")) for bound in (batch.start, batch.end))
+    recognisable = ledger.where(F.isnotnull("query_id") | F.col("completed_time").between(start, end))
+    notified = narrow_to_keys(recognisable.select(run_key().alias("run_key")), keyed, ["run_key"], batch.size)
+    return lookup(keyed, notified.distinct(), ["run_key"], "left_anti").drop("run_key")
 
 
 def _query_id_not_in(runs: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -142,4 +155,5 @@ def ledger_entries(
 
 def route_recipients(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the ``emails`` of each alert's team; an empty list if the team has no route."""
-    return alerts.join(routes, "team", "left").withColumn("emails", F.coalesce("emails", F.array()))
+    routed = lookup(alerts, having(routes, "team"), ["team"], "left")
+    return routed.select("team", *alerts.drop("team").columns, F.coalesce("emails", F.array()).alias("emails"))

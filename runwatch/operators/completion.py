@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from runwatch.operators.calendar import join_workdays, labelled_workdays
 from runwatch.operators.ordered import number_rows
 from runwatch.operators.runs import (
     by_completion_date,
+    completed_between,
     completed_by,
     narrow_to_dates,
     of_graphs,
@@ -26,9 +27,17 @@ GRAPH_DAY = ["root_task_id", "local_date"]
 CHECK_STATUS = "Already Mail sent for %s%s | Or Task in progress with Count: %d/%d"
 
 
-def narrow_to_workdays(history: DataFrame, calendar: DataFrame, rules: CompletionRules) -> DataFrame:
+def narrow_to_workdays(
+    history: DataFrame,
+    calendar: DataFrame,
+    rules: CompletionRules,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
     """Spare a query over many months the scan of all days but the announced workdays."""
-    return narrow_to_dates(history, labelled_workdays(calendar, rules.workdays), rules.zone)
+    workdays = labelled_workdays(calendar, rules.workdays)
+    covered = workdays.where(F.col("local_date").between(first_day.isoformat(), last_day.isoformat()))
+    return narrow_to_dates(history, covered, rules.zone)
 
 
 def workday_successes(history: DataFrame, calendar: DataFrame, rules: CompletionRules) -> DataFrame:
@@ -50,20 +59,15 @@ def exclude_notified_days(summaries: DataFrame, ledger: DataFrame, zone: str) ->
     return summaries.join(announced_days(ledger, zone), GRAPH_DAY, "left_anti")
 
 
-def count_successes(rules: CompletionRules, in_stream: bool = False) -> Column:
-    if not rules.distinct_tasks:
-        return F.count("*")
-    if in_stream:
-        # A stream has no distinct count. This sketch is exact up to 4,096 tasks, and close beyond.
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("name")))
-    return F.count_distinct("name")
+def count_successes(rules: CompletionRules) -> Column:
+    return F.count_distinct("name") if rules.distinct_tasks else F.count("*")
 
 
 def summarize_completion(successes: DataFrame, rules: CompletionRules) -> DataFrame:
     """Per graph and date, the number of successes and the end of the last."""
     return successes.groupBy(*GRAPH_DAY, "day").agg(
         to_millisecond(F.max("completed_time")).alias("completed_time"),
-        count_successes(rules, successes.isStreaming).alias("count_task"),
+        count_successes(rules).alias("count_task"),
     )
 
 
@@ -82,8 +86,12 @@ def due_notices(
 ) -> DataFrame:
     """The notices that a check at ``as_of`` has to send; with no look-back limit, all missed ones."""
     runs = completed_by(history, as_of, rules.zone, lookback_days)
-    if lookback_days != 0:
-        runs = narrow_to_workdays(runs, calendar, rules)
+    today, first_day = date_in(as_of, rules.zone), date.min
+    if lookback_days is not None:
+        first_day = today - timedelta(days=lookback_days)
+        ledger = completed_between(ledger, first_day, today, rules.zone)
+    if first_day < today:
+        runs = narrow_to_workdays(runs, calendar, rules, first_day, today)
     summaries = summarize_completion(workday_successes(runs, calendar, rules), rules)
     return unannounced(summaries, graphs, ledger, as_of, rules)
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins that stay cheap when one key holds much of the data, or one side is a small batch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many hashes take 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. Null keys equal each other.
@@ -22,3 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     same_hash = f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})"
     same_key = " AND ".join([same_hash, *(f"{name} <=> {other}" for name, other in renamed.items())])
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
+
+
+def narrow_to_keys(rows: DataFrame, batch: DataFrame, on: Sequence[str], batch_size: int) -> DataFrame:
+    """Drop from a large table, in its scan, the rows whose key a ``batch`` of counted size lacks.
+
+    Only the keys' hashes are broadcast, so callers still join. A batch too large for that is worth a
+    shuffle of the table, which is then returned whole.
+    """
+    if batch_size > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(batch.select(F.xxhash64(*on).alias("_key_hash")))
+    return rows.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from runwatch.functions.times import date_in, instant, local_date, local_midnigh
 from runwatch.operators.joins import lookup
 from runwatch.schemas import RUN
 
-MAX_DATE_RANGES = 120
-
 
 def in_scope(history: DataFrame, scope: Scope) -> DataFrame:
     return history.where(
@@ -77,20 +75,42 @@ def completed_by(
     return rows.where(F.col("completed_time") >= instant(start_of(first_day, zone)))
 
 
+def completed_between(rows: DataFrame, first_day: date, last_day: date, zone: str) -> DataFrame:
+    """The rows completed on these local dates or between them."""
+    start, end = (instant(start_of(day, zone)) for day in (first_day, last_day + timedelta(days=1)))
+    return rows.where((F.col("completed_time") >= start) & (F.col("completed_time") < end))
+
+
 def narrow_to_dates(history: DataFrame, dates: DataFrame, zone: str) -> DataFrame:
-    """Let the scan skip what did not complete on a ``local_date`` of ``dates``.
+    """The rows that completed on a ``local_date`` of ``dates``, which is no longer than a calendar.
 
-    A join on the date reads the whole log, whereas ranges of instants are checked against each
-    file's statistics. This only saves work: with too many dates for a filter all rows are returned,
-    so callers still join.
+    A join on the date reads the whole log, whereas ranges of instants are checked against each file's
+    statistics, and ranges of dates against the partitions of an ingested history.
     """
     day = F.col("local_date")
     bounds = [F.unix_micros(local_midnight(start, zone)) for start in (day, day + 1)]
-    ranges = having(dates, "local_date").select(*bounds).distinct().take(MAX_DATE_RANGES + 1)
-    if len(ranges) > MAX_DATE_RANGES:
-        return history
-    test = "completed_time >= timestamp_micros({}) AND completed_time < timestamp_micros({})"
-    return history.where(" OR ".join(test.format(*pair) for pair in sorted(ranges)) or "false")
+    days = sorted(having(dates, "local_date").select(F.unix_date(day), *bounds).distinct().collect())
+    rows = history.where(_in_ranges("completed_time", "timestamp_micros", [day[1:] for day in days]))
+    if "local_date" in history.columns:
+        rows = rows.where(_in_ranges("local_date", "date_from_unix_date", [(n - 1, n + 2) for n, *_ in days]))
+    return rows
+
+
+def _in_ranges(column: str, literal: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL for ``column`` lying in one of some sorted, half-open ranges. Those that touch are joined.
+
+    It has the shape of a binary search, so a row takes few comparisons however many ranges there are.
+    """
+    joined: list[tuple[int, int]] = []
+    for start, end in ranges:
+        joined.append((joined.pop()[0] if joined and start <= joined[-1][1] else start, end))
+
+    def search(part: list[tuple[int, int]]) -> str:
+        inside = f"{column} >= {literal}({part[0][0]}) AND {column} < {literal}({part[-1][1]})"
+        half = len(part) // 2
+        return f"{inside} AND ({search(part[:half])} OR {search(part[half:])})" if half else inside
+
+    return search(joined) if joined else "false"
 
 
 def run_outcomes(history: DataFrame) -> DataFrame:

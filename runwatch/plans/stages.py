@@ -114,16 +114,22 @@ def filter_succeeded(spark: SparkSession, folder: str) -> DataFrame:
     return runs.successful_runs(scan_graph_history(spark, folder), COMPLETION.scope)
 
 
+def _workday_successes(data: DataFolder) -> DataFrame:
+    history = completion.narrow_to_workdays(data.history, data.calendar, COMPLETION)
+    return completion.workday_successes(history, data.calendar, COMPLETION)
+
+
 def gate_workday(spark: SparkSession, folder: str) -> DataFrame:
     """Of those, the ones that completed on a month's first or second workday."""
-    watched, calendar = scan_graph_history(spark, folder), DataFolder(spark, folder).calendar
-    successes = completion.workday_successes(watched, calendar, COMPLETION)
+    data = DataFolder(spark, folder)
+    successes = runs.of_graphs(_workday_successes(data), data.graphs)
     return successes.select(*completion.GRAPH_DAY, "day", "query_id", "name", "completed_time")
 
 
 def summarize_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Their number and last completion per graph and date."""
-    return completion.summarize_completion(gate_workday(spark, folder), COMPLETION)
+    data = DataFolder(spark, folder)
+    return runs.of_graphs(completion.summarize_completion(_workday_successes(data), COMPLETION), data.graphs)
 
 
 def exclude_notified_days(spark: SparkSession, folder: str) -> DataFrame:
