@@ -27,6 +27,18 @@ class Teams:
         return sorted({*self.known, self.default})
 
 
+@dataclass(frozen=True)
+class CsvDialect:
+    """How the sheet's CSV files are saved. With ``header``, the first line of each is skipped."""
+
+    delimiter: str = ","
+    header: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
+
+
 @dataclass(frozen=True)
 class FailureRules:
     """Which failed runs raise an alert, and how the alert is worded.
@@ -41,6 +53,7 @@ class FailureRules:
             off, the ledger is applied like SQL's ``query_id NOT IN (...)``, under which a single
             recorded null id silences every later alert.
         null_text: What a message shows for a missing value; ``None`` gives a JSON null.
+        random_ids: Give each message a random id. A relay then cannot recognise one that is resent.
     """
 
     zone: str = BUSINESS_ZONE
@@ -51,6 +64,7 @@ class FailureRules:
     poll_hours: tuple[int, ...] = (0, 7)
     null_safe_ids: bool = True
     null_text: str | None = "null"
+    random_ids: bool = False
 
 
 @dataclass(frozen=True)
@@ -80,8 +94,8 @@ class CompletionRules:
 class FailureLocations:
     """Paths or Hadoop URIs that the failure job reads and writes.
 
-    ``mapping`` is a Parquet table of the sheet's three fields or, with ``mapping_format="csv"``,
-    the folder of the sheet's CSV files.
+    ``mapping`` is the table that a mapping refresh writes, a Parquet table of the sheet's three fields
+    or, with ``mapping_format="csv"``, the folder of the sheet's CSV files.
     """
 
     history: str
@@ -91,6 +105,7 @@ class FailureLocations:
     outbox: str
     quarantine: str
     mapping_format: str = "parquet"
+    dialect: CsvDialect = CsvDialect()
 
 
 @dataclass(frozen=True)

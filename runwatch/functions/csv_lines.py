@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 from runwatch.functions import ColumnOrName, as_column
 from runwatch.functions.text import empty_to_null
 
-# An RFC 4180 field. The possessive quantifiers keep the match linear and off the call stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
-
-def is_csv_record(line: ColumnOrName) -> Column:
+def is_csv_record(line: ColumnOrName, delimiter: str = ",") -> Column:
     """Whether a line follows RFC 4180 quoting."""
-    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    separator, field = _patterns(delimiter)
+    return as_column(line).rlike(rf"\A{field}(?:{separator}{field})*+\z")
 
 
-def csv_field(record: ColumnOrName, position: int) -> Column:
+def csv_field(record: ColumnOrName, position: int, delimiter: str = ",") -> Column:
     """The field at a position counted from 0, unquoted; null if it is missing or empty."""
-    # A quoted field runs to its closing quote, and any other to the next comma.
-    content = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
-    field = F.regexp_extract(record, rf"\A(?:{_FIELD},){{{position}}}{content}", 1)
-    return empty_to_null(F.replace(field, F.lit('""'), F.lit('"')))
+    separator, field = _patterns(delimiter)
+    # A quoted field runs to its closing quote, and any other to the next delimiter.
+    content = rf'"?+((?<=")(?:[^"]++|"")*+|[^{separator}]*+)'
+    found = F.regexp_extract(record, rf"\A(?:{field}{separator}){{{position}}}{content}", 1)
+    return empty_to_null(F.replace(found, F.lit('""'), F.lit('"')))
+
+
+def _patterns(delimiter: str) -> tuple[str, str]:
+    """The delimiter and a field. Possessive quantifiers keep the match linear and off the call stack."""
+    separator = rf"\x{{{ord(delimiter):x}}}"
+    return separator, rf'(?:"(?:[^"]++|"")*+"|[^"{separator}\r\n]*+)'

@@ -14,10 +14,10 @@ from runwatch.operators.ordered import min_before, sum_before, with_running
 from runwatch.operators.runs import having
 
 
-def parse_sheet_lines(lines: DataFrame) -> DataFrame:
+def parse_sheet_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """Add the fields ``c1`` to ``c3`` of each ``line_text``, leaving out badly quoted lines."""
-    fields = {name: csv_field("line_text", i) for i, name in enumerate(schemas.MAPPING_SHEET.names)}
-    return lines.where(is_csv_record("line_text")).withColumns(fields).drop("line_text")
+    fields = {name: csv_field("line_text", i, delimiter) for i, name in enumerate(schemas.MAPPING_SHEET.names)}
+    return lines.where(is_csv_record("line_text", delimiter)).withColumns(fields).drop("line_text")
 
 
 def normalize_mapping(sheet: DataFrame, teams: Teams) -> DataFrame:

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from runwatch.config import Teams
 from runwatch.functions.times import DAY, instant
-from runwatch.jobs.mapping import (
-    BROKEN_LINES,
-    MAPPING,
-    merge_uploads,
-    ownership_table,
-    refresh_mapping,
-)
+from runwatch.jobs.mapping import BROKEN_LINES, merge_uploads, ownership_table, refresh_mapping
 from runwatch.plans.sandbox import AS_OF, LOAD, new_table
 from runwatch.reports import ownership
-from runwatch.sources.sheet_files import UploadFolder
+from runwatch.sources.sheet_files import UploadFolder, mapping_table
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.scratch import new_workspace
 
@@ -27,7 +21,7 @@ def team_mapping_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Lay the uploads out as CSV files, and store the mapping that the current ones give."""
     files = UploadFolder(spark, new_workspace(spark))
     files.publish(DataFolder(spark, folder).uploads, LOAD)
-    table = new_table(spark, MAPPING)
+    table = mapping_table(spark, new_workspace(spark))
     refresh_mapping(files.lines(), LOAD, table, new_table(spark, BROKEN_LINES), Teams())
     return table.read()
 

@@ -60,6 +60,7 @@ TASK_DEFINITIONS = declare(
     task_id=TEXT, database_name=TEXT, schema_name=TEXT, name=TEXT, predecessors=TEXTS
 )
 MAPPING_SHEET = declare(c1=TEXT, c2=TEXT, c3=TEXT)
+MAPPING = declare(file_name=TEXT, task_name=TEXT, db_schema=TEXT, team=TEXT)
 MAPPING_UPLOADS = declare(file_name=TEXT, uploaded_time=INSTANT, line_no=INT, line_text=TEXT)
 WORKDAY_CALENDAR = declare(calendar_date=TEXT, workday=TEXT)
 WATCHED_GRAPHS = declare(root_task_id=TEXT, caption=TEXT, emails=TEXTS)

@@ -10,32 +10,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch import schemas
+from runwatch.config import CsvDialect
 from runwatch.operators.mapping import latest_uploads, parse_sheet_lines
 from runwatch.sources.tables import read_table
 from runwatch.storage.commits import APPEND, CommitFolder
-from runwatch.storage.scratch import snapshot
+from runwatch.storage.files import find_paths
+from runwatch.storage.tables import StoredTable
 
 LINES_PER_PART = 1_000_000
 
+_LINE = schemas.declare(value=schemas.TEXT)
+_NO_DELIMITER = "\x1c\x1d\x1e\x1f"
+
 
 def without_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text").rlike(r"(?U)\S"))
 
 
-def read_sheet_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet_lines(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """``file_name`` and ``line_text`` of the CSV files that a plain folder holds now."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
+    file_format, options = _line_reader(dialect)
+    lines = spark.read.load(path, file_format, _LINE, recursiveFileLookup=True, **options)
     return without_blank_lines(lines.select("_metadata.file_name", F.col("value").alias("line_text")))
 
 
-def read_sheet(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The current fields ``c1`` to ``c3``, from a Parquet table or a folder of CSV files."""
+def mapping_table(spark: SparkSession, path: str) -> StoredTable:
+    """The cleaned mapping as a refresh stores it."""
+    return StoredTable(spark, path, schemas.MAPPING)
+
+
+def read_sheet(spark: SparkSession, path: str, file_format: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """The current fields ``c1`` to ``c3``: from a refreshed mapping, a Parquet table or CSV files."""
     spark.catalog.refreshByPath(path)
-    if file_format == "parquet":
-        return read_table(spark, path, schemas.MAPPING_SHEET)
     if file_format == "csv":
-        return parse_sheet_lines(read_sheet_lines(spark, path)).drop("file_name")
-    raise ValueError(f"the mapping is kept as 'parquet' or 'csv', not {file_format!r}")
+        return parse_sheet_lines(read_sheet_lines(spark, path, dialect), dialect.delimiter).drop("file_name")
+    if file_format != "parquet":
+        raise ValueError(f"the mapping is kept as 'parquet' or 'csv', not {file_format!r}")
+    if refresh := next(mapping_table(spark, path).newest_first(), None):
+        refreshed = read_table(spark, refresh.path, schemas.MAPPING)
+        return refreshed.drop("file_name").toDF(*schemas.MAPPING_SHEET.names)
+    return read_table(spark, path, schemas.MAPPING_SHEET)
+
+
+def _line_reader(dialect: CsvDialect) -> tuple[str, dict[str, str]]:
+    """The format and options that read whole lines. Only the CSV reader can skip each file's first."""
+    if dialect.header:
+        return "csv", {"header": "true", "quote": "", "sep": _NO_DELIMITER}
+    return "text", {}
 
 
 class UploadFolder(CommitFolder):
@@ -62,14 +83,17 @@ class UploadFolder(CommitFolder):
         )
         self._commit(files.write.format("text").partitionBy("upload"), APPEND, label)
 
-    def lines(self) -> DataFrame:
-        """``file_name`` and ``line_text`` of the files as they are now."""
-        layout = schemas.declare(value=schemas.TEXT, upload=schemas.TEXT)
-        time_and_name = F.split("upload", "_", 2)
-        lines = self._load([commit.path for commit in self.commits()], "text", layout).select(
-            F.url_decode(time_and_name[1]).alias("file_name"),
-            # An upload that was published twice counts once, from the later commit.
-            F.struct(time_and_name[0].cast("long"), "commit").alias("uploaded_time"),
-            F.col("value").alias("line_text"),
-        )
-        return without_blank_lines(latest_uploads(snapshot(lines))).drop("uploaded_time")
+    def lines(self, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+        """``file_name`` and ``line_text`` of the files as they are now. Replaced uploads are not opened."""
+        uploads = []
+        for commit in self.commits():
+            for path in find_paths(self.spark, f"{commit.path}/upload=*"):
+                time, name = path.rpartition("/upload=")[2].split("_", 1)
+                uploads.append((int(time), commit.number, name, path))
+        # An upload that was published twice counts once, from the later commit.
+        newest = {name: path for _, _, name, path in sorted(uploads)}
+
+        file_format, options = _line_reader(dialect)
+        lines = self._load(list(newest.values()), file_format, schemas.declare(_LINE, upload=schemas.TEXT), **options)
+        file_name = F.url_decode(F.split("upload", "_", 2)[1]).alias("file_name")
+        return without_blank_lines(lines.select(file_name, F.col("value").alias("line_text")))

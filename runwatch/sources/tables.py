@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,7 +27,18 @@ INGESTED_HISTORY = schemas.declare(schemas.TASK_HISTORY, local_date=schemas.DATE
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The files that are at ``path`` now. A DataFrame never picks up files added later."""
+    """The files that are at ``path`` now. A DataFrame never picks up files added later.
+
+    A table that lacks a declared column is refused, as Spark would silently read nulls for it.
+    """
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        if missing := [name for name in schema.names if name.lower() not in stored]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -39,8 +53,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.commits() else read_table(spark, path, schemas.TASK_HISTORY)
 
 
-def _table(name: str) -> property:
-    return property(lambda data: read_table(data.spark, data.location(name), INPUT_TABLES[name]))
+def _table(name: str) -> cached_property:
+    return cached_property(lambda data: read_table(data.spark, data.location(name), INPUT_TABLES[name]))
 
 
 class DataFolder:
