@@ -94,11 +94,29 @@ def merge_load(table: PartitionedTable, load: DataFrame, label: str) -> None:
 def merge_daily_loads(table: PartitionedTable, rows: DataFrame) -> None:
     """Merge ``rows`` as one load per UTC day of arrival.
 
-    A day that was merged before is skipped, so pass only days that are over.
+    Of a day that was merged before, the rows that arrived since are merged. Rows from the part already
+    merged must be exactly those of then, or absent. Otherwise new rows could not be told from reloads,
+    and the day is refused.
     """
+    arrival = F.unix_micros("loaded_time")
     for day in _dates(rows, utc_date("loaded_time")):
         first, last = (instant(datetime.combine(day, end, timezone.utc)) for end in (time.min, time.max))
-        merge_load(table, rows.where(F.col("loaded_time").between(first, last)), f"loaded-{day}")
+        rest = rows.where(F.col("loaded_time").between(first, last))
+        for commit in table.commits():
+            if commit.label.startswith(f"loaded-{day}_"):
+                through = int(commit.label.split("_")[1])
+                if _load_label(rest.where(arrival <= through), day) not in (None, commit.label):
+                    raise ValueError(f"the rows that arrived on {day} differ from those merged for that time")
+                rest = rest.where(arrival > through)
+        if label := _load_label(rest, day):
+            merge_load(table, rest, label)
+
+
+def _load_label(load: DataFrame, day: date) -> str | None:
+    """The day, the last arrival and a checksum of the rows; ``None`` if there are none."""
+    checksum = F.sum(F.hash(*schemas.RUN, "query_id", "state", "completed_time", "loaded_time"))
+    through, total = load.agg(F.max(F.unix_micros("loaded_time")), checksum).first()
+    return None if through is None else f"loaded-{day}_{through}_{total}"
 
 
 def _dates(rows: DataFrame, day: Column) -> list[date]:

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch import schemas
-from runwatch.config import Teams
+from runwatch.config import CsvDialect, Teams
 from runwatch.functions.csv_lines import is_csv_record
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import listed_owners, normalize_mapping, parse_sheet_lines
 from runwatch.operators.ordered import number_rows
 from runwatch.storage.tables import KeyedTable, StoredTable
 
-MAPPING = schemas.declare(
-    file_name=schemas.TEXT, task_name=schemas.TEXT, db_schema=schemas.TEXT, team=schemas.TEXT
-)
 BROKEN_LINES = schemas.declare(file_name=schemas.TEXT, line_text=schemas.TEXT)
 OWNERSHIP_PERIODS = schemas.declare(
     file_name=schemas.TEXT,
@@ -26,34 +23,52 @@ OWNERSHIP_PERIODS = schemas.declare(
     upload_count=schemas.LONG,
     last_listed=schemas.INSTANT,
 )
+UPLOAD = schemas.declare(file_name=schemas.TEXT, uploaded_time=schemas.INSTANT)
 OWNER = ["file_name", "task_name", "team"]
 
 
 def refresh_mapping(
-    lines: DataFrame, label: str, table: StoredTable, quarantine: StoredTable, teams: Teams
+    lines: DataFrame,
+    label: str,
+    table: StoredTable,
+    quarantine: StoredTable,
+    teams: Teams,
+    dialect: CsvDialect = CsvDialect(),
 ) -> None:
     """Replace the stored mapping, and the list of badly quoted lines, by the sheet's ``lines``."""
-    quarantine.replace(lines.where(~is_csv_record("line_text")), label)
-    table.replace(normalize_mapping(parse_sheet_lines(lines), teams), label)
+    quarantine.replace(lines.where(~is_csv_record("line_text", dialect.delimiter)), label)
+    table.replace(normalize_mapping(parse_sheet_lines(lines, dialect.delimiter), teams), label)
 
 
 def ownership_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, OWNERSHIP_PERIODS, [*OWNER, "valid_from"])
 
 
-def merge_uploads(table: KeyedTable, uploads: DataFrame, label: str, teams: Teams) -> None:
+def merge_uploads(
+    table: KeyedTable, uploads: DataFrame, label: str, teams: Teams, quarantine: StoredTable | None = None
+) -> None:
     """Close, extend and open ownership periods for any number of uploads at once.
 
     A period lasts from the first of an unbroken series of a file's uploads that list a task with a
-    team, until the upload after the series. Uploads that are no newer than what the table already
-    knows of their file are ignored, so applying one again changes nothing.
+    team, until the upload after the series. Applying an upload again changes nothing. One that comes
+    for the first time after a newer one of its file cannot be merged. Its lines go to ``quarantine``,
+    and without one the merge is refused.
     """
     stored = table.read()
     known = stored.groupBy("file_name").agg(
         F.max(F.coalesce("valid_to", "last_listed")).alias("known_through")
     )
     is_new = F.isnull("known_through") | (F.col("uploaded_time") > F.col("known_through"))
-    new_lines = lookup(uploads, known, ["file_name"], "left").where(is_new).drop("known_through")
+    dated = lookup(uploads, known, ["file_name"], "left")
+    new_lines = dated.where(is_new).drop("known_through")
+
+    applied = StoredTable(table.spark, f"{table.path}/_uploads", UPLOAD)
+    out_of_order = lookup(dated.where(~is_new), applied.read(), UPLOAD.names, "left_anti")
+    if not out_of_order.isEmpty():
+        if quarantine is None:
+            raise ValueError("some uploads are older than one of their file that has been merged")
+        quarantine.append(out_of_order, label)
+    applied.append(new_lines.select(*UPLOAD.names).distinct(), label)
 
     # An open period ends at its file's first new upload, the seam, unless a new one starts there.
     seams = new_lines.groupBy("file_name").agg(F.min("uploaded_time").alias("seam"))

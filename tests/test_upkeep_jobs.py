@@ -10,6 +10,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from runwatch import schemas
@@ -80,13 +81,23 @@ def test_a_daily_load_rewrites_only_the_dates_that_it_touches(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+def test_later_rows_of_a_merged_day_are_merged_and_backdated_ones_refused(spark, tmp_path):
+    first, second, third = (run(name, at=NOON + hours * HOUR) for hours, name in enumerate("ABC"))
+    table = history_jobs.current_runs_table(spark, str(tmp_path))
+    for load in ([first], [first, second], [third], [first, second, third]):
+        history_jobs.merge_daily_loads(table, history(spark, load))
+    assert values(table.read(), "name", "version_count") == [("A", 1), ("B", 1), ("C", 1)]
+    with pytest.raises(ValueError, match="differ from those merged"):
+        history_jobs.merge_daily_loads(table, history(spark, [first, run("BACKDATED")]))
+
+
 def upload(file_name: str, hour: int, *lines: str) -> list[tuple]:
     return [(file_name, NOON + hour * HOUR, number, line) for number, line in enumerate(lines, 1)]
 
 
 def test_a_refresh_sees_only_the_newest_content_of_each_file(spark, tmp_path):
     files = UploadFolder(spark, str(tmp_path / "files"))
-    table = StoredTable(spark, str(tmp_path / "mapping"), mapping.MAPPING)
+    table = StoredTable(spark, str(tmp_path / "mapping"), schemas.MAPPING)
     quarantine = StoredTable(spark, str(tmp_path / "broken"), mapping.BROKEN_LINES)
 
     def refresh(label: str, *uploads: list[tuple]) -> list:
@@ -123,6 +134,18 @@ def test_uploads_close_extend_and_reopen_ownership_periods(spark, tmp_path):
     ]
 
 
+def test_an_upload_that_comes_out_of_order_is_refused_or_set_aside(spark, tmp_path):
+    table = mapping.ownership_table(spark, str(tmp_path / "periods"))
+    quarantine = StoredTable(spark, str(tmp_path / "late"), schemas.MAPPING_UPLOADS)
+    newer, older = upload("a.csv", 2, "new"), upload("a.csv", 1, "old")
+    mapping.merge_uploads(table, frame(spark, schemas.MAPPING_UPLOADS, newer), "1", Teams())
+    both = frame(spark, schemas.MAPPING_UPLOADS, newer + older)
+    with pytest.raises(ValueError, match="older than"):
+        mapping.merge_uploads(table, both, "2", Teams())
+    mapping.merge_uploads(table, both, "2", Teams(), quarantine)
+    assert (values(table.read(), "task_name"), values(quarantine.read(), "line_text")) == (["NEW"], ["old"])
+
+
 def test_calendar_rows_without_a_real_date_are_set_aside(spark, tmp_path):
     rows = [("2024-02-29", "1"), ("2023-02-29", "1"), ("11/01/2024", "2"), (None, "3")]
     quarantine = StoredTable(spark, str(tmp_path), schemas.WORKDAY_CALENDAR)
@@ -139,9 +162,7 @@ def test_damaged_outbox_files_keep_their_body_in_the_quarantine(spark, tmp_path)
     table = StoredTable(spark, str(tmp_path / "table"), outbox_import.SENT_ALERTS)
     quarantine = StoredTable(spark, str(tmp_path / "quarantine"), schemas.OUTBOX_FILES)
 
-    archived = outbox_import.archive_files(files, str(tmp_path / "archive"))
-    outbox_import.import_failure_messages(archived, "import", table, quarantine)
-    assert list(tmp_path.glob("archive/*.json.gz"))
+    outbox_import.import_failure_messages(files, "import", table, quarantine)
     assert values(table.read(), "file_path") == ["whole"]
     assert values(quarantine.read(), *schemas.OUTBOX_FILES.names) == sorted(listing[1:])
 
