@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.storage.commits import REPLACE, CommitFolder
+from runwatch.storage.ledgers import Ledger
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,3 +35,27 @@ class Batch:
         if not size:
             return cls(frozen, f"{source}-empty", 0)
         return cls(frozen, f"{source}-{size}-{digest % 2**64:016x}", size)
+
+
+class Journal(CommitFolder):
+    """Each batch as it was selected, stored beside its ledger before anything is sent.
+
+    A restart cannot count on selecting a stopped batch again: after local midnight, it is another day.
+    """
+
+    def __init__(self, ledger: Ledger):
+        super().__init__(ledger.spark, f"{ledger.path}/_journal")
+        self.ledger = ledger
+
+    def store(self, batch: Batch) -> Batch:
+        if batch.size:
+            self._commit(batch.rows.write.format("parquet"), REPLACE, batch.label)
+        return batch
+
+    def unrecorded(self) -> Batch | None:
+        """The newest batch, if the ledger lacks it. A job finishes it before it selects another."""
+        newest = next(self.newest_first(), None)
+        if newest is None or self.ledger.has(newest.label):
+            return None
+        _, size, _ = newest.label.rsplit("-", 2)
+        return Batch(self.spark.read.parquet(newest.path), newest.label, int(size))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import CompletionLocations, CompletionRules
 from runwatch.functions.times import instant
-from runwatch.jobs.batches import Batch
+from runwatch.jobs.batches import Batch, Journal
 from runwatch.operators.completion import (
     GRAPH_DAY,
     assign_ledger_ids,
@@ -24,12 +24,14 @@ from runwatch.storage.ledgers import success_ledger
 from runwatch.storage.outbox import success_outbox
 from runwatch.storage.scratch import snapshot
 
+SOURCE = "notices"
+
 
 class CompletionNotifier:
     """Selects complete graphs, writes a message for each and records graph and date in the ledger.
 
-    Messages go out before they are recorded. After a stop between the two, the next run records
-    the same notices without sending them again, unless further graphs have finished meanwhile.
+    A check stores its batch, sends it and then records it. After a stop, the next run, on whatever day,
+    first finishes the stored batch, and sends it only if that export did not finish.
     """
 
     def __init__(
@@ -43,6 +45,7 @@ class CompletionNotifier:
         self.locations = locations
         self.rules = rules
         self.ledger = success_ledger(spark, locations.ledger)
+        self.journal = Journal(self.ledger)
         self.outbox = success_outbox(spark, locations.outbox, file_per_message)
 
     def calendar(self) -> DataFrame:
@@ -52,21 +55,33 @@ class CompletionNotifier:
         return read_table(self.spark, self.locations.graphs, schemas.WATCHED_GRAPHS)
 
     def check(self, check_time: datetime) -> DataFrame:
-        """Send and record the notices that are due at ``check_time``, and return their rows."""
-        batch = self.prepare(check_time)
-        self.send(batch)
-        return self.record(batch)
+        """Finish a stopped check, then send and record the notices that are due, and return their rows."""
+        with self.ledger.listed_once():
+            stopped = self.recover()
+            batch = self.prepare(check_time)
+            self.send(batch)
+            self.record(batch)
+            labels = {done.label for done in (stopped, batch) if done}
+            return self.ledger.read(lambda label: label in labels)
+
+    def recover(self) -> Batch | None:
+        """Send and record the batch of a check that stopped, if there is one."""
+        if batch := self.journal.unrecorded():
+            self.send(batch)
+            self.record(batch)
+        return batch
 
     def status(self, check_time: datetime) -> DataFrame:
         """What a check at ``check_time`` would do about each watched graph, and why."""
         return completion_status(*self._inputs(), [check_time], self.rules)
 
-    def prepare(self, check_time: datetime, lookback_days: int | None = 0) -> Batch:
-        return self.batch_of(due_notices(*self._inputs(), check_time, self.rules, lookback_days))
+    def prepare(self, check_time: datetime) -> Batch:
+        """Select and store a check's notices."""
+        return self.journal.store(self._due(check_time, lookback_days=0))
 
     @staticmethod
     def batch_of(notices: DataFrame) -> Batch:
-        return Batch.of(snapshot(notices), GRAPH_DAY, "notices")
+        return Batch.of(snapshot(notices), GRAPH_DAY, SOURCE)
 
     def messages(self, batch: Batch) -> DataFrame:
         return success_messages(batch.rows, self.graphs(), self.rules)
@@ -78,19 +93,19 @@ class CompletionNotifier:
     def record(self, batch: Batch) -> DataFrame:
         """Append a batch under ids that continue the ledger's, and return the stored rows."""
         if batch.size:
-            entries = assign_ledger_ids(batch.rows, self.ledger.read(), batch.size)
+            entries = assign_ledger_ids(batch.rows, self._rows_with_last_id(), batch.size)
             self.ledger.append(entries, batch.label)
         return self.ledger.read(lambda label: label == batch.label)
 
     def export_backlog(self, as_of: datetime) -> Batch:
         """Send a message for every unannounced month start through ``as_of``, recording nothing."""
-        batch = self.prepare(as_of, lookback_days=None)
+        batch = self._due(as_of, lookback_days=None)
         self.send(batch)
         return batch
 
     def backfill(self, as_of: datetime, lookback_days: int | None, notify: bool = False) -> DataFrame:
         """Record the notices of earlier month starts. They are sent only if ``notify`` is set."""
-        batch = self.prepare(as_of, lookback_days)
+        batch = self._due(as_of, lookback_days)
         if notify:
             self.send(batch)
         return self.record(batch)
@@ -100,11 +115,23 @@ class CompletionNotifier:
 
         The checks are committed together, and a later call goes on from where the ledger ends.
         """
+        self.recover()
         notices = scheduled_notices(*self._inputs(), every, self.rules)
         if until is not None:
             notices = notices.where(F.col("load_time") <= instant(until))
         return self.record(self.batch_of(notices))
 
+    def _due(self, as_of: datetime, lookback_days: int | None) -> Batch:
+        self.recover()
+        return self.batch_of(due_notices(*self._inputs(), as_of, self.rules, lookback_days))
+
+    def _rows_with_last_id(self) -> DataFrame:
+        """This job's ids go on from all before, so if the newest write is its own, that alone is read."""
+        newest = next(self.ledger.newest_first(), None)
+        if newest and newest.label.startswith(f"{SOURCE}-"):
+            return self.ledger.read(lambda label: label == newest.label)
+        return self.ledger.read()
+
     def _inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         history = read_history(self.spark, self.locations.history)
         return history, self.calendar(), self.graphs(), self.ledger.read()

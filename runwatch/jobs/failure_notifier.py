@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import FailureLocations, FailureRules
 from runwatch.functions.times import instant, local_date
-from runwatch.jobs.batches import Batch
+from runwatch.jobs.batches import Batch, Journal
 from runwatch.operators.alerts import (
     ALERT_DETAILS,
     ALERT_KEY,
@@ -49,9 +49,10 @@ class PollResult:
 class FailureNotifier:
     """Selects unreported failures, writes a message for each and records them in the ledger.
 
-    Messages go out before they are recorded, so a stop between the two loses no alert. The next
-    run finds the same alerts again. If it finds exactly those, it only records them; otherwise it
-    sends them again under the same ``messageId``, by which a relay can drop the repeats.
+    A poll stores its batch, sends it and then records it, so a stop at any point loses no alert. The
+    next run, on whatever day, first finishes the stored batch. It sends the batch only if that export
+    did not finish, or if it is told to ``resend``. A resent alert keeps its ``messageId``, by which a
+    relay can drop the repeat.
     """
 
     def __init__(
@@ -65,6 +66,7 @@ class FailureNotifier:
         self.locations = locations
         self.rules = rules
         self.ledger = failure_ledger(spark, locations.ledger)
+        self.journal = Journal(self.ledger)
         self.outbox = failure_outbox(spark, locations.outbox, file_per_message)
         self.quarantine = self.ledger.quarantine_at(locations.quarantine)
 
@@ -73,37 +75,48 @@ class FailureNotifier:
 
     def sheet(self) -> DataFrame:
         """The mapping as it is now. It is edited by hand, so every run reads it afresh."""
-        return read_sheet(self.spark, self.locations.mapping, self.locations.mapping_format)
+        return read_sheet(self.spark, self.locations.mapping, self.locations.mapping_format, self.locations.dialect)
 
     def routes(self) -> DataFrame:
         return read_table(self.spark, self.locations.routes, schemas.TEAM_ROUTES)
 
-    def poll(self, poll_time: datetime) -> PollResult:
-        """Send and record the alerts that are due at ``poll_time``."""
-        batch = self.prepare(poll_time)
-        self.send(batch)
-        recorded = self.record(batch)
-        return PollResult(recorded.orderBy("completed_time", "id"), batch.size)
+    def poll(self, poll_time: datetime, resend: bool = False) -> PollResult:
+        """Finish a stopped poll, then send and record the alerts that are due at ``poll_time``."""
+        with self.ledger.listed_once():
+            stopped = self.recover(resend)
+            batch = self.prepare(poll_time)
+            self.send(batch)
+            self.record(batch)
+            sizes = {done.label: done.size for done in (stopped, batch) if done}
+            recorded = self.ledger.read(lambda label: label in sizes)
+        return PollResult(recorded.orderBy("completed_time", "id"), sum(sizes.values()))
+
+    def recover(self, resend: bool = False) -> Batch | None:
+        """Send and record the batch of a poll that stopped, if there is one."""
+        if batch := self.journal.unrecorded():
+            self.send(replace(batch, label=f"{batch.label}.resent") if resend else batch)
+            self.record(batch)
+        return batch
 
     def prepare(self, poll_time: datetime) -> Batch:
-        """Select a poll's alerts.
+        """Select and store a poll's alerts.
 
         Those that do not fit the ledger go to the quarantine. Sent but never recorded, they would
         be sent again by every later poll.
         """
         due = snapshot(self.ledger.conform(self._due(poll_time, self.rules.lookback_days)))
         self._set_aside(Batch.of(due.where(F.isnotnull("too_wide")), ALERT_IDENTITY, "poll"))
-        return Batch.of(due.where(F.isnull("too_wide")), ALERT_IDENTITY, "poll")
+        return self.journal.store(Batch.of(due.where(F.isnull("too_wide")), ALERT_IDENTITY, "poll"))
 
     def send(self, batch: Batch) -> None:
         if batch.size:
             messages = failure_messages(batch.rows, self.routes(), self.rules, batch.size)
             self.outbox.send(messages, batch.label)
 
-    def record(self, batch: Batch, numbered_within: Sequence[str] = ()) -> DataFrame:
+    def record(self, batch: Batch, numbered_within: Sequence[str] = (), check_widths: bool = True) -> DataFrame:
         """Append a batch to the ledger, with ids that count from 1, and return the stored rows."""
         if batch.size:
-            self.ledger.append(ledger_entries(batch.rows, numbered_within, batch.size), batch.label)
+            self.ledger.append(ledger_entries(batch.rows, numbered_within, batch.size), batch.label, check_widths)
         return self.ledger.read(lambda label: label == batch.label)
 
     def export_backlog(self, as_of: datetime) -> Batch:
@@ -123,20 +136,22 @@ class FailureNotifier:
         batch = Batch.of(snapshot(alerts), ALERT_IDENTITY, "backfill")
         if notify:
             self.send(batch)
-        return self.record(batch, numbered_within=["local_date"])
+        return self.record(batch, numbered_within=["local_date"], check_widths=False)
 
     def replay_schedule(self, until: datetime | None = None) -> DataFrame:
         """Record what the scheduled polls through ``until`` select, given when rows arrived.
 
         The polls are committed together, and a later call goes on from where the ledger ends.
         """
+        self.recover()
         alerts = scheduled_alerts(self.history(), self.sheet(), self.ledger.read(), self.rules)
         if until is not None:
             alerts = alerts.where(F.col("load_time") <= instant(until))
         batch = Batch.of(snapshot(alerts), ALERT_IDENTITY, "schedule")
-        return self.record(batch, numbered_within=["load_time"])
+        return self.record(batch, numbered_within=["load_time"], check_widths=False)
 
     def _due(self, as_of: datetime, lookback_days: int | None) -> DataFrame:
+        self.recover()
         rules = replace(self.rules, lookback_days=lookback_days)
         return due_alerts(self.history(), self.sheet(), self.ledger.read(), as_of, rules)
 

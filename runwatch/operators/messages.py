@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from runwatch.functions.times import format_wall_time
 from runwatch.operators.alerts import ALERT_DETAILS, ALERT_KEY, route_recipients
 from runwatch.operators.completion import GRAPH_DAY
 from runwatch.operators.ordered import repeat_rows
+from runwatch.schemas import FAILURE_MESSAGE
 
 # Fixed texts by which a mail relay picks its template.
 FAILURE_MESSAGE_TYPE = "TASK FAILED"
@@ -41,34 +44,44 @@ def message_id() -> Column:
     return stable_uuid(*texts, *[number.cast("string") for number in numbers])
 
 
+def alert_content(rules: FailureRules) -> dict[str, Column]:
+    """The keys of a failure message that describe the run, from the columns of the ledger."""
+    fields = {
+        "dbName": "database_name",
+        "schemaName": "schema_name",
+        "taskName": "task_name",
+        "spName": "sp_name",
+        "errorCode": "error_code",
+        "errorMessage": sanitize_message("error_message"),
+    }
+    return {key: render_field(value, rules.null_text) for key, value in fields.items()}
+
+
+def failure_timestamp(sent: ColumnOrName, rules: FailureRules) -> Column:
+    return F.concat(format_wall_time(sent, rules.zone), F.lit(rules.zone_label))
+
+
 def failure_messages(
     alerts: DataFrame, routes: DataFrame, rules: FailureRules, alert_count: int | None = None
 ) -> DataFrame:
     """One message per copy of an alert, addressed to its team and dated by its ``load_time``."""
-
-    def shown(value: ColumnOrName) -> Column:
-        return render_field(value, rules.null_text)
-
-    sent = F.concat(format_wall_time("load_time", rules.zone), F.lit(rules.zone_label))
+    keys = {
+        **alert_content(rules),
+        "messageId": F.uuid() if rules.random_ids else message_id(),
+        "messageType": F.lit(FAILURE_MESSAGE_TYPE),
+        "timestamp": failure_timestamp("load_time", rules),
+    }
     copies = repeat_rows(alerts, "copies", "copy", alert_count)
-    return route_recipients(copies, routes).select(
-        "emails",
-        shown("error_code").alias("errorCode"),
-        shown(sanitize_message("error_message")).alias("errorMessage"),
-        message_id().alias("messageId"),
-        F.lit(FAILURE_MESSAGE_TYPE).alias("messageType"),
-        shown("database_name").alias("dbName"),
-        shown("schema_name").alias("schemaName"),
-        shown("task_name").alias("taskName"),
-        shown("sp_name").alias("spName"),
-        sent.alias("timestamp"),
-    )
+    return route_recipients(copies, routes).withColumns(keys).select(*FAILURE_MESSAGE.names)
 
 
-def success_messages(notices: DataFrame, graphs: DataFrame, rules: CompletionRules) -> DataFrame:
-    """One message per notice. Its graph and date lead the columns but are not part of the JSON."""
+def success_messages(
+    notices: DataFrame, graphs: DataFrame, rules: CompletionRules, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One message per notice. Its graph, its date and the columns to ``keep`` are not part of the JSON."""
     return notices.join(graphs, "root_task_id").select(
         *GRAPH_DAY,
+        *keep,
         "emails",
         F.lit(SUCCESS_MESSAGE_TEXT).alias("successMessage"),
         F.concat("day", F.lit(rules.message_suffix)).alias("messageType"),

@@ -11,7 +11,6 @@ from runwatch.config import CompletionRules
 from runwatch.functions.times import DAY, HOUR
 from runwatch.jobs.calendar import validate_calendar
 from runwatch.operators.completion import GRAPH_DAY, completion_status
-from runwatch.operators.joins import lookup
 from runwatch.operators.messages import COLUMN_OF_KEY
 from runwatch.operators.runs import by_completion_date
 from runwatch.plans.sandbox import AS_OF, LOAD, completion_notifier, new_table
@@ -27,12 +26,11 @@ def completion_notice_job(spark: SparkSession, folder: str, as_of: datetime = AS
 def success_message_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Export a message for every unannounced month start, and read the outbox back.
 
-    A message names neither its graph nor its date, so it is matched to its notice by content.
+    A message names neither its graph nor its date. They are read from its file's path.
     """
     notifier = completion_notifier(DataFolder(spark, folder))
-    notices = notifier.messages(notifier.export_backlog(as_of))
-    exported = lookup(notices, notifier.outbox.read().distinct(), schemas.SUCCESS_MESSAGE.names)
-    return exported.withColumnsRenamed(COLUMN_OF_KEY)
+    notifier.export_backlog(as_of)
+    return notifier.outbox.read().withColumnsRenamed(COLUMN_OF_KEY)
 
 
 def repeated_completion_checks(spark: SparkSession, folder: str) -> DataFrame:

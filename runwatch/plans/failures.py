@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runwatch.config import CsvDialect, FailureRules
+from runwatch.functions.times import HOUR, instant
 from runwatch.jobs.failure_notifier import FailureNotifier
+from runwatch.jobs.mapping import BROKEN_LINES, refresh_mapping
 from runwatch.operators.alerts import ALERT_KEY
 from runwatch.operators.messages import COLUMN_OF_KEY
 from runwatch.operators.runs import by_completion_date
-from runwatch.plans.sandbox import AS_OF, failure_notifier, is_new
+from runwatch.plans.sandbox import AS_OF, failure_notifier, is_new, new_table
 from runwatch.reports.coverage import poll_statuses
+from runwatch.sources.sheet_files import UploadFolder, mapping_table
 from runwatch.sources.tables import DataFolder
+from runwatch.storage.scratch import new_workspace
 
 
 def failure_alert_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,14 +51,15 @@ def failure_alert_backfill(
 def failure_job_restart(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """A recovery drill: stop a poll after sending, run it twice more, and count what is stored.
 
-    Per task, the rows that the ledger gained must equal the different message ids in the outbox.
+    The restart is told to send the batch again. Per task, the rows that the ledger gained must still
+    equal the different message ids in the outbox.
     """
     stopped = failure_notifier(DataFolder(spark, folder))
     stopped.send(stopped.prepare(as_of))
 
     restarted = FailureNotifier(spark, stopped.locations)
-    restarted.poll(as_of)
-    restarted.poll(as_of)
+    restarted.poll(as_of, resend=True)
+    restarted.poll(as_of, resend=True)
 
     task = ["database_name", "schema_name", "task_name"]
     recorded = restarted.ledger.read(is_new).groupBy(*task).agg(F.count("*").alias("ledger_rows"))
@@ -63,3 +70,25 @@ def failure_job_restart(spark: SparkSession, folder: str, as_of: datetime = AS_O
         .toDF(*task, "message_ids")
     )
     return recorded.join(sent, task, "full").fillna(0)
+
+
+def refreshed_mapping_polls(
+    spark: SparkSession,
+    folder: str,
+    polls: Sequence[datetime] = (AS_OF, AS_OF + 17 * HOUR),
+    dialect: CsvDialect = CsvDialect(),
+    rules: FailureRules = FailureRules(),
+) -> DataFrame:
+    """Two polls, each after a refresh of the mapping from the CSV files uploaded by then."""
+    data = DataFolder(spark, folder)
+    files = UploadFolder(spark, new_workspace(spark))
+    mapping, broken_lines = mapping_table(spark, new_workspace(spark)), new_table(spark, BROKEN_LINES)
+    notifier = failure_notifier(data, rules, mapping.path)
+    waiting = data.uploads
+    for number, poll in enumerate(polls):
+        has_arrived, label = F.col("uploaded_time") <= instant(poll), f"poll-{number}"
+        files.publish(waiting.where(has_arrived), label)
+        waiting = waiting.where(~has_arrived)
+        refresh_mapping(files.lines(dialect), label, mapping, broken_lines, rules.teams, dialect)
+        notifier.poll(poll)
+    return notifier.ledger.read(is_new).select("load_time", *ALERT_KEY)

@@ -30,19 +30,19 @@ def new_table(spark: SparkSession, schema: StructType) -> StoredTable:
     return StoredTable(spark, new_workspace(spark), schema)
 
 
-def failure_notifier(data: DataFolder, rules: FailureRules = FailureRules()) -> FailureNotifier:
-    """The failure job with an empty outbox and a copy of the folder's ledger."""
+def failure_notifier(data: DataFolder, rules: FailureRules = FailureRules(), mapping: str | None = None) -> FailureNotifier:
+    """The failure job with an empty outbox, a copy of the folder's ledger, and by default its sheet."""
     workspace = new_workspace(data.spark)
     locations = FailureLocations(
         history=data.location("task_history"),
-        mapping=data.location("team_mapping_raw"),
+        mapping=mapping or data.location("team_mapping_raw"),
         routes=data.location("team_routes"),
         ledger=f"{workspace}/ledger",
         outbox=f"{workspace}/outbox/failure",
         quarantine=f"{workspace}/quarantine",
     )
     notifier = FailureNotifier(data.spark, locations, rules)
-    notifier.ledger.append(data.failure_ledger, COPY)
+    notifier.ledger.append(data.failure_ledger, COPY, check_widths=False)
     return notifier
 
 
@@ -59,5 +59,5 @@ def completion_notifier(
         outbox=f"{workspace}/outbox/success",
     )
     notifier = CompletionNotifier(data.spark, locations, rules)
-    notifier.ledger.append(data.success_ledger, COPY)
+    notifier.ledger.append(data.success_ledger, COPY, check_widths=False)
     return notifier

@@ -25,7 +25,7 @@ GRAPHS = [
 
 
 def sent(notifier: CompletionNotifier) -> list[dict]:
-    files = Path(notifier.locations.outbox).glob("*/*.json.gz")
+    files = Path(notifier.locations.outbox).glob("*/root_task_id=*/local_date=*/*.json.gz")
     return [json.loads(line) for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
 
 
@@ -63,11 +63,12 @@ def test_the_gate(spark, tmp_path, rules, announced):
     assert values(notifier.prepare(POLL).rows, "root_task_id") == announced
 
 
-def test_a_restart_after_sending_only_records(spark, tmp_path):
+@pytest.mark.parametrize("restart", [POLL, POLL + 2 * HOUR], ids=["same day", "next day"])
+def test_a_restart_after_sending_only_records(spark, tmp_path, restart):
     stopped = completion_job(spark, tmp_path, GRAPHS)
     stopped.send(stopped.prepare(POLL))
     restarted = CompletionNotifier(spark, stopped.locations)
-    restarted.check(POLL)
+    restarted.check(restart)
     assert len(sent(restarted)) == restarted.ledger.read().count() == 2
 
 

@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
+from pyspark.sql import functions as F
 
 from runwatch import schemas
-from runwatch.config import FailureRules
+from runwatch.config import CsvDialect, FailureRules, Teams
 from runwatch.functions.times import DAY, HOUR
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.jobs.ledger_upkeep import compact_failure_ledger
+from runwatch.jobs.mapping import BROKEN_LINES, refresh_mapping
+from runwatch.operators import messages
 from runwatch.operators.alerts import exclude_notified_runs
 from runwatch.operators.ordered import ROWS_PER_TASK
+from runwatch.plans.failures import failure_job_restart
+from runwatch.sources.sheet_files import mapping_table, read_sheet_lines
+from runwatch.storage import commits
+from runwatch.storage.tables import StoredTable
 from tests.builders import NOON, POLL, ROUTES, failure_job, files_under, frame, run, write_table
 from tests.comparison import values
+from tests.measures import work_of
 
 
 def sent(notifier: FailureNotifier) -> list[dict]:
@@ -106,12 +116,74 @@ def test_an_alert_that_a_later_poll_sends_again_keeps_its_id(spark, tmp_path):
     stopped.send(stopped.prepare(NOON))
     (first,) = sent(stopped)
 
-    FailureNotifier(spark, stopped.locations).poll(POLL)
+    FailureNotifier(spark, stopped.locations).poll(POLL, resend=True)
     ids = [message["messageId"] for message in sent(stopped)]
     assert len(ids) == 3 and ids.count(first["messageId"]) == 2
     assert values(stopped.ledger.read(), "query_id") == ["q1", "q2"]
 
 
+@pytest.mark.parametrize("was_sent", [False, True])
+def test_a_restart_after_local_midnight_finishes_the_stopped_batch_once(spark, tmp_path, was_sent):
+    stopped = failure_job(spark, tmp_path, [run(query_id="q1")])
+    batch = stopped.prepare(POLL)
+    if was_sent:
+        stopped.send(batch)
+    restarted = FailureNotifier(spark, stopped.locations)
+    assert [restarted.poll(POLL + 2 * HOUR).alert_count for _ in range(2)] == [1, 0]
+    assert values(restarted.ledger.read(), "query_id", "load_time") == [("q1", POLL)]
+    assert len(sent(restarted)) == 1
+
+
+def test_the_recovery_drill_would_expose_ids_that_change(spark, tmp_path, monkeypatch):
+    failure_job(spark, tmp_path, [run(query_id="q1")])
+    monkeypatch.setattr(messages, "message_id", F.uuid)
+    assert values(failure_job_restart(spark, str(tmp_path)), "ledger_rows", "message_ids") == [(1, 2)]
+
+
+def test_message_ids_can_be_random(spark, tmp_path):
+    locations = failure_job(spark, tmp_path, [run(query_id="q1")]).locations
+    notifier = FailureNotifier(spark, locations, FailureRules(random_ids=True))
+    notifier.send(notifier.prepare(POLL))
+    notifier.poll(POLL, resend=True)
+    assert len({uuid.UUID(message["messageId"]) for message in sent(notifier)}) == 2
+
+
+def test_a_poll_alerts_from_a_refreshed_semicolon_sheet_with_headings(spark, tmp_path):
+    locations = failure_job(spark, tmp_path, [run("TSK_A"), run("TSK;B"), run("TASK")]).locations
+    sheet, dialect = tmp_path / "sheet", CsvDialect(";", header=True)
+    sheet.mkdir()
+    (sheet / "a.csv").write_text('task;schema;team\n tsk_a;X,Y;logistics\n"open;;\n')
+    (sheet / "b.csv").write_text('task;schema;team\n"TSK;B"\n')
+    table = mapping_table(spark, str(tmp_path / "mapping"))
+    broken = StoredTable(spark, str(tmp_path / "broken"), BROKEN_LINES)
+    refresh_mapping(read_sheet_lines(spark, str(sheet), dialect), "first", table, broken, Teams(), dialect)
+
+    alerts = FailureNotifier(spark, replace(locations, mapping=table.path)).poll(POLL).alerts
+    assert values(alerts, "task_name", "team") == [("TSK;B", "planning"), ("TSK_A", "logistics")]
+    assert values(broken.read(), "line_text") == ['"open;;']
+    for wrong_table in (broken.path, locations.routes):
+        with pytest.raises(ValueError, match="lacks the columns"):
+            FailureNotifier(spark, replace(locations, mapping=wrong_table)).poll(POLL)
+
+
+def test_a_poll_shuffles_no_more_and_lists_once_when_the_ledger_grows(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listings = Mock(wraps=commits.find_paths)
+    monkeypatch.setattr(commits, "find_paths", listings)
+
+    def shuffled(recorded: int) -> int:
+        notifier = failure_job(spark, tmp_path / str(recorded), [run(query_id="new"), run(query_id="q1"), run()])
+        old = [{"query_id": f"q{n}" if n % 2 else None, "completed_time": NOON - n * HOUR} for n in range(recorded)]
+        notifier.ledger.append(frame(spark, schemas.FAILURE_LEDGER, old), "earlier")
+        listings.reset_mock()
+        with work_of(spark) as work:
+            assert notifier.poll(POLL).alert_count == 2
+        assert listings.call_args_list.count(call(spark, f"{notifier.ledger.path}/commit=*")) == 1
+        return work.shuffled
+
+    assert 0 < shuffled(10_000) == shuffled(100) < 50
+
+
 def test_nothing_is_recorded_if_sending_fails(spark, tmp_path):
     notifier = failure_job(spark, tmp_path, [run(query_id="q1")])
     Path(notifier.locations.outbox).write_text("a file where the folder should be")
