@@ -15,22 +15,24 @@ from runwatch.config import (
     BUSINESS_ZONE,
     CompletionLocations,
     CompletionRules,
+    CsvDialect,
     FailureLocations,
     FailureRules,
     Scope,
     Teams,
 )
 from runwatch.functions.times import local_date, to_utc
-from runwatch.jobs import digests, history, ledger_upkeep, mapping
+from runwatch.jobs import digests, history, ledger_upkeep, mapping, outbox_import, resends
 from runwatch.jobs.completion_notifier import CompletionNotifier
 from runwatch.jobs.failure_notifier import FailureNotifier
+from runwatch.operators.outbox_files import split_json_lines
 from runwatch.plans import named_queries
 from runwatch.plans.sandbox import AS_OF
 from runwatch.session import build_session
-from runwatch.sources.sheet_files import read_sheet_lines
+from runwatch.sources.sheet_files import mapping_table, read_sheet_lines
 from runwatch.sources.tables import ingested_history, read_table
 from runwatch.storage.ledgers import failure_ledger, success_ledger
-from runwatch.storage.outbox import Outbox
+from runwatch.storage.outbox import Outbox, failure_outbox, success_outbox
 from runwatch.storage.tables import StoredTable
 from runwatch.streaming.alerts import start_failure_alerts
 from runwatch.streaming.completion import start_completion_notices
@@ -51,7 +53,7 @@ MONITORS = {
 
 def poll_failures(spark: SparkSession, args: Namespace) -> None:
     """Send and record the alerts that are due."""
-    print(_failure_notifier(spark, args).poll(args.at).status_text)
+    print(_failure_notifier(spark, args).poll(args.at, args.resend).status_text)
 
 
 def backfill_failures(spark: SparkSession, args: Namespace) -> None:
@@ -126,10 +128,11 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_mapping(spark: SparkSession, args: Namespace) -> None:
     """Store the cleaned mapping of a folder of CSV files, and list its broken lines."""
-    table = StoredTable(spark, args.table, mapping.MAPPING)
+    table = mapping_table(spark, args.table)
     quarantine = StoredTable(spark, args.quarantine, mapping.BROKEN_LINES)
-    lines = read_sheet_lines(spark, args.mapping)
-    mapping.refresh_mapping(lines, args.label, table, quarantine, _teams(args))
+    dialect = _from_args(CsvDialect, args)
+    lines = read_sheet_lines(spark, args.mapping, dialect)
+    mapping.refresh_mapping(lines, args.label, table, quarantine, _teams(args), dialect)
     print(f"Broken lines: {quarantine.read().count()}")
 
 
@@ -143,6 +146,39 @@ def send_digests(spark: SparkSession, args: Namespace) -> None:
     print(f"Digests: {sent.count()}")
 
 
+def import_outboxes(spark: SparkSession, args: Namespace) -> None:
+    """Add the outboxes' new message files to a table of files."""
+    table = outbox_import.collect_outboxes(spark, args.failure_outbox, args.success_outbox, args.files)
+    unreadable = outbox_import.unreadable_files(spark, args.files)
+    print(f"Files: {table.read().count()}, unreadable: {unreadable.read().count()}")
+
+
+def resend_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Send again the recorded alerts for which the table of files has no message."""
+    resent = resends.resend_lost_alerts(
+        failure_ledger(spark, args.ledger).read(),
+        _exported_messages(spark, args),
+        read_table(spark, args.routes, schemas.TEAM_ROUTES),
+        failure_outbox(spark, args.outbox),
+        StoredTable(spark, args.quarantine, schemas.FAILURE_LEDGER),
+        args.at,
+        _from_args(FailureRules, args),
+    )
+    print(f"Alerts resent: {resent.count()}")
+
+
+def resend_notices(spark: SparkSession, args: Namespace) -> None:
+    """Send again the recorded notices for which the table of files may have no message."""
+    resent = resends.resend_lost_notices(
+        success_ledger(spark, args.ledger).read(),
+        _exported_messages(spark, args),
+        read_table(spark, args.graphs, schemas.WATCHED_GRAPHS),
+        success_outbox(spark, args.outbox),
+        _from_args(CompletionRules, args),
+    )
+    print(f"Notices resent: {resent.count()}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
     run = named_queries()[args.name]
@@ -161,6 +197,10 @@ def _from_args(settings: type, args: Namespace, **given):
     return settings(**{name: getattr(args, name) for name in named}, **given)
 
 
+def _exported_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return split_json_lines(StoredTable(spark, args.files, schemas.OUTBOX_FILES).read())
+
+
 def _scope(args: Namespace) -> Scope:
     return Scope(tuple(args.databases), tuple(args.schemas))
 
@@ -175,7 +215,8 @@ def _history_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _failure_notifier(spark: SparkSession, args: Namespace) -> FailureNotifier:
     rules = _from_args(FailureRules, args, scope=_scope(args), teams=_teams(args))
-    return FailureNotifier(spark, _from_args(FailureLocations, args), rules, args.file_per_message)
+    locations = _from_args(FailureLocations, args, dialect=_from_args(CsvDialect, args))
+    return FailureNotifier(spark, locations, rules, args.file_per_message)
 
 
 def _completion_notifier(spark: SparkSession, args: Namespace) -> CompletionNotifier:
@@ -210,7 +251,9 @@ def _notifier_options(scope: Scope) -> list[ArgumentParser]:
 
 
 def build_parser() -> ArgumentParser:
-    teams = [
+    sheet = [
+        _option("--delimiter", default=CsvDialect.delimiter, help="of the sheet's CSV files"),
+        _option("--header", action="store_true", help="skip the first line of each CSV file"),
         _option("--known-teams", nargs="*", default=Teams.known, metavar="TEAM"),
         _option("--default-team", default=Teams.default, metavar="TEAM"),
     ]
@@ -220,8 +263,9 @@ def build_parser() -> ArgumentParser:
         zone,
         *_notifier_options(FailureRules.scope),
         _option("--mapping-format", choices=("parquet", "csv"), default="parquet"),
+        _option("--random-ids", action="store_true", help="instead of ids that a resend keeps"),
         _option("--zone-label", default=FailureRules.zone_label, help="text after the send time"),
-        *teams,
+        *sheet,
     ]
     completion = [
         _paths("history", "calendar", "graphs", "ledger", "outbox"),
@@ -258,7 +302,8 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, parents=options, help=summary, description=summary)
         command.set_defaults(run=run)
 
-    add(poll_failures, *failures, at, lookback)
+    resend = _option("--resend", action="store_true", help="export a stopped poll's batch again")
+    add(poll_failures, *failures, at, lookback, resend)
     add(backfill_failures, *failures, *backfill)
     add(stream_failures, *failures, *stream, since)
     add(check_completion, *completion, at)
@@ -275,7 +320,10 @@ def build_parser() -> ArgumentParser:
     add(compact_ledger, _paths("ledger"))
     add(ingest_history, _paths("load", "table", "quarantine"), label, zone)
     add(merge_history, _paths("load", "table"), label)
-    add(refresh_mapping, _paths("mapping", "table", "quarantine"), label, *teams)
+    add(refresh_mapping, _paths("mapping", "table", "quarantine"), label, *sheet)
+    add(import_outboxes, _paths("failure-outbox", "success-outbox", "files"))
+    add(resend_alerts, _paths("ledger", "files", "routes", "outbox", "quarantine"), at, zone)
+    add(resend_notices, _paths("ledger", "files", "graphs", "outbox"), zone)
     add(
         send_digests,
         _paths("ledger", "routes", "outbox", "quarantine"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch import schemas
+from runwatch.jobs.batches import Batch
 from runwatch.operators.messages import COLUMN_OF_KEY
 from runwatch.operators.outbox_files import decode_messages, sent_notices
+from runwatch.sources.outbox_folders import RAW_FILES, list_outbox, with_bodies
 from runwatch.storage.scratch import snapshot
 from runwatch.storage.tables import StoredTable
 
@@ -46,12 +48,26 @@ def _set_damaged_aside(files: DataFrame, kind: str, label: str, quarantine: Stor
     return decoded.where("is_valid")
 
 
-def archive_files(files: DataFrame, path: str) -> DataFrame:
-    """Pack outbox files into a new folder of gzip JSON Lines, a line per file, and read it back.
+def collect_outboxes(spark: SparkSession, failure_folder: str, success_folder: str, target: str) -> StoredTable:
+    """Add the message files that are new in the two outboxes to the table of files at ``target``.
 
-    An outbox with a file per message is slow to list and to open; its archive is not.
+    Files that cannot be uncompressed or are not UTF-8 go to :func:`unreadable_files` as they are.
     """
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    files.write.options(compression="gzip", **options).json(path)
-    reader = files.sparkSession.read.schema(schemas.OUTBOX_FILES)
-    return reader.options(mode="FAILFAST", **options).json(path)
+    table, quarantine = StoredTable(spark, target, schemas.OUTBOX_FILES), unreadable_files(spark, target)
+    files = list_outbox(spark, failure_folder, "failure").union(list_outbox(spark, success_folder, "success"))
+    known = table.read().select("file_path").union(quarantine.read().select("file_path"))
+    # Listing alone tells which files are new. Those older than all of them are then not even opened.
+    new_paths = files.select("file_path", "written_time").join(known, "file_path", "left_anti")
+    batch = Batch.of(snapshot(new_paths), ["file_path"], "files")
+    if batch.size:
+        oldest = batch.rows.agg(F.min(F.unix_micros("written_time"))).first()[0]
+        recent = files.where(F.col("written_time") >= F.timestamp_micros(F.lit(oldest)))
+        new = snapshot(with_bodies(recent.join(batch.rows, "file_path", "left_semi")))
+        quarantine.append(new.where(F.isnull("body")), batch.label)
+        table.append(new.where(F.isnotnull("body")), batch.label)
+    return table
+
+
+def unreadable_files(spark: SparkSession, target: str) -> StoredTable:
+    """The quarantine of the table of files at ``target``."""
+    return StoredTable(spark, f"{target}/_unreadable", RAW_FILES)

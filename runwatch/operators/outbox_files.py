@@ -31,6 +31,11 @@ def decode_messages(files: DataFrame, kind: str, keys: Sequence[str] | None = No
     )
 
 
+def split_json_lines(files: DataFrame) -> DataFrame:
+    """A row per message for files that hold several, each on a line. Other files stay as they are."""
+    return files.withColumn("body", F.explode_outer(F.split("body", r"(?<=\})\n(?=\{)")))
+
+
 def sent_notices(decoded: DataFrame, zone: str) -> DataFrame:
     """Decoded completion messages with their workday label and the instant of their sending."""
     return decoded.select(

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.config import BUSINESS_ZONE
+from runwatch.functions.times import instant
 from runwatch.jobs import outbox_import
 from runwatch.jobs.digests import DIGEST, send_digests
-from runwatch.plans.sandbox import LOAD, new_table
+from runwatch.jobs.resends import resend_lost_alerts, resend_lost_notices
+from runwatch.operators.messages import COLUMN_OF_KEY
+from runwatch.plans.sandbox import AS_OF, LOAD, new_table
 from runwatch.reports import audits
+from runwatch.sources.outbox_folders import list_outbox, restore_outbox, restored_name, with_bodies
 from runwatch.sources.tables import DataFolder
-from runwatch.storage.outbox import Outbox
+from runwatch.storage.outbox import Outbox, failure_outbox, success_outbox
 from runwatch.storage.scratch import new_workspace
 
+FIRST_IMPORT = datetime(2024, 12, 2, tzinfo=timezone.utc)
+
 
 def outbox_failure_read(spark: SparkSession, folder: str) -> DataFrame:
     """Import the failure messages. Files that were set aside are listed with empty fields."""
@@ -28,15 +36,50 @@ def outbox_failure_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outbox_success_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Import the completion messages from a gzip archive, with their workday and send time."""
+    """Import the completion messages from gzip files, with their workday and send time."""
+    listed = DataFolder(spark, folder).outbox_files.where(F.col("kind") == "success")
+    outbox = new_workspace(spark)
+    restore_outbox(listed, outbox, "success")
+    bodies = with_bodies(list_outbox(spark, outbox, "success")).select(
+        F.substring_index("file_path", "/", -1).alias("name"), "body"
+    )
+    # Each file is reported under the path that it was listed with.
+    files = listed.drop("body").withColumn("name", restored_name("success")).join(bodies, "name", "left")
+
     table = new_table(spark, outbox_import.SENT_NOTICES)
     quarantine = new_table(spark, schemas.OUTBOX_FILES)
-    files = DataFolder(spark, folder).outbox_files.where(F.col("kind") == "success")
-    archived = outbox_import.archive_files(files, new_workspace(spark))
-    outbox_import.import_success_messages(archived, LOAD, table, quarantine, BUSINESS_ZONE)
+    outbox_import.import_success_messages(files.drop("name"), LOAD, table, quarantine, BUSINESS_ZONE)
+    return table.read()
+
+
+def outbox_folder_import(spark: SparkSession, folder: str, first_import: datetime = FIRST_IMPORT) -> DataFrame:
+    """Restore the outboxes as folders of message files, and collect those into a table in two imports."""
+    listed, workspace = DataFolder(spark, folder).outbox_files, new_workspace(spark)
+    outboxes = {kind: f"{workspace}/{kind}" for kind in ("failure", "success")}
+    is_early = F.col("written_time") < instant(first_import)
+    for landing in (listed.where(is_early), listed.where(~is_early)):
+        for kind, outbox in outboxes.items():
+            restore_outbox(landing, outbox, kind)
+        table = outbox_import.collect_outboxes(spark, *outboxes.values(), f"{workspace}/files")
     return table.read()
 
 
+def lost_alert_resend(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Send again the recorded alerts whose message was lost or damaged."""
+    data = DataFolder(spark, folder)
+    outbox, quarantine = failure_outbox(spark, new_workspace(spark)), new_table(spark, schemas.FAILURE_LEDGER)
+    resent = resend_lost_alerts(data.failure_ledger, data.outbox_files, data.routes, outbox, quarantine, as_of)
+    content = ["db_name", "schema_name", "task_name", "sp_name", "error_code", "error_message"]
+    return resent.withColumnsRenamed(COLUMN_OF_KEY).select("team", *content, "emails", "lost_rows", "message_id")
+
+
+def lost_notice_resend(spark: SparkSession, folder: str) -> DataFrame:
+    """Send again the recorded notices whose message may be lost, filed by graph and date."""
+    data, outbox = DataFolder(spark, folder), success_outbox(spark, new_workspace(spark))
+    resent = resend_lost_notices(data.success_ledger, data.outbox_files, data.graphs, outbox)
+    return resent.drop("successMessage").withColumnsRenamed(COLUMN_OF_KEY)
+
+
 def outbox_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-level JSON key and value type that occurs in the exported messages."""
     return audits.message_field_profile(DataFolder(spark, folder).outbox_files)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from runwatch.config import BUSINESS_ZONE, CompletionRules
 from runwatch.functions.json_values import json_type, with_json_object
-from runwatch.functions.times import local_date, utc_date
+from runwatch.functions.times import format_wall_time, local_date, utc_date
 from runwatch.operators.calendar import join_workdays
 from runwatch.operators.completion import GRAPH_DAY
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import min_before, sum_before, with_running
-from runwatch.operators.outbox_files import decode_messages, sent_notices
+from runwatch.operators.outbox_files import decode_messages
 from runwatch.operators.runs import by_completion_date, having, successful_runs
 from runwatch.storage.scratch import snapshot
 
@@ -32,30 +32,40 @@ def unmatched_sends(ledger: DataFrame, files: DataFrame) -> DataFrame:
         .withColumnRenamed("db_name", "database_name")
         .select(utc_date("written_time").alias("send_date"), *task, "message_id")
     )
-    return _count_differences(recorded, exported, "message_id")
+    finding = F.when(F.expr("ledger_rows > message_count"), "not_sent").otherwise("not_recorded")
+    return _count_differences(recorded, exported, "message_id").withColumn("finding", finding)
 
 
 def unmatched_notices(
     ledger: DataFrame, files: DataFrame, graphs: DataFrame, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
-    """The same for completion notices, per local send date, caption and workday label.
+    """Send times, captions and workday labels for which recorded notices and files differ in number.
 
-    These messages name no graph and have no id. Graphs that share a caption are therefore counted
-    together, and files with the same send time count as copies of one message.
+    These messages have no id, and one check gives the same text to all graphs that share a caption.
+    So files are counted. Too few are 'not_sent', too many a 'possible_copy', and files for which the
+    ledger has no row at all 'not_recorded'.
     """
     recorded = (
         having(ledger, "load_time", "day")
         .join(graphs, "root_task_id")
-        .select(local_date("load_time", zone).alias("send_date"), "caption", "day")
+        .select(format_wall_time("load_time", zone).alias("timestamp_text"), "caption", F.upper("day").alias("day"))
+    )
+    exported = (
+        decode_messages(files, "success")
+        .where("is_valid")
+        .select("timestamp_text", "task_name", F.substring_index("message_type", " ", 1), "file_path")
+        .toDF(*recorded.columns, "file_path")
+    )
+    finding = (
+        F.when(F.expr("ledger_rows > message_count"), "not_sent")
+        .when(F.col("ledger_rows") > 0, "possible_copy")
+        .otherwise("not_recorded")
     )
-    exported = having(sent_notices(decode_messages(files, "success").where("is_valid"), zone), "sent_time")
-    dated = exported.select(local_date("sent_time", zone).alias("send_date"), "caption", "day", "sent_time")
-    return _count_differences(recorded, dated, "sent_time")
+    return _count_differences(recorded, exported, "file_path").withColumn("finding", finding)
 
 
 def _count_differences(recorded: DataFrame, exported: DataFrame, identity: str) -> DataFrame:
     """Compare the rows of ``recorded`` with the different ``identity`` values of ``exported``."""
-    finding = F.when(F.expr("ledger_rows > message_count"), "not_sent").otherwise("not_recorded")
     return (
         recorded.unionByName(exported, allowMissingColumns=True)
         .groupBy(*recorded.columns)
@@ -64,7 +74,6 @@ def _count_differences(recorded: DataFrame, exported: DataFrame, identity: str)
             F.count_distinct(identity).alias("message_count"),
         )
         .where("ledger_rows != message_count")
-        .withColumn("finding", finding)
     )
 
 
