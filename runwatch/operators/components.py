@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.operators.joins import lookup
-from runwatch.storage.scratch import written_snapshot
+from runwatch.storage.scratch import Scratch, written_snapshot
 
 # A graph that has shrunk to this many links is finished in one pass over an array.
 MAX_FOLDED_LINKS = 400
@@ -22,20 +22,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, within: Sequence[st
     a constant factor per step. ``within`` names columns that hold separate graphs in the same table.
     """
     renamings = []
-    while True:
-        links = links.where("source != target").select(*within, "source", "target")
-        links = written_snapshot(links.distinct())
-        if links.groupBy(*within).count().where(F.col("count") > MAX_FOLDED_LINKS).isEmpty():
-            break
-        renaming = written_snapshot(_first_neighbours(links, within, seed=len(renamings)))
-        links = _rename(_rename(links, "source", renaming, within), "target", renaming, within)
-        renamings.append(renaming)
-
-    # Later renamings are smaller, so they are combined from the last back to the first.
-    combined = _fold_components(links, within)
-    for renaming in reversed(renamings):
-        combined = _rename(renaming, "new", combined, within)
-    return _rename(nodes.withColumn("component", F.col("node")), "component", combined, within)
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            links = scratch.keep(links.where("source != target").select(*within, "source", "target").distinct())
+            if links.groupBy(*within).count().where(F.col("count") > MAX_FOLDED_LINKS).isEmpty():
+                break
+            renaming = scratch.keep(_first_neighbours(links, within, seed=len(renamings)))
+            links = _rename(_rename(links, "source", renaming, within), "target", renaming, within)
+            renamings.append(renaming)
+
+        # Later renamings are smaller, so they are combined from the last back to the first.
+        combined = _fold_components(links, within)
+        for renaming in reversed(renamings):
+            combined = _rename(renaming, "new", combined, within)
+        return _rename(nodes.withColumn("component", F.col("node")), "component", written_snapshot(combined), within)
 
 
 def _first_neighbours(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:

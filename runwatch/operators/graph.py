@@ -8,15 +8,16 @@ columns, such as a date or a graph run, that hold separate graphs in the same ta
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runwatch.storage.scratch import written_snapshot
+from runwatch.operators.joins import lookup
+from runwatch.storage.scratch import Scratch, written_snapshot
 
-# The table of jumps may hold this many times the links; beyond that, its stride stops doubling.
-MAX_JUMPS_PER_LINK = 32
+# A node with more jumps than this both in and out is a hub. No jump is made to lead across it.
+HUB_DEGREE = 16
 
 
 def listed_links(tasks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,103 +50,93 @@ def seeded(tasks: DataFrame) -> DataFrame:
 def shortest_paths(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The fewest ``hops`` along links from each ``origin`` to every ``node`` that it reaches.
 
-    ``seeds`` places each origin on one or more nodes, at 0 hops.
+    ``seeds`` places each origin on one or more nodes, at their ``hops`` or else at 0. A link counts as
+    its ``length``, or else as one hop.
     """
-    return _search(seeds, links, within, _shortest_per_origin, revisit=True)
+    return _search(seeds, links, within, per=["origin", "node"])
 
 
 def nearest_origin(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Like :func:`shortest_paths`, but only each node's nearest origin; of several, the least."""
-    return _search(seeds, links, within, _shortest_per_node, revisit=False)
+    return _search(seeds, links, within, per=["node"])
 
 
 def nearest_origins(seeds: DataFrame, links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Like :func:`nearest_origin`, but with all that tie. Meant for a handful of origins."""
-    reached = _search(seeds, links, within, _shortest_per_origin, revisit=False)
     rank = F.rank().over(Window.partitionBy(*within, "node").orderBy("hops"))
-    return reached.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return shortest_paths(seeds, links, within).withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
-def _search(
-    seeds: DataFrame,
-    links: DataFrame,
-    within: Sequence[str],
-    keep: Callable[[DataFrame, Sequence[str]], DataFrame],
-    revisit: bool,
-) -> DataFrame:
-    """A breadth-first search that takes ``stride`` links at a time, given in a table of jumps.
+def _search(seeds: DataFrame, links: DataFrame, within: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """Extend paths by jumps until none gets shorter, keeping the best path ``per`` key.
 
-    Joining the jumps with themselves doubles the stride, unless a hub would make them too many. The
-    stride then stays, or, if no node needs a ``revisit``, grows again once the hub has been passed.
+    The links are the first jumps, and each step adds jumps of twice the length of its newest. A hub would
+    pair all its neighbours, so paths cross it by two jumps, which slows the search there and nowhere else.
     """
-    reached = seeds.select(*within, "origin", "node", F.lit(0).alias("hops"))
-    jumps = links.where("source != target").select(*within, "source", "target")
-    explored, stride, budget = 0, 1, None
-    while True:
-        state, reached, jumps = _snapshot_together(reached, jumps)
-        deepest, jump_count, two_step_count = _measure(state, within)
-        if deepest != explored or jump_count == 0:
-            return reached
-
-        found = (
-            reached.where(F.col("hops") > explored - stride)
-            .withColumnRenamed("node", "source")
-            .join(jumps, [*within, "source"])
-            .select(*within, "origin", "target", F.col("hops") + stride)
-        )
-        explored += stride
-        budget = budget or MAX_JUMPS_PER_LINK * jump_count
-        if two_step_count <= budget:
-            jumps, stride = _two_step_paths(jumps, within).distinct(), 2 * stride
-        elif not revisit:
-            jumps = jumps.join(reached.withColumnRenamed("node", "target"), [*within, "target"], "left_anti")
-        reached = keep(reached.union(found), within)
-
-
-def _snapshot_together(paths: DataFrame, jumps: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One snapshot of both tables, so that Spark computes them side by side, and its two parts."""
-    both = written_snapshot(paths.unionByName(jumps, allowMissingColumns=True))
-    return (
-        both,
-        both.where("hops IS NOT NULL").select(*paths.columns),
-        both.where("hops IS NULL").select(*jumps.columns),
+    paths = seeds.select(*within, "origin", "node", _column_or(seeds, "hops", 0), F.lit(True).alias("is_new"))
+    jumps = links.where("source != target").select(
+        *within, "source", "target", _column_or(links, "length", 1), F.lit(True).alias("is_longest")
     )
-
-
-def _measure(state: DataFrame, within: Sequence[str]) -> Row:
-    """The most hops so far, the jumps, and the size of their self-join as their degrees give it."""
-    ends = F.posexplode_outer(F.when(F.isnull("hops"), F.array("source", "target")))
-    per_node = (
-        state.select(*within, "hops", ends.alias("is_target", "via"))
+    with Scratch(seeds.sparkSession) as scratch:
+        state = None
+        while True:
+            state, paths, jumps = _snapshot_together(paths, jumps, scratch, replacing=state)
+            if paths.where("is_new").isEmpty():
+                return written_snapshot(paths.drop("is_new"))
+
+            extended = (
+                lookup(paths.withColumnRenamed("node", "source"), jumps, [*within, "source"])
+                .where("is_new OR is_longest")
+                .select(*within, "origin", "target", F.col("hops") + F.col("length"), F.lit(True))
+            )
+            paths = (
+                paths.withColumn("is_new", F.lit(False))
+                .union(extended)
+                .groupBy(*within, *per)
+                .agg(F.min(F.struct("hops", "origin", "is_new")).alias("best"))
+                .select(*within, "best.origin", "node", "best.hops", "best.is_new")
+            )
+            jumps = jumps.withColumn("is_longest", F.lit(False)).union(_doubled(jumps.where("is_longest"), within))
+
+
+def _column_or(rows: DataFrame, name: str, default: int) -> Column:
+    return F.col(name) if name in rows.columns else F.lit(default).alias(name)
+
+
+def _doubled(jumps: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each two of ``jumps`` that meet at a node other than a hub, as one."""
+    entering = jumps.select(*within, "source", F.col("target").alias("via"), F.col("length").alias("first"))
+    leaving = jumps.select(*within, F.col("source").alias("via"), "target", "length")
+    hubs = (
+        entering.unionByName(leaving, allowMissingColumns=True)
         .groupBy(*within, "via")
-        .agg(
-            F.max("hops").alias("hops"),
-            F.count_if(F.col("is_target") == 1).alias("entering"),
-            F.count_if(F.col("is_target") == 0).alias("leaving"),
-        )
+        .agg(F.least(F.count("source"), F.count("target")).alias("degree"))
+        .where(F.col("degree") > HUB_DEGREE)
+    )
+    return (
+        lookup(lookup(entering, hubs, [*within, "via"], "left_anti"), leaving, [*within, "via"])
+        .where("source != target")
+        .groupBy(*within, "source", "target")
+        .agg(F.min(F.col("first") + F.col("length")), F.lit(True))
     )
-    return per_node.selectExpr("max(hops)", "sum(leaving)", "sum(double(entering) * leaving)").first()
-
-
-def _shortest_per_origin(paths: DataFrame, within: Sequence[str]) -> DataFrame:
-    return paths.groupBy(*within, "origin", "node").agg(F.min("hops").alias("hops"))
 
 
-def _shortest_per_node(paths: DataFrame, within: Sequence[str]) -> DataFrame:
+def _snapshot_together(
+    paths: DataFrame, jumps: DataFrame, scratch: Scratch, replacing: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One snapshot of both tables, so that Spark computes them side by side, and its two parts."""
+    both = scratch.keep(paths.unionByName(jumps, allowMissingColumns=True))
+    scratch.release(replacing)
     return (
-        paths.groupBy(*within, "node")
-        .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
-        .select(*within, "nearest.origin", "node", "nearest.hops")
+        both,
+        both.where("hops IS NOT NULL").select(*paths.columns),
+        both.where("hops IS NULL").select(*jumps.columns),
     )
 
 
 def _two_step_paths(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    return (
-        links.withColumnRenamed("target", "via")
-        .join(links.withColumnRenamed("source", "via"), [*within, "via"])
-        .where("source != target")
-        .select(*within, "source", "target")
-    )
+    joined = lookup(links.withColumnRenamed("target", "via"), links.withColumnRenamed("source", "via"), [*within, "via"])
+    return joined.where("source != target").select(*within, "source", "target")
 
 
 def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -157,17 +148,15 @@ def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) ->
     walkers = starts.select(*within, "node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
     jumps = links.select(*within, "source", "target")
     visits, stride = [], 1
-    while True:
-        _, walkers, jumps = _snapshot_together(walkers, jumps)
-        visits.append(walkers.where("is_new").drop("is_new"))
-        if jumps.isEmpty():
-            return functools.reduce(DataFrame.union, visits)
-
-        # A walker that cannot take this stride cannot take a longer one, and drops out.
-        stay_and_go = f"stack(2, source, hops, false, target, hops + {stride}, true)"
-        walkers = (
-            walkers.withColumnRenamed("node", "source")
-            .join(jumps, [*within, "source"])
-            .select(*within, F.expr(stay_and_go).alias("node", "hops", "is_new"))
-        )
-        jumps, stride = _two_step_paths(jumps, within), 2 * stride
+    with Scratch(starts.sparkSession) as scratch:
+        while True:
+            _, walkers, jumps = _snapshot_together(walkers, jumps, scratch)
+            visits.append(walkers.where("is_new").drop("is_new"))
+            if jumps.isEmpty():
+                return written_snapshot(functools.reduce(DataFrame.union, visits))
+
+            # A walker that cannot take this stride cannot take a longer one, and drops out.
+            stay_and_go = F.expr(f"stack(2, source, hops, false, target, hops + {stride}, true)")
+            walking = lookup(walkers.withColumnRenamed("node", "source"), jumps, [*within, "source"])
+            walkers = walking.select(*within, stay_and_go.alias("node", "hops", "is_new"))
+            jumps, stride = _two_step_paths(jumps, within), 2 * stride

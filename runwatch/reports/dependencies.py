@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runwatch.config import BUSINESS_ZONE, CompletionRules, Teams
 from runwatch.functions.states import is_error, is_failure
 from runwatch.operators.components import connected_components
+from runwatch.operators.downstream import downstream_totals
 from runwatch.operators.graph import both_ways, nearest_origins, seeded, shortest_paths, task_links
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import mapped_names, task_owners
@@ -60,29 +61,12 @@ def audit_gates(
 def blast_radius(
     definitions: DataFrame, history: DataFrame, sheet: DataFrame, teams: Teams = Teams()
 ) -> DataFrame:
-    """For each task that has broken, the tasks downstream of it and the teams that own those.
-
-    Paths can meet again, so exact counts take a row per broken task and task downstream of it. In a
-    tree that is at most its tasks times its depth.
-    """
-    broken = lookup(definitions, history.where(is_error()).select(*TASK).distinct(), TASK)
-    owners = (
-        lookup(definitions, task_owners(sheet, teams), ["name"])
-        .groupBy(F.col("task_id").alias("node"))
-        .agg(F.sort_array(F.collect_list("team")).alias("teams"))
-    )
-    is_downstream = F.col("hops") > 0
-    team_lists = F.collect_set(F.when(is_downstream, F.col("teams")))
-    reached = shortest_paths(seeded(broken), task_links(definitions))
-    return (
-        lookup(reached, owners, ["node"], "left")
-        .groupBy(F.col("origin").alias("task_id"))
-        .agg(
-            F.count_if(is_downstream).alias("downstream_tasks"),
-            F.max("hops").alias("max_hops"),
-            F.sort_array(F.array_distinct(F.flatten(team_lists))).alias("downstream_teams"),
-        )
-    )
+    """For each task that has broken, the tasks downstream of it and the teams that own those."""
+    broken = history.where(is_error()).select(*TASK, F.lit(True).alias("is_origin")).distinct()
+    owners = task_owners(sheet, teams).groupBy("name").agg(F.collect_list("team").alias("marks"))
+    tasks = lookup(lookup(definitions, broken, TASK, "left"), owners, ["name"], "left")
+    totals = downstream_totals(tasks.selectExpr("task_id AS node", "is_origin", "marks"), task_links(definitions))
+    return totals.toDF("task_id", "downstream_tasks", "max_hops", "downstream_teams")
 
 
 def failure_groups(

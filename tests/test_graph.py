@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from runwatch.operators import graph
 from runwatch.operators.components import connected_components
+from runwatch.operators.downstream import downstream_totals
+from runwatch.storage.scratch import Scratch
 from tests.builders import frame
 from tests.comparison import values
 
@@ -32,14 +34,14 @@ def breadth_first(start: int, links: list[tuple[int, int]]) -> dict[int, int]:
 @pytest.fixture
 def snapshot_sizes(monkeypatch) -> list[int]:
     """The number of rows in each snapshot that a traversal takes."""
-    sizes, snapshot = [], graph.written_snapshot
+    sizes, keep = [], Scratch.keep
 
-    def counting_snapshot(rows):
-        frozen = snapshot(rows)
+    def counting_keep(scratch, rows):
+        frozen = keep(scratch, rows)
         sizes.append(frozen.count())
         return frozen
 
-    monkeypatch.setattr(graph, "written_snapshot", counting_snapshot)
+    monkeypatch.setattr(Scratch, "keep", counting_keep)
     return sizes
 
 
@@ -79,6 +81,39 @@ def test_a_hub_does_not_pair_all_its_neighbours(spark, snapshot_sizes):
     assert max(snapshot_sizes) < 3 * len(links)
 
 
+def test_a_hub_adds_no_steps_to_an_unrelated_chain(spark, snapshot_sizes):
+    chain = [(i, i + 1) for i in range(100)]
+    hub = [(1000 + i, -1) for i in range(500)] + [(-1, 2000 + i) for i in range(500)]
+    graph.shortest_paths(seeds(spark, 0), frame(spark, LINKS, chain))
+    steps = len(snapshot_sizes)
+    assert graph.shortest_paths(seeds(spark, 0, 1000), frame(spark, LINKS, chain + hub)).count() == 603
+    assert len(snapshot_sizes) == 2 * steps <= 18
+
+
+@pytest.mark.parametrize("has_cycles", [False, True])
+def test_downstream_totals_with_trees_diamonds_and_cycles(spark, has_cycles):
+    random = Random(2)
+    links = {(random.randrange(max(0, i - 6), i), i) for i in [*range(1, 60), *random.sample(range(1, 60), 12)]}
+    if has_cycles:
+        links |= {(30, 22), (50, 41), (7, 7), (70, 71), (71, 72), (72, 70), (72, 73), (73, 55)}
+        links |= {(80, 81), (81, 82), (82, 83), (83, 81), (82, 84), (84, 85), (81, 86)}
+    nodes = [(node, node % 4 > 0, [node % 7] if node % 3 else None) for node in range(90)]
+    expected = []
+    for origin in (node for node, is_origin, _ in nodes if is_origin):
+        hops = breadth_first(origin, links)
+        marks = sorted({node % 7 for node in hops if node % 3 and node != origin})
+        expected.append((origin, len(hops) - 1, max(hops.values()), marks))
+    table = frame(spark, "node long, is_origin boolean, marks array<int>", nodes)
+    assert values(downstream_totals(table, frame(spark, LINKS, links)), "node", "count", "hops", "marks") == expected
+
+
+def test_downstream_totals_of_a_long_chain_need_no_pairs(spark, snapshot_sizes):
+    nodes = spark.range(10_000).selectExpr("id AS node", "true AS is_origin", "array(1) AS marks")
+    totals = downstream_totals(nodes, spark.range(9_999).selectExpr("id AS source", "id + 1 AS target"))
+    assert values(totals, "node", "count", "hops") == [(i, 9_999 - i, 9_999 - i) for i in range(10_000)]
+    assert max(snapshot_sizes) <= 20_000 and len(snapshot_sizes) < 35
+
+
 def test_the_stride_grows_again_behind_a_hub(spark, snapshot_sizes):
     star, chain = [(1, -i) for i in range(1, 1000)], [(i, i + 1) for i in range(300)]
     paths = graph.nearest_origins(seeds(spark, 0, -1), graph.both_ways(frame(spark, LINKS, star + chain)))
