@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,25 +68,29 @@ def _task_days(runs: DataFrame, is_training: Column) -> DataFrame:
             F.count_if(~F.col("label")).alias("passed"),
             F.count("report").alias("reports"),
             F.count_if("report").alias("errors"),
-            F.max("scheduled_time").alias("last_run"),
+            F.max(F.when(F.isnotnull("report"), F.col("scheduled_time"))).alias("last_run"),
             F.max(F.when(F.col("report"), F.col("scheduled_time"))).alias("last_error"),
         )
     )
 
 
 def _features() -> dict[str, Column]:
+    """Only reports may count. That a day has a row at all can be due to a run that was loaded later."""
     days = Window.partitionBy(*TASK).orderBy(F.unix_date("day"))
     past = days.rowsBetween(Window.unboundedPreceding, -1)
 
-    def log_odds(frame: Window) -> Column:
-        errors, reports = (F.zeroifnull(F.sum(name).over(frame)) for name in ("errors", "reports"))
+    def log_odds(total: Callable[[str], Column]) -> Column:
+        errors, reports = (F.zeroifnull(total(name)) for name in ("errors", "reports"))
         rate = (errors + PRIOR_RATE * PRIOR_RUNS) / (reports + PRIOR_RUNS)
         return F.log(rate / (1 - rate))
 
+    def on_last_reporting_day(name: str) -> Column:
+        return F.last(F.when(F.col("reports") > 0, F.col(name)), ignorenulls=True).over(past)
+
     is_failing = F.max("last_error").over(past) == F.max("last_run").over(past)
     return {
-        "odds_overall": log_odds(past),
-        "odds_last_week": log_odds(days.rangeBetween(-7, -1)),
-        "odds_last_day": log_odds(days.rowsBetween(-1, -1)),
+        "odds_overall": log_odds(lambda name: F.sum(name).over(past)),
+        "odds_last_week": log_odds(lambda name: F.sum(name).over(days.rangeBetween(-7, -1))),
+        "odds_last_day": log_odds(on_last_reporting_day),
         "last_run_failed": F.zeroifnull(is_failing.cast("double")),
     }

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runwatch.functions.text import normalize_name
-from runwatch.functions.times import DAY
+from runwatch.functions.times import DAY, HOUR
 from runwatch.learning.error_clusters import cluster_signatures
 from runwatch.learning.error_templates import WILDCARDS, mine_templates
 from runwatch.learning.failure_risk import failure_risk
@@ -67,6 +67,16 @@ def test_risk_does_not_look_ahead(spark, small_folder):
     assert before and [row[-1] for row in after] == pytest.approx([row[-1] for row in before])
 
 
+def test_rows_loaded_after_a_run_was_scheduled_do_not_change_its_risk(spark):
+    states = ["FAILED", "FAILED", "SUCCEEDED", "SUCCEEDED", "SUCCEEDED"] * 6
+    known = [run(state=state, at=NOON - (age + 3) * DAY) for age, state in enumerate(states)]
+    late = [run(state="SUCCEEDED", at=NOON - age * DAY + HOUR, loaded_time=NOON + 5 * DAY) for age in (1, 3, 8)]
+    before, after = (
+        values(failure_risk(history(spark, [*rows, run()]), NOON - HOUR), "risk") for rows in (known, known + late)
+    )
+    assert len(before) == 1 and after == pytest.approx(before)
+
+
 def test_risk_without_any_failure_to_learn_from(spark):
     rows = [run(state="SUCCEEDED", at=NOON - days * DAY) for days in range(-1, 9)]
     assert values(failure_risk(history(spark, rows), NOON - DAY / 2), "risk") == [0.1, 0.1]
