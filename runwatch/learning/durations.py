@@ -12,6 +12,7 @@ from runwatch.functions.states import is_success
 from runwatch.functions.times import instant, local_date, seconds_between
 from runwatch.operators.joins import lookup
 from runwatch.operators.runs import having, of_graphs
+from runwatch.storage.scratch import snapshot
 
 # Runs are slower during the first days of a month, when the month's close adds to the load.
 BUSY_DAYS = 4
@@ -38,7 +39,7 @@ def forecast_durations(
             F.max("completed_time").alias("end"),
         )
     )
-    runs = (
+    runs = snapshot(
         of_graphs(first_attempts, graphs)
         .where("is_clean")
         .withColumn("actual_seconds", seconds_between("start", "end"))

@@ -7,19 +7,23 @@ slice, and a second window over one summary row per slice carries the result fro
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runwatch.functions import ColumnOrName, as_column
+from runwatch.functions import ColumnOrName
 from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import snapshot
 
 # So many rows are no burden for one task.
 ROWS_PER_TASK = 100_000
 
+_BANDS_PER_FACTOR_E = 100
+
 
 @dataclass(frozen=True)
 class Running:
@@ -128,20 +132,35 @@ def number_rows(
 def nearest_rank_percentiles(
     rows: DataFrame, within: Sequence[str], value: str, weight: ColumnOrName, **percents: int
 ) -> DataFrame:
-    """Exact percentiles of ``value`` per group, over distinct rows that count ``weight`` times.
+    """Exact percentiles of a number ``value`` per group, over rows that count ``weight`` times.
 
     The p-th percentile is the least value that at least p percent of the group's ``row_count`` do
-    not exceed.
+    not exceed. Values are cut into fixed bands that are each about a percent wide. A histogram of
+    them tells which bands hold a percentile, and only their values are put in order.
     """
-    others = [name for name in rows.columns if name not in (*within, value)]
-    ranked = with_running(rows, within, [value, *others], below=sum_before(weight))
-    covered = 100 * (F.col("below") + as_column(weight))
-    return ranked.groupBy(*within).agg(
-        F.sum(weight).alias("row_count"),
-        *[
-            F.min(F.when(covered >= percent * F.col("below_total"), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ],
+    number = F.col(value).cast("double")
+    band = F.signum(number) * F.floor(_BANDS_PER_FACTOR_E * F.log1p(F.abs(number)))
+    counts = rows.groupBy(*within, value).agg(F.sum(weight).alias("_weight")).withColumn("_band", band)
+
+    def covers(row_count: Column, percent: int) -> Column:
+        return 100 * row_count >= percent * F.col("row_count")
+
+    ascending = Window.partitionBy(*within).orderBy("_band")
+    below, in_band = F.col("_below"), F.col("_in_band")
+    holds = [covers(below + in_band, p) & ((below == 0) | ~covers(below, p)) for p in percents.values()]
+    bands = (
+        counts.groupBy(*within, "_band")
+        .agg(F.sum("_weight").alias("_in_band"))
+        .withColumn("_below", F.sum(in_band).over(ascending) - in_band)
+        .withColumn("row_count", F.sum(in_band).over(Window.partitionBy(*within)))
+        .where(functools.reduce(operator.or_, holds))
+    )
+    through = below + F.sum("_weight").over(Window.partitionBy(*within, "_band").orderBy(value))
+    return (
+        lookup(counts, bands, [*within, "_band"])
+        .withColumn("_through", through)
+        .groupBy(*within, "row_count")
+        .agg(*[F.min(F.when(covers(F.col("_through"), p), F.col(value))).alias(name) for name, p in percents.items()])
     )
 
 

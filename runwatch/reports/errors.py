@@ -12,6 +12,7 @@ from runwatch.functions.text import procedure_name, sanitize_message
 from runwatch.functions.times import HOUR, floor_time, micros, micros_between
 from runwatch.operators.runs import having
 from runwatch.schemas import TASK
+from runwatch.storage.scratch import measured_snapshot
 
 
 def error_spikes(
@@ -93,22 +94,10 @@ def error_texts(history: DataFrame) -> DataFrame:
 
 
 def frequent_signatures(history: DataFrame, share: float = 0.005) -> DataFrame:
-    """The signatures behind at least ``share`` of all errors.
-
-    Most signatures are rare and some are very long, so they are counted by a 64-bit hash, which is
-    exact but for collisions. Only one example message of each frequent hash is cleaned again.
-    """
-    texts = error_texts(history).withColumn("example", F.xxhash64("error_message"))
-    frequent = (
-        texts.groupBy(F.xxhash64("signature"))
-        .agg(F.count("*").alias("estimated_rows"), F.min("example").alias("example"))
-        .withColumn("total_rows", texts.select(F.count("*")).scalar())
-        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
-    )
-    # At most 1 / share hashes can be frequent.
-    examples = texts.drop("signature").join(F.broadcast(frequent), "example")
-    return (
-        examples.select("error_message", "estimated_rows", "total_rows")
-        .distinct()
-        .select(sanitize_message("error_message").alias("signature"), "estimated_rows", "total_rows")
+    """The signatures behind at least ``share`` of all errors, counted exactly in one scan."""
+    counts, totals = measured_snapshot(
+        error_texts(history).groupBy("signature").agg(F.count("*").alias("estimated_rows")),
+        total=F.sum("estimated_rows"),
     )
+    counted = counts.withColumn("total_rows", F.lit(totals.total).cast("long"))
+    return counted.where(F.col("estimated_rows") / F.col("total_rows") >= share)

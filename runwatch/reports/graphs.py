@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runwatch.config import CompletionRules
 from runwatch.functions.states import is_failure, is_success
-from runwatch.functions.times import seconds_between
+from runwatch.functions.times import local_date, seconds_between
 from runwatch.operators.calendar import join_workdays
 from runwatch.operators.completion import (
     GRAPH_DAY,
@@ -18,7 +18,8 @@ from runwatch.operators.completion import (
 )
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import sum_before, with_running
-from runwatch.operators.runs import by_completion_date, having, in_scope, of_graphs, successful_runs
+from runwatch.operators.runs import having, in_scope, of_graphs, successful_runs
+from runwatch.storage.scratch import snapshot
 
 
 def ranked_successes(
@@ -93,14 +94,18 @@ def missing_tasks(
     A graph's tasks are all that it has ever run. Where ``gate_passes``, reruns have made up the
     expected number of rows, and the graph is announced although it is not complete.
     """
-    rows = in_scope(history, rules.scope)
-    per_task = (
-        join_workdays(by_completion_date(rows, rules.zone), calendar, rules.workdays)
+    rows = in_scope(history, rules.scope).withColumn("local_date", local_date("completed_time", rules.zone))
+    # All other dates of a task become one row, which only says that the graph has this task.
+    counts = (
+        join_workdays(rows, calendar, rules.workdays, "left")
+        .withColumn("local_date", F.when(F.isnotnull("day"), F.col("local_date")))
         .groupBy(*GRAPH_DAY, "day", "name")
         .agg(F.count_if(is_success()).alias("successes"))
     )
+    counts = snapshot(of_graphs(counts, graphs))
+    per_task = having(counts, "day")
     days = per_task.groupBy(*GRAPH_DAY, "day").agg(F.sum("successes").alias("success_rows"))
-    tasks = of_graphs(rows.select("root_task_id", "name").distinct(), graphs)
+    tasks = counts.select("root_task_id", "name").distinct()
     expected = lookup(tasks, days, ["root_task_id"])
     return (
         expected.join(per_task.where("successes > 0"), [*GRAPH_DAY, "name"], "left_anti")

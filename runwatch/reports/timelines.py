@@ -2,70 +2,119 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runwatch.functions.states import has_state, is_error, is_failure, is_finished, is_success
-from runwatch.functions.times import instant, seconds_between
+from runwatch.functions.times import DAY, floor_time, instant, seconds_between
 from runwatch.operators.joins import lookup
-from runwatch.operators.ordered import max_before, min_before, sum_before, with_running
+from runwatch.operators.ordered import max_before, with_running
 from runwatch.operators.runs import having
 from runwatch.schemas import RUN, TASK
 
 
-def incidents(history: DataFrame) -> DataFrame:
-    """A task's failures up to its next success, as one incident. An open one has no recovery."""
+def incidents(history: DataFrame, period: timedelta = DAY) -> DataFrame:
+    """A task's failures up to its next success, as one incident. An open one has no recovery.
+
+    Runs are put in order one ``period`` at a time, so a busy task is spread over many Spark tasks. The
+    failures at the end of a period then recover with the first success of any later one.
+    """
     moments = (
         having(history.where(is_finished()), "completed_time")
         .groupBy(*TASK, "completed_time")
         .agg(F.bool_or(is_failure()).alias("failed"), F.bool_or(is_success()).alias("succeeded"))
+        .withColumn("period", floor_time("completed_time", period))
+    )
+    failure, success = (F.when(F.col(outcome), F.col("completed_time")) for outcome in ("failed", "succeeded"))
+    later = _later([*TASK, "period"], "completed_time")
+    whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Each period has exactly one piece without a recovery, which holds its last moment.
+    pieces = (
+        moments.withColumns({"recovered_time": F.min(success).over(later), "first_success": F.min(success).over(whole)})
+        .where(F.col("failed") | F.isnull("recovered_time"))
+        .groupBy(*TASK, "period", "recovered_time", "first_success")
+        .agg(F.min(failure).alias("first"), F.max(failure).alias("last"), F.count(failure).alias("failures"))
     )
-    next_success = min_before(F.when(F.col("succeeded"), F.col("completed_time")))
+    in_later_period = F.min("first_success").over(_later([*TASK, "recovered_time"], "period"))
     return (
-        with_running(moments, TASK, [F.desc("completed_time")], recovered_time=next_success)
-        .where("failed")
+        pieces.withColumn("recovered_time", F.coalesce("recovered_time", in_later_period))
+        .where("failures > 0")
         .groupBy(*TASK, "recovered_time")
         .agg(
-            F.min("completed_time").alias("first_failed_time"),
-            F.max("completed_time").alias("last_failed_time"),
-            F.count("*").alias("failure_count"),
+            F.min("first").alias("first_failed_time"),
+            F.max("last").alias("last_failed_time"),
+            F.sum("failures").alias("failure_count"),
         )
         .select(*TASK, "first_failed_time", "last_failed_time", "failure_count", "recovered_time")
         .withColumn("recovery_seconds", seconds_between("first_failed_time", "recovered_time"))
     )
 
 
-def flakiness(history: DataFrame) -> DataFrame:
+def _later(within: list[str], time: str) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def flakiness(history: DataFrame, period: timedelta = DAY) -> DataFrame:
     """The tasks that flip between success and error, and how often they do.
 
     Errors with equally many successes before them form a streak. A streak flips into failure if a
-    success precedes it, and back if one follows.
+    success precedes it, and back if one follows. Successes are counted within each ``period``, and
+    one row per task and period joins the streaks that reach its ends.
     """
     outcomes = (
         having(history.where(is_success() | is_error()), "completed_time")
         .groupBy(*TASK, "completed_time")
-        .agg(F.every(is_success()).cast("int").alias("succeeded"))
+        .agg(F.every(is_success()).alias("succeeded"))
+        .withColumn("period", floor_time("completed_time", period))
     )
-    before, total = F.col("successes"), F.col("successes_total")
-    flips = (before > 0).cast("long") + (before < total).cast("long")
+    so_far = Window.partitionBy(*TASK, "period").orderBy("completed_time")
+    before, total, streak = F.col("before"), F.col("total"), F.col("streak")
+    inner = F.when((before > 0) & (before < total) & (streak > 0), streak)
+    periods = (
+        outcomes.withColumns(_successes_so_far(F.col("succeeded").cast("long"), so_far))
+        .groupBy(*TASK, "period", before, total)
+        .agg(F.count_if(~F.col("succeeded")).alias("streak"))
+        .groupBy(*TASK, "period")
+        .agg(
+            F.max(total).alias("successes"),
+            F.sum(F.when(before == 0, streak)).alias("leading"),
+            F.sum(F.when((before == total) & (total > 0), streak)).alias("trailing"),
+            F.sum(inner).alias("inner_errors"),
+            F.count(inner).alias("inner_streaks"),
+            F.max(inner).alias("longest_inner"),
+        )
+    )
+    # The streaks inside a period are complete, and travel as one row without a place.
+    parts = F.expr(
+        """stack(3, before - successes, leading, 0L, NULL, before, trailing, 0L, NULL,
+                    NULL, inner_errors, inner_streaks, longest_inner)"""
+    ).alias("before", "errors", "inner_streaks", "longest_inner")
+    flips = F.coalesce((before > 0).cast("long") + (before < total).cast("long"), 2 * F.sum("inner_streaks"))
+    errors = F.sum("errors")
     return (
-        with_running(outcomes, TASK, ["completed_time"], successes=sum_before("succeeded"))
-        .where((F.col("succeeded") == 0) & (total > 0))
+        periods.withColumns(_successes_so_far(F.col("successes"), Window.partitionBy(*TASK).orderBy("period")))
+        .select(*TASK, total, parts)
+        .where("errors > 0 AND total > 0")
         .groupBy(*TASK, before, total)
-        .agg(F.count("*").alias("streak"))
+        .agg(errors.alias("errors"), flips.alias("flips"), F.coalesce(F.max("longest_inner"), errors).alias("streak"))
         .groupBy(*TASK)
         .agg(
-            (F.max(total) + F.sum("streak")).alias("outcome_count"),
-            F.sum("streak").alias("failure_count"),
-            F.sum(flips).alias("flip_count"),
-            (F.sum(flips) / (F.max(total) + F.sum("streak") - 1)).alias("flip_rate"),
-            F.max("streak").alias("longest_failure_streak"),
+            (F.max(total) + errors).alias("outcome_count"),
+            errors.alias("failure_count"),
+            F.sum("flips").alias("flip_count"),
+            (F.sum("flips") / (F.max(total) + errors - 1)).alias("flip_rate"),
+            F.max(streak).alias("longest_failure_streak"),
         )
     )
 
 
+def _successes_so_far(successes: Column, ordered: WindowSpec) -> dict[str, Column]:
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {"before": F.sum(successes).over(ordered), "total": F.sum(successes).over(whole)}
+
+
 def silent_tasks(history: DataFrame, now: datetime, min_runs: int = 3) -> DataFrame:
     """The tasks that have not been scheduled for longer than ever before, and so cannot fail."""
     rows = history.where(F.col("scheduled_time") <= instant(now))

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.config import BUSINESS_ZONE
+from runwatch import schemas
+from runwatch.config import CompletionRules
 from runwatch.functions.times import DAY
+from runwatch.operators.completion import narrow_to_workdays
 from runwatch.operators.joins import lookup
-from runwatch.operators.runs import MAX_DATE_RANGES, by_completion_date, narrow_to_dates, of_graphs
-from runwatch.plans import named_queries, stages
-from runwatch.sources.tables import DataFolder
-from tests.builders import NOON, POLL, failure_job, history, run
+from runwatch.operators.runs import of_graphs
+from runwatch.plans import named_queries
+from runwatch.sources.tables import DataFolder, read_table
+from tests.builders import NOON, POLL, arrow_table, failure_job, frame, run
+from tests.comparison import values
+from tests.measures import work_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,9 +35,29 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_a_poll_pushes_its_filters_to_the_scan_and_reads_few_columns(spark, small_folder, plan_of):
-    plan = plan_of(stages.failure_status(spark, small_folder))
-    (scan,) = [line for line in plan.splitlines() if "task_history" in line]
+@pytest.fixture
+def log_scans(spark, small_folder, plan_of, monkeypatch):
+    """A function that gives the scans of the run log in a named query, and the sizes of its snapshots."""
+    plans, sizes = [], []
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def watched_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        frozen = checkpoint(rows)
+        sizes.append(frozen.count())
+        return frozen
+
+    def scans(name: str) -> tuple[list[str], list[int]]:
+        plans.append(plan_of(named_queries()[name](spark, small_folder)))
+        return [line for plan in plans for line in plan.splitlines() if "task_history" in line], sizes
+
+    monkeypatch.setattr(frame_class, "checkpoint", watched_checkpoint)
+    return scans
+
+
+def test_a_poll_pushes_its_filters_to_the_scan_and_reads_few_columns(log_scans):
+    (scan,), _ = log_scans("failure_status")
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     for test in ("In(state", "In(database_name", "In(schema_name"):
         assert test in pushed
@@ -40,17 +65,38 @@ def test_a_poll_pushes_its_filters_to_the_scan_and_reads_few_columns(spark, smal
     assert "root_task_id" not in columns and "loaded_time" not in columns
 
 
-def test_month_start_queries_push_their_dates_to_the_scan(spark, small_folder, plan_of):
-    plan = plan_of(named_queries()["month_start_timeliness"](spark, small_folder))
-    (scan,) = [line for line in plan.splitlines() if "task_history" in line]
+@pytest.mark.parametrize(
+    "name",
+    ["month_start_timeliness", "gate_workday", "summarize_completion", "exclude_notified_days", "gate_completion"],
+)
+def test_month_start_queries_push_their_dates_to_the_scan(log_scans, name):
+    (scan,), _ = log_scans(name)
     assert scan.partition("PushedFilters")[2].count("LessThan(completed_time") > 2
 
 
-def test_too_many_dates_for_a_filter_lose_no_row(spark):
-    rows = history(spark, [run(at=NOON - days * DAY) for days in range(MAX_DATE_RANGES + 1)])
-    dates = by_completion_date(rows, BUSINESS_ZONE)
-    assert narrow_to_dates(rows, dates, BUSINESS_ZONE).count() == MAX_DATE_RANGES + 1
-    assert narrow_to_dates(rows, dates.limit(MAX_DATE_RANGES), BUSINESS_ZONE).count() == MAX_DATE_RANGES
+@pytest.mark.parametrize("name", ["frequent_error_signatures", "completion_time_forecast", "month_start_missing_tasks"])
+def test_the_log_is_aggregated_once(spark, small_folder, log_scans, name):
+    scans, snapshot_sizes = log_scans(name)
+    assert len(scans) == 1 and sum(snapshot_sizes) < DataFolder(spark, small_folder).history.count() / 3
+
+
+@pytest.mark.parametrize("name, scans", [("failure_incidents", 1), ("flaky_tasks", 1), ("slow_runs", 2)])
+def test_timelines_need_no_snapshot_of_the_log(spark, small_folder, log_scans, name, scans):
+    assert log_scans(name)[1] == []
+    with work_of(spark) as work:
+        named_queries()[name](spark, small_folder).collect()
+    assert 0 < work.read <= scans * DataFolder(spark, small_folder).history.count()
+
+
+def test_a_calendar_of_thirty_years_still_prunes_the_scan(spark, tmp_path):
+    calendar = [(f"{year}-{month:02}-03", "2") for year in range(2000, 2030) for month in range(1, 13)]
+    for age in range(40):
+        pq.write_table(arrow_table(schemas.TASK_HISTORY, [run(at=NOON - age * DAY)]), tmp_path / f"{age}.parquet")
+    log = read_table(spark, str(tmp_path), schemas.TASK_HISTORY)
+    narrowed = narrow_to_workdays(log, frame(spark, schemas.WORKDAY_CALENDAR, calendar), CompletionRules())
+    with work_of(spark) as work:
+        assert values(narrowed, "completed_time") == [NOON - 30 * DAY, NOON]
+    assert work.read == 2
 
 
 def test_a_list_of_graphs_is_pushed_to_the_scan(spark, small_folder, plan_of):
