@@ -12,10 +12,10 @@ from runwatch.functions.times import instant
 from runwatch.jobs.batches import Batch
 from runwatch.jobs.failure_notifier import ALERT_IDENTITY, FailureNotifier
 from runwatch.operators.alerts import ALERT_KEY, once_per_run_and_team, unreported_alerts
-from runwatch.operators.joins import lookup
+from runwatch.operators.joins import lookup, narrow_to_keys
 from runwatch.operators.runs import failed_runs, having
 from runwatch.storage.ledgers import Ledger
-from runwatch.storage.scratch import snapshot
+from runwatch.storage.scratch import measured_snapshot, snapshot
 from runwatch.streaming.runner import StreamOptions, for_each_batch
 
 SOURCE = "stream"
@@ -33,11 +33,17 @@ def new_alerts(runs: DataFrame, notifier: FailureNotifier, now: datetime) -> Bat
     alert, so that it makes no difference whether two rows of a run arrive together or apart.
     """
     polled = notifier.ledger.read(lambda label: not label.startswith(SOURCE))
-    alerts = once_per_run_and_team(
-        unreported_alerts(runs, notifier.sheet(), polled, instant(now), notifier.rules)
+    unreported = unreported_alerts(runs, notifier.sheet(), polled, instant(now), notifier.rules)
+    time = F.unix_micros("completed_time")
+    alerts, batch = measured_snapshot(
+        once_per_run_and_team(unreported), size=F.count("*"), start=F.min(time), end=F.max(time)
     )
-    new = lookup(alerts, streamed_alerts(notifier.ledger), ALERT_KEY, "left_anti")
-    return Batch.of(snapshot(new), ALERT_IDENTITY, SOURCE)
+    if batch.size:
+        bounds = [F.timestamp_micros(F.lit(bound)) for bound in (batch.start, batch.end)]
+        same_times = streamed_alerts(notifier.ledger).where(F.col("completed_time").between(*bounds))
+        sent = narrow_to_keys(same_times, alerts, ALERT_KEY, batch.size)
+        alerts = snapshot(lookup(alerts, sent, ALERT_KEY, "left_anti"))
+    return Batch.of(alerts, ALERT_IDENTITY, SOURCE)
 
 
 def start_failure_alerts(
@@ -53,8 +59,9 @@ def start_failure_alerts(
         failures = failures.where(F.col("completed_time") >= instant(since))
 
     def alert(rows: DataFrame, _label: str) -> None:
-        batch = new_alerts(rows, notifier, datetime.now(timezone.utc))
-        notifier.send(batch)
-        notifier.record(batch)
+        with notifier.ledger.listed_once():
+            batch = new_alerts(rows, notifier, datetime.now(timezone.utc))
+            notifier.send(batch)
+            notifier.record(batch, check_widths=False)
 
     return [for_each_batch(failures, alert, options)]

@@ -6,12 +6,27 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from runwatch import schemas
 from runwatch.jobs.completion_notifier import CompletionNotifier
-from runwatch.operators.completion import summarize_completion, unannounced, workday_successes
+from runwatch.operators.completion import GRAPH_DAY, summarize_completion, unannounced, workday_successes
+from runwatch.operators.joins import narrow_to_keys
+from runwatch.operators.runs import completed_between
+from runwatch.storage.scratch import measured_snapshot
+from runwatch.storage.tables import KeyedTable
 from runwatch.streaming.runner import StreamOptions, for_each_batch
 
+TASK_OF_DAY = [*GRAPH_DAY, "day", "name"]
+FINISHED_TASKS = schemas.declare(
+    root_task_id=schemas.TEXT,
+    local_date=schemas.DATE,
+    day=schemas.TEXT,
+    name=schemas.TEXT,
+    completed_time=schemas.INSTANT,
+)
+
 
 def start_completion_notices(
     runs: DataFrame, notifier: CompletionNotifier, options: StreamOptions
@@ -21,14 +36,32 @@ def start_completion_notices(
     A batch can take a count from below the expected number to above it, so here the gate is always
     "at least". Other dates are filtered out first: the state holds two rows per graph and month.
     The calendar is read at the start, and the list of watched graphs for every batch.
+
+    A stream has no distinct count. To count different tasks, the state therefore has a row per task,
+    and a table beside the checkpoint repeats these rows, to be counted for the graphs that change.
     """
     rules = replace(notifier.rules, at_least=True)
     successes = workday_successes(runs, notifier.calendar(), rules)
+    tasks = KeyedTable(notifier.spark, options.part("tasks").checkpoint, FINISHED_TASKS, TASK_OF_DAY)
 
-    def announce(changed: DataFrame, _label: str) -> None:
-        now = datetime.now(timezone.utc)
-        batch = notifier.batch_of(unannounced(changed, notifier.graphs(), notifier.ledger.read(), now, rules))
-        notifier.send(batch)
-        notifier.record(batch)
+    def announce(rows: DataFrame, label: str) -> None:
+        changed, batch = measured_snapshot(rows, size=F.count("*"), start=F.min("local_date"), end=F.max("local_date"))
+        if not batch.size:
+            return
+        summaries = changed
+        if rules.distinct_tasks:
+            tasks.upsert(changed, label)
+            on_dates = F.col("local_date").between(batch.start, batch.end)
+            finished = tasks.read_keys(lambda kept: narrow_to_keys(kept.where(on_dates), changed, GRAPH_DAY, batch.size))
+            summaries = summarize_completion(finished, rules)
+        with notifier.ledger.listed_once():
+            ledger = completed_between(notifier.ledger.read(), batch.start, batch.end, rules.zone)
+            notices = notifier.batch_of(unannounced(summaries, notifier.graphs(), ledger, datetime.now(timezone.utc), rules))
+            notifier.send(notices)
+            notifier.record(notices)
 
-    return [for_each_batch(summarize_completion(successes, rules), announce, options, "update")]
+    if rules.distinct_tasks:
+        state = successes.groupBy(*TASK_OF_DAY).agg(F.max("completed_time").alias("completed_time"))
+    else:
+        state = summarize_completion(successes, rules)
+    return [for_each_batch(state, announce, options, "update")]

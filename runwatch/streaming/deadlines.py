@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runwatch import schemas
 from runwatch.config import FailureRules, Scope
 from runwatch.functions.times import micros, micros_between, to_millisecond
-from runwatch.operators.ordered import min_before, with_running
 from runwatch.operators.runs import failed_runs, having
 from runwatch.storage.tables import KeyedTable
 from runwatch.streaming.memory import EventMemory
@@ -39,7 +38,7 @@ class AlertDeadlineMonitor:
         deadline: timedelta = timedelta(hours=12),
         scope: Scope = FailureRules.scope,
     ):
-        self.events = EventMemory(spark, f"{path}/events", EVENTS, "time")
+        self.events = EventMemory(spark, f"{path}/events", EVENTS, ["query_id"], "time")
         key = ["query_id", "completed_time"]
         self.deadlines = KeyedTable(spark, f"{path}/deadlines", DEADLINES, key)
         self.deadline = deadline
@@ -61,14 +60,17 @@ class AlertDeadlineMonitor:
             .groupBy(*EVENTS.names)
             .agg(F.bool_or("is_new").alias("is_new"))
         )
-        # Going back in time, a run follows the entries at or after it, so no pairs are formed.
+        # Time is cut into periods of one deadline, and an entry also appears in the period before its own.
+        # Going back in time within a period, a run then follows the entries it can match, without pairs.
+        period = F.floor(F.unix_micros("time") / micros(self.deadline))
+        periods = F.when(F.col("is_run"), F.array(period)).otherwise(F.array(period, period - 1))
+        later = Window.partitionBy("query_id", "period").orderBy(F.desc("time"), "is_run")
         entry_time = F.when(~F.col("is_run"), F.col("time"))
-        timeline = with_running(
-            known,
-            ["query_id"],
-            [F.desc("time"), "is_run"],
-            next_entry=min_before(entry_time),
-            next_new_entry=min_before(F.when(F.col("is_new"), entry_time)),
+        timeline = known.withColumn("period", F.explode(periods)).withColumns(
+            {
+                "next_entry": F.min(entry_time).over(later),
+                "next_new_entry": F.min(F.when(F.col("is_new"), entry_time)).over(later),
+            }
         )
 
         def in_time(entry: str) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runwatch import schemas
 from runwatch.functions.states import is_failure, is_finished, is_success
-from runwatch.operators.joins import lookup
+from runwatch.operators.joins import lookup, narrow_to_keys
 from runwatch.operators.runs import having
 from runwatch.schemas import TASK
-from runwatch.storage.scratch import snapshot
+from runwatch.storage.scratch import measured_snapshot, snapshot
 from runwatch.storage.tables import KeyedTable, StoredTable
 from runwatch.streaming.runner import StreamOptions, for_each_batch
 
@@ -30,46 +30,49 @@ class TaskHealthMonitor:
 
     A late success can close any part of the open failures, so their times must be remembered. A
     busy task that keeps failing has any number of them, so they are rows of a table and not a list
-    in one task's state.
+    in one task's state. A batch only adds to that table, and closed failures leave it when it is folded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.health = KeyedTable(spark, f"{path}/health", TASK_HEALTH, TASK)
-        self.open_failures = StoredTable(spark, f"{path}/open_failures", OPEN_FAILURES)
+        self.failures = StoredTable(spark, f"{path}/open_failures", OPEN_FAILURES)
 
     def start(self, runs: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
         outcomes = having(runs.where(is_finished()), "completed_time")
         return [for_each_batch(outcomes.select(*TASK, "state", "completed_time"), self.apply, options)]
 
     def apply(self, outcomes: DataFrame, label: str) -> None:
-        """Update the tasks that ``outcomes`` mention."""
+        """Update the tasks that ``outcomes`` mention. No row of another task is shuffled or written."""
         times = {"last_success_time": is_success(), "last_failure_time": is_failure()}
-        arrived = outcomes.select(
-            *TASK,
-            *[F.when(sort, F.col("completed_time")).alias(name) for name, sort in times.items()],
-            F.lit(True).alias("changed"),
-        )
+        latest = [F.max(F.when(sort, F.col("completed_time"))).alias(name) for name, sort in times.items()]
+        arrived, batch = measured_snapshot(outcomes.groupBy(*TASK).agg(*latest), size=F.count("*"))
+
+        def of_arrived(stored: DataFrame) -> DataFrame:
+            return narrow_to_keys(stored, arrived, TASK, batch.size)
+
         changed = snapshot(
-            arrived.unionByName(self.health.read(), allowMissingColumns=True)
+            arrived.withColumn("changed", F.lit(True))
+            .unionByName(self.health.read_keys(of_arrived), allowMissingColumns=True)
             .groupBy(*TASK)
             .agg(*[F.max(name).alias(name) for name in (*times, "changed")])
             .where("changed")
         )
-
-        failures = outcomes.where(is_failure()).select(*OPEN_FAILURES.names)
-        last_success = F.col("last_success_time")
-        still_open = (
-            lookup(failures.union(self.open_failures.read()), changed, TASK, "left")
-            .where(last_success.isNull() | (F.col("completed_time") > last_success))
-            .select(*OPEN_FAILURES.names)
-            .distinct()
-        )
-        self.open_failures.replace(still_open, label)
-
-        counts = self.open_failures.read().groupBy(*TASK).agg(F.count("*").alias("open_failures"))
-        health = F.when(F.col("open_failures") > 0, "FAILING").otherwise("HEALTHY")
-        updated = changed.join(counts, TASK, "left").fillna({"open_failures": 0})
-        self.health.upsert(updated.withColumn("health", health), label)
+        with self.failures.listed_once():
+            self.failures.append(_still_open(outcomes.where(is_failure()), changed), label)
+            open_failures = _still_open(of_arrived(self.failures.read()), changed)
+            counts = open_failures.groupBy(*TASK).agg(F.count("*").alias("open_failures"))
+            health = F.when(F.col("open_failures") > 0, "FAILING").otherwise("HEALTHY")
+            updated = changed.join(counts, TASK, "left").fillna({"open_failures": 0})
+            self.health.upsert(updated.withColumn("health", health), label)
+            if self.failures.live_writes() > self.health.fold_after:
+                self.failures.replace(_still_open(self.failures.read(), self.health.read()), f"{label}.folded")
 
     def read(self) -> DataFrame:
         return self.health.read()
+
+
+def _still_open(failures: DataFrame, health: DataFrame) -> DataFrame:
+    """The different failures of the tasks in ``health`` that came after their task's last success."""
+    last_success = F.col("last_success_time")
+    after_success = last_success.isNull() | (F.col("completed_time") > last_success)
+    return lookup(failures, health, TASK).where(after_success).select(*OPEN_FAILURES.names).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,29 +12,33 @@ from pyspark.sql.types import StructType
 
 from runwatch import schemas
 from runwatch.functions.times import DAY, utc_date
-from runwatch.storage.tables import StoredTable
+from runwatch.operators.joins import narrow_to_keys
+from runwatch.storage.scratch import measured_snapshot
+from runwatch.storage.tables import PartitionedTable
 
 
 class EventMemory:
-    """Every event that a stream has seen, from which a batch recalls those near its own.
+    """Every event that a stream has seen, from which a batch recalls those with its keys and near its times.
 
-    Without a watermark the state store would hold and checkpoint all of history. Here an old event
-    costs nothing until a batch touches its date: files are written in order of arrival, so their
-    Parquet statistics rule out nearly all the others.
+    The events are stored by day. An old one costs nothing until a batch touches its date, and even then
+    it is only scanned, unless it has one of the batch's keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
-        self.table = StoredTable(spark, path, schemas.declare(schema, day_number=schemas.INT))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], time_column: str):
+        self.table = PartitionedTable(spark, path, schemas.declare(schema, day=schemas.DATE), "day")
+        self.key = key
         self.time_column = time_column
 
-    def add_and_recall(
-        self, events: DataFrame, label: str, reach: timedelta = timedelta()
-    ) -> DataFrame:
-        """Store ``events``, and return them (``is_new``) with the earlier ones within ``reach``."""
-        self.table.append(events.withColumn("day_number", F.unix_date(utc_date(self.time_column))), label)
-        new = self.table.read(lambda other: other == label)
+    def add_and_recall(self, events: DataFrame, label: str, reach: timedelta) -> DataFrame:
+        """Store ``events``, and return them (``is_new``) with the earlier ones within ``reach``.
+
+        A batch that is replayed also recalls its own events, so callers must not mind repeats.
+        """
+        new, batch = measured_snapshot(
+            events.withColumn("day", utc_date(self.time_column)), size=F.count("*"), days=F.collect_set("day")
+        )
         margin = math.ceil(reach / DAY)
-        touched = new.agg(F.collect_set("day_number")).first()[0]
-        near = {number + offset for number in touched for offset in range(-margin, margin + 1)}
-        earlier = self.table.read(lambda other: other != label).where(F.col("day_number").isin(near))
+        near = {day + offset * DAY for day in batch.days for offset in range(-margin, margin + 1)}
+        earlier = narrow_to_keys(self.table.read_partitions(near), new, self.key, batch.size)
+        self.table.append(new, label)
         return new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))

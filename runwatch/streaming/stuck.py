@@ -11,60 +11,45 @@ from pyspark.sql.streaming import StreamingQuery
 from runwatch import schemas
 from runwatch.functions.states import has_state
 from runwatch.functions.times import micros, micros_between
-from runwatch.operators.joins import lookup
 from runwatch.operators.runs import having
 from runwatch.schemas import RUN
 from runwatch.storage.tables import KeyedTable
-from runwatch.streaming.memory import EventMemory
-from runwatch.streaming.runner import StreamOptions, for_each_batch
+from runwatch.streaming.runner import StreamOptions, write_to_table
 
-SIGHTINGS = schemas.declare(
+FINDINGS = schemas.declare(
     schemas.TASK_COLUMNS,
     scheduled_time=schemas.INSTANT,
     started_time=schemas.INSTANT,
     completed_time=schemas.INSTANT,
+    finding=schemas.TEXT,
 )
-FINDINGS = schemas.declare(SIGHTINGS, finding=schemas.TEXT)
 
 
 class StuckRunMonitor:
     """Keeps the runs seen executing that are 'unfinished', or 'overran' the ``limit``.
 
     A completion revises or withdraws a finding however late it arrives, and it may also arrive
-    before the row that shows the run executing.
+    before the row that shows the run executing. So the state keeps two times for every run, and a
+    batch touches only those of its own runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, limit: timedelta = timedelta(hours=1)):
-        self.sightings = EventMemory(spark, f"{path}/sightings", SIGHTINGS, "scheduled_time")
         self.findings = KeyedTable(spark, f"{path}/findings", FINDINGS, RUN)
         self.limit = limit
 
     def start(self, runs: DataFrame, options: StreamOptions) -> list[StreamingQuery]:
         started = F.when(has_state("EXECUTING"), F.col("query_start_time"))
-        sightings = runs.select(*RUN, started.alias("started_time"), "completed_time").where(
-            F.isnotnull("started_time") | F.isnotnull("completed_time")
-        )
-        return [for_each_batch(sightings, self.apply, options)]
-
-    def apply(self, sightings: DataFrame, label: str) -> None:
-        """Revise the findings of the runs that ``sightings`` mention, from all that is known of them."""
-        known = self.sightings.add_and_recall(sightings, label)
-        started = having(known, "started_time").select(*RUN).distinct()
         finding = F.when(F.isnull("completed_time"), "unfinished").when(
             micros_between("started_time", "completed_time") > micros(self.limit), "overran"
         )
         revised = (
-            lookup(known, started, RUN, "left_semi")
+            runs.where(started.isNotNull() | F.isnotnull("completed_time"))
             .groupBy(*RUN)
-            .agg(
-                F.min("started_time").alias("started_time"),
-                F.min("completed_time").alias("completed_time"),
-                F.bool_or("is_new").alias("changed"),
-            )
-            .where("changed")
+            .agg(F.min(started).alias("started_time"), F.min("completed_time").alias("completed_time"))
+            .where(F.isnotnull("started_time"))
             .withColumn("finding", finding)
         )
-        self.findings.upsert(revised, label)
+        return [write_to_table(revised, self.findings, options, "update")]
 
     def read(self) -> DataFrame:
         return having(self.findings.read(), "finding")

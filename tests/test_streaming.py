@@ -17,9 +17,9 @@ from runwatch.config import CompletionRules
 from runwatch.functions.times import DAY, HOUR
 from runwatch.plans import streams
 from runwatch.sources.tables import DataFolder
-from runwatch.streaming.alerts import start_failure_alerts
+from runwatch.streaming.alerts import new_alerts, start_failure_alerts
 from runwatch.streaming.completion import start_completion_notices
-from runwatch.streaming.deadlines import AlertDeadlineMonitor
+from runwatch.streaming.deadlines import EVENTS, AlertDeadlineMonitor
 from runwatch.streaming.dedup import FailureDeduplicator
 from runwatch.streaming.deliveries import DeliveryTracker
 from runwatch.streaming.health import TaskHealthMonitor
@@ -27,8 +27,20 @@ from runwatch.streaming.rates import FailureRateMonitor
 from runwatch.streaming.replay import Feed, replay
 from runwatch.streaming.runner import StreamOptions, await_all, read_file_stream
 from runwatch.streaming.stuck import StuckRunMonitor
-from tests.builders import NOON, arrow_table, completion_job, failure_job, run, successes, utc, write_table
+from tests.builders import (
+    NOON,
+    arrow_table,
+    completion_job,
+    failure_job,
+    frame,
+    history,
+    run,
+    successes,
+    utc,
+    write_table,
+)
 from tests.comparison import ask_duckdb, assert_equals_sql, records, values
+from tests.measures import work_of
 
 
 class Inbox:
@@ -106,6 +118,58 @@ def test_a_stream_can_count_different_tasks(spark, tmp_path):
     assert values(notifier.ledger.read(), "count_task") == [8]
 
 
+def test_a_stream_counts_very_many_different_tasks_exactly(spark, tmp_path):
+    runs = successes("graph", 20_000)
+    notifier = completion_job(spark, tmp_path, runs[:1], CompletionRules(distinct_tasks=True, expected=20_000))
+    inbox = Inbox(spark, tmp_path, partial(start_completion_notices, notifier=notifier))
+    inbox.deliver(*runs[1:])
+    assert notifier.outbox.commits() == []
+    inbox.deliver(*runs[:5])
+    assert values(notifier.ledger.read(), "count_task") == [20_000]
+
+
+def test_a_batch_of_alerts_shuffles_nothing_of_a_long_ledger(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    notifier = failure_job(spark, tmp_path, [])
+    old = frame(spark, schemas.FAILURE_LEDGER, [{"query_id": f"q{n}", "completed_time": NOON} for n in range(3000)])
+    for label in ("poll-earlier", "stream-earlier"):
+        notifier.ledger.append(old, label)
+    with work_of(spark) as work:
+        assert new_alerts(history(spark, [run(query_id="q1"), run(query_id="new")]), notifier, NOON).size == 1
+    assert 0 < work.shuffled < 50
+
+
+def test_a_one_row_batch_of_health_touches_only_its_task(spark, tmp_path):
+    job = TaskHealthMonitor(spark, str(tmp_path))
+    job.health.fold_after = 2
+    job.apply(history(spark, [run(f"TSK_{n}") for n in range(2000)]), "many")
+    with work_of(spark) as work:
+        job.apply(history(spark, [run("TSK_7", at=NOON + HOUR)]), "one")
+    assert work.shuffled < 50 and work.written == 2
+
+    job.apply(history(spark, [run("TSK_7", "SUCCEEDED", NOON)]), "folding")
+    assert values(job.read().where("name = 'TSK_7'"), "open_failures") == [1]
+    assert job.failures.live_writes() == 1 and job.failures.read().count() == 2000
+
+
+def test_a_one_row_batch_of_deadlines_touches_only_its_id_and_days(spark, tmp_path):
+    job = AlertDeadlineMonitor(spark, str(tmp_path))
+    job.apply(frame(spark, EVENTS, [(f"q{n}", NOON - n % 10 * DAY, True) for n in range(2000)]), "many")
+    with work_of(spark) as work:
+        job.apply(frame(spark, EVENTS, [("q0", NOON + 12 * HOUR, False)]), "one")
+    assert work.read < 500 and work.shuffled < 50 and work.written == 2
+    assert values(job.read().where("NOT deadline_missed"), "query_id") == ["q0"]
+
+
+def test_a_one_row_batch_of_stuck_runs_touches_only_its_run(spark, tmp_path):
+    job = StuckRunMonitor(spark, str(tmp_path / "job"))
+    inbox = Inbox(spark, tmp_path, job.start)
+    inbox.deliver(*[run(f"TSK_{n}", "EXECUTING", None) for n in range(2000)])
+    (query,) = inbox.deliver(run("TSK_7", "SUCCEEDED"))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert job.findings.read(lambda label: label.endswith("-1")).count() == 1 and job.read().count() == 1999
+
+
 def test_streamed_notices_are_those_with_enough_successes_in_the_end(spark, messy_folder):
     sql = "SELECT root_task_id, local_date, day, count(*) AS n FROM unannounced GROUP BY ALL HAVING n >= 8"
     final_counts = {(*list(row.values())[:3],): row["n"] for row in ask_duckdb(messy_folder, sql)}
