@@ -252,8 +252,11 @@ def _fit_field(chunks: list[_Tokens], tags: list[np.ndarray]) -> ToxicityModel:
 
 
 def _summaries(tokens: _Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, the log of its expected toxic words, and the log of its length in hundreds of words."""
-    expected = np.bincount(tokens.texts, marginals, len(tokens.counts))
+    """Per text: 1, the log of its toxic words, and the log of its length in hundreds of words.
+
+    Marginals are squared, or the slight doubt about every harmless word would add up in a long text.
+    """
+    expected = np.bincount(tokens.texts, marginals**2, len(tokens.counts))
     return np.column_stack([np.ones(len(expected)), np.log(expected + 0.05), np.log1p(tokens.counts / 100)])
 
 
