@@ -148,11 +148,14 @@ class SuffixIndex:
 
     def _side_by_side(self, tables: list[DataFrame]) -> DataFrame:
         """The rows of all ``tables`` with each route in one task. Equal buckets need no exchange for that."""
-        return reduce(DataFrame.unionByName, tables).repartition(self.buckets, "route")
+        # Spark pairs up the buckets of a union only if its inputs are projections that name the key alike.
+        renamed = [table.withColumnRenamed("route", "lane") for table in tables]
+        return reduce(DataFrame.unionByName, renamed).repartition(self.buckets, "lane").withColumnRenamed("lane", "route")
 
     def _write(self, suffixes: DataFrame, batches: int) -> Level:
         level = Level(batches, f"suffix_level_{uuid.uuid4().hex}", Scratch(self.spark))
         writer = suffixes.write.bucketBy(self.buckets, "route").sortBy(*_ORDER)
+        writer = writer.option("parquet.enable.dictionary", "false")
         writer.saveAsTable(level.table, format="parquet", path=level.files.new_path())
         return level
 
