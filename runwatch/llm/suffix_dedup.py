@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.arrays import ranges, true_runs
+from runwatch.llm.arrays import offsets, ranges, true_runs
 from runwatch.llm.columns import DOCUMENT, document_key, or_empty
 from runwatch.llm.suffix_index import SuffixIndex
 from runwatch.llm.tasks import Columns, map_batches, text_chunks
@@ -32,7 +32,8 @@ def remove_repeats(docs: DataFrame, width: int = 100, batches: int = 4, max_run:
     """
     with SuffixIndex(docs.sparkSession, width, max_run=max_run) as index:
         runs = reduce(DataFrame.unionByName, [index.add(_named(docs.where(ids))) for ids in _id_ranges(docs, batches)])
-        per_document = runs.groupBy(*DOCUMENT).agg(F.listagg("runs").alias("runs"))
+        # A document's runs lie scattered over the buckets, so there is nothing to combine before the shuffle.
+        per_document = runs.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
         firsts = written_snapshot(map_batches(per_document, _join_runs, "id long, variant int, runs binary"))
     return map_batches(
         _named(docs).join(firsts, DOCUMENT, "left").select("doc_id", "text", "runs"),
@@ -56,28 +57,25 @@ def _id_ranges(docs: DataFrame, count: int) -> list[Column]:
     return [doc_id <= cuts[0], *middle, (doc_id > cuts[-1]) | doc_id.isNull()]
 
 
-def _unpack(runs: bytes | None) -> np.ndarray:
-    return np.frombuffer(runs or b"", "<i4").reshape(-1, 2).T
-
-
 def _join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Join each document's adjacent runs, which leaves a single one for a text without repeats."""
 
-    def joined(runs: bytes) -> bytes:
-        starts, counts = _unpack(runs)
-        starts, ends = np.sort(starts), np.sort(starts + counts)
+    def joined(starts: np.ndarray, ends: np.ndarray) -> bytes:
+        starts, ends = np.sort(starts), np.sort(ends)
         apart = starts[1:] > ends[:-1]
         starts, ends = starts[np.append(True, apart)], ends[np.append(apart, True)]
-        return np.column_stack([starts, ends - starts]).tobytes()
+        return np.concatenate([starts, ends - starts], dtype="<i4").tobytes()
 
     for batch in batches:
-        yield batch["id"], batch["variant"], [joined(runs) for runs in batch["runs"].to_pylist()]
+        starts, counts = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+        own = [slice(*bounds) for bounds in pairwise(offsets(batch["runs"].value_lengths()).tolist())]
+        yield batch["id"], batch["variant"], [joined(starts[runs], starts[runs] + counts[runs]) for runs in own]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     def cut(content: bytes, runs: bytes | None) -> tuple[int, list[tuple[int, int]], bytes]:
         repeated = np.ones(max(len(content) - width + 1, 0), bool)
-        repeated[ranges(*_unpack(runs))] = False
+        repeated[ranges(*np.frombuffer(runs or b"", "<i4").reshape(2, -1))] = False
         spans: list[tuple[int, int]] = []
         for start, end in zip(*[places.tolist() for places in true_runs(repeated)]):
             if spans and start <= spans[-1][1]:

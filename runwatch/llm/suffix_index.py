@@ -33,10 +33,10 @@ from runwatch.storage.scratch import Scratch
 # Repeated fragments are dropped, and crowded heads are noticed, within so many bytes of a task's input.
 _COMBINED_BYTES = 1 << 23
 _SUFFIXES_AT_ONCE = 1500
-_RUNS_AT_ONCE = 1 << 19
 
 _ORDER = ["route", "head", "after"]
 _SUFFIX = "id long, variant int, start int, before binary, head binary, after binary, crowded boolean"
+_FOUND = "id long, variant int, start int, count int, is_new boolean, fragment binary"
 _SETTINGS = {
     # Each bucket is one sorted file, so a merge join can read it as it is.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
@@ -85,8 +85,8 @@ class SuffixIndex:
     def add(self, batch: DataFrame) -> DataFrame:
         """Index rows of ``id``, ``variant`` and ``text``, all of which count as later than earlier batches.
 
-        Returns the windows that occur here for the first time. A document has any number of rows, whose
-        ``runs`` are pairs of little-endian 32-bit numbers: a window's start and how many follow on it.
+        Returns the windows that occur here for the first time, in rows of document, ``start`` and the
+        ``count`` of consecutive such windows.
         """
         with using_settings(self.spark, _SETTINGS):
             self._merge_equal_levels()
@@ -118,25 +118,19 @@ class SuffixIndex:
             [new.withColumn("is_new", F.lit(True)), *[rows.withColumn("is_new", F.lit(False)) for rows in met]]
         )
         scan = partial(_scan_runs, width=self.width, max_run=self.max_run)
-        found = self._results.keep(
-            map_batches(
-                suffixes.sortWithinPartitions("route", "head").drop("route"),
-                scan,
-                "id long, variant int, runs binary, is_new boolean, start int, fragment binary",
-            )
-        )
+        found = self._results.keep(map_batches(suffixes.sortWithinPartitions("route", "head").drop("route"), scan, _FOUND))
         fragment = F.concat("before", "head", "after").alias("fragment")
         crowded = [
-            found.where(F.col("fragment").isNotNull()).drop("runs"),
-            *[rows.where("route < 0").select(*DOCUMENT, F.lit(False), "start", fragment) for rows in earlier],
+            found.where(F.col("fragment").isNotNull()).drop("count"),
+            *[rows.where("route < 0").select(*DOCUMENT, "start", F.lit(False), fragment) for rows in earlier],
         ]
         spread = self._results.keep(self._first_of_crowded(reduce(DataFrame.union, crowded)))
-        return found.where(F.col("runs").isNotNull()).select(*DOCUMENT, "runs").unionByName(spread)
+        return found.where(F.col("count").isNotNull()).select(*spread.columns).union(spread)
 
     def _first_of_crowded(self, fragments: DataFrame) -> DataFrame:
         offsets = F.explode(F.sequence(F.lit(0), F.length("fragment") - self.width))
         place = F.struct("is_new", *DOCUMENT, (F.col("start") + F.col("offset")).alias("start"))
-        firsts = (
+        return (
             fragments.hint("rebalance")
             .withColumn("offset", offsets)
             .groupBy(F.substring("fragment", F.col("offset") + 1, F.lit(self.width)))
@@ -144,7 +138,6 @@ class SuffixIndex:
             .where("first.is_new")
             .select("first.id", "first.variant", "first.start", F.lit(1).alias("count"))
         )
-        return map_batches(firsts, _pack_batches, "id long, variant int, runs binary")
 
     def _side_by_side(self, tables: list[DataFrame]) -> DataFrame:
         """The rows of all ``tables`` with each route in one task. Equal buckets need no exchange for that."""
@@ -220,15 +213,7 @@ def _fragments(suffixes: pa.RecordBatch) -> pa.BinaryArray:
 
 
 def _scan_runs(batches: Iterator[pa.RecordBatch], width: int, max_run: int) -> Iterator[Columns]:
-    """Rows of ``runs`` for the first windows of a bucket, and rows of ``fragment`` for its crowded heads."""
-    found: list[pa.RecordBatch] = []
-
-    def packed() -> Iterator[Columns]:
-        if found:
-            columns = _pack(pa.concat_batches(found))
-            found.clear()
-            yield *columns, *[pa.nulls(len(columns[0]))] * 3
-
+    """Rows with a ``count`` for the first windows of a bucket, and with a ``fragment`` for crowded heads."""
     for suffixes, starts in _whole_runs(batches, max_run):
         lengths = np.diff(starts, append=len(suffixes))
         is_new = suffixes["is_new"].to_numpy(zero_copy_only=False)
@@ -236,16 +221,14 @@ def _scan_runs(batches: Iterator[pa.RecordBatch], width: int, max_run: int) -> I
         crowded = np.repeat(marked | (lengths > max_run), lengths)
         if crowded.any():
             rows = suffixes.filter(crowded)
-            yield rows["id"], rows["variant"], pa.nulls(len(rows)), rows["is_new"], rows["start"], _fragments(rows)
+            yield *rows.select([*DOCUMENT, "start"]).columns, pa.nulls(len(rows)), rows["is_new"], _fragments(rows)
 
         alone = np.repeat(lengths == 1, lengths)
-        rows = suffixes.filter(alone & is_new & ~crowded)
-        found.append(_runs_of(rows, 0, pc.binary_length(_fragments(rows)).to_numpy() - width + 1))
-        shared = ~alone & ~crowded
-        found += _compare(suffixes.filter(shared), np.repeat(starts, lengths)[shared], width)
-        if sum(map(len, found)) > _RUNS_AT_ONCE:
-            yield from packed()
-    yield from packed()
+        rows, shared = suffixes.filter(alone & is_new & ~crowded), ~alone & ~crowded
+        unmatched = _runs_of(rows, 0, pc.binary_length(_fragments(rows)).to_numpy() - width + 1)
+        compared = _compare(suffixes.filter(shared), np.repeat(starts, lengths)[shared], width)
+        firsts = pa.concat_batches([unmatched, *compared])
+        yield *firsts.columns, pa.nulls(len(firsts)), pa.nulls(len(firsts))
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch], max_run: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -285,17 +268,3 @@ def _compare(suffixes: pa.RecordBatch, runs: np.ndarray, width: int) -> Iterator
 def _runs_of(suffixes: pa.RecordBatch, offsets: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
     starts = (suffixes["start"].to_numpy() + offsets).astype(np.int32)
     return pa.record_batch([suffixes["id"], suffixes["variant"], starts, counts.astype(np.int32)], [*DOCUMENT, "start", "count"])
-
-
-def _pack(runs: pa.RecordBatch) -> Columns:
-    """One row per document for its runs of windows."""
-    runs = runs.sort_by([(name, "ascending") for name in DOCUMENT])
-    starts = np.union1d(*[run_starts(runs[name].to_numpy()) for name in DOCUMENT])
-    pairs = np.column_stack([runs["start"].to_numpy(), runs["count"].to_numpy()]).astype("<i4")
-    bounds = (8 * np.append(starts, len(runs))).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(pairs.tobytes())])
-    return *runs.select(DOCUMENT).take(starts).columns, packed
-
-
-def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return map(_pack, batches)
