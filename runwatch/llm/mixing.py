@@ -24,9 +24,6 @@ MAX_RATE = 3.0
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-6
 
-# A cell's documents are put in order in slices of about this many.
-DOCUMENTS_PER_SLICE = 20_000
-
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] | DataFrame, max_rate: float = MAX_RATE, seed: int = 0
@@ -140,11 +137,11 @@ def _round(rated: DataFrame, groups: Sequence[str], seed: int) -> DataFrame:
     """Round rates to ``copies``, so that each cell misses its tokens by half a document at most.
 
     All get the whole part of their rate. In a seeded random order, documents then get one more copy
-    until the fractional part is used up. The order is cut into slices by its leading bits, and one
-    row per slice carries the running sum, so a large cell is spread over many tasks.
+    until the fractional part is used up. The order is cut into as many slices as a slice has documents,
+    and one row per slice carries the running sum, so a large cell is spread over many tasks.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) / float(1 << 53)
-    slices = F.ceil(F.col("documents") / DOCUMENTS_PER_SLICE)
+    slices = F.ceil(F.sqrt("documents"))
     drawn = rated.withColumns({"draw": draw, "slice": F.floor(draw * slices)})
 
     earlier = F.sum("slice_size").over(Window.partitionBy(*groups).orderBy("slice")) - F.col("slice_size")

@@ -41,11 +41,10 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
     ]
 
 
-def test_a_hot_source_in_many_slices_gets_the_same_copies(spark, monkeypatch):
+def test_a_hot_source_meets_its_target_with_the_same_copies_in_any_partitioning(spark):
     docs = corpus(spark, a=30, b=3000, c=400, d=700)
     whole = mix_sources(docs, [5, 2, 1])
     assert_targets_are_met(whole)
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_SLICE", 50)
     assert values(mix_sources(docs.repartition(3), [5, 2, 1]), "doc_id", "copies") == values(whole, "doc_id", "copies")
 
 
@@ -58,7 +57,8 @@ def test_a_source_without_a_weight_is_left_out(spark):
 
 def test_two_sets_of_targets_give_rates_that_are_products(spark):
     sizes = {("a", "x"): 400, ("a", "y"): 200, ("b", "x"): 200, ("b", "y"): 200}
-    sized = frame(spark, "doc_id long, source string, lang string, size long", [(0, *cell, n) for cell, n in sizes.items()])
+    rows = [(0, *cell, size) for cell, size in sizes.items()]
+    sized = frame(spark, "doc_id long, source string, lang string, size long", rows)
     targets = {
         "source": frame(spark, "source string, target double", [("a", 500.0), ("b", 500.0)]),
         "lang": frame(spark, "lang string, target double", [("x", 400.0)]),
