@@ -51,7 +51,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """For items that are one ``text``: the last sentence as ``answer``, and the rest as ``question``."""
     text = F.regexp_replace(or_empty("text"), r"\s+$", "")
     question = F.regexp_extract(text, r"(?s)^.*(?:[.?!:]\s|\n)", 0)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def find_leaks(

@@ -18,7 +18,9 @@ FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaptio
 # Blocks that lay out a page.
 CONTAINERS = frozenset("div section article main header hgroup table thead tbody tfoot td th center details".split())
 # Elements whose text is never part of an article.
-FURNITURE = frozenset("nav aside footer menu dialog button select label fieldset svg template object audio video".split())
+FURNITURE = frozenset(
+    "nav aside footer menu dialog button select label fieldset svg template object audio video".split()
+)
 # Elements whose content is not markup, and not text of the page either.
 RAW = frozenset("script style title textarea noscript iframe noembed noframes".split())
 

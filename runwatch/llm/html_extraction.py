@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -58,7 +58,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
         merged = scratch.keep(map_batches(pages.select("host", "html"), _merge_pages, _FEATURES))
         count, length = F.col("count"), F.pmod("key", F.lit(1 << _LENGTH_BITS))
 
-        def per_node(features: str):
+        def per_node(features: str) -> GroupedData:
             counted = merged.select("host", "node", F.explode(features)).groupBy("host", "node", "key")
             return counted.agg(F.sum("value").alias("count")).groupBy("host", "node")
 
@@ -116,7 +116,8 @@ def _overlay(tree: dict[int, _Overlay], page: Page) -> None:
 
 
 def _fingerprint(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) >> _LENGTH_BITS + 1 << _LENGTH_BITS | min(len(text), (1 << _LENGTH_BITS) - 1)
+    digest = xxh3_64_intdigest(text.encode()) >> (_LENGTH_BITS + 1)
+    return (digest << _LENGTH_BITS) | min(len(text), (1 << _LENGTH_BITS) - 1)
 
 
 def _weigh_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -14,6 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +89,14 @@ def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Languag
     sums = (
         map_batches(weights, partial(_bundle_languages, dimensions=dimensions), "lang string, part array<double>")
         .groupBy("lang")
-        .agg(F.collect_list("part").alias("parts"))
-        .select("lang", F.reduce("parts", F.array_repeat(F.lit(0.0), dimensions), _add).alias("prototype"))
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("prototype"))
         .orderBy("lang")
         .limit(MAX_LANGUAGES + 1)
         .toArrow()
     )
     if len(sums) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
-    prototypes = sums["prototype"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    prototypes = sums["prototype"].combine_chunks().flatten().to_numpy().round().reshape(-1, dimensions)
     return LanguageProfiles(sums["lang"].to_pylist(), prototypes / np.linalg.norm(prototypes, axis=1)[:, None])
 
 
@@ -172,7 +173,3 @@ def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Ite
         for name, part in zip(names, bundle(labels.indices.to_numpy(), grams, len(names), dimensions, weights)):
             parts[name] = parts.get(name, 0) + part
     yield list(parts), list(parts.values())
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)

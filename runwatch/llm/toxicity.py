@@ -164,7 +164,7 @@ def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> tuple[p
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    toxic, clean = (labels.where(F.col("toxic") == label).orderBy("draw").limit(bounds.documents) for label in (True, False))
+    toxic, clean = (labels.where(sort).orderBy("draw").limit(bounds.documents) for sort in ("toxic", "NOT toxic"))
     characters = F.sum(F.length(or_empty("text"))).over(Window.partitionBy("toxic").orderBy("draw", "text"))
     copy_number = F.row_number().over(Window.partitionBy("toxic", F.xxhash64("text")).orderBy("draw"))
     sample = (

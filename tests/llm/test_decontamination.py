@@ -36,9 +36,10 @@ def test_wand_retrieves_exactly_what_exhaustive_scoring_does(threshold):
 
     numbers, asked = np.nonzero(queries)
     asked = index.term_numbers(asked.astype(np.uint64))
-    found = {(query, entry): score for query, entry, score in index.search(numbers[asked >= 0], asked[asked >= 0], threshold)}
+    found = {match[:2]: match[2] for match in index.search(numbers[asked >= 0], asked[asked >= 0], threshold)}
     scores = queries @ impacts.T
-    assert found and found == pytest.approx({pair: scores[pair] for pair in zip(*np.nonzero(scores >= threshold - 1e-9))})
+    expected = {pair: scores[pair] for pair in zip(*np.nonzero(scores >= threshold - 1e-9))}
+    assert found and found == pytest.approx(expected)
 
 
 def test_impacts_are_shares_of_the_bm25_score(spark):

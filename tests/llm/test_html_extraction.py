@@ -60,7 +60,7 @@ def assert_extracted(spark, pages: list[tuple], **settings) -> None:
         ("<p>a &amp;lt; b&nbsp;&#x1F600; \n c</p><p> </p><P>d<b>e</b><br>f", "a &lt; b 😀 c\n\nde f"),
         ('<title>t</title><script>x="</p><p>"</script><style>p{}</STYLE ><!-- <p>no --><p>yes', "yes"),
         ('<p title="a > b">1 < 2 <3</p></div></li>', "1 < 2 <3"),
-        ("<article>before<p>in</p>after<ul><li>a<li>b<ol><li>c</ol></ul></article>", "before\n\nin\n\nafter\n\na\n\nb\n\nc"),
+        ("<article>a<p>b</p>c<ul><li>d<li>e<ol><li>f</ol></ul></article>", "\n\n".join("abcdef")),
         ("<nav>n</nav><p>text</p><p hidden>h</p><form><p>f</form><aside>s</aside><footer>f", "text"),
         ("<p>kept <a href='/x'>link</a><p>cut off <a href='", "kept link\n\ncut off"),
         ("<script>never closed <p>text", ""),

@@ -47,7 +47,11 @@ def test_the_base_rules_at_their_limits(spark):
 
 def test_a_large_bad_host_loses_its_good_pages_but_a_small_one_is_spared(spark):
     hosts = {f"site{n}": (40, 2 + n % 5) for n in range(30)} | {"spam": (40, 36), "tiny": (3, 2), None: (20, 19)}
-    rows = [(n, "short" if n < bad else prose(n, 60), None, host) for host, (size, bad) in hosts.items() for n in range(size)]
+    rows = [
+        (n, "short" if n < bad else prose(n, 60), None, host)
+        for host, (size, bad) in hosts.items()
+        for n in range(size)
+    ]
     judged = judge_documents(documents(spark, rows), "source")
     assert set(values(judged.where("NOT base_failed AND NOT kept"), "host")) == {"spam"}
     assert judged.where("kept AND (base_failed OR host = 'spam')").isEmpty()

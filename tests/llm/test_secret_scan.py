@@ -31,7 +31,8 @@ def brute_force(text: str) -> list[tuple[str, int, int]]:
 
 def test_patterns_equal_brute_force(scanner):
     chance = random.Random(0)
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "AB12CD34", "0a1b2c", "f" * 17]
+    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+    pieces += ["AKIA", "AB12CD34", "0a1b2c", "f" * 17]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(3000)]
     found = [[span[:3] for span in spans if span[0] != "random"] for spans in scanner.spans(texts)]
     assert found == [brute_force(text) for text in texts]
@@ -40,7 +41,7 @@ def test_patterns_equal_brute_force(scanner):
 
 def test_unannounced_keys_are_found_by_their_randomness(scanner):
     chance = random.Random(1)
-    keys = [encode(chance.randbytes(30)).decode() for encode in (base64.b64encode, base64.b32encode) for _ in range(300)]
+    keys = [encode(chance.randbytes(30)).decode() for encode in [base64.b64encode, base64.b32encode] * 300]
     found = scanner.spans([f"é see {key} here" for key in keys])
     assert sum([span[:3] for span in spans] == [("random", 6, 6 + len(key))] for key, spans in zip(keys, found)) >= 594
 
@@ -73,4 +74,5 @@ def test_report_on_sample_data(spark, medium_folder):
         listed = ",".join(":".join(map(str, span)) for span in brute_force(row["text"]))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
-    assert values(secret_spans(spark, medium_folder), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected
+    found = secret_spans(spark, medium_folder)
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected

@@ -50,7 +50,9 @@ def test_sorted_and_lopsided_input_is_shuffled_uniformly(spark):
 
 
 def test_the_seed_decides_the_order(spark):
-    first, again, other = (values(shuffle_into_shards(spark.range(99), 4, seed), "id", "shard", "slot") for seed in (1, 1, -2))
+    first, again, other = (
+        values(shuffle_into_shards(spark.range(99), 4, seed), "id", "shard", "slot") for seed in (1, 1, -2)
+    )
     assert first == again != other
 
 

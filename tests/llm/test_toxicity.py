@@ -90,7 +90,9 @@ def test_a_small_bound_on_the_sample_still_teaches(spark):
     assert (small.tag([f"{prose(-1, 30)} {insult}" for insult in INSULTS])[0] >= 0.5).all()
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 0), (5, None), (None, 1)], [(0, 1), (5, 1)], [(0, 1), (5, 1), (5, 0), (6, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(3, 0), (5, None), (None, 1)], [(0, 1), (5, 1)], [(0, 1), (5, 1), (5, 0), (6, 0)]]
+)
 def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_toxic(docs, train_on_documents(docs, frame(spark, "doc_id long, toxic int", labels)))
