@@ -214,9 +214,8 @@ def _history_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _failure_notifier(spark: SparkSession, args: Namespace) -> FailureNotifier:
-    rules = _from_args(FailureRules, args, scope=_scope(args), teams=_teams(args))
-    locations = _from_args(FailureLocations, args, dialect=_from_args(CsvDialect, args))
-    return FailureNotifier(spark, locations, rules, args.file_per_message)
+    rules = _from_args(FailureRules, args, scope=_scope(args), teams=_teams(args), dialect=_from_args(CsvDialect, args))
+    return FailureNotifier(spark, _from_args(FailureLocations, args), rules, args.file_per_message)
 
 
 def _completion_notifier(spark: SparkSession, args: Namespace) -> CompletionNotifier:

@@ -54,6 +54,7 @@ class FailureRules:
             recorded null id silences every later alert.
         null_text: What a message shows for a missing value; ``None`` gives a JSON null.
         random_ids: Give each message a random id. A relay then cannot recognise one that is resent.
+        dialect: How to read the mapping, if it is kept as CSV files.
     """
 
     zone: str = BUSINESS_ZONE
@@ -65,6 +66,7 @@ class FailureRules:
     null_safe_ids: bool = True
     null_text: str | None = "null"
     random_ids: bool = False
+    dialect: CsvDialect = CsvDialect()
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,6 @@ class FailureLocations:
     outbox: str
     quarantine: str
     mapping_format: str = "parquet"
-    dialect: CsvDialect = CsvDialect()
 
 
 @dataclass(frozen=True)

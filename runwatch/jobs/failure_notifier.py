@@ -75,7 +75,7 @@ class FailureNotifier:
 
     def sheet(self) -> DataFrame:
         """The mapping as it is now. It is edited by hand, so every run reads it afresh."""
-        return read_sheet(self.spark, self.locations.mapping, self.locations.mapping_format, self.locations.dialect)
+        return read_sheet(self.spark, self.locations.mapping, self.locations.mapping_format, self.rules.dialect)
 
     def routes(self) -> DataFrame:
         return read_table(self.spark, self.locations.routes, schemas.TEAM_ROUTES)

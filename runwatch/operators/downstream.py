@@ -50,11 +50,10 @@ def _sum_subtrees(forest: DataFrame, links: DataFrame, scratch: Scratch) -> tupl
     """
     tops = forest.where("parent IS NULL").selectExpr("node AS target")
     exits = lookup(links, tops, ["target"], "left_semi").selectExpr("source", "target", "0L", "1", "array()", "array()")
-    parts = forest.selectExpr("node", "NULL AS exit", "1L AS size", "0 AS hops", "coalesce(marks, array()) AS own_marks", "array() AS marks")
-    parts = parts.union(exits)
-    climbers = forest.selectExpr(
-        "node", "coalesce(parent, node) AS ancestor", "parent IS NOT NULL AS is_exact"
-    )
+    parts = forest.selectExpr(
+        "node", "NULL AS exit", "1L AS size", "0 AS hops", "coalesce(marks, array()) AS own_marks", "array() AS marks"
+    ).union(exits)
+    climbers = forest.selectExpr("node", "coalesce(parent, node) AS ancestor", "parent IS NOT NULL AS is_exact")
     stride, climbing = 1, None
     while (still_climbing := climbers.where("is_exact").count()) not in (0, climbing):
         handed_up = lookup(parts, climbers.where("is_exact"), ["node"]).selectExpr(

@@ -135,8 +135,8 @@ def _snapshot_together(
 
 
 def _two_step_paths(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    joined = lookup(links.withColumnRenamed("target", "via"), links.withColumnRenamed("source", "via"), [*within, "via"])
-    return joined.where("source != target").select(*within, "source", "target")
+    entering, leaving = (links.withColumnRenamed(end, "via") for end in ("target", "source"))
+    return lookup(entering, leaving, [*within, "via"]).where("source != target").select(*within, "source", "target")
 
 
 def follow_chains(starts: DataFrame, links: DataFrame, within: Sequence[str]) -> DataFrame:

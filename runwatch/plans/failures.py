@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwatch.config import CsvDialect, FailureRules
+from runwatch.config import FailureRules
 from runwatch.functions.times import HOUR, instant
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.jobs.mapping import BROKEN_LINES, refresh_mapping
@@ -76,7 +76,6 @@ def refreshed_mapping_polls(
     spark: SparkSession,
     folder: str,
     polls: Sequence[datetime] = (AS_OF, AS_OF + 17 * HOUR),
-    dialect: CsvDialect = CsvDialect(),
     rules: FailureRules = FailureRules(),
 ) -> DataFrame:
     """Two polls, each after a refresh of the mapping from the CSV files uploaded by then."""
@@ -89,6 +88,6 @@ def refreshed_mapping_polls(
         has_arrived, label = F.col("uploaded_time") <= instant(poll), f"poll-{number}"
         files.publish(waiting.where(has_arrived), label)
         waiting = waiting.where(~has_arrived)
-        refresh_mapping(files.lines(dialect), label, mapping, broken_lines, rules.teams, dialect)
+        refresh_mapping(files.lines(rules.dialect), label, mapping, broken_lines, rules.teams, rules.dialect)
         notifier.poll(poll)
     return notifier.ledger.read(is_new).select("load_time", *ALERT_KEY)

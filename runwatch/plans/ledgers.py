@@ -34,7 +34,7 @@ def ledger_setup(spark: SparkSession, folder: str) -> DataFrame:
 def failure_ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a copy of the failure ledger with one row per run and team."""
     ledger = failure_ledger(spark, new_workspace(spark))
-    ledger.append(DataFolder(spark, folder).failure_ledger, COPY)
+    ledger.append(DataFolder(spark, folder).failure_ledger, COPY, check_widths=False)
     return compact_failure_ledger(ledger)
 
 

@@ -30,7 +30,9 @@ def new_table(spark: SparkSession, schema: StructType) -> StoredTable:
     return StoredTable(spark, new_workspace(spark), schema)
 
 
-def failure_notifier(data: DataFolder, rules: FailureRules = FailureRules(), mapping: str | None = None) -> FailureNotifier:
+def failure_notifier(
+    data: DataFolder, rules: FailureRules = FailureRules(), mapping: str | None = None
+) -> FailureNotifier:
     """The failure job with an empty outbox, a copy of the folder's ledger, and by default its sheet."""
     workspace = new_workspace(data.spark)
     locations = FailureLocations(

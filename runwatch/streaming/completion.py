@@ -52,11 +52,12 @@ def start_completion_notices(
         if rules.distinct_tasks:
             tasks.upsert(changed, label)
             on_dates = F.col("local_date").between(batch.start, batch.end)
-            finished = tasks.read_keys(lambda kept: narrow_to_keys(kept.where(on_dates), changed, GRAPH_DAY, batch.size))
-            summaries = summarize_completion(finished, rules)
+            done = tasks.read_keys(lambda kept: narrow_to_keys(kept.where(on_dates), changed, GRAPH_DAY, batch.size))
+            summaries = summarize_completion(done, rules)
+        now = datetime.now(timezone.utc)
         with notifier.ledger.listed_once():
             ledger = completed_between(notifier.ledger.read(), batch.start, batch.end, rules.zone)
-            notices = notifier.batch_of(unannounced(summaries, notifier.graphs(), ledger, datetime.now(timezone.utc), rules))
+            notices = notifier.batch_of(unannounced(summaries, notifier.graphs(), ledger, now, rules))
             notifier.send(notices)
             notifier.record(notices)
 

@@ -92,8 +92,8 @@ def test_a_clean_check_reconciles_and_one_lost_message_is_one_finding(spark, tmp
 
 def test_the_export_shows_a_message_that_was_not_written(spark, tmp_path, monkeypatch):
     twin_graphs(spark, tmp_path)
-    send = Outbox.send
-    monkeypatch.setattr(Outbox, "send", lambda outbox, rows, label: send(outbox, rows.where("root_task_id = 'b'"), label))
+    send, written = Outbox.send, "root_task_id = 'b'"
+    monkeypatch.setattr(Outbox, "send", lambda outbox, rows, label: send(outbox, rows.where(written), label))
     assert values(success_message_export(spark, str(tmp_path)), "root_task_id") == ["b"]
 
 
@@ -125,7 +125,8 @@ def test_nothing_of_a_clean_poll_is_resent(spark, tmp_path):
     files = split_json_lines(collect(spark, tmp_path, failures="outbox").read())
     quarantine = StoredTable(spark, str(tmp_path / "unrouted"), schemas.FAILURE_LEDGER)
     assert files.count() == 20
-    assert resend_lost_alerts(notifier.ledger.read(), files, notifier.routes(), notifier.outbox, quarantine, POLL).isEmpty()
+    resent = resend_lost_alerts(notifier.ledger.read(), files, notifier.routes(), notifier.outbox, quarantine, POLL)
+    assert resent.isEmpty()
 
 
 def test_notices_are_resent_where_all_of_a_graph_and_date_are_in_doubt(spark, tmp_path):

@@ -115,7 +115,9 @@ def test_unmapped_tasks_and_slips(report):
 def test_conflicting_mapping_rows(report):
     labels = [("A", "logistics"), (" a", "Logistics"), ("A", "planning"), ("B", None), ("C", "planning"), (None, "x")]
     sheet = [(name, None, label) for name, label in labels]
-    assert report("mapping_conflicts", [run("A")] * 2, team_mapping_raw=sheet) == [("A", 3, 2, 1, 2, 2), ("B", 1, 1, 1, 0, 0)]
+    assert report("mapping_conflicts", [run("A")] * 2, team_mapping_raw=sheet) == [
+        ("A", 3, 2, 1, 2, 2), ("B", 1, 1, 1, 0, 0),
+    ]
 
 
 def test_a_team_is_misrouted_only_if_none_of_its_places_fits(report):
@@ -137,14 +139,16 @@ def test_verdicts_on_recorded_notices(report):
     ]
     runs = successes("root", 8) + successes("other", 7) * 2
     assert report("success_ledger_audit", runs, ["id", "tasks_done", "verdict"], success_ledger=ledger) == [
-        (1, 8, "ok"), (2, 0, "repeat"), (3, 7, "premature"), (4, 0, "no_runs"), (5, 0, "wrong_day"), (6, 0, "incomplete"),
+        (1, 8, "ok"), (2, 0, "repeat"), (3, 7, "premature"),
+        (4, 0, "no_runs"), (5, 0, "wrong_day"), (6, 0, "incomplete"),
     ]
 
 
 def test_a_null_id_blocks_from_the_date_of_its_loading(report):
     runs = [run(query_id=query_id, at=NOON + days * DAY) for days in range(3) for query_id in ("a", "b", None)]
     task = {"database_name": "PRD_MART", "schema_name": "PLANNING", "task_name": "TSK_A"}
-    ledger = [{"query_id": "a", "load_time": at(12)}, {"query_id": "b"}, {**task, "completed_time": at(48), "load_time": at(48)}]
+    ledger = [{"query_id": "a", "load_time": at(12)}, {"query_id": "b"}]
+    ledger += [{**task, "completed_time": at(48), "load_time": at(48)}]
     assert report("ledger_null_id_impact", runs, failure_ledger=ledger) == [
         (TODAY, 3, 3, 3, False), (TODAY + DAY, 3, 2, 1, False), (TODAY + 2 * DAY, 3, 1, 0, True),
     ]
@@ -167,7 +171,8 @@ def test_reasons_for_a_missing_alert(report):
 
 
 def test_a_poll_catches_a_failure_from_its_own_instant_until_local_midnight(report):
-    schedules = {row[:2]: row[2:] for row in report("poll_hours_coverage", [run(), run(loaded_time=at(40)), run(at=None)])}
+    runs = [run(), run(loaded_time=at(40)), run(at=None)]
+    schedules = {row[:2]: row[2:] for row in report("poll_hours_coverage", runs)}
     assert len(schedules) == 276
     assert [schedules[hours] for hours in [(0, 20), (7, 19), (8, 19)]] == [(1, 0, 0.0), (1, 0, 39_600.0), (0, 1, None)]
 
@@ -201,7 +206,8 @@ def test_field_profile_tells_null_from_its_name(report):
 def test_reconciliation_counts_copies_once_per_utc_date(report):
     message = json.dumps({"messageId": "m", "dbName": "D", "schemaName": "S", "taskName": "T"})
     files = [(str(n), "failure", time, message) for n, time in enumerate([NOON, at(4) - TICK, at(4)])]
-    ledger = [{"database_name": "D", "schema_name": "S", "task_name": "T", "load_time": time} for time in (NOON, NOON, None)]
+    task = {"database_name": "D", "schema_name": "S", "task_name": "T"}
+    ledger = [{**task, "load_time": time} for time in (NOON, NOON, None)]
     assert report("ledger_outbox_reconciliation", outbox_files=files, failure_ledger=ledger) == [
         (TODAY, "T", 2, 1, "not_sent"), (TODAY + DAY, "T", 0, 1, "not_recorded"),
     ]
@@ -245,7 +251,8 @@ def test_quantiles_of_few_durations_are_exact(report):
 
 
 def test_an_incident_ends_at_a_strictly_later_success_even_days_on(report):
-    runs = [run(), run(), success(), run(at=at(30)), success(hours=100), success(hours=101), run(at=at(101)), run(at=None)]
+    runs = [run(), run(), success(), run(at=at(30)), success(hours=100)]
+    runs += [success(hours=101), run(at=at(101)), run(at=None)]
     assert report("failure_incidents", runs) == [
         ("TSK_A", NOON, at(30), 2, at(100), 360_000.0), ("TSK_A", at(101), at(101), 1, None, None),
     ]
@@ -319,8 +326,10 @@ def test_gates_fit_exactly_eight_tasks_in_scope(report):
     below = {f"{root}{n}": [root] for root, size in sizes.items() for n in range(size - 1)}
     definitions = [*tasks(**dict.fromkeys(sizes), **below), ("far", "DEV", "X", "far", None)]
     graphs = [(root, "Done", []) for root in (*sizes, "far", "nine0")]
-    found = report("watched_graph_gate_audit", (), ["root_task_id", "verdict"], task_definitions=definitions, watched_graphs=graphs)
-    assert dict(found) == {"seven": "too_few", "eight": "ok", "nine": "too_many", "far": "out_of_scope", "nine0": "not_a_root"}
+    found = report("watched_graph_gate_audit", task_definitions=definitions, watched_graphs=graphs)
+    assert {root: verdict for root, *_, verdict in found} == {
+        "seven": "too_few", "eight": "ok", "nine": "too_many", "far": "out_of_scope", "nine0": "not_a_root",
+    }
 
 
 def test_the_blast_radius_counts_a_diamond_once_and_never_the_task_itself(report):
@@ -346,7 +355,8 @@ def test_a_skip_is_traced_to_the_nearest_and_then_least_cause(data, max_folded):
 def test_the_critical_path_steps_to_a_strictly_earlier_finish(data, max_folded):
     definitions = tasks(A=None, B=["A"], C=["A"], D=["C", "B", "E", None], E=["A"])
     finishes = [("A", 0), ("B", 1), ("C", 1), ("C", 9), ("D", 2), ("E", 2)]
-    folder = data([*[success(*finish) for finish in finishes], success("E", 8, graph_run_id=None)], task_definitions=definitions)
+    runs = [*[success(*finish) for finish in finishes], success("E", 8, graph_run_id=None)]
+    folder = data(runs, task_definitions=definitions)
     paths = critical_paths(folder.history, folder.definitions, folder.graphs, max_folded=max_folded)
     assert all_but_place(paths) == [(1, ["A", "B", "D"], 3, at(2))]
 
