@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from runwatch.llm.arrays import offsets, ranges, true_runs
 from runwatch.llm.columns import DOCUMENT, document_key, or_empty
 from runwatch.llm.suffix_index import SuffixIndex
-from runwatch.llm.tasks import Columns, map_batches, text_chunks
+from runwatch.llm.tasks import STEP_SETTINGS, Columns, map_batches, text_chunks
+from runwatch.session import using_settings
 from runwatch.storage.scratch import written_snapshot
 
 
@@ -30,11 +31,26 @@ def remove_repeats(docs: DataFrame, width: int = 100, batches: int = 4, max_run:
     Null ids come last. Rows equal in id and text are one document and get equal results, and different
     texts under one id are taken in the order of a hash. No rows give no rows.
     """
+    *earlier, last = [_named(docs.where(ids)) for ids in _id_ranges(docs, batches)]
     with SuffixIndex(docs.sparkSession, width, max_run=max_run) as index:
-        runs = reduce(DataFrame.unionByName, [index.add(_named(docs.where(ids))) for ids in _id_ranges(docs, batches)])
-        # A document's runs lie scattered over the buckets, so there is nothing to combine before the shuffle.
-        per_document = runs.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-        firsts = written_snapshot(map_batches(per_document, _join_runs, "id long, variant int, runs binary"))
+        runs = [index.add(batch, number) for number, batch in enumerate(earlier)]
+        firsts = _per_document(reduce(DataFrame.union, runs, index.look_up(last)))
+    return _without_repeats(docs, firsts, width)
+
+
+def remove_new_repeats(docs: DataFrame, index: SuffixIndex, number: int) -> DataFrame:
+    """:func:`remove_repeats` for the batch with this ``number`` of a growing corpus, which joins the index."""
+    return _without_repeats(docs, _per_document(index.add(_named(docs), number)), index.width)
+
+
+def _per_document(runs: DataFrame) -> DataFrame:
+    # A document's runs lie scattered over the buckets, so there is nothing to combine before the shuffle.
+    lists = runs.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    with using_settings(runs.sparkSession, STEP_SETTINGS):
+        return written_snapshot(map_batches(lists, _join_runs, "id long, variant int, runs binary"))
+
+
+def _without_repeats(docs: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
     return map_batches(
         _named(docs).join(firsts, DOCUMENT, "left").select("doc_id", "text", "runs"),
         partial(_cut, width=width),

@@ -12,10 +12,8 @@ exact, and the documents of earlier batches are never read again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,91 +23,96 @@ from pyspark.sql import functions as F
 
 from runwatch.llm.arrays import run_starts
 from runwatch.llm.columns import DOCUMENT
+from runwatch.llm.suffix_levels import SUFFIX, Levels
 from runwatch.llm.suffixes import find_anchors, first_windows
-from runwatch.llm.tasks import CHUNK_BYTES, Columns, chunk_bounds, flat_bytes, map_batches, text_chunks
+from runwatch.llm.tasks import CHUNK_BYTES, STEP_SETTINGS, Columns, chunk_bounds, flat_bytes, map_batches, text_chunks
 from runwatch.session import using_settings
 from runwatch.storage.scratch import Scratch
 
 # Repeated fragments are dropped, and crowded heads are noticed, within so many bytes of a task's input.
 _COMBINED_BYTES = 1 << 23
 _SUFFIXES_AT_ONCE = 1500
+_ROUTES_PER_BUCKET = 64
 
-_ORDER = ["route", "head", "after"]
-_SUFFIX = "id long, variant int, start int, before binary, head binary, after binary, crowded boolean"
 _FOUND = "id long, variant int, start int, count int, is_new boolean, fragment binary"
 _SETTINGS = {
+    **STEP_SETTINGS,
     # Each bucket is one sorted file, so a merge join can read it as it is.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.unionOutputPartitioning": "true",
-    # Every action here ends in a table, after which its shuffle files are of no use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
-class Level(NamedTuple):
-    batches: int
-    table: str
-    files: Scratch
-
-
 class SuffixIndex:
-    """The windows of ``width`` bytes in the batches added so far. It lasts for one ``with`` block.
+    """The windows of ``width`` bytes in the batches added so far. Use it in a ``with`` block.
+
+    With a ``folder`` it goes on from the batches that earlier jobs stored there, and otherwise it ends
+    with the block. ``buckets`` is the number of tasks of every scan and merge. It is fixed by the first
+    batch, by default as the session's shuffle partitions.
 
-    ``buckets`` is the number of tasks of every scan and merge, by default the session's shuffle
-    partitions. A head with more than ``max_run`` suffixes is *crowded*: its suffixes are not compared
-    in one task, but spread over all of them window by window, with the same result.
+    A head with more than ``max_run`` suffixes, or a twentieth of that in one chunk of the input, is
+    *crowded*. Its suffixes are not compared in one task, but spread over all of them window by window,
+    with the same result.
     """
 
-    def __init__(self, spark: SparkSession, width: int = 100, buckets: int | None = None, max_run: int = 20_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        width: int = 100,
+        folder: str | None = None,
+        buckets: int | None = None,
+        max_run: int = 20_000,
+    ):
         if width < 2:
             raise ValueError("a window has at least two bytes")
         self.spark = spark
         self.width = width
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.max_run = max_run
-        self.levels: list[Level] = []
+        self.levels = Levels(spark, folder, width, buckets)
         self._results = Scratch(spark)
 
     def __enter__(self) -> SuffixIndex:
         return self
 
     def __exit__(self, *_: object) -> None:
-        while self.levels:
-            self._drop(self.levels.pop())
+        self.levels.close()
         self._results.close()
 
-    def add(self, batch: DataFrame) -> DataFrame:
+    def add(self, batch: DataFrame, number: int) -> DataFrame:
         """Index rows of ``id``, ``variant`` and ``text``, all of which count as later than earlier batches.
 
         Returns the windows that occur here for the first time, in rows of document, ``start`` and the
-        ``count`` of consecutive such windows.
+        ``count`` of consecutive such windows. Batches are numbered from 0. The newest may be added
+        again, as by a job that stopped before it had used the result, and is then only scanned again.
         """
+        if number < 0 or self.levels.batch_count - number not in (0, 1):
+            raise ValueError(f"the next batch has the number {self.levels.batch_count}, not {number}")
         with using_settings(self.spark, _SETTINGS):
-            self._merge_equal_levels()
-            earlier = [self.spark.table(level.table) for level in self.levels]
-            self.levels.append(self._write(self._suffixes(batch), batches=1))
-            return self._scan(self.spark.table(self.levels[-1].table), earlier)
+            if number == self.levels.batch_count:
+                # Merging waits until now, which keeps the newest batch apart for as long as it is the newest.
+                while self.levels.last_two_are_equal():
+                    self.levels.replace_last_two(self._side_by_side(self.levels.tables()[-2:]))
+                self.levels.append(self._suffixes(batch))
+            *earlier, new = self.levels.tables()
+            return self._scan(new, earlier)
+
+    def look_up(self, batch: DataFrame) -> DataFrame:
+        """What :meth:`add` would return, for a batch that no later one needs to be compared with."""
+        with using_settings(self.spark, _SETTINGS):
+            return self._scan(self._suffixes(batch), self.levels.tables())
 
     def _suffixes(self, batch: DataFrame) -> DataFrame:
         sample = partial(_sample_suffixes, width=self.width, max_run=max(self.max_run // 20, 1))
-        suffixes = map_batches(batch.select(*DOCUMENT, "text"), sample, f"{_SUFFIX}, moved boolean")
-        # Suffixes with equal heads share a route, except those moved away from a crowded one.
-        elsewhere = -1 - F.pmod(F.hash("before", "after"), 16 * self.buckets)
-        route = F.when(F.col("moved"), elsewhere).otherwise(F.pmod(F.hash("head"), 16 * self.buckets))
-        return suffixes.withColumn("route", route).drop("moved").repartition(self.buckets, "route")
-
-    def _merge_equal_levels(self) -> None:
-        """Merge before a scan rather than after it, so that the last batch pays for no unused level."""
-        while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
-            pair = self.levels[-2:]
-            both = self._side_by_side([self.spark.table(level.table) for level in pair])
-            self.levels[-2:] = [self._write(both, 2 * pair[0].batches)]
-            for level in pair:
-                self._drop(level)
+        suffixes = map_batches(batch.select(*DOCUMENT, "text"), sample, f"{SUFFIX}, moved boolean")
+        # Suffixes with equal heads share a route. Those moved away from a crowded one get negative routes.
+        routes = _ROUTES_PER_BUCKET * self.levels.buckets
+        elsewhere = -1 - F.pmod(F.hash("before", "after"), routes)
+        route = F.when(F.col("moved"), elsewhere).otherwise(F.pmod(F.hash("head"), routes))
+        return suffixes.withColumn("route", route).drop("moved").repartition(self.levels.buckets, "route")
 
     def _scan(self, new: DataFrame, earlier: list[DataFrame]) -> DataFrame:
         heads = new.select("route", "head").hint("merge")
@@ -118,7 +121,8 @@ class SuffixIndex:
             [new.withColumn("is_new", F.lit(True)), *[rows.withColumn("is_new", F.lit(False)) for rows in met]]
         )
         scan = partial(_scan_runs, width=self.width, max_run=self.max_run)
-        found = self._results.keep(map_batches(suffixes.sortWithinPartitions("route", "head").drop("route"), scan, _FOUND))
+        in_order = suffixes.sortWithinPartitions("route", "head").drop("route")
+        found = self._results.keep(map_batches(in_order, scan, _FOUND))
         fragment = F.concat("before", "head", "after").alias("fragment")
         crowded = [
             found.where(F.col("fragment").isNotNull()).drop("count"),
@@ -143,18 +147,8 @@ class SuffixIndex:
         """The rows of all ``tables`` with each route in one task. Equal buckets need no exchange for that."""
         # Spark pairs up the buckets of a union only if its inputs are projections that name the key alike.
         renamed = [table.withColumnRenamed("route", "lane") for table in tables]
-        return reduce(DataFrame.unionByName, renamed).repartition(self.buckets, "lane").withColumnRenamed("lane", "route")
-
-    def _write(self, suffixes: DataFrame, batches: int) -> Level:
-        level = Level(batches, f"suffix_level_{uuid.uuid4().hex}", Scratch(self.spark))
-        writer = suffixes.write.bucketBy(self.buckets, "route").sortBy(*_ORDER)
-        writer = writer.option("parquet.enable.dictionary", "false")
-        writer.saveAsTable(level.table, format="parquet", path=level.files.new_path())
-        return level
-
-    def _drop(self, level: Level) -> None:
-        self.spark.sql(f"DROP TABLE {level.table}")
-        level.files.close()
+        together = reduce(DataFrame.unionByName, renamed).repartition(self.levels.buckets, "lane")
+        return together.withColumnRenamed("lane", "route")
 
 
 def _sample_suffixes(batches: Iterator[pa.RecordBatch], width: int, max_run: int) -> Iterator[Columns]:
@@ -189,7 +183,7 @@ def _pieces(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Bin
 
 def _cut_fragments(pieces: pa.BinaryArray, rows: np.ndarray, origins: np.ndarray, width: int) -> pa.RecordBatch:
     data, bounds = flat_bytes(pieces)
-    head = max(width // 5, 1)
+    head = max(width // 6, 1)
     anchors = find_anchors(data, bounds, width, head)
     content = data.tobytes()
 
@@ -267,4 +261,5 @@ def _compare(suffixes: pa.RecordBatch, runs: np.ndarray, width: int) -> Iterator
 
 def _runs_of(suffixes: pa.RecordBatch, offsets: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
     starts = (suffixes["start"].to_numpy() + offsets).astype(np.int32)
-    return pa.record_batch([suffixes["id"], suffixes["variant"], starts, counts.astype(np.int32)], [*DOCUMENT, "start", "count"])
+    columns = [*suffixes.select(DOCUMENT).columns, starts, counts.astype(np.int32)]
+    return pa.record_batch(columns, [*DOCUMENT, "start", "count"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,13 @@ from runwatch.llm.arrays import run_starts
 # The arrays made from so much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# For steps that end in a table. Their shuffle files are of no use afterwards, and as tasks work in
+# chunks, larger Arrow batches would only take memory.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 # The columns of a result in the order of its schema, each a list or a NumPy or Arrow array.
 Columns = Sequence[Sequence]
 
@@ -39,7 +47,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
 
 
 def strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
-    return [text or "" for text in texts.to_pylist()]
+    """Null becomes empty. Spark lets bytes that are not UTF-8 into a string, and they become U+FFFD."""
+    return [(content or b"").decode(errors="replace") for content in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def flat_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +72,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pending
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The groups of rows that are sorted by ``key``, one at a time."""
+    for rows in whole_groups(batches, key):
+        for start, end in pairwise([*run_starts(rows[key].to_numpy()).tolist(), len(rows)]):
+            yield rows[start:end]
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

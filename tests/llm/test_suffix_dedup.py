@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from runwatch.llm import suffixes
 from runwatch.llm.arrays import offsets
 from runwatch.llm.queries import repeated_passages
-from runwatch.llm.suffix_dedup import remove_repeats
+from runwatch.llm.suffix_dedup import remove_new_repeats, remove_repeats
 from runwatch.llm.suffix_index import SuffixIndex
 from tests.builders import frame
 from tests.comparison import records
@@ -84,10 +84,24 @@ def test_levels_merge_like_a_binary_counter_and_are_dropped(spark):
     sizes = []
     with SuffixIndex(spark, width=20) as index:
         for number in range(5):
-            index.add(frame(spark, "id long, variant int, text string", [(number, 0, prose(number, 20))]))
-            sizes.append([level.batches for level in index.levels])
+            index.add(frame(spark, "id long, variant int, text string", [(number, 0, prose(number, 20))]), number)
+            sizes.append([len(level.batches) for level in index.levels.current])
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("suffix_level")]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("suffixes")]
+
+
+def test_a_stored_index_goes_on_from_job_to_job_and_can_repeat_its_newest_batch(spark, tmp_path):
+    texts = [edited(prose(0, 150), n, 3) for n in range(8)]
+    expected, folder = brute_force(texts, 100), str(tmp_path / "it's an index")
+    for number in (0, 1, 2, 2, 3):
+        with SuffixIndex(spark, folder=folder, buckets=None if number else 3) as index:
+            own = slice(2 * number, 2 * number + 2)
+            rows = records(remove_new_repeats(documents(spark, texts[own]), index, number).orderBy("doc_id"))
+        assert [(row["kept"], len(row["removed"])) for row in rows] == expected[own]
+    with SuffixIndex(spark, folder=folder) as index, pytest.raises(ValueError, match="number 4"):
+        remove_new_repeats(documents(spark, texts), index, 2)
+    with pytest.raises(ValueError, match="windows of 100 bytes"):
+        SuffixIndex(spark, 50, folder)
 
 
 def test_odd_rows(spark):
