@@ -41,3 +41,14 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the least one that links from ``left`` to ``right`` connect it to."""
+    roots = np.arange(count)
+    while len(apart := np.flatnonzero(roots[left] != roots[right])):
+        low, high = np.sort([roots[left[apart]], roots[right[apart]]], axis=0)
+        np.minimum.at(roots, high, low)
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.shingles import TOKENS
-from runwatch.operators.joins import lookup
+from runwatch.operators.joins import lookup, narrow_to_keys
 from runwatch.storage.scratch import Scratch
 
 # The first runs are as many as this depth needs.
@@ -58,10 +58,9 @@ class ChosenPaths:
         return float((self._agreement_odds() * (1 - missed))[self.min_agreement :].sum())
 
     def buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Rows of ``bucket``, ``set`` and ``side``, from rows of ``set``, ``digest`` and ``tokens``.
+        """Rows of ``bucket``, ``set`` and ``dense``, from rows of ``set``, ``digest`` and ``tokens``.
 
-        A bucket has about ``max_bucket`` sets at most. Two of them are to be compared unless they are
-        on the same side other than 0.
+        A bucket has at most ``max_bucket`` sets, unless it is ``dense``: so alike that splitting is futile.
         """
         leaves: list[DataFrame] = []
         depths: list[int] = []
@@ -72,7 +71,7 @@ class ChosenPaths:
             found, depth = self._descend(sets.withColumn("bucket", F.explode(F.array(*roots))), sets, scratch)
             leaves += found
             depths += runs * [depth]
-        return reduce(DataFrame.unionByName, leaves)
+        return reduce(DataFrame.union, [leaf.select("bucket", "set", "dense") for leaf in leaves])
 
     def _descend(self, members: DataFrame, sets: DataFrame, scratch: Scratch) -> tuple[list[DataFrame], int]:
         """Split all buckets of some runs level by level. Returns their leaves and the depth reached."""
@@ -81,17 +80,18 @@ class ChosenPaths:
             children = members.select("set", F.explode(self._children()).alias("bucket")).dropna()
             sizes = children.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
             placed = scratch.keep(lookup(children, sizes, ["bucket"]))
-            leaves.append(placed.where(F.col("sets") <= self.max_bucket).select("bucket", "set", F.lit(0).alias("side")))
-            large = placed.where(F.col("sets") > self.max_bucket)
-            if large.isEmpty():
+            is_small = F.col("sets") <= self.max_bucket
+            leaves.append(placed.where(is_small).withColumn("dense", F.lit(False)))
+            large = placed.where(~is_small)
+            if not (large_count := large.count()):
                 return leaves, depth
-            members = large.join(sets.select("set", "digest", "tokens"), "set")
-            is_dense = scratch.keep(members.groupBy("bucket").agg(self._is_dense().alias("dense")))
-            members = lookup(members, is_dense, ["bucket"])
-            kinds = {dense for (dense,) in is_dense.select("dense").distinct().collect()}
-            if True in kinds:
-                leaves.append(self._tiles(members.where("dense")))
-            if False not in kinds:
+
+            tokens = narrow_to_keys(sets.select("set", "digest", "tokens"), large, ["set"], large_count)
+            members = scratch.keep(large.join(tokens, "set"))
+            verdicts = scratch.keep(members.groupBy("bucket").agg(self._is_dense().alias("dense")))
+            members = lookup(members, verdicts, ["bucket"])
+            leaves.append(members.where("dense"))
+            if verdicts.where("NOT dense").isEmpty():
                 return leaves, depth
             members = members.where("NOT dense")
 
@@ -114,16 +114,6 @@ class ChosenPaths:
         mean = sum(map(agreement, drawn[::2], drawn[1::2])) / (_SAMPLED_PAIRS * TOKENS)
         return mean >= _DENSE_SHARE * self.threshold
 
-    def _tiles(self, dense: DataFrame) -> DataFrame:
-        """Spread the brute force of a large bucket over many tasks, as one bucket for each two slices."""
-        slices = F.ceil(2 * F.col("sets") / self.max_bucket)
-        own, other = F.pmod(F.xxhash64("digest"), slices), F.col("other")
-        return dense.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("bucket"),
-            "set",
-            F.signum(own - other).cast("int").alias("side"),
-        )
-
     def _agreement_odds(self) -> np.ndarray:
         """The probability of each number of equal tokens, for a pair at the threshold."""
         same, different = self.threshold, 1 - self.threshold

@@ -3,13 +3,14 @@
 Documents with equal sets of shingles are first collapsed into one *set*. The sets are put into small
 buckets along chosen paths (:mod:`runwatch.llm.chosen_path`). Within a bucket, brute force over their
 tokens proposes pairs, and each pair is then verified once on the full sets. Pairs only ever exist
-as packed arrays. What leaves the verification is a count of links and a spanning tree.
+as packed arrays. Large buckets of near copies would have too many even so, and are linked as a whole
+by :mod:`runwatch.llm.dense_groups`. Either way, what remains is a count of links and a spanning tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from runwatch.llm.arrays import distinct, offsets, ranges, run_starts, scramble
+from runwatch.llm.arrays import distinct, least_connected, offsets, ranges, run_starts, scramble
 from runwatch.llm.chosen_path import ChosenPaths
 from runwatch.llm.columns import DOCUMENT, document_key
+from runwatch.llm.dense_groups import links_within_groups
 from runwatch.llm.shingles import TOKENS, min_hashes, shingle_sets
-from runwatch.llm.tasks import Columns, flat_bytes, map_batches, strings, text_chunks, whole_groups
+from runwatch.llm.tasks import (
+    STEP_SETTINGS,
+    Columns,
+    each_group,
+    flat_bytes,
+    map_batches,
+    strings,
+    text_chunks,
+    whole_groups,
+)
 from runwatch.operators.components import connected_components
-from runwatch.operators.joins import lookup
+from runwatch.operators.joins import lookup, narrow_to_keys
+from runwatch.session import using_settings
 from runwatch.storage.scratch import Scratch, written_snapshot
 
 SHINGLE_WORDS = 5
@@ -57,12 +69,11 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths(), wo
 
 def _classes(docs: DataFrame, paths: ChosenPaths, words: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), "text")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, using_settings(docs.sparkSession, STEP_SETTINGS):
         schema = "doc_id long, id long, variant int, digest binary, size int, tokens binary, sketch binary"
         signed = scratch.keep(map_batches(texts, partial(_sign, words=words), schema))
         sets = scratch.keep(_distinct_sets(signed))
-        pairs = scratch.keep(_proposed_pairs(paths.buckets(sets, scratch), sets, paths))
-        linked = scratch.keep(_verified_links(pairs, sets, texts, paths.threshold, words))
+        linked = _links(sets, texts, paths, words, scratch)
 
         totals = linked.groupBy(F.col("set").alias("node")).agg(F.sum("links").alias("links"))
         components = connected_components(totals, linked.selectExpr("set AS source", "root AS target"))
@@ -98,26 +109,37 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sliced.withColumn("set", F.monotonically_increasing_id())
 
 
-def _proposed_pairs(buckets: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    members = buckets.join(sets.select("set", "size", "family", "slices", "sketch"), "set")
-    return map_batches(
-        members.repartition("bucket").sortWithinPartitions("bucket"),
-        partial(_propose, threshold=paths.threshold, min_agreement=paths.min_agreement),
-        "tile long, sets array<long>, pairs binary",
+def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, words: int, scratch: Scratch) -> DataFrame:
+    """Rows of ``set``, some of its ``links`` to rows of other sets, and a ``root`` that they connect it to."""
+    buckets = paths.buckets(sets, scratch)
+    members = sets.select("set", "size", "family", "slices", "sketch", F.col("set").alias("group"))
+    found = []
+    if not (dense := buckets.where("dense").selectExpr("set AS source", "bucket AS target")).isEmpty():
+        # Every run finds much the same dense buckets. Those that overlap form a group, which is linked once.
+        groups = connected_components(dense.selectExpr("source AS node").distinct(), dense)
+        groups = scratch.keep(groups.selectExpr("node AS set", "component AS group"))
+        found.append(links_within_groups(_with_texts(groups, sets, texts, scratch), paths.threshold, words, scratch))
+        members = members.drop("group").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+
+    small = buckets.where("NOT dense").join(members, "set").repartition("bucket").sortWithinPartitions("bucket")
+    propose = partial(_propose, threshold=paths.threshold, min_agreement=paths.min_agreement)
+    pairs = scratch.keep(map_batches(small, propose, "tile long, sets array<long>, pairs binary"))
+
+    named = pairs.groupBy("tile").agg(F.explode(F.array_distinct(F.flatten(F.collect_set("sets")))).alias("set"))
+    tiles = _with_texts(named, sets, texts, scratch).unionByName(pairs, allowMissingColumns=True)
+    verified = map_batches(
+        tiles.repartition("tile").sortWithinPartitions("tile"),
+        partial(_verify, threshold=paths.threshold, words=words),
+        "set long, links long, root long",
     )
+    return scratch.keep(reduce(DataFrame.union, found, verified))
 
 
-def _verified_links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float, words: int) -> DataFrame:
-    """For each set and tile, the ``links`` to rows of other sets and a ``root`` that they connect it to."""
-    wanted = (
-        pairs.groupBy("tile")
-        .agg(F.array_distinct(F.flatten(F.collect_set("sets"))).alias("sets"))
-        .select("tile", F.explode("sets").alias("set"))
-        .join(sets.select("set", "copies", "document.*"), "set")
-    )
-    members = wanted.join(texts.drop("doc_id").dropDuplicates(DOCUMENT), DOCUMENT).drop(*DOCUMENT)
-    tiles = members.unionByName(pairs, allowMissingColumns=True).repartition("tile").sortWithinPartitions("tile")
-    return map_batches(tiles, partial(_verify, threshold=threshold, words=words), "set long, links long, root long")
+def _with_texts(rows: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``copies`` of each row's ``set``, and the ``text`` of one of them."""
+    wanted = scratch.keep(rows.join(sets.select("set", "copies", "document.*"), "set"))
+    texts = narrow_to_keys(texts.drop("doc_id"), wanted, DOCUMENT, wanted.count())
+    return wanted.join(texts.dropDuplicates(DOCUMENT), DOCUMENT).drop(*DOCUMENT)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[Columns]:
@@ -147,8 +169,11 @@ def _propose(batches: Iterator[pa.RecordBatch], threshold: float, min_agreement:
 
 
 def _brute_force(members: pa.RecordBatch, threshold: float, min_agreement: int) -> np.ndarray:
-    """The rows of all pairs in a bucket whose sizes and sketches allow the threshold, by distance."""
-    buckets, sides, sizes = (members[name].to_numpy() for name in ("bucket", "side", "size"))
+    """The rows of the pairs in a bucket whose sizes and sketches allow the threshold.
+
+    All buckets are compared at once: each row with the next, then with the one after, and so on.
+    """
+    buckets, groups, sizes = (members[name].to_numpy() for name in ("bucket", "group", "size"))
     sketches = flat_bytes(members["sketch"])[0].reshape(-1, TOKENS)
     starts = run_starts(buckets)
     ends = np.repeat(np.append(starts[1:], len(buckets)), np.diff(starts, append=len(buckets)))
@@ -156,7 +181,7 @@ def _brute_force(members: pa.RecordBatch, threshold: float, min_agreement: int)
     while len(rows := rows[rows + distance < ends[rows]]):
         left, right = rows, rows + distance
         fits = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right]) >= threshold
-        left = left[fits & (sides[left] + sides[right] == 0)]
+        left = left[fits & (groups[left] != groups[right])]
         same = sketches.take(left, axis=0) == sketches.take(left + distance, axis=0)
         left = left[same.view(np.uint8).sum(axis=1, dtype=np.uint8) >= min_agreement]
         found.append(np.stack([left, left + distance]))
@@ -189,8 +214,7 @@ def _by_tile(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Co
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float, words: int) -> Iterator[Columns]:
     for rows in whole_groups(batches, "tile"):
-        bounds = [*run_starts(rows["tile"].to_numpy()).tolist(), len(rows)]
-        yield list(np.hstack([_verify_tile(rows[start:end], threshold, words) for start, end in pairwise(bounds)]))
+        yield list(np.hstack([_verify_tile(tile, threshold, words) for tile in each_group([rows], "tile")]))
 
 
 def _verify_tile(rows: pa.RecordBatch, threshold: float, words: int) -> np.ndarray:
@@ -209,7 +233,7 @@ def _verify_tile(rows: pa.RecordBatch, threshold: float, words: int) -> np.ndarr
     links = np.zeros(len(sets), np.int64)
     np.add.at(links, hosts, copies[guests])
     np.add.at(links, guests, copies[hosts])
-    return np.stack([sets, links, sets[_roots(len(sets), hosts, guests)]])[:, links > 0]
+    return np.stack([sets, links, sets[least_connected(len(sets), hosts, guests)]])[:, links > 0]
 
 
 def _similarities(sets: list[np.ndarray], hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
@@ -225,14 +249,3 @@ def _similarities(sets: list[np.ndarray], hosts: np.ndarray, guests: np.ndarray)
         shared[start:end] = np.add.reduceat(hits, offsets(sizes[partners])[:-1], dtype=np.int32)
         in_host[own] = False
     return shared / (sizes[hosts] + sizes[guests] - shared)
-
-
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least one that the links connect it to."""
-    roots = np.arange(count)
-    while len(apart := np.flatnonzero(roots[left] != roots[right])):
-        low, high = np.sort([roots[left[apart]], roots[right[apart]]], axis=0)
-        np.minimum.at(roots, high, low)
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -4,12 +4,14 @@ from itertools import combinations
 
 import pytest
 
+from runwatch.llm import dense_groups
 from runwatch.llm import jaccard_join as module
 from runwatch.llm.chosen_path import ChosenPaths
 from runwatch.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from runwatch.llm.queries import near_duplicate_classes
 from tests.comparison import values
 from tests.llm.corpora import documents, edited, odd_rows, prose, sample_table, with_clashing_columns
+from tests.measures import work_of
 
 CERTAIN = 1 - 1e-6
 
@@ -45,6 +47,7 @@ def test_the_threshold_is_inclusive_and_classes_follow_chains(spark):
 @pytest.mark.parametrize("threshold, max_bucket", [(0.8, 2000), (0.8, 30), (0.5, 2000)])
 def test_links_equal_brute_force_with_dense_groups_and_a_shared_passage(spark, monkeypatch, threshold, max_bucket):
     monkeypatch.setattr(module, "_SLICE_SETS", 20)
+    monkeypatch.setattr(dense_groups, "_SLICE_FORMS", 20)
     base, passage = prose(0, 150), prose(1, 30)
     texts = [edited(base, n, n % 4) for n in range(120)]
     texts += [f"{prose(n, 60)} {passage}" for n in range(200, 320)]
@@ -70,7 +73,24 @@ def test_deeper_runs_count_for_less():
 def test_a_flood_of_copies_is_counted_without_pairs(spark):
     text = prose(0, 100)
     joined = jaccard_join(documents(spark, [edited(text, 0, 1), *[text] * 20_000]))
-    assert values(joined.groupBy("class_id", "n_links").count(), "class_id", "n_links", "count") == [(0, 20_000, 20_001)]
+    assert values(joined, "class_id", "n_links") == [(0, 20_000)] * 20_001
+
+
+def test_a_flood_of_near_copies_takes_work_in_proportion_to_its_size(spark):
+    text = prose(0, 100)
+    with work_of(spark) as work:
+        joined = jaccard_join(documents(spark, [f"{text} page{n}" for n in range(10_000)]))
+    assert values(joined, "class_id", "n_links") == [(0, 9_999)] * 10_000
+    assert work.shuffled + work.written < 200 * 10_000
+
+
+def test_interchangeable_sets_are_one_class_only_if_something_links_them(spark):
+    first, second = (" ".join(f"{letter}{n}" for n in range(84)) for letter in "ab")
+    # Two texts with their own 12 words share 80 of 104 shingles, and each shares 80 of 92 with the bare text.
+    texts = [f"{base} " + " ".join(f"x{n}y{i}" for i in range(12)) for base in (first, second) for n in range(40)]
+    texts.append(first)
+    joined = jaccard_join(documents(spark, texts), ChosenPaths(max_bucket=20))
+    assert outcome(joined) == brute_force(texts) and joined.select("class_id").distinct().count() == 41
 
 
 def test_odd_rows(spark):
