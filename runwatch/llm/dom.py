@@ -14,9 +14,9 @@ from xxhash import xxh3_64_intdigest
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks of running text, of which an article has any number.
-FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption caption tr address summary".split())
+FLOW = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption caption address summary".split())
 # Blocks that lay out a page.
-CONTAINERS = frozenset("div section article main header hgroup table thead tbody tfoot td th center details".split())
+CONTAINERS = frozenset("div section article main header hgroup table thead tbody tfoot tr td th center details".split())
 # Elements whose text is never part of an article.
 FURNITURE = frozenset(
     "nav aside footer menu dialog button select label fieldset svg template object audio video".split()
@@ -44,12 +44,15 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _BLOCKS = FLOW | CONTAINERS | FURNITURE | {"form"}
+# Beyond so many like containers in a row, the rest are one node, as they are a list and no layout.
+_NUMBERED_SIBLINGS = 20
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
     r"""|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+_LINE_BREAK = re.compile(r"\s*<br[\s/>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
@@ -76,7 +79,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """The text between two block tags, with white space collapsed, and how much of it is in links."""
+    """The text between two block tags or double line breaks, and how much of it is in links."""
 
     element: Element
     text: str
@@ -110,10 +113,10 @@ class Page:
                     self._start(tag, attributes)
             elif tag == "a":
                 self._in_link = not is_end and "href" in attributes.lower()
+            elif tag == "hr" or (tag == "br" and _LINE_BREAK.match(html, position)):
+                self._end_block()
             elif tag == "br":
                 self._pieces.append(" ")
-            elif tag == "hr":
-                self._end_block()
             elif tag in RAW and not is_end:
                 position = _RAW_ENDS[tag].search(html, position).end()
         self._text(html[position:])
@@ -154,7 +157,7 @@ class Page:
         if look.tag not in FLOW:
             parent.seen = parent.seen or Counter()
             parent.seen[name] += 1
-            name = f"{name} {parent.seen[name]}"
+            name = f"{name} {min(parent.seen[name], _NUMBERED_SIBLINGS)}"
         element = Element(look, xxh3_64_intdigest(name.encode(), parent.node) >> 1, parent.node)
         parent.children.append(element)
         self.elements.append(element)

@@ -29,12 +29,15 @@ MIN_PAGES = 4
 # The share of the important text beside it with which a branch leads to the article; less with the title.
 MAIN_SHARE = 0.7
 MAIN_SHARE_WITH_TITLE = 0.4
+# So much text with the title is an article and no mere lead, however long the discussion beside it.
+MIN_BODY_CHARS = 600
 
 # The share of a host's text that shows an element with a suspect name to wrap the page; less with the title.
 WRAPPER_SHARE = 0.9
 WRAPPER_SHARE_WITH_TITLE = 0.5
 
 _ARTICLE_TAGS = ("article", "main")
+_TITLE_TAGS = ("h1", "h2")
 
 
 @dataclass(slots=True)
@@ -80,18 +83,13 @@ def main_text(page: Page, site_weights: Mapping[int, float]) -> str:
     weights = dict.fromkeys(page.elements, 0.0)
     for block in page.blocks:
         weights[block.element] += len(block.text) - block.link_chars
-    titled, declared = set(), set()
     for element in reversed(page.elements):
         look = element.look
         own = weights[element] + sum(weights[child] for child in element.children)
         weights[element] = own and site_weights.get(element.node, 0.0 if look.excluded or look.suspect else own)
-        if weights[element] and (look.tag == "h1" or not titled.isdisjoint(element.children)):
-            titled.add(element)
-            if look.tag in _ARTICLE_TAGS or not declared.isdisjoint(element.children):
-                declared.add(element)
 
-    main = page.elements[0]
-    while narrower := _main_child(main, weights, titled, declared):
+    main, to_title = page.elements[0], _path_to_title(page, weights)
+    while narrower := _main_child(main, weights, to_title):
         main = narrower
     kept = [main]
     for element in kept:
@@ -136,20 +134,41 @@ def _weigh(top_down: list[Node], furniture: set[int], log_pages: float) -> dict[
     return {node.node: round(mass[node.node] / node.pages, 6) for node in top_down}
 
 
-def _main_child(
-    parent: Element, weights: Mapping[Element, float], titled: set[Element], declared: set[Element]
-) -> Element | None:
-    """The container that has the whole article, if one has. ``declared`` ones hold a titled article."""
+def _path_to_title(page: Page, weights: Mapping[Element, float]) -> dict[Element, bool]:
+    """The elements around the page's title, and whether an ``article`` lies between each and the title.
+
+    The title is the first remaining heading of the highest rank.
+    """
+    parents: dict[Element, Element | None] = {page.elements[0]: None}
+    headings = []
+    for element in page.elements:
+        if element in parents:
+            parents.update((child, element) for child in element.children if weights[child])
+            if element.look.tag in _TITLE_TAGS:
+                headings.append(element)
+
+    path, in_article = {}, False
+    element = min(headings, key=lambda heading: heading.look.tag, default=None)
+    while element:
+        in_article = path[element] = in_article or element.look.tag in _ARTICLE_TAGS
+        element = parents[element]
+    return path
+
+
+def _main_child(parent: Element, weights: Mapping[Element, float], to_title: Mapping[Element, bool]) -> Element | None:
+    """The child that has the whole article, if one has."""
     live = [child for child in parent.children if weights[child]]
-    with_title = [child for child in live if child in titled]
-    if len(with_title) > 1 or not live:
+    best = max(live, key=lambda child: (child in to_title, weights[child]), default=None)
+    if best is None or best.look.tag in FLOW or parent.look.tag == "article":
         return None
-    best = with_title[0] if with_title else max(live, key=weights.get)
-    share = weights[best] / sum(weights[child] for child in live)
-    if best.look.tag in FLOW and len(live) > 1:
+    others = [child for child in live if child is not best]
+    # Its like beside it, such as a second section, goes on with the same text.
+    if any(child.look.label == best.look.label and best.look.tag in ("article", "section") for child in others):
         return None
-    if best in declared:
+    if to_title.get(best):
         return best
-    if parent.look.tag == "article" or any(child.look.tag in FLOW for child in live if child is not best):
+    if any(child.look.tag in FLOW for child in others):
         return None
-    return best if share >= (MAIN_SHARE_WITH_TITLE if with_title else MAIN_SHARE) else None
+    share = weights[best] / sum(weights[child] for child in live)
+    has_body = best in to_title and (share >= MAIN_SHARE_WITH_TITLE or weights[best] >= MIN_BODY_CHARS)
+    return best if has_body or share >= MAIN_SHARE else None

@@ -23,10 +23,11 @@ LAYOUTS = {
         <div class=q>Print this page</div></div><div class=k><p>{fixed}<p>{fixed}!</div>""",
     "rotating": """<div id=a><a href=/>{noise}</a></div><div id=b><div id=c><h1>{title}</h1>
         <div id=d>{body}</div></div><div id=e>{noise}</div></div>""",
-    "tables": "<table><tr><td>{fixed}<tr><td><a href=/x>{noise}</a><td><h1>{title}</h1>{body}<td>{noise}</table>",
+    "tables": "<table><tr><td>{fixed}<tr><td><a href=/x>{noise}</a><td><h1>{title}</h1>{body}<tr><td>{noise}</table>",
     "wrapped": """<form><div class="page has-sidebar"><header><h1>Site</h1></header><article class=post-{number}>
         <header><h1>{title}</h1></header>{body}<div class=shareButtons>{noise}</div></article>
         <div class=sidebar>{noise}</div><div id=comments><article><p>{long}</article></div></div></form>""",
+    "blog": "<div class=k><h1>{fixed}</h1></div><article><h2>{title}</h2>{body}</article><div class=t>{long}</div>",
     "discussed": "<main><article><h1>{title}</h1>{body}</article><div class=t><p>{long}</div></main>",
 }
 
@@ -57,7 +58,7 @@ def assert_extracted(spark, pages: list[tuple], **settings) -> None:
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<p>a &amp;lt; b&nbsp;&#x1F600; \n c</p><p> </p><P>d<b>e</b><br>f", "a &lt; b 😀 c\n\nde f"),
+        ("<p>a &amp;lt; b&nbsp;&#x1F600; \n c</p><p> </p><P>d<b>e</b><br>f<br> <br/>g", "a &lt; b 😀 c\n\nde f\n\ng"),
         ('<title>t</title><script>x="</p><p>"</script><style>p{}</STYLE ><!-- <p>no --><p>yes', "yes"),
         ('<p title="a > b">1 < 2 <3</p></div></li>', "1 < 2 <3"),
         ("<article>a<p>b</p>c<ul><li>d<li>e<ol><li>f</ol></ul></article>", "\n\n".join("abcdef")),
