@@ -36,13 +36,16 @@ _MIN_LIFT = 8.0
 # The log-likelihood ratio that a cue needs if it explains documents that no stronger cue does.
 _MIN_EVIDENCE = 6.0
 
-# The document score's weights before any data: even odds at half a toxic word.
-_PRIOR_CALIBRATION = np.array([1.2, 2.0, 0.0])
+# The document score's weights before any data: one toxic word is enough in up to 600.
+_PRIOR_CALIBRATION = np.array([2.0, 1.0, 1.0, -1.0])
 
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """How many whole documents of each label, and how many characters in them, a model is fitted on."""
+    """How many whole documents of each label, and how many characters in them, a model is fitted on.
+
+    A document that would take more than a tenth of the characters is not drawn.
+    """
 
     documents: int = 2000
     characters: int = 5_000_000
@@ -169,7 +172,7 @@ def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> tuple[p
     copy_number = F.row_number().over(Window.partitionBy("toxic", F.xxhash64("text")).orderBy("draw"))
     sample = (
         docs.join(F.broadcast(toxic.unionByName(clean)), "doc_id")
-        .where(F.octet_length(or_empty("text")) <= bounds.characters)
+        .where(F.octet_length(or_empty("text")) <= bounds.characters // 10)
         .withColumn("copy_number", copy_number)
         .where("copy_number = 1")
         .withColumn("characters", characters)
@@ -192,26 +195,30 @@ def _find_cues(chunks: list[_Tokens], firsts: np.ndarray, toxic: np.ndarray) ->
     is_cue = np.zeros(1 << _SLOT_BITS, bool)
     if toxic.all() or not toxic.any():
         return is_cue
-    pairs = np.concatenate(
-        [distinct((first + tokens.texts) << _SLOT_BITS | tokens.slots) for tokens, first in zip(chunks, firsts)]
-    )
-    texts, slots = (pairs >> _SLOT_BITS).astype(np.int32), (pairs & len(is_cue) - 1).astype(np.int32)
-    in_clean = np.bincount(slots[~toxic[texts]], minlength=len(is_cue))
-    texts, slots = texts[toxic[texts]], slots[toxic[texts]]
-    clean_pairs = len(pairs) - len(slots)
+    in_clean, in_toxic = np.zeros(len(is_cue), np.int32), []
+    for tokens, first in zip(chunks, firsts):
+        pairs, times = np.unique((first + tokens.texts) << _SLOT_BITS | tokens.slots, return_counts=True)
+        texts, slots = np.divmod(pairs, len(is_cue))
+        np.add.at(in_clean, slots[~toxic[texts]], np.int32(1))
+        in_toxic.append(np.array([texts, slots, times], np.int32)[:, toxic[texts]])
+    texts, slots, times = np.hstack(in_toxic)
+    clean_pairs = in_clean.sum()
 
     while len(slots):
-        tried, hits = np.unique(slots, return_counts=True)
+        tried, places, hits = np.unique(slots, return_inverse=True, return_counts=True)
         misses, chance = in_clean[tried], len(slots) / (len(slots) + clean_pairs + 1)
         share = hits / (hits + misses)
         evidence = hits * np.log(share / chance) + misses * np.log(np.maximum(1 - share, 1e-9) / (1 - chance))
         evidence[(hits < 2) | (hits / toxic.sum() < _MIN_LIFT * misses / (~toxic).sum())] = 0
         if evidence.max() < _MIN_EVIDENCE:
             break
-        is_cue[tried[evidence.argmax()]] = True
-        is_cue[tried[evidence >= np.log(len(tried)) + 1]] = True
+        if not is_cue.any():
+            is_cue[tried[evidence >= np.log(len(tried)) + 1]] = True
+        # Among few documents many features fit by chance, but those seldom recur within a document.
+        recurrence = np.bincount(places, np.log(times))
+        is_cue[tried[np.argmax((evidence + recurrence) * (evidence >= _MIN_EVIDENCE))]] = True
         unexplained = ~np.isin(texts, texts[is_cue[slots]])
-        texts, slots = texts[unexplained], slots[unexplained]
+        texts, slots, times = texts[unexplained], slots[unexplained], times[unexplained]
     return is_cue
 
 
@@ -252,12 +259,17 @@ def _fit_field(chunks: list[_Tokens], tags: list[np.ndarray]) -> ToxicityModel:
 
 
 def _summaries(tokens: _Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, the log of its toxic words, and the log of its length in hundreds of words.
+    """Per text: 1, and the logarithms of its toxic words, its different toxic words and its length.
 
     Marginals are squared, or the slight doubt about every harmless word would add up in a long text.
     """
-    expected = np.bincount(tokens.texts, marginals**2, len(tokens.counts))
-    return np.column_stack([np.ones(len(expected)), np.log(expected + 0.05), np.log1p(tokens.counts / 100)])
+    count = len(tokens.counts)
+    toxic = np.bincount(tokens.texts, marginals**2, count)
+    doubtful = np.flatnonzero(marginals > 0.01)
+    words = tokens.texts[doubtful].astype(np.int64) << _SLOT_BITS | tokens.slots[0, doubtful]
+    firsts = doubtful[np.unique(words, return_index=True)[1]]
+    different = np.bincount(tokens.texts[firsts], marginals[firsts] ** 2, count)
+    return np.column_stack([np.ones(count), *np.log([toxic + 0.05, different + 0.05, tokens.counts / 100 + 1])])
 
 
 def _calibrate(summaries: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
