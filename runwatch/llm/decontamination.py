@@ -37,13 +37,15 @@ class LeakRules:
 
     A passage must score ``min_score`` of what a piece of at most ``piece_words`` scores for itself. A
     part's *overlap* is the share of its words inside runs of ``ngram`` that the document has too. Both
-    question and answer need ``min_overlap``, or one of them if it has ``min_words_alone``.
+    question and answer need ``min_overlap``, or one of them if it has ``min_words_alone``. An item of
+    fewer than ``min_words`` is never found, as any text might have it by chance.
     """
 
     min_score: float = 0.6
     piece_words: int = 64
     ngram: int = 4
     min_overlap: float = 0.7
+    min_words: int = 8
     min_words_alone: int = 13
 
 
@@ -61,8 +63,8 @@ def find_leaks(
     """``doc_id`` and ``leaks`` for each row of ``docs``, given items of ``item_id``, ``question`` and ``answer``.
 
     ``leaks`` lists ``item_id``, the best passage's ``score``, ``question_overlap`` and ``answer_overlap``,
-    ordered by id. A null text or part is empty. An empty part has overlap 1, and an item without a word
-    is never found. Repeated items count once. Ids of both tables are only passed on, null or repeated.
+    ordered by id. A null text or part is empty. An empty part has overlap 1.
+    Repeated items count once. Ids of both tables are only passed on, null or repeated.
     Without items all lists are empty, and no rows give no rows.
 
     The documents are not shuffled. An index of about ``max_index_words`` is broadcast, and a larger
@@ -102,7 +104,8 @@ def _matchers(items: DataFrame, rules: LeakRules, max_index_words: int) -> Itera
     items = items.select("item_id", or_empty("question").alias("question"), or_empty("answer").alias("answer"))
     with Scratch(items.sparkSession) as scratch:
         words = map_batches(items.distinct(), _item_words, "item_id long, words array<long>, question_words int")
-        items = scratch.keep(words.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()))
+        long_enough = words.where(F.size("words") >= max(rules.min_words, 1))
+        items = scratch.keep(long_enough.withColumn("item", F.monotonically_increasing_id()))
 
         # Pieces are of equal length, so that none is a stub that any text would match.
         piece = F.floor(F.col("place") * F.ceil(F.col("length") / rules.piece_words) / F.col("length"))

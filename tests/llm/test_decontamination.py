@@ -89,7 +89,7 @@ def test_the_last_sentence_is_the_answer(spark):
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     ending = (1, prose(3, 60_000)[-200:], None)
-    items = frame(spark, ITEMS, [ending, ending, (None, None, prose(5, 30)), (2, None, None), (3, "", "?")])
+    items = frame(spark, ITEMS, [ending, ending, (None, None, prose(5, 30)), (2, None, None), (3, "", "text with")])
     kept = drop_leaks(docs, with_clashing_columns(items))
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [-(2**63), 0, 1, 2, 4, 6, 6, None, None]
