@@ -10,14 +10,17 @@ document, pass any further columns on, and give no rows for no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.llm.decontamination import drop_leaks, split_items
 from runwatch.llm.jaccard_join import drop_near_duplicates
 from runwatch.llm.mixing import mix_sources, repeat_documents
 from runwatch.llm.queries import SHARDS, SOURCE_WEIGHTS, corpus_table, toxicity_model
-from runwatch.llm.sharding import shuffle_into_shards
+from runwatch.llm.sharding import shuffle_into_shards, write_shards
 from runwatch.llm.toxicity import drop_toxic
+from runwatch.session import build_session
 from runwatch.storage.scratch import written_snapshot
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_snapshot(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn a folder of raw documents into shuffled training shards.")
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(arguments)
+    write_shards(run(SparkSession.getActiveSession() or build_session("corpus-pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()

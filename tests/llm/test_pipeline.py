@@ -45,8 +45,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_odd_rows_and_further_columns_pass_through(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     folder = write_corpus(spark, tmp_path, docs, [(0, 1), (3, None), (None, 0)], [(None, None)])
-    result = corpus_pipeline.run(spark, folder)
-    assert result.columns == [*docs.columns, "shard", "slot"]
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    result = spark.read.parquet(f"{folder}/shards")
+    assert result.columns == [*docs.columns, "slot", "shard"]
     assert {3, 4, 5, 6, None} <= set(values(result, "doc_id"))
 
 
