@@ -84,3 +84,22 @@ def test_a_time_needs_an_offset(spark, tmp_path, command):
     paths = asdict(failure_job(spark, tmp_path, []).locations)
     with pytest.raises(SystemExit):
         command("poll-failures", "--at=2024-12-03T23:00", **paths)
+
+
+def test_importing_the_outboxes_and_resending_what_a_backfill_only_recorded(spark, tmp_path, command):
+    runs = [run(query_id="q1"), run(query_id="q2", error_code="never sent", database_name="OTHER")]
+    alerts = asdict(failure_job(spark, tmp_path / "alerts", runs).locations)
+    notices = asdict(completion_job(spark, tmp_path / "notices", successes("a", 8) + successes("b", 9)).locations)
+    command("poll-failures", AT, **alerts)
+    command("backfill-failures", AT, "--databases", "OTHER", **alerts)
+    command("check-completion", AT, **notices)
+    command("backfill-completion", AT, "--at-least", **notices)
+
+    files = tmp_path / "files"
+    outboxes = {"failure_outbox": alerts["outbox"], "success_outbox": notices["outbox"]}
+    alerts = {name: alerts[name] for name in ("ledger", "routes", "outbox")} | {"quarantine": tmp_path / "unrouted"}
+    notices = {name: notices[name] for name in ("ledger", "graphs", "outbox")}
+    for imported, resent in ((2, 1), (4, 0)):
+        assert command("import-outboxes", files=files, **outboxes) == f"Files: {imported}, unreadable: 0\n"
+        assert command("resend-alerts", files=files, **alerts) == f"Alerts resent: {resent}\n"
+        assert command("resend-notices", files=files, **notices) == f"Notices resent: {resent}\n"
