@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -14,6 +15,8 @@ from runwatch.functions.times import date_in, instant, local_date, local_midnigh
 from runwatch.operators.joins import lookup
 from runwatch.schemas import RUN
 
+_BRANCHES = 10
+
 
 def in_scope(history: DataFrame, scope: Scope) -> DataFrame:
     return history.where(
@@ -99,7 +102,7 @@ def narrow_to_dates(history: DataFrame, dates: DataFrame, zone: str) -> DataFram
 def _in_ranges(column: str, literal: str, ranges: Sequence[tuple[int, int]]) -> str:
     """SQL for ``column`` lying in one of some sorted, half-open ranges. Those that touch are joined.
 
-    It has the shape of a binary search, so a row takes few comparisons however many ranges there are.
+    It has the shape of a search tree, so a row takes few comparisons however many ranges there are.
     """
     joined: list[tuple[int, int]] = []
     for start, end in ranges:
@@ -107,8 +110,9 @@ def _in_ranges(column: str, literal: str, ranges: Sequence[tuple[int, int]]) ->
 
     def search(part: list[tuple[int, int]]) -> str:
         inside = f"{column} >= {literal}({part[0][0]}) AND {column} < {literal}({part[-1][1]})"
-        half = len(part) // 2
-        return f"{inside} AND ({search(part[:half])} OR {search(part[half:])})" if half else inside
+        step = math.ceil(len(part) / _BRANCHES)
+        branches = (search(part[i : i + step]) for i in range(0, len(part), step))
+        return f"{inside} AND ({' OR '.join(branches)})" if len(part) > 1 else inside
 
     return search(joined) if joined else "false"
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runwatch import schemas
+from runwatch.storage.files import stored_columns
 from runwatch.storage.tables import PartitionedTable
 
 INPUT_TABLES = {
@@ -31,15 +31,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A table that lacks a declared column is refused, as Spark would silently read nulls for it.
     """
-    try:
-        stored = {name.lower() for name in spark.read.parquet(path).columns}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    else:
-        if missing := [name for name in schema.names if name.lower() not in stored]:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    stored = {name.lower() for name in stored_columns(rows) or schema.names}
+    if missing := [name for name in schema.names if name.lower() not in stored]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows
 
 
 def ingested_history(spark: SparkSession, path: str) -> PartitionedTable:

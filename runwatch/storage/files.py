@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -32,6 +32,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def stored_columns(table: DataFrame) -> set[str] | None:
+    """The columns in the footer and the path of one Parquet file of a scan; ``None`` if it has no file.
+
+    Inferring the schema would tell the same, but takes a Spark job.
+    """
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not files:
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    fields = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema().getFields()
+    return {fields[i].getName() for i in range(len(fields))} | set(re.findall(r"/(\w+)=", files[0]))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = resolve(spark, folder)
     if not file_system.mkdirs(path):
