@@ -114,10 +114,8 @@ def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, words: int, sc
     buckets = paths.buckets(sets, scratch)
     members = sets.select("set", "size", "family", "slices", "sketch", F.col("set").alias("group"))
     found = []
-    if not (dense := buckets.where("dense").selectExpr("set AS source", "bucket AS target")).isEmpty():
-        # Every run finds much the same dense buckets. Those that overlap form a group, which is linked once.
-        groups = connected_components(dense.selectExpr("source AS node").distinct(), dense)
-        groups = scratch.keep(groups.selectExpr("node AS set", "component AS group"))
+    if not buckets.where("dense").isEmpty():
+        groups = scratch.keep(_overlapping(buckets.where("dense")))
         found.append(links_within_groups(_with_texts(groups, sets, texts, scratch), paths.threshold, words, scratch))
         members = members.drop("group").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
 
@@ -135,6 +133,13 @@ def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, words: int, sc
     return scratch.keep(reduce(DataFrame.union, found, verified))
 
 
+def _overlapping(dense: DataFrame) -> DataFrame:
+    """The ``group`` of each ``set``. All runs find much the same dense buckets, which are to be linked only once."""
+    of_sets = dense.groupBy("set").agg(F.min("bucket").alias("node"), F.collect_list("bucket").alias("buckets"))
+    overlaps = of_sets.selectExpr("node AS source", "explode(buckets) AS target")
+    return connected_components(of_sets, overlaps).selectExpr("set", "component AS group")
+
+
 def _with_texts(rows: DataFrame, sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``copies`` of each row's ``set``, and the ``text`` of one of them."""
     wanted = scratch.keep(rows.join(sets.select("set", "copies", "document.*"), "set"))
