@@ -18,10 +18,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwatch.llm.arrays import run_starts
+from runwatch.llm.arrays import offsets, run_starts
 from runwatch.llm.columns import DOCUMENT
 from runwatch.llm.suffix_levels import SUFFIX, Levels
 from runwatch.llm.suffixes import find_anchors, first_windows
@@ -115,6 +116,7 @@ class SuffixIndex:
         return suffixes.withColumn("route", route).drop("moved").repartition(self.levels.buckets, "route")
 
     def _scan(self, new: DataFrame, earlier: list[DataFrame]) -> DataFrame:
+        """Merge-join each level with the new heads, and compare what meets bucket by bucket."""
         heads = new.select("route", "head").hint("merge")
         met = [level.join(heads, ["route", "head"], "left_semi").select(*new.columns) for level in earlier]
         suffixes = self._side_by_side(
@@ -132,11 +134,12 @@ class SuffixIndex:
         return found.where(F.col("count").isNotNull()).select(*spread.columns).union(spread)
 
     def _first_of_crowded(self, fragments: DataFrame) -> DataFrame:
-        offsets = F.explode(F.sequence(F.lit(0), F.length("fragment") - self.width))
+        """Aggregate by window, which combines before the shuffle and has no hot key."""
+        offset = F.explode(F.sequence(F.lit(0), F.length("fragment") - self.width))
         place = F.struct("is_new", *DOCUMENT, (F.col("start") + F.col("offset")).alias("start"))
         return (
             fragments.hint("rebalance")
-            .withColumn("offset", offsets)
+            .withColumn("offset", offset)
             .groupBy(F.substring("fragment", F.col("offset") + 1, F.lit(self.width)))
             .agg(F.min(place).alias("first"))
             .where("first.is_new")
@@ -185,10 +188,14 @@ def _cut_fragments(pieces: pa.BinaryArray, rows: np.ndarray, origins: np.ndarray
     data, bounds = flat_bytes(pieces)
     head = max(width // 6, 1)
     anchors = find_anchors(data, bounds, width, head)
-    content = data.tobytes()
+    onwards = sliding_window_view(np.pad(data, (0, width)), width)
 
     def between(starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        lengths = (ends - starts).astype(np.int32)
+        places = np.arange(lengths.max(), dtype=np.int32)
+        content = onwards[:, : len(places)][starts][places < lengths[:, None]]
+        buffers = map(pa.py_buffer, (offsets(lengths).astype(np.int32), content))
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, *buffers])
 
     return pa.record_batch(
         {

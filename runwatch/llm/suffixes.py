@@ -14,9 +14,10 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from runwatch.llm.arrays import ranges, run_starts, scramble, true_runs
+from runwatch.llm.arrays import distinct, ranges, run_starts, scramble, true_runs
 
 _BASE = 0x9E3779B97F4A7C15
+_WINDOWS_AT_ONCE = 1 << 15
 _PLACE = np.uint64((1 << 32) - 1)
 
 
@@ -31,9 +32,13 @@ class Anchors(NamedTuple):
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray, width: int, head: int) -> Anchors:
     """The anchors of texts that lie end to end. Each has at least ``width`` bytes."""
-    ranks = scramble(_rolling_hashes(data, head)) & ~_PLACE
-    least = _rolling_minima(ranks | np.arange(len(ranks), dtype=np.uint64), width - head + 1)
-    starts = np.union1d(run_starts(least), bounds[:-1])
+    # A rank has a hash above its position, so the least rank tells where it is, and ties go to the left.
+    ranks = _rolling_hashes(data, head)
+    ranks *= np.uint64(_BASE)
+    ranks &= ~_PLACE
+    ranks |= np.arange(len(ranks), dtype=np.uint64)
+    least = _rolling_minima(ranks, width - head + 1)
+    starts = distinct(np.concatenate([run_starts(least), bounds[:-1]]))
     texts = np.searchsorted(bounds, starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], len(least)) - 1 + width, bounds[texts + 1])
     inside = ends - starts >= width
@@ -69,15 +74,20 @@ def first_windows(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.
 
 
 def _unlike_proposed(data: np.ndarray, distances: np.ndarray, width: int) -> np.ndarray:
-    """The windows that differ from the one ``distances`` before them. A run is compared as one string."""
-    starts = run_starts(distances)
-    counts = np.diff(starts, append=len(distances))
-    starts, counts = starts[distances[starts] > 0], counts[distances[starts] > 0]
-    covered = ranges(starts, counts + width - 1)
-    if np.array_equal(data[covered], data[covered - np.repeat(distances[starts], counts + width - 1)]):
-        return starts[:0]
-    places, windows = ranges(starts, counts), sliding_window_view(data, width)
-    return places[(windows[places] != windows[places - distances[places]]).any(axis=1)]
+    """The windows that differ from the one ``distances`` before them."""
+    windows = sliding_window_view(data, width)
+
+    def differing(places: np.ndarray) -> np.ndarray:
+        parts = np.array_split(places, len(places) // _WINDOWS_AT_ONCE + 1)
+        return np.concatenate([part[(windows[part] != windows[part - distances[part]]).any(axis=1)] for part in parts])
+
+    # Of consecutive windows with the same distance, all but the first have only their last byte left to compare.
+    proposed, starts = np.flatnonzero(distances), run_starts(distances)
+    last_bytes = windows[:, -1]
+    if np.array_equal(last_bytes[proposed], last_bytes[proposed - distances[proposed]]):
+        if not len(differing(starts[distances[starts] > 0])):
+            return proposed[:0]
+    return differing(proposed)
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -85,7 +95,8 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     if width < 8:
         hashes, covered = data.astype(np.uint64), 1
     else:
-        hashes, covered = scramble(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()), 8
+        hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * np.uint64(_BASE), 8
+        hashes ^= hashes >> np.uint64(32)
     while covered < width:
         shift = min(covered, width - covered)
         hashes = hashes[:-shift] * np.uint64(pow(_BASE, covered, 1 << 64)) + hashes[shift:]
