@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from runwatch.llm.columns import host_of
 from runwatch.llm.dom import Page
-from runwatch.llm.style_tree import Node, branch_weights, main_text
+from runwatch.llm.style_tree import Node, branch_weights, main_text, plain_chars
 from runwatch.llm.tasks import Columns, chunk_bounds, map_batches, strings
 from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import Scratch, written_snapshot
@@ -30,8 +30,9 @@ MAX_BROADCAST_NODES = 2_000_000
 
 _MERGED_BYTES = 1 << 23
 _PATH = ["host", "node", "parent", "tag", "excluded", "suspect"]
+_SUMS = ["pages", "chars", "link_chars", "branch_chars"]
 _FEATURES = """host string, node long, parent long, tag string, excluded boolean, suspect boolean,
-    pages long, chars long, link_chars long, layouts map<long,long>, blocks map<long,long>"""
+    pages long, chars long, link_chars long, branch_chars long, layouts map<long,long>, blocks map<long,long>"""
 
 # A block's fingerprint has its length in its last bits.
 _LENGTH_BITS = 20
@@ -65,7 +66,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
         entropy = F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)
         layouts = per_node("layouts").agg(F.count("*").alias("layouts"), entropy.alias("layout_entropy"))
         blocks = per_node("blocks").agg(F.sum(length * count * F.log(count)).alias("repetition"))
-        sums = merged.groupBy(*_PATH).agg(*[F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")])
+        sums = merged.groupBy(*_PATH).agg(*[F.sum(name).alias(name) for name in _SUMS])
         hosts = merged.where("node = 0").groupBy("host").agg(F.sum("pages").alias("host_pages"))
         nodes = (
             lookup(sums, hosts, ["host"])
@@ -94,12 +95,13 @@ class _Overlay:
 
     def __init__(self, path: tuple):
         self.path = path
-        self.pages = self.chars = self.link_chars = 0
+        self.pages = self.chars = self.link_chars = self.branch_chars = 0
         self.layouts: Counter[int] = Counter()
         self.blocks: Counter[int] = Counter()
 
     def row(self) -> tuple:
-        return *self.path, self.pages, self.chars, self.link_chars, [*self.layouts.items()], [*self.blocks.items()]
+        sums = [getattr(self, name) for name in _SUMS]
+        return *self.path, *sums, [*self.layouts.items()], [*self.blocks.items()]
 
 
 def _overlay(tree: dict[int, _Overlay], page: Page) -> None:
@@ -109,9 +111,12 @@ def _overlay(tree: dict[int, _Overlay], page: Page) -> None:
             tree[node] = _Overlay((node, element.parent_node, look.tag, look.excluded, look.suspect))
         tree[node].pages += 1
         tree[node].layouts[_fingerprint(" ".join([child.look.label for child in element.children]))] += 1
-    for (node, text), link_chars in {(b.element.node, b.text): b.link_chars for b in page.blocks}.items():
-        tree[node].chars += len(text)
-        tree[node].link_chars += link_chars
+    for element, chars in plain_chars(page).items():
+        tree[element.node].branch_chars += chars
+    for element, text, link_chars in page.blocks:
+        tree[element.node].chars += len(text)
+        tree[element.node].link_chars += link_chars
+    for node, text in {(block.element.node, block.text) for block in page.blocks}:
         tree[node].blocks[_fingerprint(text)] += 1
 
 

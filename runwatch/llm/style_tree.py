@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from runwatch.llm.dom import FLOW, Element, Page
+from runwatch.llm.dom import FLOW, HEADINGS, Element, Page
 
 MIN_IMPORTANCE = 0.4
 
@@ -38,6 +38,7 @@ WRAPPER_SHARE_WITH_TITLE = 0.5
 
 _ARTICLE_TAGS = ("article", "main")
 _TITLE_TAGS = ("h1", "h2")
+_PLAIN_TEXT = HEADINGS | {"p"}
 
 
 @dataclass(slots=True)
@@ -45,7 +46,8 @@ class Node:
     """What the pages of a host have at one path.
 
     ``layout_entropy`` is in nats. ``repetition`` adds up, for each of the ``chars`` of the node's own
-    text, the logarithm of the number of pages that have the same block here.
+    text, the logarithm of the number of pages that have the same block here. ``branch_chars`` adds up
+    :func:`plain_chars`, and so includes the descendants that are too rare to be in the tree.
     """
 
     node: int
@@ -58,10 +60,19 @@ class Node:
     layout_entropy: float
     chars: int
     link_chars: int
+    branch_chars: int
     repetition: float
     children: list[Node] = field(default_factory=list)
 
 
+def plain_chars(page: Page) -> dict[Element, int]:
+    """The characters in and below each element, without links and excluded elements."""
+    chars = _own_plain_chars(page)
+    for element in reversed(page.elements):
+        chars[element] = 0 if element.look.excluded else chars[element] + sum(map(chars.get, element.children))
+    return chars
+
+
 def branch_weights(nodes: Iterable[Node]) -> dict[int, float]:
     """The important characters that each node's branch has per page; 0 for a branch that is noise."""
     by_id = {node.node: node for node in sorted(nodes, key=lambda node: node.node)}
@@ -80,9 +91,7 @@ def branch_weights(nodes: Iterable[Node]) -> dict[int, float]:
 
 def main_text(page: Page, site_weights: Mapping[int, float]) -> str:
     """The blocks of the page's main branch that are not noise. Nodes unknown to the site go by markup."""
-    weights = dict.fromkeys(page.elements, 0.0)
-    for block in page.blocks:
-        weights[block.element] += len(block.text) - block.link_chars
+    weights: dict[Element, float] = _own_plain_chars(page)
     for element in reversed(page.elements):
         look = element.look
         own = weights[element] + sum(weights[child] for child in element.children)
@@ -93,25 +102,32 @@ def main_text(page: Page, site_weights: Mapping[int, float]) -> str:
         main = narrower
     kept = [main]
     for element in kept:
-        kept += [child for child in element.children if weights[child] or site_weights.get(child.node)]
+        # An article's plain headings and paragraphs stay even if they recur, as "Summary" or on copied pages.
+        plain = _PLAIN_TEXT if element.look.tag == "article" else ()
+        kept += [c for c in element.children if weights[c] or site_weights.get(c.node) or c.look.label in plain]
     kept = set(kept)
     return "\n\n".join(block.text for block in page.blocks if block.element in kept)
 
 
+def _own_plain_chars(page: Page) -> dict[Element, int]:
+    chars = dict.fromkeys(page.elements, 0)
+    for block in page.blocks:
+        chars[block.element] += len(block.text) - block.link_chars
+    return chars
+
+
 def _furniture(top_down: list[Node]) -> set[int]:
     """The nodes that markup rules out, but not a ``form`` or ``div.has-sidebar`` around the whole page."""
-    chars, titled = {}, set()
+    titled, all_chars = set(), top_down[0].branch_chars
     for node in reversed(top_down):
-        own = node.chars - node.link_chars + sum(chars[child.node] for child in node.children)
-        chars[node.node] = 0 if node.excluded else own
         if not node.excluded and (node.tag in ("h1", "main") or any(c.node in titled for c in node.children)):
             titled.add(node.node)
 
     def wraps_page(node: Node) -> bool:
         if node.node in titled:
-            return chars[node.node] >= WRAPPER_SHARE_WITH_TITLE * chars[0]
+            return node.branch_chars >= WRAPPER_SHARE_WITH_TITLE * all_chars
         has_layout = any(child.tag not in FLOW for child in node.children)
-        return not titled and has_layout and chars[node.node] >= WRAPPER_SHARE * chars[0]
+        return not titled and has_layout and node.branch_chars >= WRAPPER_SHARE * all_chars
 
     return {node.node for node in top_down if node.excluded or (node.suspect and not wraps_page(node))}
 
@@ -122,15 +138,19 @@ def _weigh(top_down: list[Node], furniture: set[int], log_pages: float) -> dict[
     for node in reversed(top_down):
         children = [child.node for child in node.children if child.node not in furniture]
         content = node.chars and (1 - node.repetition / node.chars / log_pages) * (1 - node.link_chars / node.chars)
-        chars[node.node] = node.chars + sum(chars[child] for child in children)
-        below = content * node.chars + sum(importance[child] * chars[child] for child in children)
+        # Text below nodes that few pages have is no template, and counts in full.
+        in_tree = node.chars - node.link_chars + sum(child.branch_chars for child in node.children)
+        rare = max(node.branch_chars - in_tree, 0)
+        chars[node.node] = node.chars + rare + sum(chars[child] for child in children)
+        own_mass = content * node.chars + rare
+        below = own_mass + sum(importance[child] * chars[child] for child in children)
         inherited = ATTENUATION**node.layouts if children else 1.0
         presentation = node.layout_entropy / log_pages
         importance[node.node] = (1 - inherited) * presentation + inherited * below / max(chars[node.node], 1)
 
         peak[node.node] = max(importance[node.node], content, *[peak[child] for child in children])
         is_noise = node.node in furniture or peak[node.node] < MIN_IMPORTANCE
-        mass[node.node] = 0.0 if is_noise else content * node.chars + sum(mass[child] for child in children)
+        mass[node.node] = 0.0 if is_noise else own_mass + sum(mass[child] for child in children)
     return {node.node: round(mass[node.node] / node.pages, 6) for node in top_down}
 
 

@@ -93,7 +93,14 @@ def test_a_host_with_two_layouts(spark):
 
 def test_copies_of_an_article_are_not_a_template(spark):
     some = site("rotating", 20)
-    assert_extracted(spark, some + some[:1] * 10 + site("wrapped", 1) * 8)
+    few = site("discussed", 2)
+    assert_extracted(spark, some + some[:1] * 10 + site("wrapped", 1) * 8 + few + few[:1] * 2)
+
+
+def test_text_below_nodes_that_no_two_pages_share_is_kept(spark):
+    pages = site("rotating", 150)
+    anchored = [(url, markup.replace("<p>", f"<p id={'x' * n}y>"), text) for n, (url, markup, text) in enumerate(pages)]
+    assert_extracted(spark, anchored)
 
 
 def test_odd_rows(spark):
