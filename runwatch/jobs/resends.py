@@ -46,12 +46,14 @@ def resend_lost_alerts(
 
     A message covers a row if it has the row's content, went to all the team's addresses and is not
     older than the row. Returns the messages with their ``team`` and number of ``lost_rows``. Rows
-    without a load time or a route go to ``quarantine``, which each run with other such rows replaces.
+    without a load time or a route become the content of ``quarantine``.
     """
     routed = lookup(ledger, having(routes, "team"), ["team"], "left")
     is_usable = F.isnotnull("load_time") & F.isnotnull("emails")
     unusable = Batch.of(snapshot(routed.where(~is_usable)), ledger.columns, SOURCE)
-    quarantine.replace(unusable.rows, unusable.label)
+    earlier = quarantine.commits()
+    if not (earlier and earlier[-1].label.startswith(unusable.label)):
+        quarantine.replace(unusable.rows, f"{unusable.label}.{len(earlier)}")
 
     content = alert_content(rules)
     covers = _last_covers(files, routes, list(content))

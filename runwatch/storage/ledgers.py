@@ -37,9 +37,10 @@ class Ledger(StoredTable):
         """Add ``rows`` with their times cut to milliseconds. If a text is too wide, raise and add none.
 
         Jobs that must not lose a row to its width, such as copies and backfills, turn the check off.
+        Their rows are then stored exactly as given.
         """
-        rows = self.conform(rows)
         if check_widths:
+            rows = self.conform(rows)
             refusal = F.raise_error(F.concat(F.lit("too wide for the ledger: "), "too_wide"))
             rows = rows.withColumn("id", F.when(F.isnull("too_wide"), F.col("id")).otherwise(refusal))
         super().append(rows, label)
