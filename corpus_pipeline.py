@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runwatch.llm.decontamination import drop_leaks, split_items
 from runwatch.llm.jaccard_join import drop_near_duplicates
-from runwatch.llm.mixing import mix_sources, repeat_documents
+from runwatch.llm.mixing import mix_documents
 from runwatch.llm.queries import SHARDS, SOURCE_WEIGHTS, corpus_table, toxicity_model
 from runwatch.llm.sharding import shuffle_into_shards, write_shards
 from runwatch.llm.toxicity import drop_toxic
@@ -42,7 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, so that sources get their weights. A null source is one more."""
-    return repeat_documents(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    return mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

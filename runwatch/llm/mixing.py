@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.llm.columns import word_count
@@ -49,12 +49,20 @@ def mix_sources(
     )
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as often as their :func:`mix_sources` says."""
-    key = ["doc_id", "source", "size"]
+def mix_documents(
+    docs: DataFrame, weights: Sequence[float] | DataFrame, max_rate: float = MAX_RATE, seed: int = 0
+) -> DataFrame:
+    """Each row of ``docs``, unchanged, as often as :func:`mix_sources` takes it.
+
+    A source's rate and the last draw that earns one more copy decide for all its documents. The texts
+    thus meet one row per source, and are shuffled only if the sources are too many to broadcast.
+    """
+    whole = F.floor("rate").cast("int")
+    last_draw = F.max(F.when(F.col("copies") > whole, _draw(seed))).alias("last_draw")
+    quotas = written_snapshot(mix_sources(docs, weights, max_rate, seed).groupBy("source", "rate").agg(last_draw))
     rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("row"))
-    taken = lookup(rows, mix.where("copies > 0").select(*key, "copies").distinct(), key)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    copies = whole + F.when(_draw(seed) <= F.col("last_draw"), 1).otherwise(0)
+    return lookup(rows, quotas, ["source"]).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def capped_targets(sources: DataFrame, max_rate: float = MAX_RATE) -> DataFrame:
@@ -140,8 +148,7 @@ def _round(rated: DataFrame, groups: Sequence[str], seed: int) -> DataFrame:
     until the fractional part is used up. The order is cut into as many slices as a slice has documents,
     and one row per slice carries the running sum, so a large cell is spread over many tasks.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) / float(1 << 53)
-    slices = F.ceil(F.sqrt("documents"))
+    draw, slices = _draw(seed), F.ceil(F.sqrt("documents"))
     drawn = rated.withColumns({"draw": draw, "slice": F.floor(draw * slices)})
 
     earlier = F.sum("slice_size").over(Window.partitionBy(*groups).orderBy("slice")) - F.col("slice_size")
@@ -157,3 +164,8 @@ def _round(rated: DataFrame, groups: Sequence[str], seed: int) -> DataFrame:
     return lookup(drawn, carried, [*groups, "slice"]).select(
         "doc_id", *groups, "size", "rate", (F.floor("rate") + one_more.cast("long")).alias("copies")
     )
+
+
+def _draw(seed: int) -> Column:
+    """A document's place in the random order, between 0 and 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) / float(1 << 53)

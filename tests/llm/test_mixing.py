@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runwatch.llm import mixing
-from runwatch.llm.mixing import balance, capped_targets, mix_sources, repeat_documents
+from runwatch.llm.mixing import balance, capped_targets, mix_documents, mix_sources
 from runwatch.llm.queries import source_mix
 from tests.builders import frame
 from tests.comparison import records, values
@@ -48,6 +48,16 @@ def test_a_hot_source_meets_its_target_with_the_same_copies_in_any_partitioning(
     assert values(mix_sources(docs.repartition(3), [5, 2, 1]), "doc_id", "copies") == values(whole, "doc_id", "copies")
 
 
+def test_documents_are_repeated_as_decided_without_a_shuffle(spark, capsys):
+    docs = corpus(spark, a=30, b=3000, c=400, d=700)
+    mixed = mix_documents(docs, [5, 2, 1], seed=7)
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    decided = Counter(dict(values(mix_sources(docs, [5, 2, 1], seed=7), "doc_id", "copies")))
+    assert set(decided.values()) == {0, 1, 2, 3}
+    assert Counter(values(mixed, "doc_id")) == decided
+
+
 def test_a_source_without_a_weight_is_left_out(spark):
     weights = frame(spark, "source string, weight double", [("a", 1.0), ("b", 1.0), ("unknown", 9.0)])
     mix = mix_sources(corpus(spark, a=100, b=200, c=100), weights)
@@ -80,7 +90,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mix = mix_sources(docs, [5, 2, 1])
     assert mix.count() == docs.count() and mix.where("copies IS NULL OR taken > 3 * size").isEmpty()
-    mixed = repeat_documents(docs, mix)
+    mixed = mix_documents(docs, [5, 2, 1])
     assert mixed.columns == docs.columns
     wanted = Counter(doc_id for doc_id, copies in values(mix, "doc_id", "copies") for _ in range(copies))
     assert Counter(values(mixed, "doc_id")) == wanted
