@@ -1,9 +1,9 @@
 """Finding the training documents that contain items of a benchmark.
 
-The items go into a BM25 index, long ones in pieces. Every passage of every document is a query, and
-passages overlap so far that each piece fits wholly into one. Retrieval looks at bags of words only,
-so an item that it proposes is then verified by how much of its question and of its answer the
-document has in the same order. Case and punctuation are ignored throughout.
+The items' questions and answers go into a BM25 index, long ones in pieces. Every passage of every
+document is a query, and passages overlap so far that each piece fits wholly into one. Retrieval looks
+at bags of words only, so an item that it proposes is then verified by how much of its question and of
+its answer the document has in the same order. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
@@ -110,8 +110,9 @@ def _matchers(items: DataFrame, rules: LeakRules, max_index_words: int) -> Itera
         # Pieces are of equal length, so that none is a stub that any text would match.
         piece = F.floor(F.col("place") * F.ceil(F.col("length") / rules.piece_words) / F.col("length"))
         frequencies = (
-            items.select("item", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
-            .groupBy(F.struct("item", piece.alias("piece")).alias("entry"), "term")
+            items.select("item", F.posexplode(_indexed_parts(rules)).alias("part", "words"))
+            .select("item", "part", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
+            .groupBy(F.struct("item", (2 * piece + F.col("part")).alias("piece")).alias("entry"), "term")
             .agg(F.count("*").alias("frequency"))
         )
         postings = scratch.keep(bm25_impacts(scratch.keep(frequencies)).select("entry.*", "term", "impact"))
@@ -122,6 +123,17 @@ def _matchers(items: DataFrame, rules: LeakRules, max_index_words: int) -> Itera
                 yield _Matcher(own_items.sort_by("item"), postings.where(in_share).toArrow(), rules)
 
 
+def _indexed_parts(rules: LeakRules) -> Column:
+    """Whichever of question and answer count alone, and else the whole item.
+
+    Indexed together with a longer answer, a question could not reach the threshold by itself.
+    """
+    words, cut = F.col("words"), F.col("question_words")
+    parts = F.array(F.slice(words, 1, cut), F.slice(words, cut + 1, F.size(words)))
+    alone = F.filter(parts, lambda part: F.size(part) >= rules.min_words_alone)
+    return F.when(F.size(alone) > 0, alone).otherwise(F.array(words))
+
+
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         words = Words([part for item in zip(strings(batch["question"]), strings(batch["answer"])) for part in item])

@@ -78,6 +78,15 @@ def test_overlaps_tell_a_leaked_question_from_a_leaked_answer(spark):
     assert [(leak["question_overlap"], leak["answer_overlap"]) for leak in row["leaks"]] == [(1.0, 0.0)]
 
 
+def test_the_shorter_part_of_an_item_is_found_alone_from_thirteen_words_on(spark):
+    lengths = [(13, 45), (45, 13), (20, 20), (12, 45), (6, 6)]
+    items = [(100 + n, prose(n, question), prose(50 + n, answer)) for n, (question, answer) in enumerate(lengths)]
+    texts = [f"{prose(-n, 70)} {part} {prose(-n - 50, 70)}" for n, *parts in items for part in parts]
+    assert leaked_ids(spark, texts, benchmark(20) + items) == [
+        [100], [100], [101], [101], [102], [102], [], [103], [], [],
+    ]
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["One. Is it 1.5? It is. ", "no end", "line\nline two", None]
     items = split_items(frame(spark, "item_id long, text string", enumerate(texts)))
