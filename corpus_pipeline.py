@@ -10,6 +10,7 @@ document, pass any further columns on, and give no rows for no rows.
 
 from __future__ import annotations
 
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from runwatch.llm.queries import SHARDS, SOURCE_WEIGHTS, corpus_table, toxicity_
 from runwatch.llm.sharding import shuffle_into_shards, write_shards
 from runwatch.llm.toxicity import drop_toxic
 from runwatch.session import build_session
-from runwatch.storage.scratch import written_snapshot
+from runwatch.storage.files import find_paths
+from runwatch.storage.scratch import Scratch, written_snapshot
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read again.
+
+    A stage's table is removed once the next is written, so there are never more than two.
+    """
+    docs = corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            before, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
+            scratch.release(before)
+        return written_snapshot(last(spark, docs, sf_dir))
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``work`` and skip those that an earlier job finished.
+
+    The folder belongs to one input. Nothing in it is removed, and a write that stopped midway is ignored.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written_snapshot(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        markers = f"{work}/{name}/attempt-*/_SUCCESS"
+        if not find_paths(spark, markers):
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{work}/{name}/attempt-{uuid.uuid4().hex}")
+        docs = spark.read.parquet(min(find_paths(spark, markers)).removesuffix("/_SUCCESS"))
     return docs
 
 
@@ -71,8 +94,10 @@ def main(arguments: list[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn a folder of raw documents into shuffled training shards.")
     parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, so that a stopped job can go on")
     args = parser.parse_args(arguments)
-    write_shards(run(SparkSession.getActiveSession() or build_session("corpus-pipeline"), args.data), args.output)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    write_shards(resume(spark, args.data, args.work) if args.work else run(spark, args.data), args.output)
 
 
 if __name__ == "__main__":

@@ -2,7 +2,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from runwatch.storage.files import exists
 from runwatch.storage.scratch import written_snapshot
 from tests.builders import frame
 from tests.comparison import values
@@ -53,3 +56,33 @@ def test_odd_rows_and_further_columns_pass_through(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []))).isEmpty()
+
+
+def test_a_table_is_removed_once_the_next_stage_is_written(spark, tmp_path, monkeypatch):
+    files, present = [], []
+
+    def note_input(spark, docs, folder):
+        files.append(docs.inputFiles()[0])
+        present.append([exists(spark, file) for file in files])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, note_input) for name in "abcd"])
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, ["one", "two"])))
+    assert present[-1] == [True, False, False, True]
+    assert [exists(spark, file) for file in files] == [True, False, False, False]
+    assert values(result, "text") == ["one", "two"]
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, work = write_corpus(spark, tmp_path, documents(spark, ["one", "two", "three"])), f"{tmp_path}/work"
+
+    def use_filters(**conditions: str) -> None:
+        stages = [(name, lambda _, docs, __, name=name: docs.where(conditions[name])) for name in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    stop = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    use_filters(first="doc_id != 0", second=stop)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, folder, work)
+    use_filters(first=stop, second="doc_id != 1")
+    assert values(corpus_pipeline.resume(spark, folder, work), "text") == ["three"]
