@@ -23,6 +23,8 @@ FURNITURE = frozenset(
 )
 # Elements whose content is not markup, and not text of the page either.
 RAW = frozenset("script style title textarea noscript iframe noembed noframes".split())
+# Elements that have neither content nor an end tag.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Words in a class, id or role that name something other than the article.
 FURNITURE_WORDS = frozenset(
@@ -55,6 +57,7 @@ _MARKUP = re.compile(
 _LINE_BREAK = re.compile(r"\s*<br[\s/>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
 
 
@@ -97,6 +100,7 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
+        self._hiding: list[str] = []
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -111,23 +115,37 @@ class Page:
                     self._close(HEADINGS if tag in HEADINGS else (tag,))
                 else:
                     self._start(tag, attributes)
-            elif tag == "a":
-                self._in_link = not is_end and "href" in attributes.lower()
             elif tag == "hr" or (tag == "br" and _LINE_BREAK.match(html, position)):
                 self._end_block()
             elif tag == "br":
                 self._pieces.append(" ")
             elif tag in RAW and not is_end:
                 position = _RAW_ENDS[tag].search(html, position).end()
+            elif tag and tag not in VOID:
+                self._inline(tag, bool(is_end), attributes)
         self._text(html[position:])
         self._end_block()
 
+    def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        """Follow links and hidden elements. A hidden one that is never closed ends with its block."""
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes.lower()
+        is_innermost = self._hiding[-1:] == [tag]
+        if is_end:
+            if is_innermost:
+                self._hiding.pop()
+        elif is_innermost or (_MAY_HIDE.search(attributes) and _look(tag, attributes).excluded):
+            self._hiding.append(tag)
+
     def _text(self, source: str) -> None:
+        if self._hiding:
+            return
         self._pieces.append(unescape(source))
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 
     def _end_block(self) -> None:
+        self._hiding.clear()
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 # Text that lies directly in a container counts as a paragraph of it.

@@ -118,3 +118,13 @@ def test_report_on_sample_data(spark, medium_folder):
     expected = [(page["page_id"], article(page["html"])) for page in sample_table(medium_folder, "pages")]
     found = values(main_texts(spark, medium_folder), "page_id", "text", "n_chars")
     assert found == [(page_id, text, len(text)) for page_id, text in expected]
+
+
+@pytest.mark.parametrize("html, blocks", [
+    ("<p>a <span hidden>x <span>y</span> <b>z</b></span>b</p>", ["a b"]),
+    ('<p>a <A href="/x" style="DISPLAY: NONE">x</a><i aria-hidden="true">y</i>b', ["a b"]),
+    ('<p>a <input type="hidden"><img hidden>b <span class="none hidden">c</span>', ["a b c"]),
+    ("<p>a <span hidden>never closed</p><p>b</p>", ["a", "b"]),
+])
+def test_hidden_inline_elements_have_no_text(html, blocks):
+    assert [block.text for block in Page(html).blocks] == blocks
