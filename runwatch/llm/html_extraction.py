@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from runwatch.llm.columns import host_of
-from runwatch.llm.dom import Page
-from runwatch.llm.style_tree import Node, branch_weights, main_text, plain_chars
+from runwatch.llm.dom import FLOW, Page
+from runwatch.llm.style_tree import Node, branch_weights, main_text, plain_chars, titled_elements
 from runwatch.llm.tasks import Columns, chunk_bounds, map_batches, strings
 from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import Scratch, written_snapshot
@@ -30,9 +30,9 @@ MAX_BROADCAST_NODES = 2_000_000
 
 _MERGED_BYTES = 1 << 23
 _PATH = ["host", "node", "parent", "tag", "excluded", "suspect"]
-_SUMS = ["pages", "chars", "link_chars", "branch_chars"]
-_FEATURES = """host string, node long, parent long, tag string, excluded boolean, suspect boolean,
-    pages long, chars long, link_chars long, branch_chars long, layouts map<long,long>, blocks map<long,long>"""
+_SUMS = ["pages", "chars", "link_chars", "branch_chars", "page_chars", "titled_pages", "with_title", "with_layout"]
+_FEATURES = f"""host string, node long, parent long, tag string, excluded boolean, suspect boolean,
+    {", ".join(f"{name} long" for name in _SUMS)}, layouts map<long,long>, blocks map<long,long>"""
 
 # A block's fingerprint has its length in its last bits.
 _LENGTH_BITS = 20
@@ -96,6 +96,7 @@ class _Overlay:
     def __init__(self, path: tuple):
         self.path = path
         self.pages = self.chars = self.link_chars = self.branch_chars = 0
+        self.page_chars = self.titled_pages = self.with_title = self.with_layout = 0
         self.layouts: Counter[int] = Counter()
         self.blocks: Counter[int] = Counter()
 
@@ -105,13 +106,20 @@ class _Overlay:
 
 
 def _overlay(tree: dict[int, _Overlay], page: Page) -> None:
+    root, branch_chars, titled = page.elements[0], plain_chars(page), titled_elements(page)
     for node, element in {element.node: element for element in page.elements}.items():
         if node not in tree:
             look = element.look
             tree[node] = _Overlay((node, element.parent_node, look.tag, look.excluded, look.suspect))
         tree[node].pages += 1
+        tree[node].page_chars += branch_chars[root]
+        tree[node].titled_pages += root in titled
         tree[node].layouts[_fingerprint(" ".join([child.look.label for child in element.children]))] += 1
-    for element, chars in plain_chars(page).items():
+    for node in {element.node for element in titled}:
+        tree[node].with_title += 1
+    for node in {element.parent_node for element in page.elements[1:] if element.look.tag not in FLOW}:
+        tree[node].with_layout += 1
+    for element, chars in branch_chars.items():
         tree[element.node].branch_chars += chars
     for element, text, link_chars in page.blocks:
         tree[element.node].chars += len(text)

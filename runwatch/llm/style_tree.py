@@ -32,7 +32,7 @@ MAIN_SHARE_WITH_TITLE = 0.4
 # So much text with the title is an article and no mere lead, however long the discussion beside it.
 MIN_BODY_CHARS = 600
 
-# The share of a host's text that shows an element with a suspect name to wrap the page; less with the title.
+# The share of its pages' text that shows an element with a suspect name to wrap them; less with the title.
 WRAPPER_SHARE = 0.9
 WRAPPER_SHARE_WITH_TITLE = 0.5
 
@@ -48,6 +48,9 @@ class Node:
     ``layout_entropy`` is in nats. ``repetition`` adds up, for each of the ``chars`` of the node's own
     text, the logarithm of the number of pages that have the same block here. ``branch_chars`` adds up
     :func:`plain_chars`, and so includes the descendants that are too rare to be in the tree.
+
+    The ``pages`` that have the node have ``page_chars`` in all, and ``titled_pages`` of them a title.
+    The node holds that title on ``with_title`` pages, and more than running text on ``with_layout``.
     """
 
     node: int
@@ -61,6 +64,10 @@ class Node:
     chars: int
     link_chars: int
     branch_chars: int
+    page_chars: int
+    titled_pages: int
+    with_title: int
+    with_layout: int
     repetition: float
     children: list[Node] = field(default_factory=list)
 
@@ -73,6 +80,16 @@ def plain_chars(page: Page) -> dict[Element, int]:
     return chars
 
 
+def titled_elements(page: Page) -> set[Element]:
+    """Each ``h1`` and ``main`` with the elements around it, up to one that is excluded."""
+    titled = set()
+    for element in reversed(page.elements):
+        look = element.look
+        if not look.excluded and (look.tag in ("h1", "main") or not titled.isdisjoint(element.children)):
+            titled.add(element)
+    return titled
+
+
 def branch_weights(nodes: Iterable[Node]) -> dict[int, float]:
     """The important characters that each node's branch has per page; 0 for a branch that is noise."""
     by_id = {node.node: node for node in sorted(nodes, key=lambda node: node.node)}
@@ -83,7 +100,7 @@ def branch_weights(nodes: Iterable[Node]) -> dict[int, float]:
     for node in top_down:
         top_down += node.children
 
-    furniture = _furniture(top_down)
+    furniture = {node.node for node in top_down if _is_furniture(node)}
     weights = _weigh(top_down, furniture, math.log(max(by_id[0].pages, MIN_PAGES)))
     # Where all pages have the same text, repetition says nothing about what is template.
     return weights if weights[0] else _weigh(top_down, furniture, math.inf)
@@ -116,20 +133,13 @@ def _own_plain_chars(page: Page) -> dict[Element, int]:
     return chars
 
 
-def _furniture(top_down: list[Node]) -> set[int]:
-    """The nodes that markup rules out, but not a ``form`` or ``div.has-sidebar`` around the whole page."""
-    titled, all_chars = set(), top_down[0].branch_chars
-    for node in reversed(top_down):
-        if not node.excluded and (node.tag in ("h1", "main") or any(c.node in titled for c in node.children)):
-            titled.add(node.node)
-
-    def wraps_page(node: Node) -> bool:
-        if node.node in titled:
-            return node.branch_chars >= WRAPPER_SHARE_WITH_TITLE * all_chars
-        has_layout = any(child.tag not in FLOW for child in node.children)
-        return not titled and has_layout and node.branch_chars >= WRAPPER_SHARE * all_chars
-
-    return {node.node for node in top_down if node.excluded or (node.suspect and not wraps_page(node))}
+def _is_furniture(node: Node) -> bool:
+    """Whether markup rules the node out. A ``form`` or ``div.has-sidebar`` around the pages that have it stays."""
+    if node.with_title:
+        wraps_page = node.branch_chars >= WRAPPER_SHARE_WITH_TITLE * node.page_chars
+    else:
+        wraps_page = node.with_layout and not node.titled_pages and node.branch_chars >= WRAPPER_SHARE * node.page_chars
+    return node.excluded or (node.suspect and not wraps_page)
 
 
 def _weigh(top_down: list[Node], furniture: set[int], log_pages: float) -> dict[int, float]:

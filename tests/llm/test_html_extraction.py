@@ -87,8 +87,15 @@ def test_each_host_loses_its_own_template(spark, max_broadcast_nodes):
     assert_extracted(spark, pages, max_broadcast_nodes=max_broadcast_nodes)
 
 
-def test_a_host_with_two_layouts(spark):
-    assert_extracted(spark, site("opaque", 30, "both") + site("rotating", 10, "both"))
+@pytest.mark.parametrize("smaller, count", [("rotating", 10), ("wrapped", 12)])
+def test_a_host_with_two_layouts(spark, smaller, count):
+    assert_extracted(spark, site("opaque", 30, "both") + site(smaller, count, "both"))
+
+
+def test_a_wrapper_without_a_title_beside_a_layout_with_titles(spark):
+    texts = [prose(n, 40) for n in range(5)]
+    untitled = [("https://both.example.com/", f"<form><div><p>{text}</div></form>", text) for text in texts]
+    assert_extracted(spark, site("opaque", 30, "both") + untitled)
 
 
 def test_copies_of_an_article_are_not_a_template(spark):
