@@ -3,36 +3,51 @@
 One pass merges the pages' element trees into a style tree per host, as sums that Spark aggregates, so
 no task sees a whole host's pages. A second pass cleans each page with the tree of its host. See
 :mod:`runwatch.llm.style_tree` for how importance is judged.
+
+Every node counts. Those that two or more pages share are stored. A branch that one page alone has is
+weighed from that page, and enters the tree as a sum at its parent, which gives the same weights.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from runwatch.llm.columns import host_of
 from runwatch.llm.dom import FLOW, Page
-from runwatch.llm.style_tree import Node, branch_weights, main_text, plain_chars, titled_elements
+from runwatch.llm.style_tree import (
+    Branch,
+    Node,
+    article_key,
+    branch_weights,
+    main_text,
+    plain_chars,
+    titled_elements,
+    unshared_branches,
+)
 from runwatch.llm.tasks import Columns, chunk_bounds, map_batches, strings
 from runwatch.operators.joins import lookup
 from runwatch.storage.scratch import Scratch, written_snapshot
 
-# A tree has the nodes on this share of its host's pages, so it is at most 100 times an average page's size.
-MIN_NODE_SHARE = 0.01
-
 # Trees are broadcast if they have no more nodes than this in all, at 16 bytes each. Else pages are shuffled.
 MAX_BROADCAST_NODES = 2_000_000
 
 _MERGED_BYTES = 1 << 23
-_PATH = ["host", "node", "parent", "tag", "excluded", "suspect"]
+_PATH = ["host", "node", "parent", "excluded", "suspect"]
 _SUMS = ["pages", "chars", "link_chars", "branch_chars", "page_chars", "titled_pages", "with_title", "with_layout"]
-_FEATURES = f"""host string, node long, parent long, tag string, excluded boolean, suspect boolean,
-    {", ".join(f"{name} long" for name in _SUMS)}, layouts map<long,long>, blocks map<long,long>"""
+_FEATURES = f"""host string, node long, parent long, excluded boolean, suspect boolean,
+    {", ".join(f"{name} long" for name in _SUMS)},
+    layouts map<long,long>, articles map<long,long>, blocks map<long,long>,
+    branch struct<chars:long,important_chars:double,mass:double,peak:double>"""
+_TEXTS = "page_id long, url string, text string"
 
 # A block's fingerprint has its length in its last bits.
 _LENGTH_BITS = 20
@@ -48,13 +63,15 @@ def extract_main_text(pages: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", host_of("url").alias("host"), "html")
     trees = style_trees(pages.where(F.col("host").isNotNull()))
-    if (trees.agg(F.sum(F.size("weights") + F.length("host"))).first()[0] or 0) <= max_broadcast_nodes:
-        trees = F.broadcast(trees)
-    return map_batches(lookup(pages, trees, ["host"], "left"), _clean_pages, "page_id long, url string, text string")
+    if trees.count() > max_broadcast_nodes:
+        return map_batches(_with_weights(pages, trees), _clean_pages, _TEXTS)
+    table = trees.toArrow().sort_by("key")
+    shared = pages.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["weight"].to_numpy()))
+    return map_batches(pages, partial(_clean_pages, trees=shared), _TEXTS)
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """A row per ``host`` of the pages, with the :func:`branch_weights` of its tree in ``weights``."""
+    """A row per node that pages of a host share: a ``key`` of host and node, and its branch's ``weight``."""
     with Scratch(pages.sparkSession) as scratch:
         merged = scratch.keep(map_batches(pages.select("host", "html"), _merge_pages, _FEATURES))
         count, length = F.col("count"), F.pmod("key", F.lit(1 << _LENGTH_BITS))
@@ -65,29 +82,71 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
         entropy = F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)
         layouts = per_node("layouts").agg(F.count("*").alias("layouts"), entropy.alias("layout_entropy"))
+        articles = per_node("articles").agg(entropy.alias("article_entropy"))
         blocks = per_node("blocks").agg(F.sum(length * count * F.log(count)).alias("repetition"))
-        sums = merged.groupBy(*_PATH).agg(*[F.sum(name).alias(name) for name in _SUMS])
-        hosts = merged.where("node = 0").groupBy("host").agg(F.sum("pages").alias("host_pages"))
+        sums = merged.groupBy(*_PATH).agg(
+            *[F.sum(name).alias(name) for name in _SUMS],
+            F.struct(*[F.max(f"branch.{name}").alias(name) for name in Branch._fields]).alias("branch"),
+        )
+        total = [(F.max if name == "peak" else F.sum)(f"branch.{name}").alias(name) for name in Branch._fields]
+        unshared = (
+            sums.where("pages = 1 AND branch.chars IS NOT NULL")
+            .groupBy("host", F.col("parent").alias("node"))
+            .agg(F.struct(*total).alias("unshared"))
+        )
         nodes = (
-            lookup(sums, hosts, ["host"])
-            .where(F.col("pages") >= MIN_NODE_SHARE * F.col("host_pages"))
-            .drop("host_pages")
+            sums.where("pages > 1")
+            .drop("branch")
             .join(layouts, ["host", "node"])
+            .join(articles, ["host", "node"])
             .join(blocks, ["host", "node"], "left")
+            .join(unshared, ["host", "node"], "left")
             .fillna({"repetition": 0.0})
         )
         trees = nodes.groupBy("host").agg(F.collect_list(F.struct(*nodes.drop("host").columns)).alias("nodes"))
-        return written_snapshot(map_batches(trees, _weigh_trees, "host string, weights map<long,double>"))
+        return written_snapshot(map_batches(trees, _weigh_trees, "key long, weight double"))
+
+
+def _with_weights(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Give each page the ``weights`` of its own nodes by key, so that no row grows with its host's tree."""
+    pages = pages.withColumn("page", F.xxhash64("host", "html"))
+    nodes = map_batches(pages.select("page", "host", "html"), _list_nodes, "page long, keys array<long>")
+    weighed = lookup(nodes.select("page", F.explode("keys").alias("key")), trees, ["key"])
+    weights = F.map_from_entries(F.collect_set(F.struct("key", "weight")))
+    return lookup(pages, weighed.groupBy("page").agg(weights.alias("weights")), ["page"], "left")
+
+
+def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for rows in chunk_bounds(batch["html"], _MERGED_BYTES):
+            pages = zip(strings(batch["host"][rows]), strings(batch["html"][rows]))
+            yield batch["page"][rows], [_keys(host, _nodes_of(Page(html))) for host, html in pages]
+
+
+def _nodes_of(page: Page) -> list[int]:
+    return list({element.node for element in page.elements})
+
+
+def _keys(host: str, nodes: Iterable[int]) -> np.ndarray:
+    return np.fromiter(nodes, np.int64) ^ (xxh3_64_intdigest(host.encode()) >> 1)
 
 
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Overlay the pages of a chunk: per host and node, sums and the counts of its layouts and blocks."""
+    """Overlay the pages of a chunk: per host and node, sums and the counts of its layouts, articles and blocks."""
     for batch in batches:
         for rows in chunk_bounds(batch["html"], _MERGED_BYTES):
             trees: dict[str, dict[int, _Overlay]] = {}
             for host, html in zip(batch["host"][rows].to_pylist(), strings(batch["html"][rows])):
                 _overlay(trees.setdefault(host, {}), Page(html))
-            yield list(zip(*[(host, *node.row()) for host, tree in trees.items() for node in tree.values()]))
+            yield list(zip(*[(host, *row) for host, tree in trees.items() for row in _rows(tree)]))
+
+
+def _rows(tree: dict[int, _Overlay]) -> Iterator[tuple]:
+    """A node that has one page so far comes with its weighed branch, in case no other chunk has it."""
+    branches = unshared_branches(Node(*overlay.fields()) for overlay in tree.values() if overlay.pages == 1)
+    for node, overlay in tree.items():
+        counts = [[*counter.items()] for counter in (overlay.layouts, overlay.articles, overlay.blocks)]
+        yield *overlay.fields(), *counts, branches.get(node)
 
 
 class _Overlay:
@@ -98,22 +157,24 @@ class _Overlay:
         self.pages = self.chars = self.link_chars = self.branch_chars = 0
         self.page_chars = self.titled_pages = self.with_title = self.with_layout = 0
         self.layouts: Counter[int] = Counter()
+        self.articles: Counter[int] = Counter()
         self.blocks: Counter[int] = Counter()
 
-    def row(self) -> tuple:
-        sums = [getattr(self, name) for name in _SUMS]
-        return *self.path, *sums, [*self.layouts.items()], [*self.blocks.items()]
+    def fields(self) -> tuple:
+        return *self.path, *[getattr(self, name) for name in _SUMS]
 
 
 def _overlay(tree: dict[int, _Overlay], page: Page) -> None:
     root, branch_chars, titled = page.elements[0], plain_chars(page), titled_elements(page)
+    article = _fingerprint(article_key(page))
     for node, element in {element.node: element for element in page.elements}.items():
         if node not in tree:
             look = element.look
-            tree[node] = _Overlay((node, element.parent_node, look.tag, look.excluded, look.suspect))
+            tree[node] = _Overlay((node, element.parent_node, look.excluded, look.suspect))
         tree[node].pages += 1
         tree[node].page_chars += branch_chars[root]
         tree[node].titled_pages += root in titled
+        tree[node].articles[article] += 1
         tree[node].layouts[_fingerprint(" ".join([child.look.label for child in element.children]))] += 1
     for node in {element.node for element in titled}:
         tree[node].with_title += 1
@@ -135,16 +196,40 @@ def _fingerprint(text: str) -> int:
 
 def _weigh_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        weights = (branch_weights(Node(**node) for node in nodes.as_py()) for nodes in batch["nodes"])
-        yield batch["host"], [list(tree.items()) for tree in weights]
+        for host, nodes in zip(strings(batch["host"]), batch["nodes"]):
+            weights = branch_weights(_node(**node.as_py()) for node in nodes.values)
+            yield _keys(host, weights), list(weights.values())
+
 
+def _node(unshared: dict | None, **fields: float) -> Node:
+    return Node(**fields, unshared=unshared and Branch(**unshared))
 
-def _clean_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _clean_pages(batches: Iterator[pa.RecordBatch], trees: Broadcast | None = None) -> Iterator[Columns]:
+    """Without broadcast ``trees``, each page brings its ``weights``."""
     for batch in batches:
         for rows in chunk_bounds(batch["html"], _MERGED_BYTES):
-            chunk = batch[rows]
-            hosts = chunk["host"].to_pylist()
-            a_row_of = {host: row for row, host in enumerate(hosts)}
-            trees = {host: dict(chunk["weights"][row].as_py() or []) for host, row in a_row_of.items()}
-            texts = [main_text(Page(html), trees[host]) for host, html in zip(hosts, strings(chunk["html"]))]
+            chunk, texts = batch[rows], []
+            for row, (host, html) in enumerate(zip(chunk["host"].to_pylist(), strings(chunk["html"]))):
+                page, weights = Page(html), {}
+                if host is not None:
+                    nodes = _nodes_of(page)
+                    keys = _keys(host, nodes)
+                    stored = _look_up(keys, *trees.value) if trees else dict(chunk["weights"][row].as_py() or [])
+                    weights = {node: stored[key] for node, key in zip(nodes, keys.tolist()) if key in stored}
+                    if len(weights) < len(nodes):
+                        weights = _weights_alone(page) | weights
+                texts.append(main_text(page, weights))
             yield chunk["page_id"], chunk["url"], texts
+
+
+def _look_up(wanted: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> dict[int, float]:
+    places = np.searchsorted(keys, wanted)
+    places = places[places < np.searchsorted(keys, wanted, "right")]
+    return dict(zip(keys[places].tolist(), weights[places].tolist()))
+
+
+def _weights_alone(page: Page) -> dict[int, float]:
+    tree: dict[int, _Overlay] = {}
+    _overlay(tree, page)
+    return branch_weights(Node(*overlay.fields()) for overlay in tree.values())

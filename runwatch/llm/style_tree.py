@@ -2,8 +2,9 @@
 
 The tree is the overlay of the host's pages. A node is important to the degree that it differs from page
 to page: in *presentation*, the entropy of the layouts of its children, and in *content*, one less the
-entropy with which its texts are spread over the pages. Both are taken to the base of the host's number
-of pages, so they lie between 0 for a fixed template and 1 for something new on every page.
+entropy with which its texts are spread over the pages. Both are taken to the base of the number of pages
+that have the node, so they lie between 0 for a fixed template and 1 for something new on every page,
+however small a part of the host those pages are.
 
 Entropy cannot see that a rotating advert or a reader's comment is not the article, since these differ
 on every page too. Three more signs therefore lower a branch's importance: text inside links, markup
@@ -14,7 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from runwatch.llm.dom import FLOW, HEADINGS, Element, Page
 
@@ -41,13 +43,23 @@ _TITLE_TAGS = ("h1", "h2")
 _PLAIN_TEXT = HEADINGS | {"p"}
 
 
+class Branch(NamedTuple):
+    """What a branch adds to the node above it. Several add up to one, with the highest ``peak`` of importance."""
+
+    chars: int
+    important_chars: float
+    mass: float
+    peak: float
+
+
 @dataclass(slots=True)
 class Node:
     """What the pages of a host have at one path.
 
     ``layout_entropy`` is in nats. ``repetition`` adds up, for each of the ``chars`` of the node's own
     text, the logarithm of the number of pages that have the same block here. ``branch_chars`` adds up
-    :func:`plain_chars`, and so includes the descendants that are too rare to be in the tree.
+    :func:`plain_chars`. ``article_entropy`` is that of the pages' :func:`article_key`, so 0 for copies.
+    ``unshared`` stands for the children that one page alone has. The defaults hold for a single page.
 
     The ``pages`` that have the node have ``page_chars`` in all, and ``titled_pages`` of them a title.
     The node holds that title on ``with_title`` pages, and more than running text on ``with_layout``.
@@ -55,12 +67,9 @@ class Node:
 
     node: int
     parent: int | None
-    tag: str
     excluded: bool
     suspect: bool
     pages: int
-    layouts: int
-    layout_entropy: float
     chars: int
     link_chars: int
     branch_chars: int
@@ -68,8 +77,11 @@ class Node:
     titled_pages: int
     with_title: int
     with_layout: int
-    repetition: float
-    children: list[Node] = field(default_factory=list)
+    layouts: int = 1
+    layout_entropy: float = 0.0
+    article_entropy: float = 0.0
+    repetition: float = 0.0
+    unshared: Branch | None = None
 
 
 def plain_chars(page: Page) -> dict[Element, int]:
@@ -90,20 +102,25 @@ def titled_elements(page: Page) -> set[Element]:
     return titled
 
 
+def article_key(page: Page) -> str:
+    """What copies of a page have in common even if their adverts differ: the headings and the text by markup."""
+    headings = [block.text for block in page.blocks if block.element.look.tag in HEADINGS]
+    return "\n".join([*headings, main_text(page, {})]) or "\n".join(block.text for block in page.blocks)
+
+
 def branch_weights(nodes: Iterable[Node]) -> dict[int, float]:
     """The important characters that each node's branch has per page; 0 for a branch that is noise."""
-    by_id = {node.node: node for node in sorted(nodes, key=lambda node: node.node)}
-    for node in by_id.values():
-        if node.parent in by_id:
-            by_id[node.parent].children.append(node)
-    top_down = [by_id[0]]
-    for node in top_down:
-        top_down += node.children
-
-    furniture = {node.node for node in top_down if _is_furniture(node)}
-    weights = _weigh(top_down, furniture, math.log(max(by_id[0].pages, MIN_PAGES)))
+    top_down = _top_down(nodes)
+    branches = _weigh(top_down, top_down[0].pages)
     # Where all pages have the same text, repetition says nothing about what is template.
-    return weights if weights[0] else _weigh(top_down, furniture, math.inf)
+    if not branches[0].mass:
+        branches = _weigh(top_down, math.inf, math.inf)
+    return {n.node: round(branches[n.node].mass / n.pages, 6) if n.node in branches else 0.0 for n in top_down}
+
+
+def unshared_branches(nodes: Iterable[Node]) -> dict[int, Branch]:
+    """The branches of nodes that have one page each, without furniture. No other page has a bearing on them."""
+    return _weigh(_top_down(nodes), 1)
 
 
 def main_text(page: Page, site_weights: Mapping[int, float]) -> str:
@@ -142,26 +159,50 @@ def _is_furniture(node: Node) -> bool:
     return node.excluded or (node.suspect and not wraps_page)
 
 
-def _weigh(top_down: list[Node], furniture: set[int], log_pages: float) -> dict[int, float]:
-    """A branch is noise if neither its top nor any node below reaches the least importance."""
-    chars, importance, peak, mass = {}, {}, {}, {}
+def _top_down(nodes: Iterable[Node]) -> list[Node]:
+    """The nodes of one or more trees, parents first."""
+    by_id = {node.node: node for node in sorted(nodes, key=lambda node: node.node)}
+    children: dict[int | None, list[Node]] = {}
+    for node in by_id.values():
+        children.setdefault(node.parent if node.parent in by_id else None, []).append(node)
+    top_down = children.pop(None, [])
+    for node in top_down:
+        top_down += children.pop(node.node, [])
+    return top_down
+
+
+def _weigh(top_down: list[Node], host_pages: float, min_pages: float = MIN_PAGES) -> dict[int, Branch]:
+    """All branches but furniture. One is noise if neither its top nor any node below reaches the least importance."""
+    branches: dict[int, Branch] = {}
+    under = {node.node: [node.unshared] for node in top_down if node.unshared}
     for node in reversed(top_down):
-        children = [child.node for child in node.children if child.node not in furniture]
-        content = node.chars and (1 - node.repetition / node.chars / log_pages) * (1 - node.link_chars / node.chars)
-        # Text below nodes that few pages have is no template, and counts in full.
-        in_tree = node.chars - node.link_chars + sum(child.branch_chars for child in node.children)
-        rare = max(node.branch_chars - in_tree, 0)
-        chars[node.node] = node.chars + rare + sum(chars[child] for child in children)
-        own_mass = content * node.chars + rare
-        below = own_mass + sum(importance[child] * chars[child] for child in children)
+        children = under.pop(node.node, [])
+        if _is_furniture(node):
+            continue
+        content = node.chars and (1 - _sameness(node, host_pages, min_pages)) * (1 - node.link_chars / node.chars)
+        chars = node.chars + sum(child.chars for child in children)
+        own_mass = content * node.chars
+        below = own_mass + sum(child.important_chars for child in children)
         inherited = ATTENUATION**node.layouts if children else 1.0
-        presentation = node.layout_entropy / log_pages
-        importance[node.node] = (1 - inherited) * presentation + inherited * below / max(chars[node.node], 1)
+        presentation = node.layout_entropy / math.log(max(node.pages, min_pages))
+        importance = (1 - inherited) * presentation + inherited * below / max(chars, 1)
+
+        peak = max(importance, content, *[child.peak for child in children])
+        mass = 0.0 if peak < MIN_IMPORTANCE else own_mass + sum(child.mass for child in children)
+        branches[node.node] = Branch(chars, importance * chars, mass, peak)
+        under.setdefault(node.parent, []).append(branches[node.node])
+    return branches
+
 
-        peak[node.node] = max(importance[node.node], content, *[peak[child] for child in children])
-        is_noise = node.node in furniture or peak[node.node] < MIN_IMPORTANCE
-        mass[node.node] = 0.0 if is_noise else own_mass + sum(mass[child] for child in children)
-    return {node.node: round(mass[node.node] / node.pages, 6) for node in top_down}
+def _sameness(node: Node, host_pages: float, min_pages: float) -> float:
+    """How far the node's text recurs, from 0 to 1: all over the host, or beside the articles of its own pages.
+
+    The second leaves out what copies explain, or a quotation that only one much copied article has would go.
+    """
+    spread = node.repetition / node.chars
+    by_copies = math.log(node.pages) - node.article_entropy
+    on_own_pages = (spread - by_copies) / max(node.article_entropy, math.log(min_pages))
+    return min(max(spread / math.log(max(host_pages, min_pages)), on_own_pages), 1.0)
 
 
 def _path_to_title(page: Page, weights: Mapping[Element, float]) -> dict[Element, bool]:

@@ -98,6 +98,20 @@ def test_a_wrapper_without_a_title_beside_a_layout_with_titles(spark):
     assert_extracted(spark, site("opaque", 30, "both") + untitled)
 
 
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 10**6])
+def test_rare_layouts_of_a_large_host_lose_their_template(spark, max_broadcast_nodes):
+    pages = site("opaque", 12, "large") + site("wrapped", 1, "large") + site("rotating", 1300, "large")
+    assert_extracted(spark, [*pages, (None, "<p>no host", "no host")], max_broadcast_nodes=max_broadcast_nodes)
+
+
+def test_a_node_that_only_copies_of_one_article_have_is_kept(spark):
+    (url, markup, text), *others = site("rotating", 200)
+    quotation = prose(-2, 30)
+    quoting = markup.replace("</p></div>", f"</p><blockquote>{quotation}</blockquote></div>")
+    copies = [(url, f"{quoting}<div class=ad>{prose(n, 5)}</div>", f"{text}\n\n{quotation}") for n in range(5)]
+    assert_extracted(spark, others + copies)
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     some = site("rotating", 20)
     few = site("discussed", 2)
