@@ -3,7 +3,8 @@
 The items' questions and answers go into a BM25 index, long ones in pieces. Every passage of every
 document is a query, and passages overlap so far that each piece fits wholly into one. Retrieval looks
 at bags of words only, so an item that it proposes is then verified by how much of its question and of
-its answer the document has in the same order. Case and punctuation are ignored throughout.
+its answer the document has in the same order. A long verbatim run can be too small a part of its item for
+either step, so runs are also looked up directly. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.arrays import offsets
+from runwatch.llm.arrays import distinct, offsets, ranges, run_starts
 from runwatch.llm.bm25 import InvertedIndex, bm25_impacts
 from runwatch.llm.columns import or_empty
 from runwatch.llm.tasks import Columns, map_batches, per_text, strings
@@ -37,8 +38,10 @@ class LeakRules:
 
     A passage must score ``min_score`` of what a piece of at most ``piece_words`` scores for itself. A
     part's *overlap* is the share of its words inside runs of ``ngram`` that the document has too. Both
-    question and answer need ``min_overlap``, or one of them if it has ``min_words_alone``. An item of
-    fewer than ``min_words`` is never found, as any text might have it by chance.
+    question and answer need ``min_overlap``, or one of them if it has ``min_words_alone``. Whatever
+    the score and the overlaps, ``min_run_words`` consecutive words of an item are enough.
+
+    An item of fewer than ``min_words`` is never found, as any text might have it by chance.
     """
 
     min_score: float = 0.6
@@ -47,6 +50,7 @@ class LeakRules:
     min_overlap: float = 0.7
     min_words: int = 8
     min_words_alone: int = 13
+    min_run_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -155,23 +159,52 @@ class _Matcher:
         owners = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         pieces, entries = np.unique(owners << 32 | postings["piece"].to_numpy(), return_inverse=True)
         self._item_of_entry = pieces >> 32
-        self._index = InvertedIndex(postings["term"].to_numpy().view(np.uint64), entries, postings["impact"].to_numpy())
+        terms, impacts = postings["term"].to_numpy().view(np.uint64), postings["impact"].to_numpy()
+        self._index = InvertedIndex(terms, entries, impacts)
+        by_item = np.argsort(entries)
+        self._postings = terms[by_item], entries[by_item], impacts[by_item]
+        self._posting_bounds = offsets(np.bincount(owners, minlength=len(items)))
+
+        runs = ngrams(self._words, rules.min_run_words)
+        run_owners, whole = _locate(np.arange(len(runs)), rules.min_run_words, self._bounds)
+        self._items_by_run = _Owners(runs[whole], run_owners[whole])
 
     def find(self, texts: list[str]) -> list[list[Leak]]:
         words = Words(texts)
         fingerprints = words.fingerprints()
         leaks: list[list[Leak]] = [[] for _ in texts]
-        for text, scores in self._retrieve(words, fingerprints).items():
-            overlap = partial(_overlap, _Runs(fingerprints[slice(*words.bounds[text : text + 2])]), self._rules.ngram)
-            for item, score in scores.items():
+        retrieved, quoted = self._retrieve(words, fingerprints), self._quoted(words, fingerprints)
+        for text in retrieved.keys() | quoted.keys():
+            own_words = fingerprints[slice(*words.bounds[text : text + 2])]
+            scores, with_run = retrieved.get(text, {}), quoted.get(text, set())
+            overlap = partial(_overlap, _Runs(own_words), self._rules.ngram)
+            for item in scores.keys() | with_run:
                 start, middle, end = self._bounds[item], self._answer_starts[item], self._bounds[item + 1]
                 parts = self._words[start:middle], self._words[middle:end]
                 overlaps = [overlap(part) for part in parts]
                 matched = [len(part) for part, share in zip(parts, overlaps) if share >= self._rules.min_overlap]
-                if len(matched) == len(parts) or sum(matched) >= self._rules.min_words_alone:
+                if item in with_run or len(matched) == len(parts) or sum(matched) >= self._rules.min_words_alone:
+                    score = scores[item] if item in scores else self._best_score(item, own_words)
                     leaks[text].append((self._item_ids[item], round(score, 9), *overlaps))
         return leaks
 
+    def _quoted(self, words: Words, fingerprints: np.ndarray) -> dict[int, set[int]]:
+        """By text, the items of which it has a long verbatim run."""
+        places, items = self._items_by_run.find(ngrams(fingerprints, self._rules.min_run_words))
+        texts, whole = _locate(places, self._rules.min_run_words, words.bounds)
+        quoted: dict[int, set[int]] = {}
+        for pair in distinct(texts[whole] << 32 | items[whole]).tolist():
+            text, item = divmod(pair, 1 << 32)
+            quoted.setdefault(text, set()).add(item)
+        return quoted
+
+    def _best_score(self, item: int, words: np.ndarray) -> float:
+        """The best passage's score for an item that stayed below the threshold of retrieval."""
+        terms, entries, impacts = (column[slice(*self._posting_bounds[item : item + 2])] for column in self._postings)
+        stride, pieces = self._rules.piece_words, entries - entries[0]
+        passages = (words[start : start + 2 * stride] for start in range(0, max(len(words) - stride, 1), stride))
+        return float(max(np.bincount(pieces, impacts * np.isin(terms, passage)).max() for passage in passages))
+
     def _retrieve(self, words: Words, fingerprints: np.ndarray) -> dict[int, dict[int, float]]:
         """The best score of each retrieved item, by text. A passage is two strides of a piece's length."""
         stride = self._rules.piece_words
@@ -191,6 +224,31 @@ class _Matcher:
         return best
 
 
+class _Owners:
+    """A table from fingerprints to all the numbers that own them."""
+
+    def __init__(self, fingerprints: np.ndarray, owners: np.ndarray):
+        order = np.lexsort((owners, fingerprints))
+        different = order[np.union1d(run_starts(fingerprints[order]), run_starts(owners[order]))]
+        self._fingerprints, self._owners = fingerprints[different], owners[different]
+        # The leading bits rule out most fingerprints without a search.
+        bits = min(len(different).bit_length() + 5, 24)
+        self._shift, self._occupied = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        self._occupied[self._fingerprints >> self._shift] = True
+
+    def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the owner of each match."""
+        places = np.flatnonzero(self._occupied[fingerprints >> self._shift])
+        first, end = (np.searchsorted(self._fingerprints, fingerprints[places], side) for side in ("left", "right"))
+        return np.repeat(places, end - first), self._owners[ranges(first, end - first)]
+
+
+def _locate(starts: np.ndarray, length: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text in which each run begins, and whether it ends there too."""
+    texts = np.searchsorted(bounds, starts, "right") - 1
+    return texts, starts + length <= bounds[texts + 1]
+
+
 class _Runs(dict):
     """For each length that is asked for, the sorted fingerprints of a text's runs of so many words."""
 

@@ -87,6 +87,14 @@ def test_the_shorter_part_of_an_item_is_found_alone_from_thirteen_words_on(spark
     ]
 
 
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark):
+    short, long = prose(0, 52).split(), prose(1, 300).split()
+    items = [(100, " ".join(short), prose(2, 6)), (101, " ".join(long), prose(3, 6))]
+    runs = [short[8:44], long[50:250], long[55:68], long[55:67]]
+    texts = [f"{prose(-10, 70)} {' '.join(run)} {prose(-11, 70)}" for run in runs]
+    assert leaked_ids(spark, texts, benchmark(20) + items) == [[100], [101], [101], []]
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["One. Is it 1.5? It is. ", "no end", "line\nline two", None]
     items = split_items(frame(spark, "item_id long, text string", enumerate(texts)))
