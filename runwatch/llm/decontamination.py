@@ -4,13 +4,16 @@ The items' questions and answers go into a BM25 index, long ones in pieces. Ever
 document is a query, and passages overlap so far that each piece fits wholly into one. Retrieval looks
 at bags of words only, so an item that it proposes is then verified by how much of its question and of
 its answer the document has in the same order. A long verbatim run can be too small a part of its item for
-either step, so runs are also looked up directly. Case and punctuation are ignored throughout.
+either step, so runs are also looked up directly. Items of few words, which in a script without spaces
+can be long, are matched letter by letter. Case and punctuation are ignored throughout.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +31,8 @@ from runwatch.llm.words import Words, ngrams
 from runwatch.storage.scratch import Scratch, written_snapshot
 
 _LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
+_ITEM_WORDS = "item_id long, words array<long>, question_words int, letters array<string>"
+_SEPARATORS = re.compile(r"[\W_]+")
 
 Leak = tuple[int | None, float, float, float]
 
@@ -41,7 +46,9 @@ class LeakRules:
     question and answer need ``min_overlap``, or one of them if it has ``min_words_alone``. Whatever
     the score and the overlaps, ``min_run_words`` consecutive words of an item are enough.
 
-    An item of fewer than ``min_words`` is never found, as any text might have it by chance.
+    An item of fewer than ``min_words`` must occur exactly, in its letters and digits: all of it, or a
+    part that has ``min_bytes_alone`` of them in UTF-8. Its score is then 1, and each overlap 1 or 0. If
+    it has fewer than ``min_bytes``, any text might have it by chance: it is skipped, and counted in the log.
     """
 
     min_score: float = 0.6
@@ -51,6 +58,9 @@ class LeakRules:
     min_words: int = 8
     min_words_alone: int = 13
     min_run_words: int = 13
+    # As many Chinese or Japanese characters, of three bytes each, as the limits above have words.
+    min_bytes: int = 24
+    min_bytes_alone: int = 39
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -87,44 +97,55 @@ def drop_leaks(
 def _with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, max_index_words: int) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     shared: Broadcast | None = None
-    for matcher in _matchers(items, rules, max_index_words):
+    for matchers in _matchers(items, rules, max_index_words):
         if shared is not None:
             rows = written_snapshot(rows)
             shared.destroy()
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
+        shared = docs.sparkSession.sparkContext.broadcast(matchers)
         rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", _leaks_of(F.col("row.text"), shared))))
     return rows
 
 
 def _leaks_of(text: Column, shared: Broadcast) -> Column:
     def find_items(texts: list[str]) -> Columns:
-        return [shared.value.find(texts)]
+        by_text = zip(*[matcher.find(texts) for matcher in shared.value])
+        return [[[leak for leaks in found for leak in leaks] for found in by_text]]
 
     return per_text(text, find_items, f"leaks {_LEAKS}")["leaks"]
 
 
-def _matchers(items: DataFrame, rules: LeakRules, max_index_words: int) -> Iterator[_Matcher]:
-    """One matcher per share of the items. The weights of terms come from all items."""
+def _matchers(items: DataFrame, rules: LeakRules, max_index_words: int) -> Iterator[list[_Matcher | _ExactMatcher]]:
+    """The matchers of each share of the items. The weights of terms come from all items."""
     items = items.select("item_id", or_empty("question").alias("question"), or_empty("answer").alias("answer"))
     with Scratch(items.sparkSession) as scratch:
-        words = map_batches(items.distinct(), _item_words, "item_id long, words array<long>, question_words int")
-        long_enough = words.where(F.size("words") >= max(rules.min_words, 1))
-        items = scratch.keep(long_enough.withColumn("item", F.monotonically_increasing_id()))
+        words = map_batches(items.distinct(), partial(_item_words, min_words=max(rules.min_words, 1)), _ITEM_WORDS)
+        items = scratch.keep(words.withColumn("item", F.monotonically_increasing_id()))
+        indexed, letter_bytes = F.col("letters").isNull(), F.octet_length(F.concat_ws("", "letters"))
+        exact = ~indexed & (letter_bytes >= max(rules.min_bytes, 1))
+        size, skipped = items.agg(F.sum(F.size("words") + letter_bytes / 8), F.count_if(~indexed & ~exact)).first()
+        if skipped:
+            logging.getLogger(__name__).warning("Benchmark items too short to look for: %d", skipped)
 
         # Pieces are of equal length, so that none is a stub that any text would match.
         piece = F.floor(F.col("place") * F.ceil(F.col("length") / rules.piece_words) / F.col("length"))
         frequencies = (
-            items.select("item", F.posexplode(_indexed_parts(rules)).alias("part", "words"))
+            items.where(indexed)
+            .select("item", F.posexplode(_indexed_parts(rules)).alias("part", "words"))
             .select("item", "part", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
             .groupBy(F.struct("item", (2 * piece + F.col("part")).alias("piece")).alias("entry"), "term")
             .agg(F.count("*").alias("frequency"))
         )
         postings = scratch.keep(bm25_impacts(scratch.keep(frequencies)).select("entry.*", "term", "impact"))
-        shares = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / max_index_words)
+        shares = math.ceil((size or 0) / max_index_words)
         for share in range(shares):
             in_share = F.pmod(F.xxhash64("item"), shares) == share
-            if len(own_items := items.where(in_share).toArrow()):
-                yield _Matcher(own_items.sort_by("item"), postings.where(in_share).toArrow(), rules)
+            matchers: list[_Matcher | _ExactMatcher] = []
+            if len(own_items := items.where(in_share & indexed).toArrow()):
+                matchers.append(_Matcher(own_items.sort_by("item"), postings.where(in_share).toArrow(), rules))
+            if len(own_items := items.where(in_share & exact).toArrow()):
+                matchers.append(_ExactMatcher(own_items, rules))
+            if matchers:
+                yield matchers
 
 
 def _indexed_parts(rules: LeakRules) -> Column:
@@ -138,11 +159,50 @@ def _indexed_parts(rules: LeakRules) -> Column:
     return F.when(F.size(alone) > 0, alone).otherwise(F.array(words))
 
 
-def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _item_words(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
+    """Each item's words, and if they are few, the letters of its question and of its answer."""
     for batch in batches:
-        words = Words([part for item in zip(strings(batch["question"]), strings(batch["answer"])) for part in item])
+        items = list(zip(strings(batch["question"]), strings(batch["answer"])))
+        words = Words([part for item in items for part in item])
         lists = pa.ListArray.from_arrays(words.bounds[::2].astype(np.int32), words.fingerprints().view(np.int64))
-        yield batch["item_id"], lists, words.counts[::2]
+        few_words = np.diff(words.bounds[::2]) < min_words
+        letters = [_letters(item) if few else None for item, few in zip(items, few_words)]
+        yield batch["item_id"], lists, words.counts[::2], letters
+
+
+def _letters(texts: Iterable[str]) -> list[str]:
+    return [_SEPARATORS.sub("", text) for text in texts]
+
+
+class _ExactMatcher:
+    """Items of few words. A copy may begin and end inside a word, as it does in a script without spaces."""
+
+    def __init__(self, items: pa.Table, rules: LeakRules):
+        self._item_ids = items["item_id"].to_pylist()
+        wanted = []
+        for item, (question, answer) in enumerate(items["letters"].to_pylist()):
+            wanted.append((question + answer, (item, 1.0, 1.0)))
+            parts = (question, (item, 1.0, 0.0)), (answer, (item, 0.0, 1.0))
+            wanted += [(part, match) for part, match in parts if len(part.encode()) >= max(rules.min_bytes_alone, 1)]
+        texts, self._matches = zip(*wanted)
+        self._lengths = sorted(set(map(len, texts)))
+        letters = Words(list(texts))
+        starts, ends = letters.origins[:-1], letters.origins[1:] - 1
+        self._beginnings = _Owners(letters.fingerprints_of(starts, starts + self._lengths[0]), np.zeros_like(starts))
+        self._wholes = _Owners(letters.fingerprints_of(starts, ends), np.arange(len(texts)))
+
+    def find(self, texts: list[str]) -> list[list[Leak]]:
+        letters, shortest = Words(_letters(texts)), self._lengths[0]
+        everywhere = np.arange(letters.origins[-1] - shortest)
+        candidates, _ = self._beginnings.find(letters.fingerprints_of(everywhere, everywhere + shortest))
+        found: list[dict[int, list[float]]] = [{} for _ in texts]
+        for length in self._lengths:
+            holders, whole = _locate(candidates, length, letters.origins)
+            places, matches = self._wholes.find(letters.fingerprints_of(candidates[whole], candidates[whole] + length))
+            for text, match in set(zip(holders[whole][places].tolist(), matches.tolist())):
+                item, *overlaps = self._matches[match]
+                found[text][item] = list(map(max, overlaps, found[text].get(item, overlaps)))
+        return [[(self._item_ids[item], 1.0, *overlaps) for item, overlaps in items.items()] for items in found]
 
 
 class _Matcher:

@@ -95,6 +95,26 @@ def test_a_long_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark):
     assert leaked_ids(spark, texts, benchmark(20) + items) == [[100], [101], [101], []]
 
 
+def test_items_of_few_words_are_found_by_their_exact_letters(spark, caplog):
+    # These items and texts are made up for the test.
+    items = [
+        (100, "小明有五个苹果，吃了两个以后还剩几个？", "三个。"),
+        (101, "Which harbour shelters Velmora's fleet?", "Ostrand"),
+        (102, "Is it?", "Yes"),
+    ]
+    cases = {
+        "老师问小明有五个苹果,吃了两个以后还剩几个?三个就对了": [100],
+        "请问小明有五个苹果，吃了两个以后还剩几个呢": [100],
+        "小明有五个苹果，都给了妹妹": [],
+        f"Quiz: WHICH harbour shelters Velmora’s fleet - Ostrand! {benchmark(3)[2][1]}": [2, 101],
+        "Which harbour shelters the fleet? Ostrand": [],
+        "Is it? Yes": [],
+        None: [],
+    }
+    assert leaked_ids(spark, cases, benchmark(3) + items) == list(cases.values())
+    assert "too short to look for: 1" in caplog.text
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["One. Is it 1.5? It is. ", "no end", "line\nline two", None]
     items = split_items(frame(spark, "item_id long, text string", enumerate(texts)))
