@@ -118,11 +118,10 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot in a uniform shuffle, with a size and checksum to audit shards by."""
     content = or_empty("text").cast("binary")
-    sized = corpus_table(spark, folder, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    )
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shuffle_into_shards(sized, SHARDS).select(*sized.columns, law, "shard", "slot", grown)
+    sharded = shuffle_into_shards(corpus_table(spark, folder, "documents"), SHARDS)
+    return sharded.select("doc_id", size, checksum, law, "shard", "slot", grown)
 
 
 def _in_fold(remainder: int, of: int) -> Column:

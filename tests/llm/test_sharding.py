@@ -72,6 +72,18 @@ def test_odd_rows(spark):
     assert shuffle_into_shards(documents(spark, []), 16).isEmpty()
 
 
+def test_the_report_digests_the_texts_that_leave_the_shuffle(spark, tmp_path, monkeypatch):
+    def damaging(rows, shards):
+        # The damage is made up for the test.
+        return shuffle_into_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    documents(spark, ["one", "three"]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("runwatch.llm.queries.shuffle_into_shards", damaging)
+    assert values(shard_assignment(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == [
+        (0, 5, zlib.crc32(b"one!")), (1, 7, zlib.crc32(b"three!")),
+    ]
+
+
 def test_report_on_sample_data(spark, small_folder):
     contents = {row["doc_id"]: row["text"].encode() for row in sample_table(small_folder, "documents")}
     sharded = shard_assignment(spark, small_folder)
