@@ -86,8 +86,9 @@ class SecretScanner:
     def scan(self, text: ColumnOrName) -> Column:
         """An array of ``kind``, ``start``, ``end`` and ``log_ratio``, by start and then in the order of KINDS.
 
-        Offsets count code points from 0, and ends are exclusive. Spans of different patterns may
-        overlap. A ``random`` span is added unless a pattern's span holds all of it.
+        Offsets count code points from 0, and ends are exclusive. A pattern's span is its whole match, so
+        an assignment's begins at the keyword, while ``log_ratio`` is that of the secret alone. Spans of
+        different patterns may overlap. A ``random`` span is added unless a pattern's span holds all of it.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
@@ -107,10 +108,10 @@ class SecretScanner:
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         found = [(number, *span) for number, text in enumerate(texts) for span in _candidates(text)]
-        scores = self.score([texts[number][start:end] for number, start, _, end in found]).tolist()
+        scores = self.score([secret for *_, secret in found]).tolist()
         spans: list[list[Span]] = [[] for _ in texts]
         covered = [0] * len(texts)
-        for (number, start, kind, end), score in zip(found, scores):
+        for (number, start, kind, end, _), score in zip(found, scores):
             if KINDS[kind] != RANDOM or (score >= self.min_log_ratio and end > covered[number]):
                 spans[number].append((KINDS[kind], start, end, score))
                 covered[number] = max(covered[number], end)
@@ -162,12 +163,12 @@ def corpus_samples(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode_outer(words).alias("text")).where(plain).withColumn("is_random", F.lit(False))
 
 
-def _candidates(text: str) -> list[tuple[int, int, int]]:
-    """Start, number of the kind and end of every match of a pattern and of every token, in order."""
-    spans = [(match.start(), len(PATTERNS), match.end()) for match in re.finditer(TOKEN, text)]
+def _candidates(text: str) -> list[tuple[int, int, int, str]]:
+    """Start, number of the kind, end and secret of every match of a pattern and of every token, in order."""
+    spans = [(match.start(), len(PATTERNS), match.end(), match[0]) for match in re.finditer(TOKEN, text)]
     for kind, (pattern, min_length) in enumerate(PATTERNS.values()):
-        matches = (match.span(pattern.groups) for match in pattern.finditer(text))
-        spans += [(start, kind, end) for start, end in matches if end - start >= min_length]
+        matches = ((*match.span(), match[pattern.groups]) for match in pattern.finditer(text))
+        spans += [(start, kind, end, secret) for start, end, secret in matches if len(secret) >= min_length]
     return sorted(spans)
 
 

@@ -23,7 +23,7 @@ def scanner(spark):
 
 def brute_force(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -39,6 +39,13 @@ def test_patterns_equal_brute_force(scanner):
     assert {kind for spans in found for kind, *_ in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(scanner):
+    key = "0a1b2c" * 4
+    (spans,) = scanner.spans([f"😀 API_key = '{key}' token=short"])
+    assert [span[:3] for span in spans] == [("assign", 2, 37), ("hex", 13, 37)]
+    assert spans[0][3] == scanner.score([key])[0]
+
+
 def test_unannounced_keys_are_found_by_their_randomness(scanner):
     chance = random.Random(1)
     keys = [encode(chance.randbytes(30)).decode() for encode in [base64.b64encode, base64.b32encode] * 300]
@@ -63,7 +70,7 @@ def test_odd_rows(spark, scanner):
     rows = [*odd_rows(), (9, "word " * 200_000 + "secret=hunter22")]
     found = records(find_secrets(with_clashing_columns(documents(spark, rows)), scanner))
     assert len(found) == len(rows)
-    assert [(row["doc_id"], span["start"]) for row in found for span in row["spans"]] == [(9, 1_000_007)]
+    assert [(row["doc_id"], span["start"]) for row in found for span in row["spans"]] == [(9, 1_000_000)]
     untrained = train_scanner(frame(spark, "text string, is_random boolean", []))
     assert find_secrets(documents(spark, []), untrained).isEmpty()
 
