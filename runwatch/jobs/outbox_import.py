@@ -54,15 +54,11 @@ def collect_outboxes(spark: SparkSession, failure_folder: str, success_folder: s
     Files that cannot be uncompressed or are not UTF-8 go to :func:`unreadable_files` as they are.
     """
     table, quarantine = StoredTable(spark, target, schemas.OUTBOX_FILES), unreadable_files(spark, target)
-    files = list_outbox(spark, failure_folder, "failure").union(list_outbox(spark, success_folder, "success"))
     known = table.read().select("file_path").union(quarantine.read().select("file_path"))
-    # Listing alone tells which files are new. Those older than all of them are then not even opened.
-    new_paths = files.select("file_path", "written_time").join(known, "file_path", "left_anti")
-    batch = Batch.of(snapshot(new_paths), ["file_path"], "files")
+    failures = list_outbox(spark, failure_folder, "failure", known)
+    new = snapshot(with_bodies(failures.union(list_outbox(spark, success_folder, "success", known))))
+    batch = Batch.of(new, ["file_path"], "files")
     if batch.size:
-        oldest = batch.rows.agg(F.min(F.unix_micros("written_time"))).first()[0]
-        recent = files.where(F.col("written_time") >= F.timestamp_micros(F.lit(oldest)))
-        new = snapshot(with_bodies(recent.join(batch.rows, "file_path", "left_semi")))
         quarantine.append(new.where(F.isnull("body")), batch.label)
         table.append(new.where(F.isnotnull("body")), batch.label)
     return table

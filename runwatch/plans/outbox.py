@@ -39,7 +39,7 @@ def outbox_success_read(spark: SparkSession, folder: str) -> DataFrame:
     """Import the completion messages from gzip files, with their workday and send time."""
     listed = DataFolder(spark, folder).outbox_files.where(F.col("kind") == "success")
     outbox = new_workspace(spark)
-    restore_outbox(listed, outbox, "success")
+    restore_outbox(listed, outbox, "success", subfolders=True)
     bodies = with_bodies(list_outbox(spark, outbox, "success")).select(
         F.substring_index("file_path", "/", -1).alias("name"), "body"
     )
@@ -59,7 +59,7 @@ def outbox_folder_import(spark: SparkSession, folder: str, first_import: datetim
     is_early = F.col("written_time") < instant(first_import)
     for landing in (listed.where(is_early), listed.where(~is_early)):
         for kind, outbox in outboxes.items():
-            restore_outbox(landing, outbox, kind)
+            restore_outbox(landing, outbox, kind, subfolders=True)
         table = outbox_import.collect_outboxes(spark, *outboxes.values(), f"{workspace}/files")
     return table.read()
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.storage.commits import CommitFolder
 from runwatch.storage.files import exists, make_folder, resolve
+from runwatch.storage.small_files import SmallFiles
 
 RAW_FILES = schemas.declare(
     file_path=schemas.TEXT, kind=schemas.TEXT, written_time=schemas.INSTANT, content=schemas.BINARY
@@ -27,14 +28,36 @@ RAW_FILES = schemas.declare(
 ENDINGS = {"failure": ".json", "success": ".json.gz"}
 
 
-def list_outbox(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The files at any depth of an outbox, with their bytes, except empty ones and unfinished exports."""
+def list_outbox(spark: SparkSession, folder: str, kind: str, known: DataFrame | None = None) -> DataFrame:
+    """The files at any depth of an outbox, with their bytes, except empty ones and unfinished exports.
+
+    Those whose ``file_path`` is in ``known`` are left out too, which their listing alone tells.
+    """
     if not exists(spark, folder):
         return spark.read.schema(RAW_FILES).parquet()
+    unfinished = [commit.path for commit in CommitFolder(spark, folder).unfinished()]
+    if outbox := SmallFiles.at(spark, folder):
+        names, count = outbox.names(without=[path.rpartition("/")[2] for path in unfinished])
+        if known is not None:
+            names = names.join(known, outbox.location() == F.col("file_path"), "left_anti")
+        files = outbox.read(names, count).withColumn("file_path", outbox.location())
+    else:
+        files = _listed_by_hadoop(spark, folder, unfinished, known)
+    return files.withColumn("kind", F.lit(kind)).select(*RAW_FILES.names)
+
+
+def _listed_by_hadoop(spark: SparkSession, folder: str, unfinished: list[str], known: DataFrame | None) -> DataFrame:
+    """The same files from a store that Arrow cannot open. This keeps their listing in Spark's file index."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    for commit in CommitFolder(spark, folder).unfinished():
-        files = files.where(~F.col("path").startswith(f"{commit.path}/"))
-    return files.select("path", F.lit(kind), "modificationTime", "content").toDF(*RAW_FILES.names)
+    files = files.withColumnsRenamed({"path": "file_path", "modificationTime": "written_time"})
+    for path in unfinished:
+        files = files.where(~F.col("file_path").startswith(f"{path}/"))
+    if known is None:
+        return files
+    # Files that are older than all the new ones are not even opened.
+    new = files.join(known, "file_path", "left_anti")
+    oldest = new.agg(F.min(F.unix_micros("written_time"))).first()[0]
+    return new.where(F.col("written_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
 
 
 def with_bodies(files: DataFrame) -> DataFrame:
@@ -59,10 +82,11 @@ def restored_name(kind: str) -> Column:
     return F.concat(F.sha2("file_path", 256), F.lit(ENDINGS[kind]))
 
 
-def restore_outbox(files: DataFrame, folder: str, kind: str) -> None:
+def restore_outbox(files: DataFrame, folder: str, kind: str, subfolders: bool = False) -> None:
     """Write each file of one kind that has a body into ``folder``, holding exactly that body.
 
-    A file's name follows from its old path, so a task that is run again writes the same files.
+    A file's name follows from its old path, so a task that is run again writes the same files. With
+    ``subfolders`` they are dealt over 256 by the start of their names, so that many tasks can list them.
     """
     make_folder(files.sparkSession, folder)
     file_system, path = resolve(files.sparkSession, folder)
@@ -71,12 +95,15 @@ def restore_outbox(files: DataFrame, folder: str, kind: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(address)
         for batch in batches:
+            for subfolder in batch["subfolder"].unique().to_pylist():
+                store.create_dir(f"{root}/{subfolder}")
             for file in batch.to_pylist():
                 # The stream compresses by the name's ending.
-                with store.open_output_stream(f"{root}/{file['name']}") as stream:
+                with store.open_output_stream(f"{root}/{file['subfolder']}{file['name']}") as stream:
                     stream.write(file["body"].encode("utf-8"))
             yield batch.select(["name"])
 
     wanted = files.where((F.col("kind") == kind) & (F.col("body") != ""))
-    named = wanted.select(restored_name(kind).alias("name"), "body")
+    prefix = F.concat(F.substring(restored_name(kind), 1, 2), F.lit("/")) if subfolders else F.lit("")
+    named = wanted.select(prefix.alias("subfolder"), restored_name(kind).alias("name"), "body")
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,14 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def mounted_path(spark, tmp_path) -> str:
+    """``tmp_path`` by an address that only Hadoop can open."""
+    table = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./folder", tmp_path.as_uri())
+    return f"viewfs://{table}/folder"
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("TEST_DATA_DIR does not name the folder of sample data")

@@ -16,7 +16,7 @@ from runwatch.operators.outbox_files import split_json_lines
 from runwatch.plans.completion import success_message_export
 from runwatch.plans.outbox import outbox_folder_import
 from runwatch.reports.audits import unmatched_notices
-from runwatch.sources.outbox_folders import restore_outbox
+from runwatch.sources.outbox_folders import list_outbox, restore_outbox
 from runwatch.sources.tables import DataFolder
 from runwatch.storage.outbox import Outbox, failure_outbox, success_outbox
 from runwatch.storage.tables import StoredTable
@@ -69,6 +69,27 @@ def test_imports_add_only_new_files_and_set_unreadable_ones_aside(spark, tmp_pat
     assert files_under(tmp_path) == before
 
 
+def test_an_outbox_is_listed_without_a_file_index_and_as_spark_would(spark, tmp_path):
+    outbox = tmp_path / "out box%41"
+    names = ["a.json", "b/c d%20.json", "b/e/f/g.json", "_h=1/i.json", ".j", "_k/l.json", "m.json._COPYING_", "empty"]
+    for name in names:
+        (outbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (outbox / name).write_text(name.removeprefix("empty"))
+    files = list_outbox(spark, str(outbox), "failure")
+    indexed = spark.read.load(str(outbox), "binaryFile", recursiveFileLookup=True)
+    expected = values(indexed, "path", "modificationTime", "content")
+    assert values(files, "file_path", "written_time", "content") == expected and len(expected) == 4
+    assert files.inputFiles() == []
+
+
+def test_outboxes_that_only_hadoop_can_open_are_imported_too(spark, tmp_path, mounted_path):
+    (tmp_path / "failure").mkdir()
+    for name in "abb":
+        (tmp_path / "failure" / name).write_text(name)
+        table = collect_outboxes(spark, f"{mounted_path}/failure", f"{mounted_path}/success", str(tmp_path / "files"))
+    assert values(table.read(), "body") == ["a", "b"]
+
+
 def test_every_body_survives_the_round_trip_through_folders(spark, messy_folder):
     listed = DataFolder(spark, messy_folder).outbox_files.where("kind != 'other' AND body != ''")
     imported = outbox_folder_import(spark, messy_folder)
