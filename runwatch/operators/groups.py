@@ -1,7 +1,8 @@
-"""Choosing a method by the size of a group."""
+"""Choosing a method by the size of a group, and a number of tasks by the size of a table."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,23 @@ from runwatch.storage.scratch import written_snapshot
 
 Method = Callable[[DataFrame], DataFrame]
 
+# So much of the stored run log is some 200,000 rows.
+BYTES_PER_TASK = 8 << 20
+
+_MAX_TASKS = 100_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """The partitions for a shuffle of a stored ``table`` that give each task a bounded share of it.
+
+    Spark estimates a vast size for rows that come from no files. Those get the session's partitions.
+    """
+    spark = table.sparkSession
+    tasks = math.ceil(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / BYTES_PER_TASK)
+    if tasks > _MAX_TASKS:
+        tasks = _MAX_TASKS if table._jdf.inputFiles() else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
 
 def by_group_size(
     rows: DataFrame, group: Sequence[str], limit: int, small: Method, large: Method

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runwatch.functions.states import has_state, is_error, is_failure, is_finished, is_success
 from runwatch.functions.times import DAY, floor_time, instant, seconds_between
+from runwatch.operators.groups import tasks_for
 from runwatch.operators.joins import lookup
 from runwatch.operators.ordered import max_before, with_running
 from runwatch.operators.runs import having
@@ -62,14 +63,19 @@ def flakiness(history: DataFrame, period: timedelta = DAY) -> DataFrame:
     Errors with equally many successes before them form a streak. A streak flips into failure if a
     success precedes it, and back if one follows. Successes are counted within each ``period``, and
     one row per task and period joins the streaks that reach its ends.
+
+    Nearly every row has a time of its own, so grouping by time would hold a whole file in a hash table.
+    Rows of one time are instead found in the sort, with errors first, and Spark tasks grow in number, not in size.
     """
+    tasks, so_far = tasks_for(history), Window.partitionBy(*TASK, "period").orderBy("completed_time")
     outcomes = (
         having(history.where(is_success() | is_error()), "completed_time")
-        .groupBy(*TASK, "completed_time")
-        .agg(F.every(is_success()).alias("succeeded"))
+        .select(*TASK, "completed_time", is_success().alias("succeeded"))
         .withColumn("period", floor_time("completed_time", period))
+        .repartition(tasks, *TASK, "period")
+        .withColumn("previous", F.lag("completed_time").over(so_far.orderBy("completed_time", "succeeded")))
+        .where("previous IS DISTINCT FROM completed_time")
     )
-    so_far = Window.partitionBy(*TASK, "period").orderBy("completed_time")
     before, total, streak = F.col("before"), F.col("total"), F.col("streak")
     inner = F.when((before > 0) & (before < total) & (streak > 0), streak)
     periods = (
@@ -94,7 +100,8 @@ def flakiness(history: DataFrame, period: timedelta = DAY) -> DataFrame:
     flips = F.coalesce((before > 0).cast("long") + (before < total).cast("long"), 2 * F.sum("inner_streaks"))
     errors = F.sum("errors")
     return (
-        periods.withColumns(_successes_so_far(F.col("successes"), Window.partitionBy(*TASK).orderBy("period")))
+        periods.repartition(tasks, *TASK)
+        .withColumns(_successes_so_far(F.col("successes"), Window.partitionBy(*TASK).orderBy("period")))
         .select(*TASK, total, parts)
         .where("errors > 0 AND total > 0")
         .groupBy(*TASK, before, total)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import CompletionRules
 from runwatch.functions.times import DAY
+from runwatch.operators import groups
 from runwatch.operators.completion import narrow_to_workdays
 from runwatch.operators.joins import lookup
 from runwatch.operators.runs import of_graphs
 from runwatch.plans import named_queries
 from runwatch.sources.tables import DataFolder, read_table
-from tests.builders import NOON, POLL, arrow_table, failure_job, frame, run
+from tests.builders import NOON, POLL, arrow_table, failure_job, frame, run, write_folder
 from tests.comparison import values
 from tests.measures import work_of
 
@@ -88,6 +89,17 @@ def test_timelines_need_no_snapshot_of_the_log(spark, small_folder, log_scans, n
     assert 0 < work.read <= scans * DataFolder(spark, small_folder).history.count()
 
 
+def test_a_larger_log_gives_flakiness_more_tasks_and_no_hash_table_of_its_rows(spark, tmp_path, plan_of, monkeypatch):
+    runs = [run(state="SUCCEEDED", at=NOON + n * DAY / 4) for n in range(12)]
+    folder = write_folder(tmp_path, task_history=[*runs, *runs, run(), run(at=NOON + DAY), run(at=NOON + DAY)])
+    monkeypatch.setattr(groups, "BYTES_PER_TASK", (tmp_path / "task_history.parquet").stat().st_size / 128)
+    flaky = named_queries()["flaky_tasks"](spark, folder)
+    plan, tasks = plan_of(flaky), max(128, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)] * 2
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*completed_time", plan)
+    assert values(flaky, "outcome_count", "failure_count", "flip_count") == [(12, 2, 3)]
+
+
 def test_a_calendar_of_thirty_years_still_prunes_the_scan(spark, tmp_path):
     calendar = [(f"{year}-{month:02}-03", "2") for year in range(2000, 2030) for month in range(1, 13)]
     for age in range(40):
