@@ -9,7 +9,7 @@ may have only one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -88,6 +88,11 @@ class CommitFolder:
         return reader.load(paths, file_format, basePath=self.path, **options) if paths else reader.parquet()
 
     def _commit(self, writer: DataFrameWriter, mode: str, label: str) -> None:
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        self._commit_by(lambda path: marking.save(path, mode="errorifexists"), mode, label)
+
+    def _commit_by(self, save: Callable[[str], None], mode: str, label: str) -> None:
+        """Have ``save`` create the next commit's folder, and as its last step the marker."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         with self.listed_once():
@@ -95,6 +100,4 @@ class CommitFolder:
                 return
             number = max((attempt.number for attempt in self._listing), default=0) + 1
             self._listing.append(Commit.at(f"{self.path}/commit={number:09d}.{mode}.{label}"))
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-                self._listing[-1].path, mode="errorifexists"
-            )
+            save(self._listing[-1].path)

@@ -52,6 +52,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"could not create {folder}")
 
 
+def make_empty_file(spark: SparkSession, file: str) -> None:
+    file_system, path = resolve(spark, file)
+    file_system.create(path).close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = resolve(spark, source)
     if not file_system.rename(path, resolve(spark, target)[1]):

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runwatch import schemas
 from runwatch.storage.commits import APPEND, CommitFolder
+from runwatch.storage.files import make_empty_file, make_folder, move
+from runwatch.storage.scratch import Scratch
+from runwatch.storage.small_files import SmallFiles
+
+_ENDINGS = {"none": ".json", "gzip": ".json.gz"}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
+
+# How Spark files a null or an empty text.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Outbox(CommitFolder):
@@ -40,6 +50,10 @@ class Outbox(CommitFolder):
         folders, options = self.filed_by.names, {"compression": self.compression}
         messages = messages.select(*folders, *self.schema.names)
         if folders:
+            make_folder(self.spark, self.path)
+            if self._small_files():
+                self._commit_by(partial(self._file_in_tasks, messages), APPEND, label)
+                return
             messages = messages.withColumns({name: F.url_encode(name) for name in self._filed_texts})
             messages = messages.repartition(self.spark.sparkContext.defaultParallelism, *folders)
         elif self.file_per_message:
@@ -48,7 +62,7 @@ class Outbox(CommitFolder):
         if self.file_per_message:
             options["maxRecordsPerFile"] = 1
         writer = messages.write.format("json").partitionBy(*folders)
-        self._commit(writer.options(ignoreNullFields=False, timeZone="UTC", **options), APPEND, label)
+        self._commit(writer.options(**_JSON_OPTIONS, **options), APPEND, label)
 
     def read(self, labelled: Callable[[str], bool] = lambda label: True) -> DataFrame:
         """Every message of the finished exports, or of those with certain labels, and where it is filed."""
@@ -60,6 +74,31 @@ class Outbox(CommitFolder):
         decoded = {name: F.url_decode(F.coalesce(name, F.lit(""))) for name in self._filed_texts}
         return self._load(paths, "json", layout, mode="FAILFAST").withColumns(decoded).select(*layout.names)
 
+    def _small_files(self) -> SmallFiles | None:
+        """Filed messages can have a folder each. Spark's own sources take them only where Arrow cannot."""
+        return SmallFiles.at(self.spark, self.path) if self.compression in _ENDINGS else None
+
+    def _file_in_tasks(self, messages: DataFrame, target: str) -> None:
+        """Build the whole tree of folders out of sight, and publish it with one move."""
+        line = F.to_json(F.struct(*self.schema.names), _JSON_OPTIONS)
+        folder = F.concat_ws("/", *map(_folder_name, self.filed_by.names))
+        in_folder = Window.partitionBy("folder").orderBy("line")
+        number = F.row_number().over(in_folder) if self.file_per_message else F.lit(1)
+        name = F.format_string(f"%s/part-%05d{_ENDINGS[self.compression]}", "folder", number)
+        lines = messages.select(folder.alias("folder"), line.alias("line")).select(name.alias("name"), "line")
+        with Scratch(self.spark, self.path) as scratch:
+            make_folder(self.spark, draft := scratch.new_path())
+            SmallFiles.at(self.spark, draft).write_lines(lines)
+            move(self.spark, draft, target)
+        make_empty_file(self.spark, f"{target}/_SUCCESS")
+
+
+def _folder_name(column: str) -> Column:
+    """The folder of a URL-encoded value, with the two characters escaped that Spark would escape in it."""
+    encoded = F.url_encode(F.col(column).cast("string"))
+    escaped = F.replace(F.replace(encoded, F.lit("%"), F.lit("%25")), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.lit(f"{column}="), F.coalesce(F.nullif(escaped, F.lit("")), F.lit(_NO_VALUE)))
+
 
 def failure_outbox(spark: SparkSession, path: str, file_per_message: bool = False) -> Outbox:
     return Outbox(spark, path, schemas.FAILURE_MESSAGE, "none", file_per_message)

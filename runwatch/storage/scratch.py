@@ -63,12 +63,12 @@ class Scratch:
     """A new folder for the intermediate tables of one computation, removed when its ``with`` ends.
 
     Only paths that this object has made up itself can be removed. A result that is to outlive the
-    block must be a snapshot of its own.
+    block must be a snapshot of its own. The folder lies in the shared one, or hidden in ``parent``.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = new_workspace(spark)
+        self._folder = f"{parent}/_scratch-{uuid.uuid4().hex}" if parent else new_workspace(spark)
         self._tables: list[tuple[DataFrame, str]] = []
 
     def __enter__(self) -> Scratch:

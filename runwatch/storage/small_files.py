@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -121,6 +122,29 @@ class SmallFiles:
             .select("name", F.timestamp_millis("millis").alias("written_time"), "content")
         )
 
+    def write_lines(self, lines: DataFrame) -> None:
+        """Write each ``line`` to the file of its ``name``, which is compressed if its ending says so.
+
+        A file gets its name only when it is whole, so two attempts of a task cannot damage each other's.
+        """
+        address = self.address
+
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = FileSystem.from_uri(address)
+            attempt = uuid.uuid4().hex
+            for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("name")):
+                folder, _, file = f"{root}/{name}".rpartition("/")
+                store.create_dir(folder)
+                with store.open_output_stream(draft := f"{folder}/.{attempt}.{file}") as stream:
+                    for row in rows:
+                        stream.write(row["line"] + b"\n")
+                store.move(draft, f"{folder}/{file}")
+            yield from ()
+
+        spread = lines.repartition(self.spark.sparkContext.defaultParallelism, "name").sortWithinPartitions("name")
+        written = spread.select("name", F.col("line").cast("binary")).mapInArrow(write_files, "name string")
+        written.write.format("noop").mode("append").save()
+
     def _spread(self, names: DataFrame, count: int) -> DataFrame:
         """Names are short, so Spark by itself would leave the work on all their files to very few tasks."""
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(count / FILES_PER_TASK))

@@ -8,7 +8,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from runwatch import schemas
@@ -19,6 +19,7 @@ from runwatch.storage.scratch import Scratch, new_workspace, shared_folder, snap
 from runwatch.storage.tables import KeyedTable, PartitionedTable, StoredTable
 from tests.builders import frame, utc, write_table
 from tests.comparison import records, values
+from tests.measures import work_of
 
 PAIRS = schemas.declare(key=schemas.TEXT, value=schemas.LONG)
 DATED = schemas.declare(value=schemas.LONG, day=schemas.DATE)
@@ -177,3 +178,33 @@ def test_a_write_error_aborts_the_whole_export(spark, tmp_path):
         outbox.send(rows_that_fail_midway(spark).withColumns(fields), "batch")
     assert outbox.read().count() == 0
     assert not list(tmp_path.glob("*/root_task_id=*/*/*.json.gz"))
+
+
+ODD_GRAPHS = ["007", "é /%41*+=:", "%2A", "..", "", None]
+
+
+def filed_messages(spark, graphs: list[str | None]):
+    rows = [{"root_task_id": graph, "local_date": MONDAY if graph else None, "taskName": "é\n"} for graph in graphs]
+    schema = schemas.declare(schemas.SUCCESS_MESSAGE, root_task_id=schemas.TEXT, local_date=schemas.DATE)
+    return frame(spark, schema, rows)
+
+
+def test_tasks_file_messages_as_spark_would_but_without_its_committer(spark, tmp_path, mounted_path):
+    def contents(outbox: str) -> list[tuple]:
+        files = (tmp_path / outbox).rglob("*.json.gz")
+        return sorted((f.parts[-4:-1], line) for f in files for line in gzip.decompress(f.read_bytes()).splitlines())
+
+    success_outbox(spark, f"{mounted_path}/by_spark").send(filed_messages(spark, ODD_GRAPHS), "batch")
+    with work_of(spark) as work:
+        success_outbox(spark, str(tmp_path / "by_tasks")).send(filed_messages(spark, ODD_GRAPHS), "batch")
+    assert contents("by_tasks") == contents("by_spark") and len(contents("by_tasks")) == len(ODD_GRAPHS)
+    assert work.written == 0
+
+
+def test_one_message_that_cannot_be_filed_publishes_none(spark, tmp_path):
+    outbox = success_outbox(spark, str(tmp_path))
+    with pytest.raises(PythonException, match="File name too long"):
+        outbox.send(filed_messages(spark, ["a", "b", "z" * 300]), "batch")
+    assert not list(tmp_path.glob("commit=*"))
+    outbox.send(filed_messages(spark, ["a", "b"]), "batch")
+    assert values(outbox.read(), "root_task_id") == ["a", "b"]
