@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from runwatch import schemas
 from runwatch.storage.commits import APPEND, CommitFolder
@@ -69,6 +69,8 @@ class Outbox(CommitFolder):
         paths = [commit.path for commit in self.commits() if labelled(commit.label)]
         if not self.filed_by:
             return self.spark.read.json(paths, self.schema, mode="FAILFAST", recursiveFileLookup=True)
+        if files := self._small_files():
+            return self._read_in_tasks(files, paths)
         layout = StructType([*self.filed_by, *self.schema])
         # Spark files an empty text as null.
         decoded = {name: F.url_decode(F.coalesce(name, F.lit(""))) for name in self._filed_texts}
@@ -92,6 +94,24 @@ class Outbox(CommitFolder):
             move(self.spark, draft, target)
         make_empty_file(self.spark, f"{target}/_SUCCESS")
 
+    def _read_in_tasks(self, files: SmallFiles, commits: list[str]) -> DataFrame:
+        names, count = files.names(within=[path.rpartition("/")[2] for path in commits])
+        message = F.from_json("line", self.schema, {"mode": "FAILFAST"})
+        return (
+            files.read(names, count, uncompress=True)
+            .select("name", F.explode(F.split(F.col("content").cast("string"), r"[\r\n]")).alias("line"))
+            .where(F.col("line").rlike(r"\S"))
+            .select(*map(_filed_value, self.filed_by), message.alias("message"))
+            .select(*self.filed_by.names, "message.*")
+        )
+
+
+def _filed_value(field: StructField) -> Column:
+    """The value that :func:`_folder_name` has put into a file's ``name``. A null text reads as empty."""
+    escaped = F.nullif(F.regexp_extract("name", f"/{field.name}=([^/]*)/", 1), F.lit(_NO_VALUE))
+    value = F.url_decode(F.replace(escaped, F.lit("%25"), F.lit("%"))).cast(field.dataType)
+    return (F.coalesce(value, F.lit("")) if field.dataType == schemas.TEXT else value).alias(field.name)
+
 
 def _folder_name(column: str) -> Column:
     """The folder of a URL-encoded value, with the two characters escaped that Spark would escape in it."""

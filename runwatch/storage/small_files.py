@@ -96,9 +96,9 @@ class SmallFiles:
             folders, folder_count = level.where("is_folder").select("name"), counts.folders
         return reduce(DataFrame.union, levels), file_count
 
-    def read(self, names: DataFrame, count: int) -> DataFrame:
-        """``name``, ``written_time`` and raw ``content`` of about ``count`` files, except the empty ones."""
-        address = self.address
+    def read(self, names: DataFrame, count: int, uncompress: bool = False) -> DataFrame:
+        """``name``, ``written_time`` and ``content`` of about ``count`` files, except the empty ones."""
+        address, compression = self.address, "detect" if uncompress else None
         fields = pa.schema({"name": pa.string(), "millis": pa.int64(), "content": pa.binary()})
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +106,9 @@ class SmallFiles:
             for batch in batches:
                 files, size, wanted = [], 0, batch["name"].to_pylist()
                 for name, status in zip(wanted, store.get_file_info([f"{root}/{name}" for name in wanted])):
-                    with store.open_input_file(status.path) as file:
+                    with store.open_input_stream(status.path, compression) as file:
                         files.append({"name": name, "millis": status.mtime_ns // 10**6, "content": file.read()})
-                    size += status.size
+                    size += len(files[-1]["content"])
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(files, fields)
                         files, size = [], 0

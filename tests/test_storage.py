@@ -208,3 +208,13 @@ def test_one_message_that_cannot_be_filed_publishes_none(spark, tmp_path):
     assert not list(tmp_path.glob("commit=*"))
     outbox.send(filed_messages(spark, ["a", "b"]), "batch")
     assert values(outbox.read(), "root_task_id") == ["a", "b"]
+
+
+def test_filed_messages_are_read_back_without_a_file_index(spark, tmp_path, mounted_path):
+    indexed, direct = success_outbox(spark, f"{mounted_path}/outbox"), success_outbox(spark, str(tmp_path / "outbox"))
+    indexed.send(filed_messages(spark, ODD_GRAPHS), "first")
+    direct.send(filed_messages(spark, ODD_GRAPHS), "second")
+    found, expected = direct.read(), indexed.read()
+    assert found.dtypes == expected.dtypes and values(found, *found.columns) == values(expected, *found.columns)
+    assert values(found, "root_task_id") == sorted(graph or "" for graph in ODD_GRAPHS * 2)
+    assert found.inputFiles() == []
