@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from runwatch import schemas
 from runwatch.config import CsvDialect, Teams
 from runwatch.functions.csv_lines import is_csv_record
+from runwatch.operators.groups import tasks_for
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import listed_owners, normalize_mapping, parse_sheet_lines
 from runwatch.operators.ordered import number_rows
+from runwatch.storage.scratch import snapshot
 from runwatch.storage.tables import KeyedTable, StoredTable
 
 BROKEN_LINES = schemas.declare(file_name=schemas.TEXT, line_text=schemas.TEXT)
@@ -35,7 +37,14 @@ def refresh_mapping(
     teams: Teams,
     dialect: CsvDialect = CsvDialect(),
 ) -> None:
-    """Replace the stored mapping, and the list of badly quoted lines, by the sheet's ``lines``."""
+    """Replace the stored mapping, and the list of badly quoted lines, by the sheet's ``lines``.
+
+    The sheet's files are many and tiny, so opening one costs more than parsing it. They are read once for
+    both tables, and their bytes, not their number, decide how many tasks run and how many files are stored.
+    """
+    if quarantine.has(label) and table.has(label):
+        return
+    lines = snapshot(lines.coalesce(tasks_for(lines)))
     quarantine.replace(lines.where(~is_csv_record("line_text", dialect.delimiter)), label)
     table.replace(normalize_mapping(parse_sheet_lines(lines, dialect.delimiter), teams), label)
 

@@ -22,13 +22,14 @@ from runwatch.jobs.calendar import validate_calendar
 from runwatch.jobs.digests import DIGEST, send_digests
 from runwatch.jobs.failure_notifier import FailureNotifier
 from runwatch.jobs.ledger_upkeep import deploy_ledger
-from runwatch.sources.sheet_files import UploadFolder
+from runwatch.sources.sheet_files import UploadFolder, read_sheet_lines
 from runwatch.sources.tables import DataFolder, ingested_history
 from runwatch.storage.ledgers import failure_ledger
 from runwatch.storage.outbox import Outbox
 from runwatch.storage.tables import StoredTable
 from tests.builders import NOON, POLL, ROUTES, failure_job, files_under, frame, history, run
 from tests.comparison import assert_equals_sql, values
+from tests.measures import work_of
 
 
 def test_a_second_deployment_keeps_what_was_sent_in_between(spark, tmp_path):
@@ -116,6 +117,28 @@ def test_a_refresh_sees_only_the_newest_content_of_each_file(spark, tmp_path):
     assert quarantine.read().count() == 0
 
 
+def test_a_refresh_reads_many_small_files_once_and_stores_few(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores, sheet = spark.sparkContext.defaultParallelism, tmp_path / "sheet"
+    names = sorted(f"{number}.csv" for number in range(3 * cores))
+    # Made up for the test: a repeat, a line without a name, a blank one and one with an unclosed quote.
+    lines = ["a,,logistics", "a,,logistics", ",x", "", '"open,x']
+    sheet.mkdir()
+    for name in names:
+        (sheet / name).write_text("\n".join(lines))
+    table = StoredTable(spark, str(tmp_path / "mapping"), schemas.MAPPING)
+    quarantine = StoredTable(spark, str(tmp_path / "broken"), mapping.BROKEN_LINES)
+
+    with work_of(spark) as work:
+        mapping.refresh_mapping(read_sheet_lines(spark, str(sheet)), "1", table, quarantine, Teams())
+        mapping.refresh_mapping(read_sheet_lines(spark, str(sheet)), "1", table, quarantine, Teams())
+    assert values(quarantine.read(), "file_name", "line_text") == [(name, '"open,x') for name in names]
+    stored = table.read().groupBy("task_name", "db_schema", "team").count().collect()
+    assert set(stored) == {("A", None, "logistics", 2 * len(names)), (None, "x", "planning", len(names))}
+    assert len(table.read().inputFiles()) <= cores
+    assert work.read == len(lines) * len(names)
+
+
 def test_uploads_close_extend_and_reopen_ownership_periods(spark, tmp_path):
     uploads = [
         upload("a.csv", 0, "stays", "moves,,logistics", "returns"),
