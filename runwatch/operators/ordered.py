slow_runs: shuffle the runs of ordinary tasks only once

Symptom: Finding slow runs shuffled almost four times the bytes of the log.
Evidence: On 0.11 GB the plan wrote 413 MB and read 478 MB of shuffle; removing repeats, counting values and bands, and both joins each moved most of the runs again, as short histories hardly aggregate.
Fix: Count the rows first, then take each ordinary task's repeats and median from one sorted shuffle and join only runs that can be slow; busy tasks keep the banded median, and the log is then scanned four times instead of twice.
Effect: at 1 GB of input CPU 654 -> 430 s, shuffle 4.14 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.55 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 2503 -> 1551 s, shuffle 25.07 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 9.29 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 602 -> 455 s, shuffle 3.83 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,24 +130,58 @@ def number_rows(
 
 
 def nearest_rank_percentiles(
-    rows: DataFrame, within: Sequence[str], value: str, weight: ColumnOrName, **percents: int
+    rows: DataFrame,
+    within: Sequence[str],
+    value: str,
+    weight: ColumnOrName,
+    largest_group: int | None = None,
+    **percents: int,
 ) -> DataFrame:
     """Exact percentiles of a number ``value`` per group, over rows that count ``weight`` times.
 
     The p-th percentile is the least value that at least p percent of the group's ``row_count`` do
-    not exceed. Values are cut into fixed bands that are each about a percent wide. A histogram of
-    them tells which bands hold a percentile, and only their values are put in order.
+    not exceed. A caller that has counted its rows can pass the size of the ``largest_group``. Small
+    enough groups are then put in order whole, without a shuffle if they are partitioned by group.
+    """
+    least = {name: F.min(F.when(_covers(F.col("_through"), p), F.col(value))) for name, p in percents.items()}
+    if largest_group is None or largest_group > ROWS_PER_TASK:
+        ranked = _ranked_in_bands(rows, within, value, weight, percents.values())
+        return ranked.groupBy(*within, "row_count").agg(*[found.alias(name) for name, found in least.items()])
+
+    ascending = Window.partitionBy(*within).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {
+        "_position": F.row_number().over(ascending),
+        "_through": F.sum(weight).over(ascending),
+        "row_count": F.sum(weight).over(whole),
+    }
+    return (
+        rows.withColumns(ranks)
+        .withColumns({name: found.over(whole) for name, found in least.items()})
+        .where("_position = 1")
+        .select(*within, "row_count", *percents)
+    )
+
+
+def _covers(row_count: Column, percent: int) -> Column:
+    return 100 * row_count >= percent * F.col("row_count")
+
+
+def _ranked_in_bands(
+    rows: DataFrame, within: Sequence[str], value: str, weight: ColumnOrName, percents: Iterable[int]
+) -> DataFrame:
+    """The values near some percentiles, with the weight ``_through`` each and the group's ``row_count``.
+
+    Values are cut into fixed bands that are each about a percent wide. A histogram of them tells
+    which bands hold a percentile, and only their values are put in order.
     """
     number = F.col(value).cast("double")
     band = F.signum(number) * F.floor(_BANDS_PER_FACTOR_E * F.log1p(F.abs(number)))
     counts = rows.groupBy(*within, value).agg(F.sum(weight).alias("_weight")).withColumn("_band", band)
 
-    def covers(row_count: Column, percent: int) -> Column:
-        return 100 * row_count >= percent * F.col("row_count")
-
     ascending = Window.partitionBy(*within).orderBy("_band")
     below, in_band = F.col("_below"), F.col("_in_band")
-    holds = [covers(below + in_band, p) & ((below == 0) | ~covers(below, p)) for p in percents.values()]
+    holds = [_covers(below + in_band, p) & ((below == 0) | ~_covers(below, p)) for p in percents]
     bands = (
         counts.groupBy(*within, "_band")
         .agg(F.sum("_weight").alias("_in_band"))
@@ -156,12 +190,7 @@ def nearest_rank_percentiles(
         .where(functools.reduce(operator.or_, holds))
     )
     through = below + F.sum("_weight").over(Window.partitionBy(*within, "_band").orderBy(value))
-    return (
-        lookup(counts, bands, [*within, "_band"])
-        .withColumn("_through", through)
-        .groupBy(*within, "row_count")
-        .agg(*[F.min(F.when(covers(F.col("_through"), p), F.col(value))).alias(name) for name, p in percents.items()])
-    )
+    return lookup(counts, bands, [*within, "_band"]).withColumn("_through", through)
 
 
 def repeat_rows(rows: DataFrame, count: str, name: str, total: int | None = None) -> DataFrame:

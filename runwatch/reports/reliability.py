@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from runwatch.config import FailureRules
 from runwatch.functions.states import is_success
 from runwatch.functions.times import SECOND, local_date, micros, micros_between, seconds_between
+from runwatch.operators.groups import by_group_size, tasks_for
 from runwatch.operators.joins import lookup
 from runwatch.operators.mapping import task_owners
-from runwatch.operators.ordered import nearest_rank_percentiles
+from runwatch.operators.ordered import ROWS_PER_TASK, nearest_rank_percentiles
 from runwatch.operators.runs import having, run_outcomes
 from runwatch.schemas import TASK
+from runwatch.storage.scratch import written_snapshot
+
+# What tells one successful run of a task from another.
+_TIMING = ["duration", "completed_time"]
+
+# A task that is sorted whole fills only a small part of a partition, so partitions stay even.
+MAX_SORTED_ROWS = ROWS_PER_TASK // 10
+
+# With so many buckets, the average one stays well below that limit.
+_BUCKETS_PER_PARTITION = 100
 
 
 def failure_rates(history: DataFrame) -> DataFrame:
@@ -67,27 +78,62 @@ def _timed_successes(history: DataFrame) -> DataFrame:
     return history.where(is_success() & (F.col("completed_time") >= F.col("query_start_time")))
 
 
-def slow_successes(history: DataFrame, factor: int = 3, min_runs: int = 5) -> DataFrame:
+def _timings(history: DataFrame) -> DataFrame:
+    duration = micros_between("query_start_time", "completed_time")
+    return _timed_successes(history).withColumn("duration", duration).select(*TASK, *_TIMING)
+
+
+def slow_successes(
+    history: DataFrame, factor: int = 3, min_runs: int = 5, max_sorted: int = MAX_SORTED_ROWS
+) -> DataFrame:
     """The successes that took over ``factor`` times the exact median of their task.
 
-    Tasks with fewer than ``min_runs`` have no usual time to speak of and are left out.
+    Tasks with fewer than ``min_runs`` have no usual time to speak of and are left out. An ordinary
+    task is shuffled once and sorted whole. A busy one, with over ``max_sorted`` rows, stays spread out.
     """
-    duration = micros_between("query_start_time", "completed_time")
-    rows = _timed_successes(history).withColumn("duration", duration)
-    runs = rows.select(*TASK, "duration", "completed_time").distinct()
-    medians = nearest_rank_percentiles(runs, TASK, "duration", weight=F.lit(1), median=50)
-    return (
-        lookup(rows, medians.where(F.col("row_count") >= min_runs), TASK)
-        .where(F.col("duration") > factor * F.col("median"))
-        .select(
-            *TASK,
-            "query_start_time",
-            "completed_time",
-            (F.col("duration") / micros(SECOND)).alias("duration_seconds"),
-            (F.col("median") / micros(SECOND)).alias("median_seconds"),
+    partitions, duration = tasks_for(history), F.col("duration")
+
+    def medians_of(runs: DataFrame, largest_group: int | None = None) -> DataFrame:
+        medians = nearest_rank_percentiles(runs, TASK, "duration", F.lit(1), largest_group, median=50)
+        return medians.where(F.col("row_count") >= min_runs)
+
+    def slow_among(runs: DataFrame, medians: DataFrame) -> DataFrame:
+        return (
+            lookup(runs, medians, TASK)
+            .where(duration > factor * F.col("median"))
+            .select(
+                *TASK,
+                F.timestamp_micros(F.unix_micros("completed_time") - duration).alias("query_start_time"),
+                "completed_time",
+                (duration / micros(SECOND)).alias("duration_seconds"),
+                (F.col("median") / micros(SECOND)).alias("median_seconds"),
+            )
         )
-        .distinct()
-    )
+
+    def of_ordinary_tasks(rows: DataFrame) -> DataFrame:
+        ascending = Window.partitionBy(*TASK).orderBy(*_TIMING)
+        same_duration, same_end = (F.col(name).eqNullSafe(F.lag(name).over(ascending)) for name in _TIMING)
+        # Sorted rows have their long names side by side, which makes the compressed shuffle much smaller.
+        runs = (
+            _timings(rows)
+            .sortWithinPartitions(*TASK, *_TIMING)
+            .repartition(partitions, *TASK)
+            .withColumns({"repeated": same_duration & same_end, "shortest": F.min(duration).over(ascending)})
+            .where(~F.col("repeated"))
+        )
+        # No median is below the shortest run, so only these runs need to be joined to one.
+        suspects = runs.where(duration > factor * F.col("shortest"))
+        return slow_among(suspects, medians_of(runs, max_sorted))
+
+    def of_busy_tasks(rows: DataFrame) -> DataFrame:
+        timings = _timings(rows)
+        # Stored medians have a known size. While they are few, Spark joins them without shuffling the rows.
+        medians = written_snapshot(medians_of(timings.distinct()))
+        return slow_among(timings, medians).distinct()
+
+    # A bucket has at least as many rows as any of its tasks, and is counted without shuffling their names.
+    bucket = F.pmod(F.xxhash64(*TASK), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    return by_group_size(history.withColumn("bucket", bucket), ["bucket"], max_sorted, of_ordinary_tasks, of_busy_tasks)
 
 
 def duration_quantiles(history: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from runwatch.reports.noise import alerts_after_cooldown
+from runwatch.reports.reliability import slow_successes
 from runwatch.reports.tracing import critical_paths, skip_causes
 from runwatch.sources.tables import DataFolder
 from tests.comparison import assert_equals_sql
@@ -21,6 +22,12 @@ def test_cooldown(case):
     assert_equals_sql(alerts_after_cooldown(data.history, max_folded=limit), data.path, "alert_cooldown")
 
 
+def test_slow_runs(case):
+    data, limit = case
+    # A task needs five runs to have a slow one, so the limit lies well above that.
+    assert_equals_sql(slow_successes(data.history, max_sorted=20 * limit), data.path, "slow_runs")
+
+
 def test_skip_causes(case):
     data, limit = case
     causes = skip_causes(data.history, data.definitions, max_folded=limit)

@@ -49,9 +49,10 @@ def test_one_group_is_numbered_by_several_tasks(spark):
     assert sum(per_task) == 4000 and max(per_task) < 1500
 
 
-def test_percentiles_take_the_nearest_rank(spark, rows):
+@pytest.mark.parametrize("largest_group", [None, 300])
+def test_percentiles_take_the_nearest_rank(spark, rows, largest_group):
     counts = frame(spark, COLUMNS, rows).where("value IS NOT NULL").groupBy("grp", "value").count()
-    result = ordered.nearest_rank_percentiles(counts, ["grp"], "value", "count", p50=50, p95=95)
+    result = ordered.nearest_rank_percentiles(counts, ["grp"], "value", "count", largest_group, p50=50, p95=95)
     for group, count, p50, p95 in values(result, "grp", "row_count", "p50", "p95"):
         found = sorted(v for g, _, v in rows if g == group and v is not None)
         assert count == len(found)

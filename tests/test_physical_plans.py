@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runwatch import schemas
 from runwatch.config import CompletionRules
-from runwatch.functions.times import DAY
+from runwatch.functions.times import DAY, SECOND
 from runwatch.operators import groups
 from runwatch.operators.completion import narrow_to_workdays
 from runwatch.operators.joins import lookup
@@ -89,6 +89,19 @@ def test_timelines_need_no_snapshot_of_the_log(spark, small_folder, log_scans, n
     assert 0 < work.read <= scans * DataFolder(spark, small_folder).history.count()
 
 
+def test_slow_runs_shuffle_the_runs_of_ordinary_tasks_once(spark, tmp_path):
+    runs = [
+        run(f"TSK_{task}", "SUCCEEDED", NOON + seconds * SECOND, query_start_time=NOON)
+        for task in range(10)
+        for seconds in [*range(100, 199), 1000]
+    ]
+    folder = write_folder(tmp_path, task_history=runs)
+    with work_of(spark) as work:
+        slow = named_queries()["slow_runs"](spark, folder)
+        assert values(slow, "duration_seconds", "median_seconds") == [(1000.0, 149.0)] * 10
+    assert work.shuffled < 1.2 * len(runs)
+
+
 def test_a_larger_log_gives_flakiness_more_tasks_and_no_hash_table_of_its_rows(spark, tmp_path, plan_of, monkeypatch):
     runs = [run(state="SUCCEEDED", at=NOON + n * DAY / 4) for n in range(12)]
     folder = write_folder(tmp_path, task_history=[*runs, *runs, run(), run(at=NOON + DAY), run(at=NOON + DAY)])

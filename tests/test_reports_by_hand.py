@@ -13,9 +13,10 @@ import pytest
 from runwatch.functions.times import DAY, HOUR
 from runwatch.plans import named_queries
 from runwatch.reports.noise import alerts_after_cooldown
+from runwatch.reports.reliability import slow_successes
 from runwatch.reports.tracing import critical_paths, skip_causes
 from runwatch.sources.tables import DataFolder
-from tests.builders import NOON, POLL, run, successes, write_folder
+from tests.builders import NOON, POLL, history, run, successes, write_folder
 from tests.comparison import values
 
 TICK = timedelta(microseconds=1)
@@ -245,6 +246,20 @@ def test_a_slow_run_is_strictly_over_three_lower_medians(report):
     assert report("slow_runs", runs, ["name", "duration_seconds", "median_seconds"]) == [("A", 30.000001, 10.0)]
 
 
+@pytest.mark.parametrize("max_sorted", [0, 10, 1000], ids=["all busy", "some busy", "none busy"])
+def test_slow_runs_keep_null_names_and_count_only_exact_repeats_once(spark, max_sorted):
+    runs = timed(None, 1, 1, 2, 2, 7) * 3 + timed("", 0, 0, 0, 0, 1) + timed("FEW", 1, 1, 1, 99) * 2
+    runs += [success("SAME_END", query_start_time=at(-hours)) for hours in (1, 2, 3, 9, 10)]
+    runs += [run("FEW", "SUCCEEDED", None), run("FEW", None), success("FEW", query_start_time=at(1))]
+    slow = slow_successes(history(spark, runs), max_sorted=max_sorted).fillna({"name": "NULL"})
+    assert all_but_place(slow) == [
+        ("", at(4) - timedelta(seconds=1), at(4), 1.0, 0.0),
+        ("NULL", at(4) - timedelta(seconds=7), at(4), 7.0, 2.0),
+        ("SAME_END", at(-10), NOON, 36_000.0, 10_800.0),
+    ]
+    assert slow_successes(history(spark, []), max_sorted=max_sorted).isEmpty()
+
+
 def test_quantiles_of_few_durations_are_exact(report):
     runs = [*timed("A", 0, 2, 2, 2, 9, -1), success(root_task_id=None)]
     assert report("approx_run_duration_quantiles", runs) == [("root", 5, 2.0, 9.0, 9.0)]
