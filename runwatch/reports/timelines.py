@@ -22,27 +22,35 @@ def incidents(history: DataFrame, period: timedelta = DAY) -> DataFrame:
     Runs are put in order one ``period`` at a time, so a busy task is spread over many Spark tasks. The
     failures at the end of a period then recover with the first success of any later one.
     """
-    moments = (
+    tasks, time = tasks_for(history), F.col("completed_time")
+    # Like a grouping, this drops repeats before it shuffles. But it sorts, and sorted rows compress much better.
+    copy = F.row_number().over(Window.partitionBy(*TASK, "failure", "success").orderBy("failure"))
+    outcomes = (
         having(history.where(is_finished()), "completed_time")
-        .groupBy(*TASK, "completed_time")
-        .agg(F.bool_or(is_failure()).alias("failed"), F.bool_or(is_success()).alias("succeeded"))
-        .withColumn("period", floor_time("completed_time", period))
+        .select(*TASK, F.when(is_failure(), time).alias("failure"), F.when(is_success(), time).alias("success"))
+        .withColumn("copy", copy)
+        .where("copy = 1")
+        .withColumn("period", floor_time(F.coalesce("failure", "success"), period))
+        .repartition(tasks, *TASK, "period")
     )
-    failure, success = (F.when(F.col(outcome), F.col("completed_time")) for outcome in ("failed", "succeeded"))
-    later = _later([*TASK, "period"], "completed_time")
-    whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Each period has exactly one piece without a recovery, which holds its last moment.
+    later = _later([*TASK, "period"], "failure", "success")
+    whole, earliest = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), F.min("success")
+    # A period's first success gets a piece even without failures, as it may end an earlier period's incident.
     pieces = (
-        moments.withColumns({"recovered_time": F.min(success).over(later), "first_success": F.min(success).over(whole)})
-        .where(F.col("failed") | F.isnull("recovered_time"))
+        outcomes.withColumns({"recovered_time": earliest.over(later), "first_success": earliest.over(whole)})
+        .where("failure IS NOT NULL OR success = first_success")
         .groupBy(*TASK, "period", "recovered_time", "first_success")
-        .agg(F.min(failure).alias("first"), F.max(failure).alias("last"), F.count(failure).alias("failures"))
+        .agg(F.min("failure").alias("first"), F.max("failure").alias("last"), F.count("failure").alias("failures"))
     )
-    in_later_period = F.min("first_success").over(_later([*TASK, "recovered_time"], "period"))
+    # A piece between two successes of one period is complete. Only the others, at most two a period, must meet.
+    complete_in = F.when(F.col("recovered_time") > F.col("first_success"), F.col("period"))
+    group = [*TASK, "complete_in"]
     return (
-        pieces.withColumn("recovered_time", F.coalesce("recovered_time", in_later_period))
+        pieces.withColumn("complete_in", complete_in)
+        .repartition(tasks, *group)
+        .withColumn("recovered_time", F.min("recovered_time").over(_later(group, "last", "recovered_time")))
         .where("failures > 0")
-        .groupBy(*TASK, "recovered_time")
+        .groupBy(*group, "recovered_time")
         .agg(
             F.min("first").alias("first_failed_time"),
             F.max("last").alias("last_failed_time"),
@@ -53,8 +61,9 @@ def incidents(history: DataFrame, period: timedelta = DAY) -> DataFrame:
     )
 
 
-def _later(within: list[str], time: str) -> WindowSpec:
-    return Window.partitionBy(*within).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+def _later(within: list[str], failure: str, success: str) -> WindowSpec:
+    """A row and the later ones, by its ``success`` or else its ``failure`` time. At a tie, the failure is later."""
+    return Window.partitionBy(*within).orderBy(F.coalesce(success, failure).desc(), F.asc_nulls_first(success))
 
 
 def flakiness(history: DataFrame, period: timedelta = DAY) -> DataFrame:

@@ -102,6 +102,19 @@ def test_slow_runs_shuffle_the_runs_of_ordinary_tasks_once(spark, tmp_path):
     assert work.shuffled < 1.2 * len(runs)
 
 
+def test_incidents_take_three_shuffles_and_drop_repeats_before_the_first(spark, tmp_path, plan_of, monkeypatch):
+    runs = [run(state="SUCCEEDED" if n % 10 else "FAILED", at=NOON + n * DAY / 10) for n in range(100)]
+    folder = write_folder(tmp_path, task_history=runs * 20)
+    monkeypatch.setattr(groups, "BYTES_PER_TASK", (tmp_path / "task_history.parquet").stat().st_size / 32)
+    found = named_queries()["failure_incidents"](spark, folder)
+    partitions = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(found))
+    assert len(partitions) == 3
+    assert partitions[:2] == [str(max(32, spark.sparkContext.defaultParallelism))] * 2
+    with work_of(spark) as work:
+        assert values(found, "failure_count", "recovery_seconds") == [(1, 8640.0)] * 10
+    assert work.shuffled < 3 * len(runs)
+
+
 def test_a_larger_log_gives_flakiness_more_tasks_and_no_hash_table_of_its_rows(spark, tmp_path, plan_of, monkeypatch):
     runs = [run(state="SUCCEEDED", at=NOON + n * DAY / 4) for n in range(12)]
     folder = write_folder(tmp_path, task_history=[*runs, *runs, run(), run(at=NOON + DAY), run(at=NOON + DAY)])

@@ -273,6 +273,24 @@ def test_an_incident_ends_at_a_strictly_later_success_even_days_on(report):
     ]
 
 
+@pytest.mark.parametrize("hours_apart", [0.25, 3, 7, 24, 60])
+def test_incidents_with_ties_repeats_and_null_names_within_and_across_days(report, hours_apart):
+    states = {"F": "FAILED", "S": "SUCCEEDED", "K": "SKIPPED", "?": None}
+    moments = ["S", "FK", "F", "FS", "?", "K", "S", "S", "FS", "S", "FS", "F"]
+    times = [at(n * hours_apart) for n in range(len(moments))]
+    outcomes = [(states[letter], time) for letters, time in zip(moments, times) for letter in letters]
+    runs = [run(name, *outcome) for name in ("", None) for outcome in outcomes]
+    step = hours_apart * 3600
+    expected = [
+        (times[1], times[2], 2, times[3], 2 * step),
+        (times[3], times[5], 2, times[6], 3 * step),
+        (times[8], times[8], 1, times[9], step),
+        (times[10], times[11], 2, None, None),
+    ]
+    found = report("failure_incidents", [*runs, *runs, run(None, at=None), success("NEVER_FAILS")])
+    assert found == [(name, *incident) for name in ("", None) for incident in expected]
+
+
 @pytest.mark.parametrize("hours_apart", [0.1, 7, 24])
 def test_flips_and_streaks_within_and_across_days(report, hours_apart):
     states = {"F": "FAILED", "S": "SUCCEEDED", "K": "SKIPPED"}
